@@ -23,7 +23,8 @@ from loamlab.session import materialize, shipped
 
 # Over so short a stretch of log time the model is straight to within a part in ten million.
 _LOG_TIME_STEP = 5e-4
-_NODES_AT_ONCE = 8_192
+_NODES_AT_ONCE = 16_384
+_MAX_STEPS = 60
 
 
 def fit_pools(
@@ -136,25 +137,45 @@ def _one_pool(curves: _Curves, bounds: np.ndarray) -> np.ndarray:
 
 
 def _two_pools(curves: _Curves, bounds: np.ndarray, one_pool_rate: np.ndarray) -> np.ndarray:
-    """Start from the best pair on a grid that includes the one-pool rate, then use Levenberg-Marquardt."""
-    count = len(one_pool_rate)
-    grid = np.column_stack([np.tile(np.linspace(*bounds, 20), (count, 1)), one_pool_rate])
-    pairs = np.column_stack(np.triu_indices(grid.shape[1], 1))
-    gram, overlap = curves.products(curves.shapes(grid))
-    gains = _two_sizes(gram[:, pairs[:, :, None], pairs[:, None, :]], overlap[:, pairs])[1]
-    rates = np.take_along_axis(grid, pairs[gains.argmax(axis=1)], axis=1)
-
+    """Add to the single pool its most promising faster partner, or slower one, and descend from both."""
+    grid = np.linspace(*bounds, 32)
+    promise = _partner_gains(curves, one_pool_rate, grid)
+    is_faster = grid > one_pool_rate[:, None]
+    partners = [grid[np.where(side, promise, -np.inf).argmax(axis=1)] for side in (is_faster, ~is_faster)]
+    ends = [_descend(curves, np.column_stack([partner, one_pool_rate]), bounds) for partner in partners]
+    rates, sizes, gains = map(np.array, zip(*ends, strict=True))
+    best = gains.argmax(axis=0), np.arange(len(one_pool_rate))
+    fast_first = np.argsort(-rates[best], axis=1)[:, :, None]
+    return np.take_along_axis(np.dstack([sizes[best], np.exp(rates[best])]), fast_first, axis=1).reshape(-1, 4)
+
+
+def _partner_gains(curves: _Curves, log_rate: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """How well each rate of the grid explains what no small change of the single pool could."""
+    root = np.sqrt(curves.weight)
+    own = np.linalg.qr((curves.shapes(log_rate[:, None] + [0, 0.01]) * root).swapaxes(1, 2))[0]
+    others = curves.shapes(grid[None]) * root
+    others -= others @ own @ own.swapaxes(1, 2)
+    return (others * curves.mass / root).sum(axis=2) / (np.linalg.norm(others, axis=2) + 1e-9)
+
+
+def _descend(curves: _Curves, rates: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Levenberg-Marquardt steps on a pair of log rates. Gives the rates, their sizes and their gain."""
     sizes, gain = _two_sizes(*curves.products(curves.shapes(rates)))
-    damping = np.full(count, 1e-4)
-    for _ in range(25):
-        trial = np.clip(rates + _rate_step(curves, rates, sizes, bounds, damping), *bounds)
-        trial_sizes, trial_gain = _two_sizes(*curves.products(curves.shapes(trial)))
-        better = trial_gain > gain
-        rates[better], sizes[better], gain[better] = trial[better], trial_sizes[better], trial_gain[better]
-        damping = np.clip(damping * np.where(better, 0.1, 10), 1e-12, 1e6)
-
-    fast_first = np.argsort(-rates, axis=1)[:, :, None]
-    return np.take_along_axis(np.dstack([sizes, np.exp(rates)]), fast_first, axis=1).reshape(count, 4)
+    damping, active = np.full(len(rates), 1e-6), np.arange(len(rates))
+    for _ in range(_MAX_STEPS):
+        moving = _Curves(*(part[active] for part in curves))
+        step = _rate_step(moving, rates[active], sizes[active], bounds, damping[active])
+        trial = np.clip(rates[active] + step, *bounds)
+        trial_sizes, trial_gain = _two_sizes(*moving.products(moving.shapes(trial)))
+        is_better = trial_gain > gain[active]
+        is_settled = np.abs(trial_gain - gain[active]) <= 1e-11 * trial_gain
+        improved = active[is_better]
+        rates[improved], sizes[improved], gain[improved] = (x[is_better] for x in (trial, trial_sizes, trial_gain))
+        damping[active] = np.maximum(damping[active] * np.where(is_better, 0.2, 10), 1e-12)
+        active = active[~is_settled]
+        if not len(active):
+            break
+    return rates, sizes, gain
 
 
 def _two_sizes(gram: np.ndarray, overlap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,11 @@ def scan_csv(
     absent ones are null. Without a schema, one pass over the data finds the columns that hold only
     numbers. A label outside its column's `levels` becomes null, and its row stays.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    layout = reader.csv(path).schema
+    # Spark can check that all files have the same header, unless it had to make up a name for a column.
+    has_unnamed = any(name == f"_c{place}" for place, name in enumerate(layout.names))
+    raw = reader.csv(path, schema=layout, enforceSchema=has_unnamed)
     text = raw.select([unless_missing(name, [missing]).alias(name.strip()) for name in raw.columns])
     headers = {name.lower(): name for name in text.columns}
 
