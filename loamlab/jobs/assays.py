@@ -8,28 +8,28 @@ from loamlab.plans import extracts, fractions, moisture
 from loamlab.plans.tidy import tidy_table
 from loamlab.session import run_together
 from loamlab.sources.csv_tables import write_csv
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 from loamlab.sources.tables import OutputFolder
 
 
 def core_moisture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Derive water contents and bulk density of every soil core."""
-    return moisture.core_moisture(open_lab(spark, input_dir).checked("cores"))
+    return moisture.core_moisture(Lab(spark, input_dir).checked("cores"))
 
 
 def moisture_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average water contents and bulk density over each sample's cores."""
-    return tidy_table(open_lab(spark, input_dir), "moisture_summary")
+    return tidy_table(Lab(spark, input_dir), "moisture_summary")
 
 
 def supplementary_moisture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average the water contents of loose soil, weighed where coring failed."""
-    return tidy_table(open_lab(spark, input_dir), "supplementary_moisture")
+    return tidy_table(Lab(spark, input_dir), "supplementary_moisture")
 
 
 def beaker_moisture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out hygroscopic water from the repeat weighings in beakers."""
-    return tidy_table(open_lab(spark, input_dir), "beaker_moisture")
+    return tidy_table(Lab(spark, input_dir), "beaker_moisture")
 
 
 def moisture_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def missing_moisture_worklist(spark: SparkSession, input_dir: str, output_dir: s
 
     Both lists are exported as CSV, to `samples_to_weigh_csv` and `cores_without_gwc_csv`.
     """
-    cores, output = open_lab(spark, input_dir).checked("cores"), OutputFolder(spark, output_dir)
+    cores, output = Lab(spark, input_dir).checked("cores"), OutputFolder(spark, output_dir)
 
     def export_samples() -> DataFrame:
         worklist = output.save("missing_moisture_worklist", moisture.missing_moisture_worklist(cores))
@@ -75,7 +75,7 @@ def fraction_elements(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Entries with an unknown fraction, and those corrected later, go to `unused_elements`.
     """
-    elements = open_lab(spark, input_dir).checked("elements")
+    elements = Lab(spark, input_dir).checked("elements")
     tables = {
         "fraction_elements": fractions.fraction_elements(elements),
         "unused_elements": fractions.unused_elements(elements),
@@ -95,12 +95,12 @@ def microbial_biomass(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def microbial_biomass_gross(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average each sample's extracts for a first look, without subtracting what was already dissolved."""
-    return tidy_table(open_lab(spark, input_dir), "microbial_biomass_gross")
+    return tidy_table(Lab(spark, input_dir), "microbial_biomass_gross")
 
 
 def extract_replicate_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report how closely each sample's replicate extracts agree."""
-    return extracts.extract_replicate_errors(open_lab(spark, input_dir).checked("toc"))
+    return extracts.extract_replicate_errors(Lab(spark, input_dir).checked("toc"))
 
 
 def cec_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,4 +114,4 @@ def texture_table(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def _save_tidy(spark: SparkSession, input_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    return OutputFolder(spark, output_dir).save(name, tidy_table(open_lab(spark, input_dir), name))
+    return OutputFolder(spark, output_dir).save(name, tidy_table(Lab(spark, input_dir), name))

@@ -6,75 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamlab.plans import key_audits, master, quality
 from loamlab.plans.tidy import tidy_tables
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 
 
 def horizon_level_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which horizon labels each sheet loses to its declared levels."""
-    return key_audits.horizon_level_audit(open_lab(spark, input_dir))
+    return key_audits.horizon_level_audit(Lab(spark, input_dir))
 
 
 def sample_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find results whose sample id, site and horizon do not agree with the register."""
-    return key_audits.sample_key_conflicts(open_lab(spark, input_dir))
+    return key_audits.sample_key_conflicts(Lab(spark, input_dir))
 
 
 def sample_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the sample ids that shared labels entangle, so that each mix-up can be resolved as a whole."""
-    return key_audits.sample_identity_groups(open_lab(spark, input_dir))
+    return key_audits.sample_identity_groups(Lab(spark, input_dir))
 
 
 def join_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, for each join of the master table, the keys that repeat, find no sample or are lacking."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return key_audits.join_key_audit(lab.checked("samples"), tidy_tables(lab, master.MASTER_SOURCES))
 
 
 def assay_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the assays that each sample still lacks, for planning submissions."""
-    return key_audits.assay_coverage(open_lab(spark, input_dir))
+    return key_audits.assay_coverage(Lab(spark, input_dir))
 
 
 def location_spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ways in which each site's name has been misspelt."""
-    return key_audits.location_spelling_variants(open_lab(spark, input_dir))
+    return key_audits.location_spelling_variants(Lab(spark, input_dir))
 
 
 def master_variant_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show where joining by sample id and joining by site and horizon give different values."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     by_id = master.sample_means(lab, key_audits.RECONCILED_PROPERTIES)
     return key_audits.master_variant_diff(by_id, master.horizon_master(lab))
 
 
 def lab_balance_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """List results that fail their own arithmetic: recovered mass, cation sums and texture sums."""
-    return quality.lab_balance_checks(open_lab(spark, input_dir))
+    return quality.lab_balance_checks(Lab(spark, input_dir))
 
 
 def core_replicate_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag cores that are far wetter or drier than their replicates, as after a slipped decimal point."""
-    return quality.core_replicate_outliers(open_lab(spark, input_dir).checked("cores"))
+    return quality.core_replicate_outliers(Lab(spark, input_dir).checked("cores"))
 
 
 def control_soil_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Watch the carbon analyzer for drift, through the soils that are run again and again."""
-    return quality.control_soil_drift(open_lab(spark, input_dir).checked("toc"))
+    return quality.control_soil_drift(Lab(spark, input_dir).checked("toc"))
 
 
 def incubation_batch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each batch's broken triplicates, unread jars, and missing, negative and corrected readings."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return quality.incubation_batch_audit(lab.checked("jars"), lab.checked("co2_readings"))
 
 
 def approx_reading_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sketch the spread of the raw CO2 readings per protocol and horizon."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return quality.approx_reading_box_stats(lab.checked("jars"), lab.checked("co2_readings"))
 
 
 def approx_active_jars(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many jars, samples and sites were being incubated per month, per year and overall."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return quality.approx_active_jars(lab.checked("jars"), lab.checked("co2_readings"))

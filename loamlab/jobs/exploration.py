@@ -11,7 +11,7 @@ from loamlab.operators.lines import huber_fit, linear_fit, linear_fit_band
 from loamlab.plans import figures, master
 from loamlab.plans.tidy import tidy_table, tidy_tables
 from loamlab.session import materialize, run_together
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 from loamlab.sources.tables import OutputFolder
 
 # The tidy tables that cost a shuffle and feed several figures.
@@ -20,7 +20,7 @@ _SHARED_TABLES = ("moisture_summary", "organic_carbon", "microbial_biomass_gross
 
 def exploration_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the analysis table and the data of every figure, and return each table's row count."""
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     tidy = tidy_tables(lab, master.SITE_TABLES)
     tidy |= run_together(spark, {name: partial(materialize, tidy[name]) for name in _SHARED_TABLES})
     assays = materialize(master.site_assays(lab.checked("sites"), tidy))
@@ -46,19 +46,19 @@ def exploration_report(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def assay_scatter_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the points and axis ranges of the six plots that check each assay against itself."""
-    return figures.assay_scatter_points(tidy_tables(open_lab(spark, input_dir), figures.SCATTER_TABLES))
+    return figures.assay_scatter_points(tidy_tables(Lab(spark, input_dir), figures.SCATTER_TABLES))
 
 
 def assay_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give exact boxes of nitrogen by horizon, calcium by horizon and extractant, and carbon by soil order."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     carbon, cations = tidy_table(lab, "organic_carbon"), tidy_table(lab, "cec_table")
     return figures.assay_box_stats(figures.box_values(carbon, master.site_analysis_of(lab), cations))
 
 
 def assay_box_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the single points of the box plots, flagging those beyond their box's fences."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     values = figures.box_values(tidy_table(lab, "organic_carbon"), master.site_analysis_of(lab))
     return figures.assay_box_outliers(values)
 
@@ -80,10 +80,10 @@ def robust_horizon_fits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extractable_carbon_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the percentage of organic carbon that the extraction releases, against pH."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     assays = master.site_assays(lab.checked("sites"), tidy_tables(lab, master.SITE_TABLES))
     return figures.extractable_carbon_share(assays)
 
 
 def _relation_points(spark: SparkSession, input_dir: str) -> DataFrame:
-    return figures.relation_points(master.site_analysis_of(open_lab(spark, input_dir)))
+    return figures.relation_points(master.site_analysis_of(Lab(spark, input_dir)))

@@ -10,8 +10,8 @@ from loamlab.plans.incubation import Incubation, curves_of, incubation_of
 from loamlab.plans.readings import CELL, current_cells, invalid_readings, unusable_readings, valid_readings
 from loamlab.session import run_together, small_table
 from loamlab.sources.deliveries import delivered_files
-from loamlab.sources.lab import open_lab
-from loamlab.sources.tables import NEARBY_BATCHES, NEARBY_FILES, OutputFolder, SavedTable
+from loamlab.sources.lab import Lab
+from loamlab.sources.tables import OutputFolder, SavedTable, id_ranges
 
 _JAR_DAY = [*CELL, "batch_id", "unique_id"]
 
@@ -24,12 +24,13 @@ def incubation_summary(
     With a `batch_id`, only that batch is computed and only its saved rows are replaced. Readings
     without a numeric day or a registered jar go to `unusable_readings`.
     """
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     jars, readings = lab.checked("jars"), lab.checked("co2_readings")
     in_scope = "true" if batch_id is None else f"batch_id = {batch_id:d}"
+    by_batch = id_ranges(jars, "batch_id")
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        table = output.table(name, NEARBY_BATCHES)
+        table = output.table(name, by_batch)
         if batch_id is None:
             return table.overwrite(rows)
         table.replace_keys(small_table(spark, [(batch_id,)], "batch_id bigint"), rows)
@@ -63,16 +64,17 @@ def incubation_workbook_summary(
     """
     files = delivered_files(spark, input_dir, ["respiration"], loose_files, protocol)
     files = files if file_id is None else files.where(f"file_id = {file_id:d}")
-    cells, unreadable = workbook_layouts.scan_respiration(files)
+    rows, unreadable = workbook_layouts.scan_respiration(files)
     listed = files.select("file_id", "file_path").join(unreadable.select("file_id", "reason"), "file_id", "left")
 
     output, keys = OutputFolder(spark, output_dir), files.select("file_id")
-    curves = output.table("incubation_workbook_summary", NEARBY_FILES)
+    by_file = id_ranges(keys, "file_id")
+    curves = output.table("incubation_workbook_summary", by_file)
     run_together(
         spark,
         {
-            "curves": lambda: curves.replace_keys(keys, workbook_layouts.workbook_curves(cells)),
-            "files": lambda: output.table("incubation_workbooks", NEARBY_FILES).replace_keys(keys, listed),
+            "curves": lambda: curves.replace_keys(keys, workbook_layouts.workbook_curves(rows)),
+            "files": lambda: output.table("incubation_workbooks", by_file).replace_keys(keys, listed),
         },
     )
     return curves.read()
@@ -83,22 +85,23 @@ def mineralization_rates(spark: SparkSession, input_dir: str, output_dir: str |
 
     Readings without a numeric day or a registered jar go to `unusable_readings`.
     """
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
 
     def save_rates() -> DataFrame:
-        rates = incubation.mineralization_rates(incubation_of(lab))
+        rates = incubation.jar_series(incubation_of(lab))
         return output.save("mineralization_rates", rates.select(*_JAR_DAY, "co2_ml", *incubation.CUMULATIVE.values()))
 
     def set_aside() -> DataFrame:
-        unusable = unusable_readings(lab.checked("co2_readings"), lab.checked("jars"))
-        return output.table("unusable_readings", NEARBY_BATCHES).overwrite(unusable)
+        jars = lab.checked("jars")
+        table = output.table("unusable_readings", id_ranges(jars, "batch_id"))
+        return table.overwrite(unusable_readings(lab.checked("co2_readings"), jars))
 
     return run_together(spark, {"rates": save_rates, "set aside": set_aside})["rates"]
 
 
 def cumulative_mineralization(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add up each jar's respired carbon over time, however long its series."""
-    totals = incubation.cumulative_mineralization(incubation_of(open_lab(spark, input_dir)))
+    totals = incubation.jar_series(incubation_of(Lab(spark, input_dir)))
     return totals.select(*_JAR_DAY, *incubation.CUMULATIVE)
 
 
@@ -111,8 +114,9 @@ def reading_store_merge(
     `SavedTable.read(near=batches)` opens only those batches' files. Readings without a jar or a
     numeric day go to `invalid_readings`.
     """
-    readings, output = open_lab(spark, input_dir).checked("co2_readings"), OutputFolder(spark, output_dir)
-    store, is_earlier = output.table("reading_store", NEARBY_BATCHES), f"entered_at < TIMESTAMP_NTZ '{since}'"
+    readings, output = Lab(spark, input_dir).checked("co2_readings"), OutputFolder(spark, output_dir)
+    store = output.table("reading_store", id_ranges(readings, "batch_id"))
+    is_earlier = f"entered_at < TIMESTAMP_NTZ '{since}'"
 
     def merge_loads() -> None:
         if not store.exists():
@@ -128,7 +132,7 @@ def reading_store_merge(
 
 def merge_readings(store: SavedTable, readings: DataFrame, load: str | None = None) -> None:
     """Merge one load. The highest reading id wins, so loads can come in any order and more than once."""
-    arrivals = valid_readings(readings).select(*CELL, "reading_id", "batch_id", "co2_ml")
+    arrivals = valid_readings(readings)
     if not store.exists():
         store.overwrite(current_cells(arrivals), load)
         return
@@ -140,24 +144,24 @@ def merge_readings(store: SavedTable, readings: DataFrame, load: str | None = No
 
 def incubation_error_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the series behind the incubation plots, with their error bars."""
-    return kinetics.incubation_error_bars(curves_of(open_lab(spark, input_dir)))
+    return kinetics.incubation_error_bars(curves_of(Lab(spark, input_dir)))
 
 
 def incubation_common_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Interpolate every curve to days 3, 7, 14 and 28, so that batches read on other days compare."""
-    return kinetics.incubation_common_days(curves_of(open_lab(spark, input_dir)))
+    return kinetics.incubation_common_days(curves_of(Lab(spark, input_dir)))
 
 
 def respiration_peak_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each jar's highest daily rate, its day, and the day by which half its carbon was released."""
-    return kinetics.respiration_peak_rates(incubation_of(open_lab(spark, input_dir)))
+    return kinetics.respiration_peak_rates(incubation_of(Lab(spark, input_dir)))
 
 
 def first_order_decay_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each sample's mineralizable carbon and how fast it decays."""
-    return kinetics.first_order_decay_fit(curves_of(open_lab(spark, input_dir)))
+    return kinetics.first_order_decay_fit(curves_of(Lab(spark, input_dir)))
 
 
 def two_pool_decay_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each long curve into a fast and a slow carbon pool, and say whether the split is warranted."""
-    return kinetics.two_pool_decay_fit(curves_of(open_lab(spark, input_dir)))
+    return kinetics.two_pool_decay_fit(curves_of(Lab(spark, input_dir)))

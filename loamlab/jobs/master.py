@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +14,9 @@ from loamlab.operators.columns import double_columns
 from loamlab.operators.reshape import pivot_longer
 from loamlab.plans import fractions, master, refresh, summaries
 from loamlab.plans.tidy import tidy_tables
-from loamlab.session import materialize
-from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, Lab, open_lab
-from loamlab.sources.tables import NEARBY_SAMPLES, OutputFolder, SavedTable
+from loamlab.session import run_together
+from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, Lab
+from loamlab.sources.tables import OutputFolder, id_ranges
 
 MASTER_TABLE = "sample_master"
 _LOAD_PREFIX = "entered before "
@@ -22,7 +24,7 @@ _LOAD_PREFIX = "entered before "
 
 def joined_assays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put all assays beside the sample register, as measured and with no sample left out."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return master.joined_assays(lab.checked("samples"), tidy_tables(lab, master.MASTER_SOURCES))
 
 
@@ -35,7 +37,7 @@ def sample_master(
     excluded_horizon: str = study.EXCLUDED_HORIZON,
 ) -> DataFrame:
     """Save the nine tidy assay tables, and from them the master table of oven-dry properties per sample."""
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     tidy = tidy_tables(lab, master.MASTER_SOURCES)
     # Saturation is used as it was entered and has no tidy table.
     tidy |= output.save_all({name: table for name, table in tidy.items() if name != "saturation"})
@@ -55,37 +57,36 @@ def sample_master_refresh(
     Results are loaded by the time of their entry: up to each of `load_ends` in turn, then the rest.
     The table records how far it has got, so a rerun only applies what has been entered since.
     """
-    lab = open_lab(spark, input_dir)
-    table = OutputFolder(spark, output_dir).table(MASTER_TABLE, NEARBY_SAMPLES)
+    lab = Lab(spark, input_dir)
+    table = OutputFolder(spark, output_dir).table(MASTER_TABLE, id_ranges(lab.as_written("samples"), "unique_id"))
+    applied = table.last_load()
+    reached = datetime.fromisoformat(applied.removeprefix(_LOAD_PREFIX)) if applied else None
     # No load may reach past the newest entry, or results entered later would count as applied.
     everything = (refresh.last_entry_time(lab) or datetime(1970, 1, 1)) + timedelta(microseconds=1)
-    for end in sorted({everything, *(min(datetime.fromisoformat(end), everything) for end in load_ends)}):
-        apply_load(table, lab, end)
+    ends = {everything, *(min(datetime.fromisoformat(end), everything) for end in load_ends)}
+    ends = sorted(end for end in ends if reached is None or end > reached)
+
+    # What a load changes follows from the raw sheets alone, so loads are prepared together and applied in order.
+    loads = {
+        f"{_LOAD_PREFIX}{end.isoformat()}": partial(refresh.changes_of_load, lab, start, end)
+        for start, end in pairwise([reached, *ends])
+    }
+    for load, (affected, rows) in run_together(spark, loads).items():
+        if affected is None:
+            table.overwrite(rows, load)
+        else:
+            table.replace_keys(affected, rows, load)
     return table.read()
 
 
-def apply_load(table: SavedTable, lab: Lab, end: datetime) -> None:
-    """Make `table` the master of all results entered before `end`, unless it has got that far already."""
-    applied = table.last_load()
-    start = datetime.fromisoformat(applied.removeprefix(_LOAD_PREFIX)) if applied else None
-    if start and start >= end:
-        return
-    known, load = refresh.entered_between(lab, None, end), f"{_LOAD_PREFIX}{end.isoformat()}"
-    if start is None:
-        table.overwrite(master.master_of(known), load)
-        return
-    affected = materialize(refresh.affected_samples(known, refresh.entered_between(lab, start, end)))
-    table.replace_keys(affected, master.master_of(refresh.narrowed_to(known, affected)), load)
-
-
 def horizon_master(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the master table by site and horizon in place of sample ids, with each site's plant cover."""
-    return master.horizon_master(open_lab(spark, input_dir))
+    return master.horizon_master(Lab(spark, input_dir))
 
 
 def site_analysis_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put climate and soil order beside the oven-dry properties of topsoils and subsoils."""
-    return master.site_analysis_of(open_lab(spark, input_dir))
+    return master.site_analysis_of(Lab(spark, input_dir))
 
 
 def master_long_form(spark: SparkSession, input_dir: str, *, master_dir: str | None = None) -> DataFrame:
@@ -107,4 +108,4 @@ def fraction_carbon_budget(spark: SparkSession, input_dir: str) -> DataFrame:
 def _saved_master(spark: SparkSession, input_dir: str, master_dir: str | None) -> DataFrame:
     """The saved master table, which is built first if there is none."""
     table = OutputFolder(spark, master_dir).table(MASTER_TABLE)
-    return table.read() if table.exists() else table.overwrite(master.master_of(open_lab(spark, input_dir)))
+    return table.read() if table.exists() else table.overwrite(master.master_of(Lab(spark, input_dir)))

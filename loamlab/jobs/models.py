@@ -11,7 +11,7 @@ from loamlab.operators.covariance import multiple_regression, principal_componen
 from loamlab.plans import predictions
 from loamlab.plans.master import sample_means, site_analysis_of
 from loamlab.session import materialize
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 from loamlab.sources.tables import OutputFolder
 
 CARBON_PREDICTORS = ("mat_c", "aridity_index", "clay", "ph", "fe_al")
@@ -20,18 +20,18 @@ KEY_PROPERTIES = ("cec", "clay", "fe_al", "mbc", "mean_db", "ph", "soc")
 
 def carbon_climate_regression(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain log organic carbon per horizon from climate, clay, pH and extractable metals together."""
-    analysis = site_analysis_of(open_lab(spark, input_dir)).where("soc > 0").withColumn("log_soc", F.ln("soc"))
+    analysis = site_analysis_of(Lab(spark, input_dir)).where("soc > 0").withColumn("log_soc", F.ln("soc"))
     return multiple_regression(analysis, ["horizon"], CARBON_PREDICTORS, "log_soc")
 
 
 def soil_property_components(spark: SparkSession, input_dir: str, *, components: int = 3) -> DataFrame:
     """Find the main axes along which the samples' key properties vary."""
-    return principal_components(sample_means(open_lab(spark, input_dir), KEY_PROPERTIES), KEY_PROPERTIES, components)
+    return principal_components(sample_means(Lab(spark, input_dir), KEY_PROPERTIES), KEY_PROPERTIES, components)
 
 
 def soil_property_clusters(spark: SparkSession, input_dir: str, *, clusters: int = 6) -> DataFrame:
     """Group samples into soil types. Those nearest their type's mean can stand for it in costly assays."""
-    samples = materialize(drop_missing(sample_means(open_lab(spark, input_dir), KEY_PROPERTIES)))
+    samples = materialize(drop_missing(sample_means(Lab(spark, input_dir), KEY_PROPERTIES)))
     return k_means(samples, "unique_id", KEY_PROPERTIES, clusters)
 
 
@@ -39,13 +39,13 @@ def nearest_site_density(
     spark: SparkSession, input_dir: str, *, max_km: float = predictions.DONOR_RANGE_KM
 ) -> DataFrame:
     """Offer each sample without a bulk density that of the same horizon at the nearest other site."""
-    return predictions.nearest_site_density(open_lab(spark, input_dir), max_km)
+    return predictions.nearest_site_density(Lab(spark, input_dir), max_km)
 
 
 def bulk_density_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict bulk density from carbon, pH and texture. `bulk_density_errors` reports on held-out sites."""
     output = OutputFolder(spark, output_dir)
-    predicted = output.save("bulk_density_model", predictions.bulk_density_model(open_lab(spark, input_dir)))
+    predicted = output.save("bulk_density_model", predictions.bulk_density_model(Lab(spark, input_dir)))
     output.save("bulk_density_errors", predictions.density_errors(predicted))
     return predicted
 
@@ -53,6 +53,6 @@ def bulk_density_model(spark: SparkSession, input_dir: str, output_dir: str | No
 def soil_order_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict soil order from climate and lab results. `soil_order_accuracy` reports on held-out sites."""
     output = OutputFolder(spark, output_dir)
-    predicted = output.save("soil_order_classifier", predictions.soil_order_classifier(open_lab(spark, input_dir)))
+    predicted = output.save("soil_order_classifier", predictions.soil_order_classifier(Lab(spark, input_dir)))
     output.save("soil_order_accuracy", predictions.order_accuracy(predicted))
     return predicted

@@ -8,21 +8,21 @@ from loamlab.jobs.master import MASTER_TABLE
 from loamlab.plans import incubation, master, omics
 from loamlab.session import run_together
 from loamlab.sources.csv_tables import scan_csv, write_csv
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 from loamlab.sources.schemas import TABLES
 from loamlab.sources.tables import OutputFolder
 
 
 def omics_link(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the study's final table: the master table with each sample's sequencing id in front."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     linked = omics.omics_link(master.master_of(lab), lab.checked("dna"))
     return OutputFolder(spark, output_dir).save("omics_link", linked)
 
 
 def omics_subset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the master table, the linked table and its subset of sequenced samples, each from the one before."""
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     saved_master = output.save(MASTER_TABLE, master.master_of(lab))
     linked = output.save("omics_link", omics.omics_link(saved_master, lab.checked("dna")))
     return output.save("omics_subset", omics.omics_subset(linked))
@@ -34,7 +34,7 @@ def omics_masked_export(spark: SparkSession, input_dir: str, output_dir: str | N
     The subset is exported as CSV before and after, to `omics_subset_csv` and `omics_masked_csv`.
     It is built first if `output_dir` does not hold it yet.
     """
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     table = output.table("omics_subset")
     if not table.exists():
         table.overwrite(omics.omics_subset(omics.omics_link(master.master_of(lab), lab.checked("dna"))))
@@ -51,7 +51,7 @@ def omics_masked_export(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def horizon_omics_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the label-keyed master with sequencing ids, and export it as CSV with gaps left empty."""
-    lab, output = open_lab(spark, input_dir), OutputFolder(spark, output_dir)
+    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
     linked = output.save("horizon_omics", omics.omics_link(master.horizon_master(lab), lab.checked("dna")))
     write_csv(linked, f"{output.path}/horizon_omics_csv", missing="")
     return linked
@@ -59,7 +59,7 @@ def horizon_omics_export(spark: SparkSession, input_dir: str, output_dir: str |
 
 def incubation_omics_link(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add to each sequenced sample how much carbon it had respired by the end of its latest incubation."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     subset = omics.omics_subset(omics.omics_link(master.master_of(lab), lab.checked("dna")))
     return omics.incubation_omics_link(subset, incubation.curves_of(lab))
 
@@ -68,6 +68,6 @@ def sample_csv_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, missing: str = "NA"
 ) -> DataFrame:
     """Export the sample register to `samples_csv`, and return what a collaborator gets by reading it."""
-    samples = open_lab(spark, input_dir).as_written("samples")
+    samples = Lab(spark, input_dir).as_written("samples")
     exported = write_csv(samples, f"{OutputFolder(spark, output_dir).path}/samples_csv", missing)
     return scan_csv(spark, exported, TABLES["samples"], missing=missing)

@@ -7,33 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from loamlab.plans import summaries
 from loamlab.plans.master import master_of, sample_means
 from loamlab.plans.tidy import tidy_table
-from loamlab.sources.lab import SAMPLE_LABEL, open_lab
+from loamlab.sources.lab import SAMPLE_LABEL, Lab
 
 
 def property_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Screen ten properties for linear and rank correlation, in topsoil and in subsoil."""
-    return summaries.property_correlations(master_of(open_lab(spark, input_dir)))
+    return summaries.property_correlations(master_of(Lab(spark, input_dir)))
 
 
 def regional_carbon_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise organic carbon per horizon by region, biome and soil order, with subtotals."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return summaries.regional_carbon_summary(sample_means(lab, ["soc"], SAMPLE_LABEL), lab.checked("sites"))
 
 
 def profile_carbon_stocks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out each site's stock of organic carbon, in total and down to 30 cm."""
     depths = ["pedon_id", "horizon_top_inches", "horizon_bottom_inches"]
-    return summaries.profile_carbon_stocks(sample_means(open_lab(spark, input_dir), ["soc", "mean_db"], depths))
+    return summaries.profile_carbon_stocks(sample_means(Lab(spark, input_dir), ["soc", "mean_db"], depths))
 
 
 def topsoil_subsoil_contrast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare topsoil with the subsoil of the same site, per soil order."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return summaries.topsoil_subsoil_contrast(master_of(lab), lab.checked("sites"))
 
 
 def bootstrap_carbon_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give mean organic carbon an interval by resampling, as it is too skewed for a standard error."""
-    lab = open_lab(spark, input_dir)
+    lab = Lab(spark, input_dir)
     return summaries.bootstrap_carbon_intervals(tidy_table(lab, "organic_carbon"), lab.checked("sites"))

@@ -95,7 +95,7 @@ class Blocks:
             return F.when((ahead <= F.col("_last_block")) & (F.get(starts, ahead) <= value), ahead).otherwise(block)
 
         found = F.aggregate(steps, F.col("_first_block"), advance)
-        return self._with_block(df, F.when(F.isnull("_first_block"), WHOLE_GROUP).otherwise(found))
+        return self._with_block(df, F.coalesce(F.when(F.isnotnull("_first_block"), found), F.lit(WHOLE_GROUP)))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat each group's description once per block, so that a join on `keys` is not skewed."""
@@ -134,28 +134,25 @@ class Blocks:
     ) -> DataFrame:
         # Carrying each block's last running value, not a fresh sum, keeps sums exactly monotonic.
         order = quoted(self.order_by)
-        ends = summarise(
-            df.where(F.col(BLOCK) != WHOLE_GROUP),
-            self.keys,
-            _end=f"max({order})",
-            **{name: f"max_by({quoted(name)}, struct({order}))" for name in running},
-        )
+        last_sums = {name: f"coalesce(max_by({quoted(name)}, {order}), max({quoted(name)}))" for name in running}
+        ends = summarise(df.where(f"{BLOCK} != {WHOLE_GROUP}"), self.keys, _end=f"max({order})", **last_sums)
         blocks = Window.partitionBy(*map(quoted, self.by)).orderBy(BLOCK)
         earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
         every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        carried = {name: F.sum(quoted(name)).over(earlier) for name in running}
-        carried |= {name: F.sum(quoted(of)).over(every) for name, of in totals.items()}
-        carry = F.col("_carry")
-        completed = {name: F.coalesce(carry[name], F.lit(0)) + as_column(name) for name in running}
-        completed |= {name: F.coalesce(carry[name], quoted(name)) for name in totals}
+        # For each column: what a block takes over from the others, and how that completes its own value.
+        rules = {name: (F.sum(quoted(name)).over(earlier), "coalesce({carried}, 0) + {own}") for name in running}
+        rules |= {name: (F.sum(quoted(of)).over(every), "coalesce({carried}, {own})") for name, of in totals.items()}
         if previous:
-            carried[previous] = F.lag("_end").over(blocks)
-            completed[previous] = F.coalesce(quoted(previous), carry[previous])
-
-        fields = [value.alias(name) for name, value in carried.items()]
-        per_block = F.broadcast(ends.select(BLOCK, F.struct(*fields).alias("_carry")))
-        return left_join(df, per_block, [BLOCK], match_nulls=False).withColumns(completed).drop("_carry")
+            rules[previous] = F.lag("_end").over(blocks), "coalesce({own}, {carried})"
+
+        carried = ends.select(BLOCK, *[value.alias(f"_carried_{name}") for name, (value, _) in rules.items()])
+        completed = {
+            name: F.expr(formula.format(own=quoted(name), carried=quoted(f"_carried_{name}")))
+            for name, (_, formula) in rules.items()
+        }
+        joined = left_join(df, F.broadcast(carried), [BLOCK], match_nulls=False)
+        return joined.withColumns(completed).drop(*carried.columns[1:])
 
     def _with_block(self, df: DataFrame, block: Column) -> DataFrame:
         marked = left_join(df, F.broadcast(self.large_groups), self.by)

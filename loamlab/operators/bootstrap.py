@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.joins import inner_join, left_join
-from loamlab.session import materialize, shipped
+from loamlab.session import materialize, shipped, shuffle_partitions
 
-# The means of a small, skewed group are lumpy, and more resamples are needed to find their tails.
-_SMALL_GROUP = 1_000
-_SMALL_GROUP_FACTOR = 5
-_DRAWS_AT_ONCE = 1 << 18
+# The means of a small, skewed group are lumpy, and finding their tails takes more resamples.
+# A group gets up to ten times as many, as far as this number of draws allows.
+_DRAWS_FOR_SMALL_GROUP = 5_000_000
+_DRAWS_AT_ONCE = 1 << 16
 
 
 def bootstrap_mean_intervals(
@@ -31,7 +31,7 @@ def bootstrap_mean_intervals(
     value: str,
     row_id: str,
     *,
-    resamples: int = 2_000,
+    resamples: int = 1_000,
     confidence: float = 0.95,
     min_values: int = 10,
     stratum_rows: int = 16_384,
@@ -50,9 +50,11 @@ def bootstrap_mean_intervals(
         "_stratum", F.expr(f"pmod(xxhash64(_id), ceil(n / {stratum_rows}))")
     )
     strata = summarise(dealt, [*by, "n", "_stratum"], _values="sort_array(collect_list(_value))")
+    # Left to itself, Spark would conclude from their few bytes that one task can take all strata.
+    strata = strata.repartition(shuffle_partitions(df.sparkSession))
     sums = F.arrow_udf(shipped(_resampled_sums), "array<double>")(
         "_values",
-        F.expr(f"IF(n <= {_SMALL_GROUP}, {resamples * _SMALL_GROUP_FACTOR}, {resamples})"),
+        F.expr(f"greatest({resamples}, least({10 * resamples}, {_DRAWS_FOR_SMALL_GROUP} div n))"),
         F.xxhash64(*keys, "_stratum"),
     )
     parts = strata.select(*keys, "n", F.posexplode_outer(sums).alias("_resample", "_sum"))
@@ -67,7 +69,7 @@ def _resampled_sums(strata: pa.Array, resamples: pa.Array, seeds: pa.Array) -> p
         values, random = stratum.values.to_numpy(), np.random.default_rng(seed % 2**64)
         sums, at_once = np.empty(count), max(_DRAWS_AT_ONCE // len(values), 1)
         for start in range(0, count, at_once):
-            draws = random.integers(len(values), size=(min(at_once, count - start), len(values)), dtype=np.int32)
+            draws = random.integers(len(values), size=(min(at_once, count - start), len(values)))
             sums[start : start + at_once] = values.take(draws).sum(axis=1)
         results.append(sums)
     return pa.array(results, pa.list_(pa.float64()))

@@ -32,21 +32,18 @@ def column_correlations(df: DataFrame, by: Sequence[str], columns: Sequence[str]
         .where("_value IS NOT NULL")
         .withColumn("_level", F.rint(F.col("_value") * _RANK_RESOLUTION))
     )
-    ranked = inner_join(cells, _ranks_by_partner(cells, by, len(columns)), [*by, "_column", "_level"])
-    pairs = (
-        summarise(ranked, [*by, "_row"], _cells="collect_list(struct(_column, _value, _ranks))")
-        .selectExpr(*keys, "_cells", "explode(_cells) AS x")
-        .selectExpr(*keys, "x", "explode(_cells) AS y")
-        .where("x._column < y._column")
-        .selectExpr(
-            *keys,
-            "x._column AS _first",
-            "y._column AS _second",
-            "x._value AS x",
-            "y._value AS y",
-            "x._ranks[y._column] AS x_rank",
-            "y._ranks[x._column] AS y_rank",
-        )
+    ranks = _ranks_by_partner(cells, by, len(columns))
+    ranked = inner_join(cells, ranks.hint("merge"), [*by, "_column", "_level"])
+    # A row has one cell per column, so it gives a fixed number of pairs.
+    same_row = inner_join(ranked, ranked.hint("merge"), [*by, "_row"])
+    pairs = same_row.where("_column_x < _column_y").selectExpr(
+        *keys,
+        "_column_x AS _first",
+        "_column_y AS _second",
+        "_value_x AS x",
+        "_value_y AS y",
+        "_ranks_x[_column_y] AS x_rank",
+        "_ranks_y[_column_x] AS y_rank",
     )
     found = summarise(
         pairs,

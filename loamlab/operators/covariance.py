@@ -1,4 +1,4 @@
-"""Analyses that need only one pass for a covariance matrix: multiple regression and principal components."""
+"""Analyses that need only one pass, for a covariance matrix: regression, components and discriminants."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.columns import drop_missing
+from loamlab.operators.columns import derive_columns, drop_missing
 from loamlab.session import collect_summary, small_table
 
 # Predictors count as linearly dependent if their correlation matrix has an eigenvalue below this.
@@ -102,3 +103,31 @@ def principal_components(df: DataFrame, columns: Sequence[str], count: int) -> D
             results += [(component, *entry, variance, share) for entry in zip(columns, loadings, strict=True)]
     schema = "component int, property string, loading double, eigenvalue double, explained_share double"
     return small_table(df.sparkSession, results, schema)
+
+
+def linear_discriminant(
+    train: DataFrame, df: DataFrame, label: str, features: Sequence[str], shrinkage: float = 0.01
+) -> DataFrame:
+    """Add to `df` the most probable of the training labels as `predicted`, and its `probability`.
+
+    Each label is modelled as a normal distribution, all with the same covariance. Unlike MLlib's
+    iterative classifiers, this reads the training rows once. Features must have no gaps.
+    """
+    classes = dict(sorted(group_moments(train, [label], features).items()))
+    counts, means = np.array([m.n for m in classes.values()]), np.array([m.mean for m in classes.values()])
+    centre = counts @ means / counts.sum()
+    offsets = means - centre
+    within = sum(m.covariance * (m.n - 1) for m in classes.values()) / counts.sum()
+    spread = np.diag(within) + counts @ offsets**2 / counts.sum()
+    weights = np.linalg.solve(within + np.diag(np.where(spread > 1e-18, shrinkage * spread, 1)), offsets.T).T
+    biases = np.log(counts) - (weights * (centre + offsets / 2)).sum(axis=1)
+
+    lines = ", ".join(f"array({', '.join(f'{value}D' for value in line)})" for line in np.c_[biases, weights])
+    score = " + ".join(["w[0]", *[f"w[{place}] * {quoted(name)}" for place, name in enumerate(features, 1)]])
+    return derive_columns(
+        df,
+        _scores=f"transform(array({lines}), w -> {score})",
+        _best="array_max(_scores)",
+        predicted=F.element_at(F.lit([name for (name,) in classes]), F.expr("int(array_position(_scores, _best))")),
+        probability="1 / aggregate(_scores, 0D, (total, score) -> total + exp(score - _best))",
+    ).drop("_scores", "_best")

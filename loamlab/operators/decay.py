@@ -27,6 +27,15 @@ _NODES_AT_ONCE = 16_384
 _MAX_STEPS = 60
 
 
+class _Model(NamedTuple):
+    pools: tuple[str, ...]
+    error: str
+
+
+# Each model's column names: the prefixes of its pools, and its squared error.
+_MODELS = (_Model(("",), "sse"), _Model(("fast_", "slow_"), "two_pool_sse"))
+
+
 def fit_pools(
     df: DataFrame,
     by: Sequence[str],
@@ -39,9 +48,9 @@ def fit_pools(
 ) -> DataFrame:
     """Fit one pool, or with `pools=2` both one and two, to each curve that ends above zero.
 
-    Gives `n_points`, the array `models` and the array `sse` of their squared errors. A model is an
-    array of size and rate, or of the fast pool's size and rate and then the slow pool's. Only
-    positive times count. `df` is scanned twice.
+    Gives `n_points`, and the single pool's `size`, `rate` and squared error `sse`. The two-pool
+    fit adds `fast_size`, `fast_rate`, `slow_size`, `slow_rate` and `two_pool_sse`. Only positive
+    times count. `df` is scanned twice.
     """
 
     def search(nodes: pa.Array) -> pa.Array:
@@ -50,15 +59,15 @@ def fit_pools(
     keys = [quoted(name) for name in by]
     points = df.selectExpr(*keys, f"{quoted(time)} AS t", f"{quoted(value)} AS y").where("t > 0 AND y IS NOT NULL")
     curves = _weighted_times(points, by).where(f"n_points >= {min_points} AND last_y > 0")
-    models = F.arrow_udf(shipped(search), "array<array<double>>")("nodes")
-    fitted = materialize(curves.select(*keys, models.alias("models")))
-
-    def squared_error(model: int) -> str:
-        released = [f"models[{model}][{2 * i}] * expm1(-models[{model}][{2 * i + 1}] * t)" for i in range(model + 1)]
-        return f"sum(pow(y + {' + '.join(released)}, 2))"
+    parameters = [f"{pool}{name}" for model in _MODELS[:pools] for pool in model.pools for name in ("size", "rate")]
+    found = curves.withColumn("found", F.arrow_udf(shipped(search), "array<double>")("nodes"))
+    fitted = materialize(found.selectExpr(*keys, *[f"found[{i}] AS {name}" for i, name in enumerate(parameters)]))
 
-    errors = f"array({', '.join(map(squared_error, range(pools)))})"
-    return summarise(inner_join(points, fitted, by), [*by, "models"], n_points="count(*)", sse=errors)
+    results = {"n_points": "count(*)", **{name: f"first({name})" for name in parameters}}
+    for model in _MODELS[:pools]:
+        minus_fit = " + ".join(f"{pool}size * expm1(-{pool}rate * t)" for pool in model.pools)
+        results[model.error] = f"sum(pow(y + {minus_fit}, 2))"
+    return summarise(inner_join(points, fitted, by), by, **results)
 
 
 def _weighted_times(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -78,10 +87,9 @@ def _weighted_times(points: DataFrame, by: Sequence[str]) -> DataFrame:
         late_weight="try_divide(sum(t) - count(*) * min(t), max(t) - min(t))",
         late_mass="try_divide(sum(t * y) - sum(y) * min(t), max(t) - min(t))",
     )
-    nodes = "IF(early = late, array(early, n, mass), array(early, n - late_weight, mass - late_mass, late, late_weight, late_mass))"
-    return summarise(
-        stretches, by, n_points="sum(n)", last_y="max_by(last_y, late)", nodes=f"flatten(sort_array(collect_list({nodes})))"
-    )
+    both_ends = "array(early, n - late_weight, mass - late_mass, late, late_weight, late_mass)"
+    nodes = f"flatten(sort_array(collect_list(IF(late - early < early * 1e-9, array(early, n, mass), {both_ends}))))"
+    return summarise(stretches, by, n_points="sum(n)", last_y="max_by(last_y, late)", nodes=nodes)
 
 
 class _Curves(NamedTuple):
@@ -110,9 +118,7 @@ def _fit_curves(nodes: pa.Array, pools: int, bounds: np.ndarray) -> pa.Array:
             fitted[rows, :2] = _one_pool(curves, bounds)
             if pools == 2:
                 fitted[rows, 2:] = _two_pools(curves, bounds, np.log(fitted[rows, 1]))
-    widths = np.tile(2 * np.arange(1, pools + 1), len(fitted))
-    models = pa.ListArray.from_arrays(np.r_[0, np.cumsum(widths)], fitted.ravel())
-    return pa.ListArray.from_arrays(np.arange(len(fitted) + 1) * pools, models)
+    return pa.ListArray.from_arrays(np.arange(len(fitted) + 1) * fitted.shape[1], fitted.ravel())
 
 
 def _one_pool(curves: _Curves, bounds: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Equi-joins as lab sheets need them: missing keys match each other, and keys appear once.
 
-Repeated keys multiply rows. No join here forces a broadcast, as every sheet grows with the study;
+Repeated keys multiply rows. No sheet is ever forced into a broadcast, as all grow with the study;
 Spark picks one from measured sizes and splits skewed partitions at run time.
 """
 
@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.columns import move_to_front, select_columns
+from loamlab.session import input_bytes, small_table
 
 Clash = Literal["suffix", "left"]
 
+CROWDED_ROWS_SETTING = "spark.loamlab.crowdedKeyRows"
+_DEFAULT_CROWDED_ROWS = 5_000_000
+# A stored row takes some 16 bytes, so below this a key with a third of all rows is not yet crowded.
+_BYTES_PER_CROWDED_ROW = 48
+_SAMPLED_PER_CROWD = 32
+# Any key beyond these holds under a thousandth of the rows, and is joined in the usual way.
+_MAX_CROWDED_KEYS = 1_000
+
 
 def left_join(
     left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: bool = True
@@ -37,6 +46,19 @@ def inner_join(
     return _join(*_without_clashes(left, right, by, clash), by, "inner", match_nulls)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix") -> DataFrame:
+    """A left join in which one key may hold a large share of the right side's rows.
+
+    Spark can split a skewed key on either side of an inner join, but only on the left of a left
+    join. Crowded keys are known to have matches, so they are taken out and joined as an inner join.
+    """
+    crowded = _crowded_keys(right, by)
+    if crowded is None:
+        return left_join(left, right, by, clash=clash)
+    usual = left_join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, clash=clash)
+    return usual.union(inner_join(semi_join(left, crowded, by), semi_join(right, crowded, by), by, clash=clash))
+
+
 def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: bool = True) -> DataFrame:
     """The left rows that have a match."""
     return _join(left, select_columns(right, *by), by, "left_semi", match_nulls)
@@ -58,14 +80,14 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def patch_join(base: DataFrame, patch: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill the gaps in `columns` from a second table. Present values win, and no key is added."""
     offers = {name: f"_offered_{name}" for name in columns}
-    joined = left_join(base, select_columns(patch, *by, *columns).withColumnsRenamed(offers), by)
+    joined = fan_out_join(base, select_columns(patch, *by, *columns).withColumnsRenamed(offers), by)
     filled = {name: F.coalesce(quoted(name), quoted(offer)) for name, offer in offers.items()}
     return joined.withColumns(filled).drop(*offers.values())
 
 
 def attach_key(df: DataFrame, lookup: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Put in front each distinct `key` that `lookup` lists under a row's `by` columns, or else null."""
-    return move_to_front(left_join(df, select_columns(lookup, key, *by).distinct(), by), key)
+    return move_to_front(fan_out_join(df, select_columns(lookup, key, *by).distinct(), by), key)
 
 
 def join_all(spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -82,7 +104,7 @@ def join_all(spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]
     joined = spine
     for keys in sorted(by_keys, key=lambda keys: sum(len(table.columns) for table in by_keys[keys])):
         for table in by_keys[keys]:
-            joined = _join(joined, table, keys, "left", match_nulls=True)
+            joined = fan_out_join(joined, table, keys)
     return joined.selectExpr(*[quoted(name) for names in (spine.columns, *added) for name in names])
 
 
@@ -93,6 +115,19 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
 
 
+def _crowded_keys(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The keys with the most rows, if any has more than one task should join. Small inputs are not sampled."""
+    spark = df.sparkSession
+    most_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
+    if input_bytes(df) < most_rows * _BYTES_PER_CROWDED_ROW:
+        return None
+    fraction = min(_SAMPLED_PER_CROWD / most_rows, 1.0)
+    seen = select_columns(df, *by).sample(fraction, seed=0).groupBy(*map(quoted, by)).agg(F.count("*").alias("_seen"))
+    crowded = seen.where(f"_seen > {fraction * most_rows}").orderBy(F.desc("_seen")).drop("_seen")
+    keys = crowded.take(_MAX_CROWDED_KEYS)
+    return F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None
+
+
 def _shared_names(left: DataFrame, right: DataFrame) -> list[str]:
     on_right = {name.lower() for name in right.columns}
     return [name for name in left.columns if name.lower() in on_right]

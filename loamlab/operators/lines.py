@@ -71,7 +71,8 @@ def huber_fit(df: DataFrame, by: Sequence[str], x: str, y: str, min_points: int
     deltas = {row["_group"]: HUBER_SCALE * row.median for row in medians}
     spreads = [np.sqrt(row.sxx / row.n) for row in groups]
     lines = {number: np.array([row.y_mean, row.slope * spreads[number]]) for number, row in enumerate(groups)}
-    lines |= _minimise_huber(scaled, {number: lines[number] for number in lines if deltas[number] >= _PERFECT_FIT}, deltas)
+    imperfect = {number: line for number, line in lines.items() if deltas[number] >= _PERFECT_FIT}
+    lines |= _minimise_huber(scaled, imperfect, deltas)
 
     results = []
     for number, row in enumerate(groups):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loamlab.functions.cleaning import not_negative
 from loamlab.operators.columns import fill_missing
-from loamlab.operators.joins import left_join
+from loamlab.operators.joins import fan_out_join
 
 # Molar masses in g/mol.
 CALCIUM_CARBONATE_MASS = 100.0869
@@ -42,7 +42,7 @@ def organic_carbon(bulk_cn: DataFrame, carbonate: DataFrame, by: Sequence[str] =
     A run without a carbonate result is taken to hold no inorganic carbon.
     """
     from_carbonate = [name for name in carbonate.columns if name not in RUN_KEY]
-    paired = left_join(bulk_cn, carbonate, by, clash="left")
+    paired = fan_out_join(bulk_cn, carbonate, by, clash="left")
     return fill_missing(paired, {"mg_ic_g_soil": 0.0, "mg_ic_g_soil_zero": 0.0}).selectExpr(
         *RUN_KEY,
         *[f"{on_sheet} AS {name}" for name, on_sheet in ISOTOPE_SHEET_NAMES.items()],

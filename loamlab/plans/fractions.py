@@ -58,8 +58,8 @@ def unused_elements(elements: DataFrame) -> DataFrame:
     reason = F.when(within_levels("fraction", FRACTION_LEVELS).isNull(), "unknown fraction").when(
         F.expr("entry_id < _last"), "replaced by a later entry"
     )
-    judged = left_join(elements, entered_again, cell).select(*elements.columns, reason.alias("reason"))
-    return drop_missing(judged, ["reason"])
+    marked = left_join(elements, entered_again, cell).select(*elements.columns, reason.alias("reason"))
+    return drop_missing(marked, ["reason"])
 
 
 def fraction_carbon_budget(assays: DataFrame) -> DataFrame:

@@ -8,19 +8,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab import study
-from loamlab.functions.cleaning import look_up, zero_if_tiny
+from loamlab.functions.cleaning import zero_if_tiny
 from loamlab.operators.aggregates import first_per_key, group_sd_se, summarise
 from loamlab.operators.blocks import Blocks
-from loamlab.operators.columns import clamp_negative, derive_columns, drop_missing, filter_values, to_number
+from loamlab.operators.columns import clamp_negative, derive_columns, drop_missing, fill_missing, to_number
 from loamlab.operators.joins import inner_join, left_join
 from loamlab.operators.reshape import pivot_longer
-from loamlab.plans.readings import CELL, current_cells, repair_days, valid_readings, with_days
+from loamlab.plans.readings import CELL, current_cells, repair_days, valid_readings
 from loamlab.sources.lab import Lab
 
 # The ideal gas law at one atmosphere: room temperature in kelvin, the gas constant in
@@ -49,7 +49,8 @@ class Incubation:
     def from_readings(cls, jars: DataFrame, readings: DataFrame) -> Incubation:
         """From the table of entered readings, in which a later entry corrects an earlier one."""
         cells = current_cells(valid_readings(readings)).select(*CELL, "co2_ml")
-        return cls(jars, cells, Blocks.of(with_days(readings), ["jar_id"], "days"))
+        as_entered = readings.selectExpr("jar_id", "try_cast(day_header AS double) AS days")
+        return cls(jars, cells, Blocks.of(as_entered, ["jar_id"], "days"))
 
     @classmethod
     def from_wide_sheet(cls, jars: DataFrame, sheet: DataFrame) -> Incubation:
@@ -70,33 +71,50 @@ def co2_carbon(
     return derive_columns(clamp_negative(cells, ["co2_ml"]), emission=f"co2_ml / {molar_volume}D * {carbon_mass}")
 
 
-def mineralization(emissions: DataFrame) -> DataFrame:
+def mineralization(emissions: DataFrame, prefix: str = "") -> DataFrame:
     """Relate `emission` to the jar's `soil_g` and `soil_c`. Both results need the soil weight."""
-    return derive_columns(
-        emissions,
-        mineralization="try_divide(emission, soil_g)",
-        mineralizability="try_divide(mineralization, try_divide(soil_c, soil_g))",
-    )
+    formulas = {
+        f"{prefix}mineralization": f"try_divide({prefix}emission, soil_g)",
+        f"{prefix}mineralizability": f"try_divide({prefix}mineralization, try_divide(soil_c, soil_g))",
+    }
+    return derive_columns(emissions, **formulas)
+
 
+def jar_series(incubation: Incubation) -> DataFrame:
+    """One row per jar and day, beside the jar's columns and the block keys. Blank jars are dropped.
 
-def mineralization_rates(incubation: Incubation) -> DataFrame:
-    """The three measures per jar and day, beside the jar's columns and the block keys. Blanks are dropped."""
+    It has the three measures, their running totals, the jar's `total_emission` and its
+    `previous_days`. In the totals, a missing reading or weight counts as no respiration.
+    """
     blocks = incubation.blocks
-    jars = blocks.replicate(_without_blanks(incubation))
-    return mineralization(inner_join(blocks.assign(co2_carbon(incubation.cells)), jars, blocks.keys, match_nulls=False))
+    due = {name: rules.required_day for name, rules in study.PROTOCOLS.items() if rules.required_day}
+    marks = {f"_read_{name}": f"int(days = {day} AND co2_ml IS NOT NULL)" for name, day in due.items()}
+    # Only emission is accumulated, while the rows are still narrow; the other totals are multiples of it.
+    series = blocks.accumulate(
+        blocks.assign(derive_columns(co2_carbon(incubation.cells), **marks)),
+        running={"cumu_emission": "emission", **{f"{mark}_so_far": mark for mark in marks}},
+        totals={"total_emission": "cumu_emission", **{f"{mark}_ever": f"{mark}_so_far" for mark in marks}},
+        previous="previous_days",
+    )
+    # The window leaves the series sorted by jar, so a merge join needs no further pass over it.
+    joined = inner_join(series, blocks.replicate(incubation.jars).hint("merge"), blocks.keys, match_nulls=False)
+    for name in due:
+        joined = joined.where(f"protocol != '{name}' OR _read_{name}_ever > 0")
+    return _with_totals(mineralization(joined))
 
 
-def cumulative_mineralization(incubation: Incubation) -> DataFrame:
-    """Add each jar's running totals. A missing reading or weight counts as no respiration."""
-    return incubation.blocks.accumulate(mineralization_rates(incubation), CUMULATIVE)
+def emission_subtotals(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of cells: the number of days read, the last of them, and the carbon emitted."""
+    return summarise(co2_carbon(cells), by, n_days="count(*)", last_days="max(days)", emission="sum(emission)")
 
 
-def jar_totals(jars: DataFrame, cells: DataFrame) -> DataFrame:
-    """The end point of each registered jar's running totals, with the number of days read and the last."""
-    read = summarise(co2_carbon(cells), ["jar_id"], n_days="count(*)", last_days="max(days)", emission="sum(emission)")
-    totals = [f"coalesce({measure}, 0) AS {total}" for total, measure in CUMULATIVE.items()]
+def jar_totals(jars: DataFrame, subtotals: DataFrame) -> DataFrame:
+    """The end point of each registered jar's running totals, from subtotals of its cells."""
+    read = summarise(
+        subtotals, ["jar_id"], n_days="sum(n_days)", last_days="max(last_days)", cumu_emission="sum(emission)"
+    )
     weighed = inner_join(read, jars, ["jar_id"], match_nulls=False)
-    return mineralization(weighed).selectExpr("jar_id", "n_days", "last_days", *totals)
+    return _with_totals(weighed).select("jar_id", "n_days", "last_days", *CUMULATIVE)
 
 
 def replicate_curves(
@@ -117,9 +135,9 @@ def replicate_curves(
 def incubation_summary(incubation: Incubation) -> DataFrame:
     """The cumulative mineralization curve of each batch and sample, with its replicate error."""
     # Jars are described before they meet their readings, when there are far fewer rows to join.
-    described = Incubation(_with_descriptors(incubation.jars), incubation.cells, incubation.blocks)
+    described = replace(incubation, jars=_with_descriptors(incubation.jars))
     carried = {f"_sample_{name}": name for name in DESCRIPTORS}
-    return replicate_curves(cumulative_mineralization(described), [*CURVE, *carried]).withColumnsRenamed(carried)
+    return replicate_curves(jar_series(described), [*CURVE, *carried]).withColumnsRenamed(carried)
 
 
 def incubation_of(lab: Lab) -> Incubation:
@@ -132,13 +150,8 @@ def curves_of(lab: Lab) -> DataFrame:
     return incubation_summary(incubation_of(lab))
 
 
-def _without_blanks(incubation: Incubation) -> DataFrame:
-    required = {name: rules.required_day for name, rules in study.PROTOCOLS.items() if rules.required_day}
-    jar = list(incubation.blocks.by)
-    read = drop_missing(filter_values(incubation.cells, "days", keep=set(required.values())), ["co2_ml"])
-    due = incubation.jars.withColumn("days", look_up("protocol", required))
-    checked = left_join(due, read.select(*jar, "days", "co2_ml"), [*jar, "days"], match_nulls=False)
-    return checked.where("days IS NULL OR co2_ml IS NOT NULL").drop("days", "co2_ml")
+def _with_totals(series: DataFrame) -> DataFrame:
+    return fill_missing(mineralization(series, prefix="cumu_"), dict.fromkeys(CUMULATIVE, 0.0))
 
 
 def _with_descriptors(jars: DataFrame) -> DataFrame:

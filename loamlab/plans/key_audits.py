@@ -65,9 +65,8 @@ def join_key_audit(samples: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFra
 
     offered = stack({name: keys(tidy[name], source.by) for name, source in MASTER_SOURCES.items()}, "source_name")
     registered = keys(samples, SAMPLE_ID).union(keys(samples, SAMPLE_LABEL))
-    met = left_join(
-        summarise(offered, ["source_name", *key], results="count(*)"), summarise(registered, key, samples="count(*)"), key
-    )
+    results_per_key = summarise(offered, ["source_name", *key], results="count(*)")
+    met = left_join(results_per_key, summarise(registered, key, samples="count(*)"), key)
     every_source = small_table(samples.sparkSession, [(name,) for name in MASTER_SOURCES], "source_name string")
     return summarise(
         met.unionByName(every_source, allowMissingColumns=True),

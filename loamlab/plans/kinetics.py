@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from loamlab.operators.aggregates import summarise
 from loamlab.operators.columns import derive_columns, drop_missing
 from loamlab.operators.decay import fit_pools
 from loamlab.operators.plot_data import error_bar_series
-from loamlab.plans.incubation import CURVE, Incubation, mineralization_rates
+from loamlab.plans.incubation import CURVE, Incubation, jar_series
 from loamlab.session import materialize
 
 COMMON_DAYS = (3, 7, 14, 28)
@@ -45,14 +46,8 @@ def incubation_common_days(curves: DataFrame, common_days: Sequence[int] = COMMO
 def respiration_peak_rates(incubation: Incubation) -> DataFrame:
     """Each jar's highest mineralization per day, when it came, and when half the carbon was out."""
     blocks, jar = incubation.blocks, list(incubation.blocks.by)
-    series = blocks.accumulate(
-        mineralization_rates(incubation).where("days > 0"),
-        running={"released": "emission"},
-        totals={"total_emission": "released"},
-        previous="previous_days",
-    )
     rates = derive_columns(
-        series,
+        jar_series(replace(incubation, cells=incubation.cells.where("days > 0"))),
         rate="try_divide(mineralization, days - coalesce(previous_days, 0))",
         block_peak=F.max("rate").over(blocks.window),
         contender=f"IF(rate >= block_peak - {_RATE_TOLERANCE}, rate, NULL)",
@@ -64,7 +59,7 @@ def respiration_peak_rates(incubation: Incubation) -> DataFrame:
         n_rates="count(rate)",
         days="min(days)",
         total_emission="max(total_emission)",
-        half_days=f"min(days) FILTER (WHERE released >= total_emission / 2 - {_EMISSION_TOLERANCE})",
+        half_days=f"min(days) FILTER (WHERE cumu_emission >= total_emission / 2 - {_EMISSION_TOLERANCE})",
     ).withColumn("peak_rate", F.max("contender").over(Window.partitionBy(*jar)))
     return summarise(
         contenders,
@@ -79,14 +74,8 @@ def respiration_peak_rates(incubation: Incubation) -> DataFrame:
 
 def first_order_decay_fit(curves: DataFrame) -> DataFrame:
     """The mineralizable pool `c0`, in mg per gram of soil, and its rate constant `k` per day."""
-    return _fit(curves, pools=1, min_points=4).selectExpr(
-        *CURVE,
-        "n_points",
-        "models[0][0] AS c0",
-        "models[0][1] AS k",
-        "sse[0] AS sse",
-        "ln(2) / models[0][1] AS half_life_days",
-    )
+    fits = _fit(curves, pools=1, min_points=4)
+    return fits.selectExpr(*CURVE, "n_points", "size AS c0", "rate AS k", "sse", "ln(2) / rate AS half_life_days")
 
 
 def two_pool_decay_fit(curves: DataFrame) -> DataFrame:
@@ -104,9 +93,12 @@ def two_pool_decay_fit(curves: DataFrame) -> DataFrame:
     pools = _fit(curves, pools=2, min_points=6).selectExpr(
         *CURVE,
         "n_points",
-        *[f"models[1][{index}] AS {name}" for index, name in enumerate(("c_fast", "k_fast", "c_slow", "k_slow"))],
-        "sse[1] AS sse",
-        "sse[0] AS sse_one_pool",
+        "fast_size AS c_fast",
+        "fast_rate AS k_fast",
+        "slow_size AS c_slow",
+        "slow_rate AS k_slow",
+        "two_pool_sse AS sse",
+        "sse AS sse_one_pool",
     )
     return derive_columns(
         pools,

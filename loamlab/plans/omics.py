@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import last_per_key, summarise
 from loamlab.operators.columns import double_columns, drop_missing, filter_values, move_to_front, to_number
-from loamlab.operators.joins import left_join, natural_left_join
+from loamlab.operators.joins import fan_out_join, left_join, natural_left_join
 from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL
 
 
 def omics_link(master: DataFrame, dna: DataFrame) -> DataFrame:
     """Put each master row's `seq_id` in front of it. The sequencing sheet holds site ids as text."""
     runs = to_number(dna.selectExpr("seq_id", "pedon_text AS pedon_id", "horizon"), ["pedon_id"], whole=True)
-    return move_to_front(left_join(master, drop_missing(runs, ["pedon_id"]), SAMPLE_LABEL), "seq_id")
+    return move_to_front(fan_out_join(master, drop_missing(runs, ["pedon_id"]), SAMPLE_LABEL), "seq_id")
 
 
 def omics_subset(linked: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab.functions.sphere import is_position
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.columns import derive_columns, drop_missing
+from loamlab.operators.columns import derive_columns, drop_missing, fill_missing
+from loamlab.operators.covariance import linear_discriminant
 from loamlab.operators.joins import inner_join, left_join
 from loamlab.operators.nearest import nearest_other_site
 from loamlab.plans.moisture import measured_density
@@ -84,11 +83,13 @@ def bulk_density_model(lab: Lab) -> DataFrame:
     )
     described = ["unique_id", "data_split", "measured_db"]
     examples = materialize(samples.select(*described, "label", *features))
-    vectors = _with_feature_vector(examples, list(features))
-    if vectors is None:
+    filled = _without_gaps(examples, list(features))
+    if filled is None:
         return examples.selectExpr(*described, "double(NULL) AS predicted_db")
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
     model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors.where("data_split = 'train'"))
-    return model.transform(vectors).selectExpr(*described, f"{_clip('exp(prediction)', *_DENSITY_RANGE)} AS predicted_db")
+    predicted = _clip("exp(prediction)", *_DENSITY_RANGE)
+    return model.transform(vectors).selectExpr(*described, f"{predicted} AS predicted_db")
 
 
 def density_errors(predictions: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def density_errors(predictions: DataFrame) -> DataFrame:
 
 
 def soil_order_classifier(lab: Lab) -> DataFrame:
-    """Every site's most probable soil order, by multinomial logistic regression on climate and lab results."""
+    """Every site's most probable soil order, by linear discriminant analysis of climate and lab results."""
     climate = {
         "temperature": _within("mat_c", -40, 40),
         "log_rain": f"ln({_within('map_mm', 1, 15_000)})",
@@ -125,23 +126,16 @@ def soil_order_classifier(lab: Lab) -> DataFrame:
         },
     }
     described = ["pedon_id", "soil_order", "data_split"]
-    sites = derive_columns(
-        lab.as_written("sites"), data_split=f"IF(soil_order != 'unknown', {_HELD_OUT_OR_TRAIN}, 'unlabelled')", **climate
-    ).select(*described, *climate)
+    split = f"IF(soil_order != 'unknown', {_HELD_OUT_OR_TRAIN}, 'unlabelled')"
+    sites = derive_columns(lab.as_written("sites"), data_split=split, **climate).select(*described, *climate)
     per_site = [summarise(lab.as_written(table), ["pedon_id"], **means) for table, means in results.items()]
     examples = materialize(_attach(sites, ["pedon_id"], *per_site))
-    vectors = _with_feature_vector(examples, examples.columns[len(described) :])
-    if vectors is None:
+    features = examples.columns[len(described) :]
+    filled = _without_gaps(examples, features)
+    if filled is None:
         return examples.selectExpr(*described, "string(NULL) AS predicted_order", "double(NULL) AS confidence")
-
-    train = vectors.where("data_split = 'train'")
-    orders = StringIndexer(inputCol="soil_order", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(orders.transform(train))
-    return model.transform(vectors).select(
-        *described,
-        F.get(F.lit(orders.labels), F.col("prediction").cast("int")).alias("predicted_order"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    classified = linear_discriminant(filled.where("data_split = 'train'"), filled, "soil_order", features)
+    return classified.selectExpr(*described, "predicted AS predicted_order", "probability AS confidence")
 
 
 def order_accuracy(predictions: DataFrame) -> DataFrame:
@@ -156,14 +150,11 @@ def order_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_feature_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    """Add the vector `features`, with gaps filled by training means. None if there is nothing to train on."""
+def _without_gaps(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
+    """Fill missing features with their training means. None if there is nothing to train on."""
     means = [f"coalesce(avg({name}), 0)" for name in features]
     count, *fillers = examples.where("data_split = 'train'").selectExpr("count(*)", *means).first()
-    if count == 0:
-        return None
-    filled = examples.fillna(dict(zip(features, fillers, strict=True)))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
+    return fill_missing(examples, dict(zip(features, fillers, strict=True))) if count else None
 
 
 def _attach(df: DataFrame, by: Sequence[str], *tables: DataFrame) -> DataFrame:

@@ -64,9 +64,8 @@ def control_soil_drift(toc: DataFrame, baseline_days: int = 20, limit: float = 3
     Results are averaged per day first, so a sample's window holds no more rows than the calendar.
     """
     values = extract_contents(toc).selectExpr("unique_id", "date(measured_at) AS measured_on", "doc")
-    days = summarise(
-        drop_missing(values, ["measured_on", "doc"]), ["unique_id", "measured_on"], n_values="count(*)", day_mean="avg(doc)"
-    )
+    dated = drop_missing(values, ["measured_on", "doc"])
+    days = summarise(dated, ["unique_id", "measured_on"], n_values="count(*)", day_mean="avg(doc)")
     history = Window.partitionBy("unique_id").orderBy("measured_on")
     baseline = history.rowsBetween(-baseline_days, -1)
     charted = days.withColumns(
@@ -86,7 +85,10 @@ def control_soil_drift(toc: DataFrame, baseline_days: int = 20, limit: float = 3
 def incubation_batch_audit(jars: DataFrame, readings: DataFrame) -> DataFrame:
     """Counts per batch of everything that the incubation job assumes or repairs without saying so."""
     cells = summarise(
-        valid_readings(readings), CELL, value="max_by(co2_ml, reading_id)", corrected="min(reading_id) < max(reading_id)"
+        valid_readings(readings),
+        CELL,
+        value="max_by(co2_ml, reading_id)",
+        corrected="min(reading_id) < max(reading_id)",
     )
     cell_counts = {
         "n_cells": "count(*)",

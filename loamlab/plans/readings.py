@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlab import study
-from loamlab.functions.cleaning import look_up
 from loamlab.functions.parsing import is_unsigned_decimal
 from loamlab.operators.aggregates import last_per_key
-from loamlab.operators.joins import anti_join, semi_join
+from loamlab.operators.joins import anti_join, left_join
 from loamlab.session import materialize
 
 CELL = ["jar_id", "days"]
@@ -17,24 +16,19 @@ CELL = ["jar_id", "days"]
 
 def repair_days(df: DataFrame) -> DataFrame:
     """Replace the values of `days` that are known to be mistyped."""
-    return df.withColumn("days", F.coalesce(look_up("days", study.DAY_REPAIRS), "days"))
-
-
-def with_days(readings: DataFrame) -> DataFrame:
-    """Add `days`, the column header read as a number."""
-    return repair_days(readings.withColumn("days", F.expr("try_cast(day_header AS double)")))
+    return df.replace(study.DAY_REPAIRS, subset=["days"])
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     """The readings that name a jar and a day, with that day as `days`."""
-    return with_days(readings.where(F.isnotnull("jar_id") & is_unsigned_decimal("day_header")))
+    valid = readings.where(F.isnotnull("jar_id") & is_unsigned_decimal("day_header"))
+    days = "try_cast(day_header AS double) AS days"
+    return repair_days(valid.selectExpr("jar_id", days, "reading_id", "batch_id", "co2_ml"))
 
 
 def invalid_readings(readings: DataFrame) -> DataFrame:
     """The other readings, each with the `reason`."""
-    has_day = F.coalesce(is_unsigned_decimal("day_header"), F.lit(False))
-    reason = F.when(has_day, "no jar").otherwise("no numeric day")
-    return readings.where(F.isnull("jar_id") | ~has_day).withColumn("reason", reason)
+    return readings.withColumn("reason", _why_invalid()).where("reason IS NOT NULL")
 
 
 def unusable_readings(readings: DataFrame, jars: DataFrame) -> DataFrame:
@@ -42,15 +36,16 @@ def unusable_readings(readings: DataFrame, jars: DataFrame) -> DataFrame:
 
     Stray jar ids are found first. They are few as a rule, and then the readings need no shuffle.
     """
-    strays = materialize(anti_join(_jar_ids(readings), jars, ["jar_id"], match_nulls=False))
-    unregistered = semi_join(readings, strays, ["jar_id"], match_nulls=False).where(is_unsigned_decimal("day_header"))
-    return invalid_readings(readings).unionByName(unregistered.withColumn("reason", F.lit("unregistered jar")))
+    named = readings.select("jar_id").where("jar_id IS NOT NULL").distinct()
+    strays = materialize(anti_join(named, jars, ["jar_id"], match_nulls=False))
+    marked = left_join(readings, strays.withColumn("reason", F.lit("unregistered jar")), ["jar_id"], match_nulls=False)
+    return marked.withColumn("reason", F.coalesce(_why_invalid(), "reason")).where("reason IS NOT NULL")
 
 
 def current_cells(valid: DataFrame) -> DataFrame:
     """The latest entry of each cell. It counts even if it is empty, which is how values are cleared."""
-    return last_per_key(valid.select(*CELL, "reading_id", "batch_id", "co2_ml"), CELL, ["reading_id"])
+    return last_per_key(valid, CELL, ["reading_id"])
 
 
-def _jar_ids(readings: DataFrame) -> DataFrame:
-    return readings.select("jar_id").where("jar_id IS NOT NULL").distinct()
+def _why_invalid() -> Column:
+    return F.when(is_unsigned_decimal("day_header"), F.when(F.isnull("jar_id"), "no jar")).otherwise("no numeric day")

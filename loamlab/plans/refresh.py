@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loamlab.operators.columns import stack
 from loamlab.operators.joins import semi_join
+from loamlab.plans.master import master_of
 from loamlab.session import materialize
 from loamlab.sources.lab import ASSAY_TABLES, SAMPLE_ID, SAMPLE_LABEL, Lab
 
@@ -21,6 +22,18 @@ _BY_REGISTERED_LABEL = ("toc", "elements", "saturation")
 _BY_CORE_LABEL = ("supplementary", "cec", "particles")
 
 
+def changes_of_load(lab: Lab, start: datetime | None, end: datetime) -> tuple[DataFrame | None, DataFrame]:
+    """The samples that the results entered in a period affect, and their master rows at its end.
+
+    The first load has no `start`. It affects all samples, which is shown by None.
+    """
+    known = entered_between(lab, None, end)
+    if start is None:
+        return None, master_of(known)
+    affected = materialize(affected_samples(known, entered_between(lab, start, end)))
+    return affected, master_of(narrowed_to(known, affected))
+
+
 def entered_between(lab: Lab, start: datetime | None, end: datetime) -> Lab:
     """The laboratory with only the results entered from `start` on and before `end`."""
     condition = f"entered_at < TIMESTAMP_NTZ '{end}'"

@@ -64,7 +64,12 @@ def regional_carbon_summary(sample_carbon: DataFrame, sites: DataFrame) -> DataF
     )
     group = ["horizon", "detail", *_REGION_LEVELS]
     spread = summarise(
-        levels, group, n_samples="count(*)", n_sites="count(DISTINCT pedon_id)", mean_soc="avg(soc)", sd_soc="stddev_samp(soc)"
+        levels,
+        group,
+        n_samples="count(*)",
+        n_sites="count(DISTINCT pedon_id)",
+        mean_soc="avg(soc)",
+        sd_soc="stddev_samp(soc)",
     )
     return inner_join(spread, exact_quantiles(levels, group, "soc", {"median_soc": 0.5}).drop("n"), group)
 

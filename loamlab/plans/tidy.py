@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loamlab.plans import carbon, extracts, fractions, moisture, outside_lab
+from loamlab.session import run_together
 from loamlab.sources.lab import Lab
 
 _RECIPES: dict[str, Callable[[Lab], DataFrame]] = {
@@ -39,5 +41,5 @@ def tidy_table(lab: Lab, name: str) -> DataFrame:
 
 
 def tidy_tables(lab: Lab, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tidy tables by name."""
-    return {name: tidy_table(lab, name) for name in names}
+    """Several tidy tables by name. They are planned at the same time, as listing each sheet's files takes a while."""
+    return run_together(lab.spark, {name: partial(tidy_table, lab, name) for name in names})

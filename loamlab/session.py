@@ -39,6 +39,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many pieces the session is set up to cut a table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach and that lasts as long as the application."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -61,6 +66,12 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the tables that `df` reads, which Spark knows without running anything."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few local rows, such as model coefficients, into a table without starting a job."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -34,20 +34,21 @@ def typed_records(files: DataFrame, schema: Schema, levels: Mapping[str, Sequenc
         f"_place_{name}": F.expr(f"int(array_position(transform(header, name -> lower(name)), '{name}')) - 1")
         for name in schema
     }
-    records = _records(_split_files(files).withColumns(places)).where("record IS NOT NULL")
-    raw = {name: F.expr(f"get(fields, _place_{name})") for name in schema}
-    records = records.withColumns({f"_text_{name}": unless_missing(raw[name], MISSING_TOKENS) for name in schema})
+    records = _records(_split_files(files).withColumns(places))
+    raw = {name: f"get(fields, _place_{name})" for name in schema}
+    texts = {f"_text_{name}": unless_missing(F.expr(field), MISSING_TOKENS) for name, field in raw.items()}
 
     values = {name: typed(F.col(f"_text_{name}"), data_type) for name, data_type in schema.items()}
     values |= {name: within_levels(values[name], allowed) for name, allowed in levels.items()}
     expected = {**schema, **{name: f"one of {', '.join(allowed)}" for name, allowed in levels.items()}}
     faults = [
-        _problem(f"_text_{name} IS NOT NULL AND {name} IS NULL", f"'{name}'", f"'{wanted}'", f"get(fields, _place_{name})")
+        _problem(f"_text_{name} IS NOT NULL AND {name} IS NULL", f"'{name}'", f"'{wanted}'", raw[name])
         for name, wanted in expected.items()
     ]
     ragged = _problem("size(fields) != size(header)", "string(NULL)", "concat(size(header), ' fields')", "record")
     return (
-        records.withColumns(values)
+        records.withColumns(texts)
+        .withColumns(values)
         .withColumn("problems", F.expr(f"array_compact(array({', '.join([*faults, ragged])}))"))
         .selectExpr("file_id", "record_no", *schema, "size(problems) = 0 AS is_clean", "problems")
     )
@@ -60,9 +61,9 @@ def problem_list(records: DataFrame) -> DataFrame:
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per file and header field: how many records lack it or hold a number, and the type that follows."""
-    fields = _records(_split_files(files)).select(
-        "file_id", "record", "fields", F.posexplode("header").alias("_place", "column_name")
-    )
+    # From exploding a bare column, Spark would infer a filter that splits every file a second time.
+    names = F.posexplode(F.expr("slice(header, 1, array_size(header))")).alias("_place", "column_name")
+    fields = _records(_split_files(files), keep_empty=True).select("file_id", "record", "fields", names)
     text = unless_missing(F.get("fields", "_place"), MISSING_TOKENS)
     values = fields.withColumns({"column_no": F.col("_place") + 1, "text": text})
     return summarise(
@@ -82,9 +83,10 @@ def _split_files(files: DataFrame) -> DataFrame:
     return split.withColumn("header", F.transform(_fields(F.get("lines", 0)), lambda name: F.trim(name)))
 
 
-def _records(split_files: DataFrame) -> DataFrame:
-    """One row per `record` with its `fields`. A file without records keeps one row, with a null record."""
-    body = F.posexplode_outer(F.expr("slice(lines, 2, array_size(lines))")).alias("record_no", "record")
+def _records(split_files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per `record` with its `fields`. With `keep_empty`, a file without records keeps a null one."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    body = explode(F.expr("slice(lines, 2, array_size(lines))")).alias("record_no", "record")
     records = split_files.select("*", body).drop("lines")
     return records.withColumns({"record_no": F.col("record_no") + 1, "fields": _fields(F.col("record"))})
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache, partial
+import copy
+import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlab.functions.cleaning import within_levels
-from loamlab.operators.columns import null_non_finite, stack
+from loamlab.operators.columns import derive_columns, null_non_finite, stack
 from loamlab.sources.csv_tables import scan_csv
 from loamlab.sources.folders import Folder
 from loamlab.sources.schemas import HORIZON_LEVELS, OLDER_HEADERS, SIDE_SHEETS, TABLES, ddl
@@ -20,61 +20,69 @@ ASSAY_TABLES = ("cores", "toc", "ph_carbonate", "bulk_cn", "fraction_weights", "
 
 
 class Lab:
-    """Raw tables and side sheets by name. In all of them, NaN and infinities have become null."""
+    """Raw tables and side sheets by name. In all of them, NaN and infinities have become null.
 
-    def __init__(self, read_table: Callable[[str], DataFrame], tables: Mapping[str, DataFrame] | None = None):
-        self._read_table = read_table
-        self._tables = dict(tables or {})
+    Each table is read from `<name>.parquet`, or else `<name>.csv`; either may be a file or a
+    folder. In place of a stacked `side_sheets` table, each side sheet may be a CSV file of its own.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str):
+        self.spark = spark
+        self._folder = Folder(spark, input_dir)
+        self._tables: dict[str, DataFrame] = {}
+        self._opening = {name: threading.Lock() for name in (*TABLES, *SIDE_SHEETS)}
 
     def as_written(self, name: str) -> DataFrame:
         """A table, or one side sheet with its own columns, with labels just as they were typed."""
-        if name in self._tables:
-            return self._tables[name]
-        if name in SIDE_SHEETS:
-            stacked = self.as_written("side_sheets")
-            return stacked.where(f"sheet = '{name}'").selectExpr("entry_id", *SIDE_SHEETS[name])
-        return self._read_table(name)
+        # Each table's files are listed once, so that all parts of a job see the same rows.
+        with self._opening[name]:
+            if name not in self._tables:
+                self._tables[name] = self._open_sheet(name) if name in SIDE_SHEETS else self._open_table(name)
+        return self._tables[name]
 
     def checked(self, name: str) -> DataFrame:
         """The same rows, with horizons outside the sheet's declared levels set to null."""
-        rows = self.as_written(name)
-        if name not in HORIZON_LEVELS:
-            return rows
-        return rows.withColumn("horizon", within_levels("horizon", HORIZON_LEVELS[name]))
+        return check_horizons(self.as_written(name), name)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Lab:
         """A view of the laboratory in which some tables or side sheets are replaced."""
-        return Lab(self._read_table, {**self._tables, **tables})
+        stale = SIDE_SHEETS if "side_sheets" in tables else ()
+        view = copy.copy(self)
+        view._tables = {name: rows for name, rows in self._tables.items() if name not in stale} | dict(tables)
+        return view
 
+    def _open_sheet(self, name: str) -> DataFrame:
+        return self.as_written("side_sheets").where(f"sheet = '{name}'").selectExpr("entry_id", *SIDE_SHEETS[name])
 
-def open_lab(spark: SparkSession, input_dir: str) -> Lab:
-    """Read each table from `<name>.parquet`, or else `<name>.csv`; either may be a file or a folder.
+    def _open_table(self, name: str) -> DataFrame:
+        folder = self._folder
 
-    In place of a stacked `side_sheets` table, each side sheet may be a CSV file of its own.
-    """
-    return Lab(cache(partial(_read_table, spark, Folder(spark, input_dir))))
+        def read_csv(stem: str) -> DataFrame:
+            return scan_csv(self.spark, f"{folder.path}/{stem}.csv", TABLES[name], other_headers=OLDER_HEADERS)
+
+        if folder.has(f"{name}.parquet"):
+            return null_non_finite(self.spark.read.schema(ddl(TABLES[name])).parquet(f"{folder.path}/{name}.parquet"))
+        if folder.has(f"{name}.csv"):
+            return read_csv(name)
+        sheets = [sheet for sheet in SIDE_SHEETS if name == "side_sheets" and folder.has(f"{sheet}.csv")]
+        if not sheets:
+            raise FileNotFoundError(f"{folder.path} holds neither {name}.parquet nor {name}.csv.")
+        stacked = stack({sheet: read_csv(sheet).drop("sheet") for sheet in sheets}, "sheet")
+        # Sheets without entry numbers are numbered in the order of their lines.
+        return stacked.withColumn("entry_id", F.coalesce("entry_id", F.monotonically_increasing_id()))
+
+
+def check_horizons(rows: DataFrame, name: str) -> DataFrame:
+    """Set to null the horizons that the table or sheet `name` does not allow, if it declares levels."""
+    if name not in HORIZON_LEVELS:
+        return rows
+    return derive_columns(rows, horizon=f"IF(horizon IN {HORIZON_LEVELS[name]}, horizon, NULL)")
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read `<name>.parquet` as a stream, to which every new Parquet file adds its rows."""
+    """Read `<name>.parquet` as a stream with checked horizons. Every new Parquet file adds its rows."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a glob pattern matches a single file as well.
-    return null_non_finite(reader.parquet(f"{input_dir}/{{{name}.parquet}}"))
-
-
-def _read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
-    def read_csv(stem: str) -> DataFrame:
-        return scan_csv(spark, f"{folder.path}/{stem}.csv", TABLES[name], other_headers=OLDER_HEADERS)
-
-    if folder.has(f"{name}.parquet"):
-        return null_non_finite(spark.read.schema(ddl(TABLES[name])).parquet(f"{folder.path}/{name}.parquet"))
-    if folder.has(f"{name}.csv"):
-        return read_csv(name)
-    sheets = [sheet for sheet in SIDE_SHEETS if name == "side_sheets" and folder.has(f"{sheet}.csv")]
-    if not sheets:
-        raise FileNotFoundError(f"{folder.path} holds neither {name}.parquet nor {name}.csv.")
-    stacked = stack({sheet: read_csv(sheet).drop("sheet") for sheet in sheets}, "sheet")
-    # Sheets without entry numbers are numbered in the order of their lines.
-    return stacked.withColumn("entry_id", F.coalesce("entry_id", F.monotonically_increasing_id()))
+    return check_horizons(null_non_finite(reader.parquet(f"{input_dir}/{{{name}.parquet}}")), name)

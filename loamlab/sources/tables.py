@@ -13,22 +13,23 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamlab.operators.joins import anti_join
-from loamlab.session import run_together, scratch_folder, small_table
+from loamlab.session import run_together, scratch_folder, shuffle_partitions, small_table
 from loamlab.sources.folders import Folder
 
-# Localities. Ids are handed out in order of time, so what changes together lies in few ranges.
-NEARBY_SITES = "pedon_id div 1024"
-NEARBY_SAMPLES = "unique_id div 4096"
-NEARBY_JARS = "jar_id div 4096"
-NEARBY_BATCHES = "batch_id div 64"
-NEARBY_FILES = "file_id div 256"
+Layout = Callable[[], str]
+"""Gives a SQL expression for the number of a row's part. It is only asked when a table is written whole."""
+
+# The narrowest range of each kind of id that is worth a part of its own.
+_LEAST_RANGE = {"pedon_id": 1024, "unique_id": 4096, "jar_id": 4096, "batch_id": 64, "file_id": 256}
+# How many times over a table's ids can grow before new ranges share parts with old ones.
+_ROOM_TO_GROW = 64
 
 _PART = "part"
 # A part that has been appended to this often is rewritten as one folder.
@@ -39,13 +40,25 @@ _MAX_FOLDERS_PER_PART = 16
 class _Commit:
     number: int
     schema: dict
-    locality: str | None
-    parts: int
+    part_of_row: str | None
     folders: list[str]
     load: str | None
 
-    def part_of_row(self) -> Column:
-        return F.pmod(F.xxhash64(F.expr(self.locality)), F.lit(self.parts))
+
+def id_ranges(ids: DataFrame, column: str) -> Layout:
+    """Lay a table out in ranges of an id, cutting the span found in `ids` into one per shuffle partition.
+
+    Ids are handed out in order of time, so the results that arrive together lie in few ranges.
+    """
+
+    @cache
+    def part_of_row() -> str:
+        ranges = max(shuffle_partitions(ids.sparkSession), 2)
+        lowest, highest = ids.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
+        width = max((highest - lowest) // ranges, _LEAST_RANGE.get(column, 1))
+        return f"pmod(coalesce({column}, 0) div {width}, {ranges * _ROOM_TO_GROW})"
+
+    return part_of_row
 
 
 def _part_of_folder(folder: str) -> int:
@@ -55,18 +68,16 @@ def _part_of_folder(folder: str) -> int:
 class SavedTable:
     """A table in a folder of its own.
 
-    A table that is updated in place needs a `locality`: a SQL expression, such as
-    `batch_id div 16`, that is equal for rows which tend to change together. Such rows share one of
-    the table's parts, and an update reads and rewrites only the parts that it touches. There are as
-    many parts as the session had shuffle partitions when the table was last written whole.
+    A table that is updated in place needs a `layout` that puts rows which tend to change together
+    into the same part. An update then reads and rewrites only the parts that it touches.
 
     Each write can name the `load` that it applies, so that a restarted job knows where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, locality: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._locality = locality
+        self._layout = layout
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -82,6 +93,11 @@ class SavedTable:
         commits = [self._commit(name) for name in self._folder.names("_commit-*.json")]
         return [commit.load for commit in commits if commit.load]
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier and unfinished writes, which the table's owner may delete between runs."""
+        in_use = {folder.partition("/")[0] for folder in self._current().folders}
+        return [f"{self._folder.path}/{name}" for name in self._folder.names("v????????-*") if name not in in_use]
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """Scan the table, or only the parts in which the rows of `near` would lie."""
         commit = self._current()
@@ -91,9 +107,8 @@ class SavedTable:
 
     def overwrite(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Replace the whole table and return it as read back."""
-        earlier = self._latest()
-        parts = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        empty = _Commit(earlier.number if earlier else 0, rows.schema.jsonValue(), self._locality, parts, [], None)
+        earlier, part_of_row = self._latest(), self._layout() if self._layout else None
+        empty = _Commit(earlier.number if earlier else 0, rows.schema.jsonValue(), part_of_row, [], None)
         commit = self._write(empty, rows, (), load)
         return self._scan(commit, commit.folders)
 
@@ -103,7 +118,7 @@ class SavedTable:
         if commit is None:
             self.overwrite(rows, load)
             return
-        folders = Counter(map(_part_of_folder, commit.folders)) if commit.locality else {}
+        folders = Counter(map(_part_of_folder, commit.folders)) if commit.part_of_row else {}
         fragmented = {part for part, count in folders.items() if count >= _MAX_FOLDERS_PER_PART}
         self._write(commit, rows.unionByName(self._scan_parts(commit, fragmented)), fragmented, load)
 
@@ -124,8 +139,8 @@ class SavedTable:
         number = base.number + 1
         version = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{version}"
-        if base.locality:
-            placed = rows.withColumn(_PART, base.part_of_row()).hint("rebalance", _PART)
+        if base.part_of_row:
+            placed = rows.withColumn(_PART, F.expr(base.part_of_row)).hint("rebalance", _PART)
             placed.write.partitionBy(_PART).parquet(path)
             written = [f"{version}/{name}" for name in self._folder.names(f"{version}/{_PART}=*")]
             kept = [folder for folder in base.folders if _part_of_folder(folder) not in dropped_parts]
@@ -137,9 +152,9 @@ class SavedTable:
         return commit
 
     def _parts_of(self, commit: _Commit, rows: DataFrame) -> set[int]:
-        if not commit.locality:
-            raise ValueError(f"{self._folder.path} was saved without a locality and can only be replaced whole.")
-        return {part for (part,) in rows.select(commit.part_of_row()).distinct().collect()}
+        if not commit.part_of_row:
+            raise ValueError(f"{self._folder.path} was saved without a layout and can only be replaced whole.")
+        return {part for (part,) in rows.selectExpr(commit.part_of_row).distinct().collect()}
 
     def _scan_parts(self, commit: _Commit, parts: Collection[int]) -> DataFrame:
         folders = [folder for folder in commit.folders if parts and _part_of_folder(folder) in parts]
@@ -172,9 +187,9 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
 
-    def table(self, name: str, locality: str | None = None) -> SavedTable:
+    def table(self, name: str, layout: Layout | None = None) -> SavedTable:
         """The table of this name, which need not exist yet."""
-        return SavedTable(self.spark, f"{self.path}/{name}", locality)
+        return SavedTable(self.spark, f"{self.path}/{name}", layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of this name and return it as read back."""

@@ -1,4 +1,4 @@
-"""Many XLSX workbooks as one table of cells, and tables taken from their sheets."""
+"""Many XLSX workbooks as one table of sheet rows, from which cells, ranges and tables are taken."""
 
 from __future__ import annotations
 
@@ -7,62 +7,77 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from loamlab.operators.aggregates import summarise
+from loamlab.operators.columns import stack
+from loamlab.operators.joins import left_join
 from loamlab.session import materialize, shipped
-from loamlab.sources.xlsx import CELL_SCHEMA, column_number, unpack_batches
+from loamlab.sources.xlsx import ROW_SCHEMA, column_number, unpack_batches
 
 
 class Workbooks(NamedTuple):
-    """What came of unpacking a table of files. Both tables keep the files' other columns."""
+    """What came of unpacking a table of files. Both tables have `file_id`, `file_path` and `protocol`."""
 
-    cells: DataFrame
-    """One row per cell that holds a number, text or an error; formulas give their cached result."""
+    rows: DataFrame
+    """Each sheet row that holds a value, with its `numbers`, `texts` and `errors` by column position."""
     unreadable: DataFrame
-    """One row per file that is damaged or lacks a wanted sheet, with the `reason`."""
+    """Each file that is damaged or lacks a wanted sheet, with the `reason`."""
 
 
 def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbooks:
-    """Unpack the given sheets, by name or by position from 1, or else all. Each file is opened once."""
+    """Unpack the given sheets, by name or by position from 1, or else all.
+
+    Each file is opened once, by a task. Formulas give their cached results.
+    """
     described = files.select("file_id", "file_path", "protocol")
-    schema = StructType(described.schema.fields + from_arrow_schema(CELL_SCHEMA).fields)
+    schema = StructType(described.schema.fields + from_arrow_schema(ROW_SCHEMA).fields)
     unpack = partial(shipped(unpack_batches), sheets=tuple(sheets))
     unpacked = materialize(files.select(*described.columns, "file_bytes").mapInArrow(unpack, schema))
     return Workbooks(
-        cells=unpacked.where("reason IS NULL").drop("reason"),
+        rows=unpacked.where("reason IS NULL").drop("reason"),
         unreadable=unpacked.where("reason IS NOT NULL").select(*described.columns, "reason"),
     )
 
 
-def in_range(cell_range: str) -> str:
-    """A SQL condition for the cells inside a range such as `A1:K67`."""
+def within_range(rows: DataFrame, cell_range: str) -> DataFrame:
+    """Keep only the cells inside a range such as `A1:K67`."""
     corners = re.fullmatch(r"([A-Za-z]+)(\d+):([A-Za-z]+)(\d+)", cell_range)
     if not corners:
         raise ValueError(f"{cell_range!r} is not a cell range like A1:K67.")
     left, top, right, bottom = corners.groups()
-    return f"(row_no BETWEEN {top} AND {bottom} AND column_no BETWEEN {column_number(left)} AND {column_number(right)})"
+    inside = f"(place, value) -> place BETWEEN {column_number(left)} AND {column_number(right)}"
+    cropped = {kind: F.expr(f"map_filter({kind}, {inside})") for kind in ("numbers", "texts", "errors")}
+    return rows.where(f"row_no BETWEEN {top} AND {bottom}").withColumns(cropped)
+
+
+def sheet_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell, with its `cell_kind` and either a `number_value` or a `text_value`."""
+    place = ["file_id", "sheet_no", "sheet_name", "row_no"]
 
+    def of_kind(kind: str, filled: str, empty: str) -> DataFrame:
+        return rows.selectExpr(*place, f"explode({kind}s) AS (column_no, {filled})", f"NULL AS {empty}")
 
-def sheet_table(cells: DataFrame, headers: Mapping[str, str], header_row: int = 1) -> DataFrame:
-    """Turn the cells of one sheet per file into a row per `sheet_row` below the header.
+    kinds = {"number": of_kind("number", "number_value", "text_value")}
+    kinds |= {kind: of_kind(kind, "text_value", "number_value") for kind in ("text", "error")}
+    return stack(kinds, "cell_kind").select(*place, "column_no", "cell_kind", "number_value", "text_value")
+
+
+def sheet_table(rows: DataFrame, headers: Mapping[str, str], header_row: int = 1) -> DataFrame:
+    """Read one sheet per file as a table, with a `sheet_row` for each row below the header.
 
     `headers` maps each wanted column to its header, which may stand anywhere and in any case.
     Each column is a struct of the cell's `number` and `text`; absent and error cells have neither.
     """
-    named = F.when(F.col("row_no") == header_row, F.lower(F.trim("text_value")))
-    places = {
-        f"_place_{name}": F.min(F.when(named == header.lower(), F.col("column_no"))).over(Window.partitionBy("file_id"))
-        for name, header in headers.items()
-    }
-
-    def cell(name: str) -> str:
-        number = f"max(number_value) FILTER (WHERE column_no = _place_{name})"
-        text = f"max(text_value) FILTER (WHERE column_no = _place_{name} AND cell_kind = 'text')"
-        return f"struct({number} AS number, {text} AS text)"
-
-    body = cells.withColumns(places).where(f"row_no > {header_row}").withColumnRenamed("row_no", "sheet_row")
-    return summarise(body, ["file_id", "protocol", "sheet_row"], **{name: cell(name) for name in headers})
+
+    def place_of(header: str) -> Column:
+        matches = F.map_filter("texts", lambda _, text: F.lower(F.trim(text)) == header.lower())
+        return F.array_min(F.map_keys(matches))
+
+    places = [place_of(header).alias(name) for name, header in headers.items()]
+    layouts = rows.where(f"row_no = {header_row}").select("file_id", F.struct(*places).alias("places"))
+    body = left_join(rows.where(f"row_no > {header_row}"), layouts, ["file_id"], match_nulls=False)
+    cells = [f"struct(numbers[places.{name}] AS number, texts[places.{name}] AS text) AS {name}" for name in headers]
+    return body.selectExpr("file_id", "protocol", "row_no AS sheet_row", *cells)

@@ -1,4 +1,4 @@
-"""Unpacking one XLSX file into its cells. This runs inside tasks; `workbooks` does the rest in Spark."""
+"""Unpacking one XLSX file into its rows. This runs inside tasks; `workbooks` does the rest in Spark."""
 
 from __future__ import annotations
 
@@ -13,20 +13,20 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-CELL_SCHEMA = pa.schema(
+# A row's cells are kept by kind, each kind as a map from the column's position.
+ROW_SCHEMA = pa.schema(
     {
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
         "row_no": pa.int32(),
-        "column_no": pa.int32(),
-        "cell_kind": pa.string(),
-        "number_value": pa.float64(),
-        "text_value": pa.string(),
+        "numbers": pa.map_(pa.int32(), pa.float64()),
+        "texts": pa.map_(pa.int32(), pa.string()),
+        "errors": pa.map_(pa.int32(), pa.string()),
         "reason": pa.string(),
     }
 )
 
-_CELLS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 10_000
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -42,16 +42,16 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch], sheets: Sequence[int | str]) -> Iterator[pa.RecordBatch]:
-    """Turn rows with `file_bytes` into a row per cell. An unreadable file gives one row with a `reason`."""
+    """Turn each file's `file_bytes` into its sheets' rows. An unreadable file gives one row with a `reason`."""
     for batch in batches:
-        files, owners, cells = batch.drop_columns("file_bytes"), [], []
+        files, owners, rows = batch.drop_columns("file_bytes"), [], []
         for index, content in enumerate(batch["file_bytes"]):
-            cells.append(_cells_or_reason(content.as_py(), sheets))
-            owners += [index] * len(cells[-1])
-            if owners and (len(owners) >= _CELLS_PER_BATCH or index == len(batch) - 1):
-                columns = [*files.take(owners).columns, *pa.concat_arrays(cells).flatten()]
-                yield pa.record_batch(columns, names=[*files.column_names, *CELL_SCHEMA.names])
-                owners, cells = [], []
+            rows.append(_rows_or_reason(content.as_py(), sheets))
+            owners += [index] * len(rows[-1])
+            if owners and (len(owners) >= _ROWS_PER_BATCH or index == len(batch) - 1):
+                columns = [*files.take(owners).columns, *pa.concat_arrays(rows).flatten()]
+                yield pa.record_batch(columns, names=[*files.column_names, *ROW_SCHEMA.names])
+                owners, rows = [], []
 
 
 def column_number(letters: str) -> int:
@@ -62,14 +62,14 @@ def column_number(letters: str) -> int:
     return number
 
 
-def _cells_or_reason(content: bytes | None, sheets: Sequence[int | str]) -> pa.StructArray:
+def _rows_or_reason(content: bytes | None, sheets: Sequence[int | str]) -> pa.StructArray:
     try:
-        return pa.array(_workbook_cells(content, sheets), pa.struct(CELL_SCHEMA))
+        return pa.array(_workbook_rows(content, sheets), pa.struct(ROW_SCHEMA))
     except _DAMAGE as error:
-        return pa.array([{"reason": str(error) or type(error).__name__}], pa.struct(CELL_SCHEMA))
+        return pa.array([{"reason": str(error) or type(error).__name__}], pa.struct(ROW_SCHEMA))
 
 
-def _workbook_cells(content: bytes | None, sheets: Sequence[int | str]) -> list[tuple]:
+def _workbook_rows(content: bytes | None, sheets: Sequence[int | str]) -> list[tuple]:
     if not content:
         raise ValueError("File is empty")
     archive = zipfile.ZipFile(io.BytesIO(content))
@@ -79,40 +79,43 @@ def _workbook_cells(content: bytes | None, sheets: Sequence[int | str]) -> list[
         if link.attrib["Type"].endswith("/sharedStrings"):
             strings = [_text(item) for item in ElementTree.fromstring(archive.read(member))]
 
-    cells, found = [], set()
+    rows, found = [], set()
     tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
     for sheet_no, tab in enumerate(tabs, 1):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
         found |= {sheet_no, attributes["name"]}
         if not sheets or sheet_no in sheets or attributes["name"] in sheets:
             with archive.open(members[attributes["id"]]) as sheet:
-                cells += [(sheet_no, attributes["name"], *cell, None) for cell in _sheet_cells(sheet, strings)]
+                rows += [(sheet_no, attributes["name"], *row, None) for row in _sheet_rows(sheet, strings)]
     for wanted in sheets:
         if wanted not in found:
             raise ValueError(f"Workbook has no sheet {wanted!r}")
-    return cells
+    return rows
 
 
-def _sheet_cells(sheet: io.IOBase, strings: list[str]) -> Iterator[tuple]:
+def _sheet_rows(sheet: io.IOBase, strings: list[str]) -> Iterator[tuple]:
     row_no = 0
     for _, row in ElementTree.iterparse(sheet):
         if not row.tag.endswith("}row"):
             continue
         # A row or cell without an address follows the one before it.
         row_no, column_no, value_tag = int(row.get("r", row_no + 1)), 0, row.tag[:-3] + "v"
+        numbers, texts, errors = {}, {}, {}
         for cell in row:
             address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             column_no = column_number(address.rstrip("0123456789")) if address else column_no + 1
             if kind in ("n", "b"):
                 if value and math.isfinite(number := float(value)):
-                    yield row_no, column_no, "number", number, None
-            elif kind == "inlineStr" and (inline := cell.find("{*}is")) is not None:
-                yield row_no, column_no, "text", None, _text(inline)
+                    numbers[column_no] = number
             elif kind == "s":
                 if value:
-                    yield row_no, column_no, "text", None, strings[int(value)]
+                    texts[column_no] = strings[int(value)]
+            elif kind == "inlineStr" and (inline := cell.find("{*}is")) is not None:
+                texts[column_no] = _text(inline)
             elif value is not None:
-                yield row_no, column_no, "error" if kind == "e" else "text", None, value
+                (errors if kind == "e" else texts)[column_no] = value
+        if numbers or texts or errors:
+            yield row_no, numbers, texts, errors
         row.clear()
 
 

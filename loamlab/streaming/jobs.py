@@ -7,22 +7,24 @@ files that are new. Nothing is ever dropped for being late.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlab.functions.cleaning import within_levels
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.joins import left_join
 from loamlab.plans import carbon, extracts, incubation, quality, workbook_layouts
-from loamlab.plans.readings import CELL, current_cells, unusable_readings, valid_readings
-from loamlab.session import materialize, run_together
+from loamlab.plans.readings import current_cells, unusable_readings, valid_readings
+from loamlab.session import materialize, run_together, shuffle_partitions
 from loamlab.sources.deliveries import spread_out
-from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, open_lab, stream_table
-from loamlab.sources.schemas import HORIZON_LEVELS
-from loamlab.sources.tables import NEARBY_BATCHES, NEARBY_JARS, NEARBY_SAMPLES, NEARBY_SITES, OutputFolder
+from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, Lab, stream_table
+from loamlab.sources.tables import OutputFolder, id_ranges
 from loamlab.streaming.sinks import append_once, revise_groups, run_stream
 
-_SAME_FOLDER = "regexp_replace(file_path, '[^/]*$', '')"
+# Longer than any protocol, so that only standing jars have more than one stretch.
+_STRETCH_DAYS = 128
+_JAR_STRETCH = ["jar_id", "stretch"]
 
 
 def stream_cumulative_emission(
@@ -33,19 +35,29 @@ def stream_cumulative_emission(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep each jar's total respiration current as readings and their corrections come in."""
-    output, jars = OutputFolder(spark, output_dir), open_lab(spark, input_dir).checked("jars")
-    totals = output.table("jar_totals", NEARBY_JARS)
-    history = output.table("jar_totals_history", NEARBY_JARS)
-    set_aside = output.table("jar_totals_set_aside", NEARBY_BATCHES)
+    """Keep each jar's total respiration current as readings and their corrections come in.
+
+    Totals are added up from stretches of days, so that a new reading of the standing jar does not
+    call for its whole history.
+    """
+    output, jars = OutputFolder(spark, output_dir), Lab(spark, input_dir).checked("jars")
+    by_jar = id_ranges(jars, "jar_id")
+    totals = output.table("jar_totals", by_jar)
+    stretches = output.table("jar_totals_by_stretch", by_jar)
+    history = output.table("jar_totals_history", lambda: f"IF(stretch = 0, {by_jar()}, -1 - stretch % 100)")
+    set_aside = output.table("jar_totals_set_aside", id_ranges(jars, "batch_id"))
 
     def add_up(readings: DataFrame) -> DataFrame:
-        return incubation.jar_totals(jars, current_cells(readings))
+        return incubation.emission_subtotals(_with_stretch(current_cells(readings)), _JAR_STRETCH)
+
+    def revise(valid: DataFrame, load: str) -> None:
+        append_once(history, valid, load)
+        revise_groups(stretches, history, valid, _JAR_STRETCH, add_up, load)
+        revise_groups(totals, stretches, valid, ["jar_id"], partial(incubation.jar_totals, jars), load)
 
     def apply(readings: DataFrame, load: str) -> None:
-        valid = valid_readings(readings).select(*CELL, "reading_id", "batch_id", "co2_ml")
         steps = {
-            "totals": lambda: revise_groups(totals, history, valid, ["jar_id"], add_up, load),
+            "totals": lambda: revise(_with_stretch(valid_readings(readings)), load),
             "set aside": lambda: append_once(set_aside, unusable_readings(readings, jars), load),
         }
         run_together(spark, steps)
@@ -64,15 +76,19 @@ def stream_daily_readings(
 ) -> DataFrame:
     """Keep count, per batch and day, of the readings taken and of those missing, negative or entered late."""
     output = OutputFolder(spark, output_dir)
-    days = output.table("daily_readings", NEARBY_BATCHES)
-    history = output.table("daily_readings_history", NEARBY_BATCHES)
-    set_aside = output.table("daily_readings_set_aside", NEARBY_BATCHES)
+    by_batch = id_ranges(Lab(spark, input_dir).as_written("co2_readings"), "batch_id")
+    days = output.table("daily_readings", by_batch)
+    history = output.table("daily_readings_history", by_batch)
+    set_aside = output.table("daily_readings_set_aside", by_batch)
+
+    def revise(dated: DataFrame, load: str) -> None:
+        append_once(history, dated, load)
+        revise_groups(days, history, dated, quality.MEASUREMENT_DAY, quality.daily_readings, load)
 
     def apply(readings: DataFrame, load: str) -> None:
-        dated = quality.dated_readings(readings)
         undated = readings.where("measured_at IS NULL").withColumn("reason", F.lit("no measurement time"))
         steps = {
-            "days": lambda: revise_groups(days, history, dated, quality.MEASUREMENT_DAY, quality.daily_readings, load),
+            "days": lambda: revise(quality.dated_readings(readings), load),
             "set aside": lambda: append_once(set_aside, undated, load),
         }
         run_together(spark, steps)
@@ -91,7 +107,7 @@ def stream_microbial_biomass(
 ) -> DataFrame:
     """Keep the biomass table current as extracts are measured, from running sums in Spark's state store."""
     output = OutputFolder(spark, output_dir)
-    biomass = output.table("current_biomass", NEARBY_SITES)
+    biomass = output.table("current_biomass", id_ranges(Lab(spark, input_dir).as_written("toc"), "pedon_id"))
 
     def apply(updated: DataFrame, load: str) -> None:
         # Spark saves its state only while the rows are read, so a repeated micro-batch is read too.
@@ -99,7 +115,7 @@ def stream_microbial_biomass(
         if biomass.last_load() != load:
             biomass.replace_keys(changed.select(SAMPLE_LABEL), changed, load)
 
-    means = extracts.microbial_biomass(_checked_stream(spark, input_dir, "toc", files_per_batch))
+    means = extracts.microbial_biomass(stream_table(spark, input_dir, "toc", files_per_batch))
     return run_stream(means, output, "current_biomass", apply, follow)
 
 
@@ -113,9 +129,10 @@ def stream_organic_carbon(
 ) -> DataFrame:
     """Store organic carbon as soon as total carbon arrives, and revise it when the carbonate result follows."""
     output = OutputFolder(spark, output_dir)
-    results = output.table("current_organic_carbon", NEARBY_SAMPLES)
-    history = output.table("current_organic_carbon_history", NEARBY_SAMPLES)
-    total, inorganic = (_checked_stream(spark, input_dir, name, files_per_batch) for name in ("bulk_cn", "ph_carbonate"))
+    by_sample = id_ranges(Lab(spark, input_dir).as_written("bulk_cn"), "unique_id")
+    results = output.table("current_organic_carbon", by_sample)
+    history = output.table("current_organic_carbon_history", by_sample)
+    total, inorganic = (stream_table(spark, input_dir, name, files_per_batch) for name in ("bulk_cn", "ph_carbonate"))
 
     def pair(rows: DataFrame) -> DataFrame:
         carbonate = carbon.carbonate_percent(rows.where("is_carbonate")).withColumn("paired", F.lit(True))
@@ -123,6 +140,7 @@ def stream_organic_carbon(
         return paired.selectExpr(*carbon.RUN_KEY, "paired IS TRUE AS has_carbonate", "ph", "soc", "tn")
 
     def apply(rows: DataFrame, load: str) -> None:
+        append_once(history, rows, load)
         revise_groups(results, history, rows, SAMPLE_ID, pair, load)
 
     both = total.withColumn("is_carbonate", F.lit(False)).unionByName(
@@ -140,9 +158,13 @@ def stream_workbook_curves(
     follow: bool = False,
 ) -> DataFrame:
     """Keep, for each path in the inbox, the curves of the newest respiration workbook that has any."""
+
+    def by_folder() -> str:
+        return f"pmod(xxhash64(regexp_replace(file_path, '[^/]*$', '')), {shuffle_partitions(spark)})"
+
     output = OutputFolder(spark, output_dir)
-    stored = output.table("inbox_curves", _SAME_FOLDER)
-    set_aside = output.table("inbox_curves_set_aside", _SAME_FOLDER)
+    stored = output.table("inbox_curves", by_folder)
+    set_aside = output.table("inbox_curves_set_aside", by_folder)
 
     def replace_paths(curves: DataFrame, load: str) -> None:
         newest = summarise(curves, ["file_path"], file_id="max(file_id)")
@@ -153,12 +175,12 @@ def stream_workbook_curves(
         stored.replace_keys(newest.select("file_path"), winners, load)
 
     def apply(deliveries: DataFrame, load: str) -> None:
-        files = deliveries.where("file_kind = 'respiration'")
-        cells, unreadable = workbook_layouts.scan_respiration(spread_out(files))
+        files = materialize(deliveries.where("file_kind = 'respiration'"), spark)
+        rows, unreadable = workbook_layouts.scan_respiration(spread_out(files))
         paths = files.select("file_id", "file_path")
         steps = {"set aside": lambda: append_once(set_aside, unreadable, load)}
         if stored.last_load() != load:
-            curves = workbook_layouts.workbook_curves(cells).join(paths, "file_id")
+            curves = workbook_layouts.workbook_curves(rows).join(paths, "file_id")
             steps["curves"] = lambda: replace_paths(materialize(curves), load)
         run_together(spark, steps)
 
@@ -166,6 +188,5 @@ def stream_workbook_curves(
     return run_stream(stream, output, "inbox_curves", apply, follow)
 
 
-def _checked_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
-    rows = stream_table(spark, input_dir, name, files_per_batch)
-    return rows.withColumn("horizon", within_levels("horizon", HORIZON_LEVELS[name]))
+def _with_stretch(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("stretch", F.floor(F.col("days") / _STRETCH_DAYS))

@@ -47,21 +47,20 @@ def append_once(table: SavedTable, rows: DataFrame, load: str) -> None:
 
 def revise_groups(
     result: SavedTable,
-    history: SavedTable,
+    source: SavedTable,
     arrivals: DataFrame,
     by: Sequence[str],
     compute: Callable[[DataFrame], DataFrame],
     load: str,
 ) -> None:
-    """Add `arrivals` to the history, and compute anew the groups that they belong to.
+    """Compute anew from `source`, which must already reflect `arrivals`, the groups that these belong to.
 
     Lab results may be corrected or completed years later, so no watermark could ever release them
     from a state store. They are kept in a table instead, of which only the parts near the arrivals
     are read. `compute` is the batch calculation, so the order of arrival cannot affect the result.
     """
-    append_once(history, arrivals, load)
     if not result.exists():
-        result.overwrite(compute(history.read()), load)
+        result.overwrite(compute(source.read()), load)
     elif result.last_load() != load:
         changed = materialize(arrivals.select(*by).distinct())
-        result.replace_keys(changed, compute(semi_join(history.read(near=changed), changed, by)), load)
+        result.replace_keys(changed, compute(semi_join(source.read(near=changed), changed, by)), load)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from loamlab.operators.blocks import BLOCK_ROWS_SETTING
+from loamlab.operators.joins import CROWDED_ROWS_SETTING
 from loamlab.session import build_session
 
 
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -38,3 +40,11 @@ def tiny_blocks(spark):
     spark.conf.set(BLOCK_ROWS_SETTING, "16")
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture
+def tiny_crowds(spark):
+    """Make a join key with more than two rows count as too crowded for one task."""
+    spark.conf.set(CROWDED_ROWS_SETTING, "2")
+    yield
+    spark.conf.unset(CROWDED_ROWS_SETTING)

@@ -1,5 +1,7 @@
 """Building small labs and comparing tables."""
 
+import contextlib
+import io
 import math
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +14,16 @@ from pyspark.sql import DataFrame
 from loamlab.session import small_table
 from loamlab.sources.schemas import TABLES
 
+MG_PER_ML = 0.4959314318017373
+SAMPLE = {"unique_id": 1, "pedon_id": 1, "horizon": "a"}
+CORE = SAMPLE | {
+    "bag_weight": 10,
+    "bag_wet_soil": 130,
+    "tin_weight": 5,
+    "tin_airdry_weight": 107,
+    "tin_ovendry_weight": 105,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -43,6 +55,18 @@ def write_lab(folder, **tables):
     return str(folder)
 
 
+def files_of(input_dir, *kinds):
+    rows = pq.read_table(f"{input_dir}/lab_files.parquet").to_pylist()
+    return [row for row in rows if row["file_kind"] in kinds]
+
+
+def delivered(kind, *contents, **columns):
+    return [
+        {"file_id": number, "file_path": f"inbox/{number}", "file_kind": kind, "file_bytes": content, **columns}
+        for number, content in enumerate(contents, 1)
+    ]
+
+
 def run_sql(sql, input_dir):
     """Run DuckDB SQL over a folder of raw tables."""
     with duckdb.connect() as connection:
@@ -54,6 +78,12 @@ def run_sql(sql, input_dir):
         return pa.table(connection.sql(sql))
 
 
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if isinstance(result, DataFrame):

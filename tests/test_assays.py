@@ -5,16 +5,7 @@ import pytest
 from loamlab.jobs import assays
 from loamlab.sources.csv_tables import scan_csv
 from loamlab.sources.tables import scan_table
-from tests.helpers import assert_same_rows, write_lab
-
-SAMPLE = {"unique_id": 1, "pedon_id": 1, "horizon": "a"}
-CORE = SAMPLE | {
-    "bag_weight": 10,
-    "bag_wet_soil": 130,
-    "tin_weight": 5,
-    "tin_airdry_weight": 107,
-    "tin_ovendry_weight": 105,
-}
+from tests.helpers import CORE, SAMPLE, assert_same_rows, write_lab
 
 
 def test_core_moisture(spark, tmp_path):

@@ -67,7 +67,8 @@ def test_two_pool_decay_fit(spark, data_dir, curves):
         fitted = -fit.c_fast * np.expm1(-fit.k_fast * days) - fit.c_slow * np.expm1(-fit.k_slow * days)
         assert min(fit.c_fast, fit.c_slow) >= 0 and 0.001 <= fit.k_slow <= fit.k_fast <= 2
         assert fit.sse == pytest.approx(((values - fitted) ** 2).sum(), abs=1e-12)
-        assert fit.sse <= min(fit.sse_one_pool, brute_force.best_two_pool_error(days, values)) + 1e-6 * (values @ values)
+        least = min(fit.sse_one_pool, brute_force.best_two_pool_error(days, values))
+        assert fit.sse <= least + 1e-6 * (values @ values)
     assert 0 < sum(fit.prefers_two_pools for fit in fits.values()) < len(fits)
 
 
@@ -84,7 +85,8 @@ def test_carbon_climate_regression(spark, data_dir):
     expected = []
     for horizon, group in rows.groupby("horizon"):
         terms = brute_force.least_squares(group[predictors].to_numpy(), np.log(group.soc.to_numpy()))
-        expected += [(horizon, name, len(group), *term) for name, term in zip(["intercept", *predictors], terms, strict=True)]
+        named = zip(["intercept", *predictors], terms, strict=True)
+        expected += [(horizon, name, len(group), *term) for name, term in named]
     assert_same_rows(models.carbon_climate_regression(spark, data_dir), expected)
 
 

@@ -4,11 +4,10 @@ import pytest
 
 from loamlab.jobs import incubation as jobs
 from loamlab.plans.incubation import Incubation, incubation_summary
-from loamlab.sources.lab import open_lab
-from loamlab.sources.tables import NEARBY_BATCHES, SavedTable, scan_table
-from tests.helpers import assert_same_rows, table, write_lab
+from loamlab.sources.lab import Lab
+from loamlab.sources.tables import SavedTable, id_ranges, scan_table
+from tests.helpers import MG_PER_ML, assert_same_rows, table, write_lab
 
-MG_PER_ML = 0.4959314318017373
 SHEET = {"1.5": [1.0, 2.0, 3.0], "10": [3.0, 4.0, 5.0], "3": [2.0, -1.0, None]}
 # Day, mean of the jars' cumulative millilitres, and its standard error.
 CURVE = [(1.5, 2, 3**-0.5), (3.0, 8 / 3, 1 / 3), (10.0, 20 / 3, 2 / 3)]
@@ -30,7 +29,7 @@ def readings(*entries):
 
 
 def assert_is_worked_curve(curves):
-    expected = [(day, ml * MG_PER_ML, se * MG_PER_ML, ml * MG_PER_ML / 10, ml * MG_PER_ML / 0.2) for day, ml, se in CURVE]
+    expected = [(day, *[MG_PER_ML * value for value in (ml, se, ml / 10, ml / 0.2)]) for day, ml, se in CURVE]
     assert_same_rows(curves.select("days", "emission", "se_emission", "min", "min_c"), expected)
 
 
@@ -47,7 +46,7 @@ def test_curve_worked_by_hand(spark, tmp_path):
 
 
 def test_curve_from_a_wide_sheet(spark, tmp_path):
-    jars = open_lab(spark, write_lab(tmp_path, jars=TRIPLICATE)).checked("jars")
+    jars = Lab(spark, write_lab(tmp_path, jars=TRIPLICATE)).checked("jars")
     rows = zip((1, 2, 3), *SHEET.values(), strict=True)
     sheet = table(spark, "jar_id bigint, `1.5` double, `10` double, `3` double", *rows)
     assert_is_worked_curve(incubation_summary(Incubation.from_wide_sheet(jars, sheet)))
@@ -60,7 +59,7 @@ def test_protocol_rules(spark, tmp_path):
         jar(3, protocol="g4a", unique_id=2, horizon=None),
         jar(4, unique_id=3, horizon=None),
     ]
-    cells = readings((1, "1.5", 9.0), (1, "1.50", None), (2, "1.5", -1.0), (3, "16.899999999999999", 0.0), (4, "2", 0.0))
+    cells = readings((1, "1.5", 9), (1, "1.50", None), (2, "1.5", -1), (3, "16.899999999999999", 0), (4, "2", 0))
     curves = jobs.incubation_summary(spark, write_lab(tmp_path, jars=jars, co2_readings=cells))
     assert_same_rows(
         curves.select("unique_id", "pedon_id", "soil_c", "days", "se_min"),
@@ -82,8 +81,8 @@ def test_rerunning_one_batch_replaces_only_its_rows(spark, tmp_path):
 def test_reading_store_ignores_order_and_repeats(spark, tmp_path, order):
     moved = [(1, "3.0", None, batch) for batch in range(1000, 5000, 1000)]
     entered = write_lab(tmp_path / "lab", co2_readings=readings((1, "3", 1.0), (2, "3", -2.0), *moved))
-    all_readings = open_lab(spark, entered).checked("co2_readings")
-    store = SavedTable(spark, tmp_path / "store", NEARBY_BATCHES)
+    all_readings = Lab(spark, entered).checked("co2_readings")
+    store = SavedTable(spark, tmp_path / "store", id_ranges(all_readings, "batch_id"))
     for load in (*order, order[0]):
         jobs.merge_readings(store, all_readings.where(load))
     assert_same_rows(store.read(), [(1, 3.0, 5, 4000, None), (2, 3.0, 1, 1, -2.0)])

@@ -31,7 +31,8 @@ def test_only_large_groups_are_cut(skewed, tiny_blocks):
 def test_replicated_descriptions_meet_every_row_once(skewed, tiny_blocks):
     blocks = Blocks.of(skewed, ["g"], "t")
     named = skewed.where("g IS NOT NULL")
-    assert blocks.assign(named).join(blocks.replicate(named.select("g").distinct()), blocks.keys).count() == named.count()
+    descriptions = blocks.replicate(named.select("g").distinct())
+    assert blocks.assign(named).join(descriptions, blocks.keys).count() == named.count()
 
 
 def test_running_sums_equal_a_plain_window(skewed, tiny_blocks):

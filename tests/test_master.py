@@ -6,11 +6,10 @@ import pytest
 from loamlab.jobs import assays_sql, master, master_sql, omics
 from loamlab.plans import refresh
 from loamlab.sources.csv_tables import scan_csv, write_csv
-from loamlab.sources.lab import open_lab
+from loamlab.sources.lab import Lab
 from loamlab.sources.schemas import TABLES
 from loamlab.sources.tables import SavedTable, scan_table
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, write_lab
-from tests.test_assays import CORE, SAMPLE
+from tests.helpers import CORE, SAMPLE, assert_matches_sql, assert_same_rows, rows_of, write_lab
 
 
 def sample(number, **columns):
@@ -53,6 +52,16 @@ def test_a_sample_that_might_be_the_excluded_one_is_dropped(spark, tmp_path):
     assert_same_rows(kept.select("unique_id"), [(4,), (5,), (6,)])
 
 
+def test_a_sample_that_fills_a_sheet_keeps_all_its_rows(spark, tmp_path, tiny_crowds):
+    lab = write_lab(
+        tmp_path,
+        samples=[sample(number) for number in range(1, 5)],
+        bulk_cn=[sample(1, percent_c=run) for run in range(30)] + [sample(2, percent_c=1)],
+        side_sheets=[sample(3, sheet="saturation", saturated_water=run) for run in range(20)],
+    )
+    assert_matches_sql(master.joined_assays(spark, lab), master_sql.JOINED_ASSAYS, lab)
+
+
 def test_refresh_follows_every_route_and_resumes(spark, tmp_path):
     late = {"entered_at": datetime(2023, 3, 1)}
     tables = {
@@ -66,7 +75,7 @@ def test_refresh_follows_every_route_and_resumes(spark, tmp_path):
         ],
     }
     folder = write_lab(tmp_path / "lab", **tables)
-    lab = open_lab(spark, folder)
+    lab = Lab(spark, folder)
     load = refresh.entered_between(lab, datetime(2023, 1, 1), datetime(2024, 1, 1))
     assert_same_rows(refresh.affected_samples(lab, load), [(1,), (2,), (3,), (4,)])
 
@@ -113,7 +122,7 @@ def test_free_text_survives_csv(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["toc", "side_sheets"])
 def test_every_type_survives_csv(spark, small_data_dir, tmp_path, name):
-    rows = open_lab(spark, small_data_dir).as_written(name)
+    rows = Lab(spark, small_data_dir).as_written(name)
     not_text = [column for column, data_type in TABLES[name].items() if data_type != "string"]
     back = scan_csv(spark, write_csv(rows, tmp_path), TABLES[name])
     assert back.dtypes == rows.dtypes

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loamlab.session import collect_summary, materialize, scratch_folder
 from loamlab.sources.folders import Folder
-from loamlab.sources.tables import SavedTable, scan_table, write_table
+from loamlab.sources.tables import SavedTable, id_ranges, scan_table, write_table
 from tests.helpers import assert_same_rows, table
 
 
@@ -14,6 +14,10 @@ def numbers(spark, *ids, version=0):
     return table(spark, "id bigint, version int", *[(number, version) for number in ids])
 
 
+def by_tens():
+    return "id div 10"
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     write_table(numbers(spark, 1, 2), tmp_path)
     failing = spark.range(100).withColumn("version", F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise(1))
@@ -30,11 +34,12 @@ def test_saving_removes_nothing(spark, tmp_path):
     before = set(tmp_path.rglob("*"))
     write_table(numbers(spark, 2), tmp_path)
     assert before < set(tmp_path.rglob("*"))
+    assert SavedTable(spark, tmp_path).unused_folders() == [str(min(tmp_path.glob("v*")))]
 
 
-@pytest.mark.parametrize("locality", [None, "id div 10"])
-def test_an_empty_table_keeps_its_types(spark, tmp_path, locality):
-    SavedTable(spark, tmp_path, locality).overwrite(numbers(spark))
+@pytest.mark.parametrize("layout", [None, by_tens])
+def test_an_empty_table_keeps_its_types(spark, tmp_path, layout):
+    SavedTable(spark, tmp_path, layout).overwrite(numbers(spark))
     assert scan_table(spark, tmp_path).dtypes == [("id", "bigint"), ("version", "int")]
     assert scan_table(spark, tmp_path).isEmpty()
 
@@ -45,7 +50,7 @@ def test_an_absent_table_is_an_error(spark, tmp_path):
 
 
 def test_replacing_keys_rewrites_only_their_parts(spark, tmp_path):
-    saved = SavedTable(spark, tmp_path, "id div 10")
+    saved = SavedTable(spark, tmp_path, id_ranges(numbers(spark, 0, 200), "id"))
     files = set(saved.overwrite(numbers(spark, *range(200), None), "first").inputFiles())
     saved.replace_keys(numbers(spark, 11, 12).select("id"), numbers(spark, 11, 11, version=1), "second")
 
@@ -57,10 +62,10 @@ def test_replacing_keys_rewrites_only_their_parts(spark, tmp_path):
 
 
 def test_appending_does_not_fragment_without_end(spark, tmp_path):
-    saved = SavedTable(spark, tmp_path, "id div 100")
+    saved = SavedTable(spark, tmp_path, by_tens)
     for number in range(20):
-        saved.append(numbers(spark, number))
-    assert_same_rows(saved.read(), numbers(spark, *range(20)))
+        saved.append(numbers(spark, 1, version=number))
+    assert_same_rows(saved.read(), [(1, number) for number in range(20)])
     assert len(json.loads(max(tmp_path.glob("_commit-*")).read_text())["folders"]) < 16
 
 

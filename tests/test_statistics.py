@@ -9,7 +9,7 @@ from loamlab.operators.covariance import multiple_regression, principal_componen
 from loamlab.operators.decay import fit_pools
 from loamlab.operators.lines import huber_fit, linear_fit, linear_fit_band
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, table
+from tests.helpers import assert_same_rows, table
 
 POINTS = "g string, x double, y double"
 
@@ -126,19 +126,20 @@ def test_one_pool_fits_reach_the_least_error(spark):
         "logged": (logged, pool(9, 0.004, logged) + random.normal(size=len(logged)) / 10),
     }
     rows = points(spark, **groups, short=([0, 1, 2, 3], [1, 2, 3, 4]), inert=(days, days * 0))
-    fits = {row.g: row for row in fit_pools(rows, ["g"], "x", "y", pools=1, rate_range=(0.001, 2), min_points=4).collect()}
+    fitted = fit_pools(rows, ["g"], "x", "y", pools=1, rate_range=(0.001, 2), min_points=4)
+    fits = {row.g: row for row in fitted.collect()}
     assert set(fits) == set(groups)
-    assert fits["exact"].models[0] == pytest.approx([3, 0.1], rel=1e-4)
+    assert [fits["exact"].size, fits["exact"].rate] == pytest.approx([3, 0.1], rel=1e-4)
     for name, (times, values) in groups.items():
         assert fits[name].n_points == len(times)
-        brute_force.assert_best_single_pool(times, np.array(values), *fits[name].models[0], fits[name].sse[0])
+        brute_force.assert_best_single_pool(times, np.array(values), fits[name].size, fits[name].rate, fits[name].sse)
 
 
 def test_two_pools_are_recovered(spark):
     days = np.array([0.5, 1, 2, 4, 7, 10, 14, 21, 30, 45, 60])
     rows = points(spark, two=(days, pool(1, 0.7, days) + pool(6, 0.02, days)), one=(days, pool(2, 0.1, days)))
     fits = fit_pools(rows, ["g"], "x", "y", pools=2, rate_range=(0.001, 2), min_points=6)
-    fits = {name: (models, sse) for name, models, sse in rows_of(fits.select("g", "models", "sse"))}
-    assert fits["two"][0][1] == pytest.approx([1, 0.7, 6, 0.02], rel=1e-3)
-    assert fits["two"][1][1] < 1e-9 < fits["two"][1][0]
-    assert max(fits["one"][1]) < 1e-9
+    one, two = sorted(fits.collect())
+    assert [two.fast_size, two.fast_rate, two.slow_size, two.slow_rate] == pytest.approx([1, 0.7, 6, 0.02], rel=1e-3)
+    assert two.two_pool_sse < 1e-9 < two.sse
+    assert max(one.sse, one.two_pool_sse) < 1e-9

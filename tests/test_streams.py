@@ -11,9 +11,8 @@ from loamlab.jobs.incubation import incubation_workbook_summary
 from loamlab.sources.folders import Folder
 from loamlab.sources.tables import scan_table
 from loamlab.streaming import jobs, jobs_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, raw_table, run_sql
-from tests.test_incubation import MG_PER_ML
-from tests.test_workbooks import one_jar_workbook
+from tests.helpers import MG_PER_ML, assert_matches_sql, assert_same_rows, raw_table, run_sql
+from tests.workbook_builder import one_jar_workbook
 
 # Each stream's input tables and its result table.
 STREAMS = {
@@ -92,7 +91,8 @@ def test_only_a_newer_readable_workbook_replaces_a_path(spark, tmp_path):
     first = [("x/a", 5, 1.0), ("x/a", 5, 2.0), ("x/b", 2, 9.0)]
     assert_same_rows(after((5, "x/a", one_jar_workbook(1, 1)), (2, "x/b", one_jar_workbook(9))), first)
     assert_same_rows(after((4, "x/a", one_jar_workbook(3)), (9, "x/a", b"")), first)
-    assert_same_rows(after((6, "x/a", one_jar_workbook(4)), (7, "x/a", one_jar_workbook(5))), [("x/a", 7, 5.0), first[2]])
+    replaced = after((6, "x/a", one_jar_workbook(4)), (7, "x/a", one_jar_workbook(5)))
+    assert_same_rows(replaced, [("x/a", 7, 5.0), ("x/b", 2, 9.0)])
     assert_same_rows(scan_table(spark, tmp_path / "inbox_curves_set_aside").select("file_id"), [(9,)])
 
 

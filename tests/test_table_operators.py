@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from loamlab.operators import aggregates, columns, joins, reshape
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, plan_of, table
 
 
 @pytest.fixture
@@ -71,6 +71,14 @@ def test_null_keys_match_and_repeated_keys_multiply(left, right):
     assert_same_rows(joins.semi_join(left, right, ["id"]), left)
 
 
+def test_crowded_keys_are_joined_apart_with_the_same_result(left, right, tiny_crowds):
+    crowded = right.union(right).union(right.where("id IS NULL OR id = 5")).where("id IS DISTINCT FROM 1")
+    joined = joins.fan_out_join(left, crowded, ["id"])
+    assert "Inner" in plan_of(joined)
+    assert joined.columns == joins.left_join(left, crowded, ["id"]).columns
+    assert_same_rows(joined, joins.left_join(left, crowded, ["id"]))
+
+
 def test_natural_join_needs_a_shared_column(left, right):
     joined = joins.natural_left_join(left.select("id", "place"), right.selectExpr("id AS ID", "v"))
     assert joined.columns == ["id", "place", "v"] and joined.count() == 4

@@ -5,18 +5,12 @@ import pytest
 from loamlab.jobs import deliveries, incubation
 from loamlab.jobs.incubation_sql import INCUBATION_SUMMARY
 from loamlab.sources.tables import scan_table
-from tests.helpers import assert_same_rows, run_sql, write_lab
-from tests.test_delivered_text import delivered, files_of
-from tests.test_incubation import MG_PER_ML
-from tests.workbook_builder import read_plainly, respiration_workbook, workbook
+from tests.helpers import MG_PER_ML, assert_same_rows, delivered, files_of, run_sql, write_lab
+from tests.workbook_builder import one_jar_workbook, read_plainly, respiration_workbook, workbook
 
 LAST_JAR_ROW_AND_DAYS = {"g1": (67, 4), "g4a": (55, 9), "g4b": (19, 11)}
 
 
-def one_jar_workbook(*millilitres):
-    return respiration_workbook([[1, 7, 3, "a", 10, 0.2]], [["jar_ID", 1, 2][: 1 + len(millilitres)], [1, *millilitres]])
-
-
 @pytest.fixture(scope="module")
 def plain_respiration(data_dir):
     """Jars and readings of the test tables' workbooks, read cell by cell."""
@@ -36,9 +30,8 @@ def plain_respiration(data_dir):
         for row in sorted(row for row, column in numbers if row > 1 and column == 1):
             for column in (column for column in range(2, days + 2) if (1, column) in numbers):
                 day, ml = numbers[1, column], numbers.get((row, column))
-                readings.append(
-                    (file["file_id"], row, column, int(numbers[row, 1]), 16.89 if day == 16.9 else day, ml and max(ml, 0))
-                )
+                day, ml = 16.89 if day == 16.9 else day, ml and max(ml, 0)
+                readings.append((file["file_id"], row, column, int(numbers[row, 1]), day, ml))
     return jars, readings
 
 
@@ -82,7 +75,8 @@ def test_every_kind_of_cell(spark, tmp_path, shared_strings):
     }
     rows = [[], [*cells, '<c s="3"/>', "<c><f>A1</f></c>", '<c r="AB2"><v>5</v></c>']]
     lab = write_lab(tmp_path, lab_files=delivered("saturation", workbook({"x": [], "y": rows}, shared_strings)))
-    expected = [(1, 2, "y", 2, column, *cell) for column, cell in [*enumerate(cells.values(), 1), (28, ("number", 5.0, None))]]
+    placed = [*enumerate(cells.values(), 1), (28, ("number", 5.0, None))]
+    expected = [(1, 2, "y", 2, column, *cell) for column, cell in placed]
     assert_same_rows(deliveries.workbook_cell_scan(spark, lab), expected)
 
 
@@ -113,10 +107,8 @@ def test_saturation_sheet(spark, tmp_path):
     ]
     books = [workbook({"raw": [], "mean_values": rows}), workbook({"mean_values": [["horizon"], ["a"]]})]
     lab = write_lab(tmp_path / "lab", lab_files=delivered("saturation", *books, workbook({"Mean_values": rows})))
-    assert_same_rows(
-        deliveries.saturation_workbook_ingest(spark, lab, tmp_path),
-        [(1, 2, 7, "b/c", 0.5), (1, 3, 8, None, 0.25), (1, 5, *[None] * 3), (1, 6, *[None] * 3), (2, 2, None, "a", None)],
-    )
+    expected = [(1, 2, 7, "b/c", 0.5), (1, 3, 8, None, 0.25), (1, 5, None, None, None), (1, 6, None, None, None)]
+    assert_same_rows(deliveries.saturation_workbook_ingest(spark, lab, tmp_path), [*expected, (2, 2, None, "a", None)])
     problems = scan_table(spark, tmp_path / "saturation_results_problems").select("file_id", "reason")
     assert_same_rows(problems, [(3, "Workbook has no sheet 'mean_values'")])
 

@@ -53,6 +53,11 @@ def respiration_workbook(jars, readings):
     return workbook({"notes": [], "jars": [header, *jars], "standards": [], "CO2": readings})
 
 
+def one_jar_workbook(*millilitres):
+    days = range(1, len(millilitres) + 1)
+    return respiration_workbook([[1, 7, 3, "a", 10, 0.2]], [["jar_ID", *days], [1, *millilitres]])
+
+
 def read_plainly(content):
     """{sheet name: {(row, column): (kind, value)}} of a workbook from the test tables; empty if damaged."""
     try:
