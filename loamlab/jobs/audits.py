@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamlab.plans import key_audits, master, quality
+from loamlab.plans import key_audits, master, omics, outside_lab, quality
 from loamlab.plans.tidy import tidy_tables
 from loamlab.sources.lab import Lab
 
@@ -47,6 +47,17 @@ def master_variant_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     return key_audits.master_variant_diff(by_id, master.horizon_master(lab))
 
 
+def unlinked_sequencing_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the sequencing runs that never reach the collaborators' table, and why."""
+    lab = Lab(spark, input_dir)
+    return omics.unlinked_sequencing_runs(master.included_samples(lab.checked("samples")), lab.checked("dna"))
+
+
+def texture_class_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List particle size results whose reported texture class contradicts the texture triangle."""
+    return outside_lab.texture_class_check(Lab(spark, input_dir).as_written("particles"))
+
+
 def lab_balance_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """List results that fail their own arithmetic: recovered mass, cation sums and texture sums."""
     return quality.lab_balance_checks(Lab(spark, input_dir))

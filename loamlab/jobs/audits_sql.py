@@ -2,7 +2,8 @@
 
 from loamlab.jobs import assays_sql as tidy
 from loamlab.jobs.incubation_sql import VALID_READINGS
-from loamlab.jobs.master_sql import HORIZON_MASTER, SAMPLE_MASTER
+from loamlab.jobs.master_sql import HORIZON_MASTER, SAMPLE_MASTER, same_label
+from loamlab.jobs.omics_sql import SEQUENCING_RUNS
 from loamlab.sources.lab_sql import raw
 
 _ASSAYS = ("cores", "toc", "ph_carbonate", "bulk_cn", "fraction_weights", "hh_raw")
@@ -136,6 +137,12 @@ WHERE (id_keyed_value IS NULL) <> (horizon_keyed_value IS NULL)
    OR abs(id_keyed_value - horizon_keyed_value) > 1e-9
 """
 
+UNLINKED_SEQUENCING_RUNS = f"""
+SELECT entry_id, seq_id, pedon_text, horizon,
+       if(pedon_id IS NULL, 'unreadable site', if(horizon IS NULL, 'unknown horizon', 'no such sample')) AS reason
+FROM ({SEQUENCING_RUNS}) d ANTI JOIN ({SAMPLE_MASTER}) m ON {same_label("d", "m")} WHERE seq_id <> 'NA'
+"""
+
 LAB_BALANCE_CHECKS = f"""
 SELECT * EXCLUDE (allowance) FROM (
     SELECT 'recovery' AS check_name, unique_id, NULL AS entry_id, pedon_id, horizon,

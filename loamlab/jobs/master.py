@@ -105,6 +105,11 @@ def fraction_carbon_budget(spark: SparkSession, input_dir: str) -> DataFrame:
     return fractions.fraction_carbon_budget(joined_assays(spark, input_dir))
 
 
+def fraction_isotope_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare the isotope ratios of the two size fractions with each other and with the bulk soil."""
+    return fractions.fraction_isotope_balance(joined_assays(spark, input_dir))
+
+
 def _saved_master(spark: SparkSession, input_dir: str, master_dir: str | None) -> DataFrame:
     """The saved master table, which is built first if there is none."""
     table = OutputFolder(spark, master_dir).table(MASTER_TABLE)

@@ -130,5 +130,19 @@ SELECT unique_id, pedon_id, horizon,
 FROM ({JOINED_ASSAYS}) WHERE coarse_c_mg_g IS NOT NULL AND fine_c_mg_g IS NOT NULL
 """
 
+FRACTION_ISOTOPE_BALANCE = f"""
+SELECT unique_id, pedon_id, horizon, isotope, bulk, fine - coarse AS fine_enrichment,
+       coarse + fine_enrichment * in_fine / nullif(in_coarse + in_fine, 0) AS mixed, mixed - bulk AS imbalance
+FROM (
+    SELECT unique_id, pedon_id, horizon, unnest(['delta13c', 'delta15n']) AS isotope,
+           unnest([delta13c_bulk, delta15n_bulk]) AS bulk,
+           unnest([delta13c_sand_pom, delta15n_sand_pom]) AS coarse,
+           unnest([delta13c_silt_clay, delta15n_silt_clay]) AS fine,
+           unnest([c_sand_pom, n_sand_pom]) * relative_coarse_fraction AS in_coarse,
+           unnest([c_silt_clay, n_silt_clay]) * relative_fine_fraction AS in_fine
+    FROM ({JOINED_ASSAYS})
+) WHERE fine_enrichment IS NOT NULL
+"""
+
 # After its last load, the refreshed table is the master table.
 SAMPLE_MASTER_REFRESH = SAMPLE_MASTER

@@ -4,17 +4,19 @@ from loamlab.jobs.incubation_sql import INCUBATION_SUMMARY
 from loamlab.jobs.master_sql import HORIZON_MASTER, SAMPLE_MASTER, same_label
 from loamlab.sources.lab_sql import raw
 
-_SEQUENCING_RUNS = f"""
-SELECT seq_id, horizon, try_cast(trim(pedon_text, ' ') AS DECIMAL(38, 15)) AS pedon_id FROM {raw("dna", "a c")}
-WHERE regexp_full_match(trim(pedon_text, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+SEQUENCING_RUNS = f"""
+SELECT entry_id, seq_id, pedon_text, horizon, try_cast(trim(pedon_text, ' ') AS DECIMAL(38, 15)) AS number,
+       CASE WHEN regexp_full_match(pedon_text, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+             AND number = trunc(number) THEN number END AS pedon_id
+FROM {raw("dna", "a c")}
 """
 
 OMICS_LINK = f"""
-SELECT seq_id, m.* FROM ({SAMPLE_MASTER}) m LEFT JOIN ({_SEQUENCING_RUNS}) d ON {same_label("d", "m")}
+SELECT seq_id, m.* FROM ({SAMPLE_MASTER}) m LEFT JOIN ({SEQUENCING_RUNS}) d ON {same_label("d", "m")}
 """
 
 HORIZON_OMICS_EXPORT = f"""
-SELECT seq_id, m.* FROM ({HORIZON_MASTER}) m LEFT JOIN ({_SEQUENCING_RUNS}) d ON {same_label("d", "m")}
+SELECT seq_id, m.* FROM ({HORIZON_MASTER}) m LEFT JOIN ({SEQUENCING_RUNS}) d ON {same_label("d", "m")}
 """
 
 OMICS_SUBSET = f"SELECT * FROM ({OMICS_LINK}) WHERE seq_id <> 'NA'"

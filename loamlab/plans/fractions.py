@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import within_levels
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.columns import clamp_negative, derive_columns, drop_missing
+from loamlab.operators.columns import clamp_negative, derive_columns, drop_columns, drop_missing
 from loamlab.operators.joins import left_join
 from loamlab.operators.reshape import pivot_wider
 from loamlab.plans.carbon import RUN_KEY
@@ -72,3 +72,25 @@ def fraction_carbon_budget(assays: DataFrame) -> DataFrame:
         "c_recovery_percent": "try_divide(coarse_c_mg_g + fine_c_mg_g, soc * 10) * 100",
     }
     return derive_columns(drop_missing(assays, needed), **formulas).select("unique_id", *SAMPLE_LABEL, *formulas)
+
+
+def fraction_isotope_balance(assays: DataFrame) -> DataFrame:
+    """Per row and isotope: how much heavier the fine fraction is, and whether the two mix to the bulk value.
+
+    Microbes leave heavy isotopes behind, so `fine_enrichment` shows how much more decomposed the
+    mineral-bound matter is. A large `imbalance` points to carbonates or to material lost in sieving.
+    """
+
+    def isotope(name: str, element: str) -> str:
+        amounts = f"{element}_sand_pom * relative_coarse_fraction, {element}_silt_clay * relative_fine_fraction"
+        return f"'{name}', {amounts}, {name}_sand_pom, {name}_silt_clay, {name}_bulk"
+
+    both = f"stack(2, {isotope('delta13c', 'c')}, {isotope('delta15n', 'n')})"
+    rows = assays.selectExpr("unique_id", *SAMPLE_LABEL, f"{both} AS (isotope, in_coarse, in_fine, coarse, fine, bulk)")
+    balance = derive_columns(
+        drop_missing(rows, ["coarse", "fine"]),
+        fine_enrichment="fine - coarse",
+        mixed="try_divide(in_coarse * coarse + in_fine * fine, in_coarse + in_fine)",
+        imbalance="mixed - bulk",
+    )
+    return drop_columns(balance, ("in_coarse", "fine"))

@@ -65,6 +65,13 @@ SITE_TABLES = ("moisture_summary", *_SITE_SOURCES)
 _HH_HORIZON_LEVELS = ("a", "c", "e")
 
 
+def included_samples(
+    samples: DataFrame, excluded_place: str = study.EXCLUDED_PLACE, excluded_horizon: str = study.EXCLUDED_HORIZON
+) -> DataFrame:
+    """Drop the excluded sample, and any that might be it because its place or horizon is missing."""
+    return samples.where((F.col("location_name") != excluded_place) | (F.col("horizon") != excluded_horizon))
+
+
 def joined_assays(samples: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFrame:
     """The register beside the given tidy tables' measurements, as measured."""
     return _join_sources(samples, tidy, {name: MASTER_SOURCES[name] for name in MASTER_SOURCES if name in tidy})
@@ -77,7 +84,7 @@ def sample_master(
     excluded_horizon: str = study.EXCLUDED_HORIZON,
 ) -> DataFrame:
     """The master table: every sample but the excluded one, with its properties on an oven-dry basis."""
-    joined = joined_assays(_included(samples, excluded_place, excluded_horizon), tidy)
+    joined = joined_assays(included_samples(samples, excluded_place, excluded_horizon), tidy)
     return per_carbon_nitrogen(dry_weight_basis(joined, drop_inputs=True))
 
 
@@ -95,7 +102,7 @@ def sample_means(lab: Lab, properties: Sequence[str], describe: Sequence[str] =
     basis = {name: DRY_BASIS[name] for name in properties if name in DRY_BASIS}
     needed = {column for name in properties for column in basis.get(name, [name])}
     sources = [name for name, source in MASTER_SOURCES.items() if needed.intersection(source.columns)]
-    samples = _included(lab.checked("samples"), study.EXCLUDED_PLACE, study.EXCLUDED_HORIZON)
+    samples = included_samples(lab.checked("samples"))
     dry = dry_weight_basis(joined_assays(samples, tidy_tables(lab, sources)), basis)
     return group_mean(dry, [*SAMPLE_ID, *describe], properties, prefix="")
 
@@ -145,10 +152,5 @@ def site_analysis_of(lab: Lab) -> DataFrame:
     return site_analysis_table(site_assays(lab.checked("sites"), tidy_tables(lab, SITE_TABLES)))
 
 
-def _included(samples: DataFrame, place: str, horizon: str) -> DataFrame:
-    # A sample that might be the excluded one, because its place or horizon is missing, goes too.
-    return samples.where((F.col("location_name") != place) | (F.col("horizon") != horizon))
-
-
 def _join_sources(spine: DataFrame, tidy: Mapping[str, DataFrame], sources: Mapping[str, Source]) -> DataFrame:
     return join_all(spine, [(tidy[name].selectExpr(*by, *columns), by) for name, (by, columns) in sources.items()])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import last_per_key, summarise
 from loamlab.operators.columns import double_columns, drop_missing, filter_values, move_to_front, to_number
-from loamlab.operators.joins import fan_out_join, left_join, natural_left_join
+from loamlab.operators.joins import anti_join, fan_out_join, left_join, natural_left_join
 from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL
 
 
 def omics_link(master: DataFrame, dna: DataFrame) -> DataFrame:
     """Put each master row's `seq_id` in front of it. The sequencing sheet holds site ids as text."""
-    runs = to_number(dna.selectExpr("seq_id", "pedon_text AS pedon_id", "horizon"), ["pedon_id"], whole=True)
-    return move_to_front(fan_out_join(master, drop_missing(runs, ["pedon_id"]), SAMPLE_LABEL), "seq_id")
+    runs = drop_missing(_with_site_ids(dna), ["pedon_id"]).select("seq_id", *SAMPLE_LABEL)
+    return move_to_front(fan_out_join(master, runs, SAMPLE_LABEL), "seq_id")
 
 
 def omics_subset(linked: DataFrame) -> DataFrame:
@@ -23,6 +23,16 @@ def omics_subset(linked: DataFrame) -> DataFrame:
     return filter_values(linked, "seq_id", exclude=["NA"])
 
 
+def unlinked_sequencing_runs(samples: DataFrame, dna: DataFrame) -> DataFrame:
+    """The sequenced runs that match none of `samples` and so vanish in `omics_link`, each with the `reason`."""
+    runs = _with_site_ids(omics_subset(dna))
+    lost = anti_join(runs, samples.select(SAMPLE_LABEL).distinct(), SAMPLE_LABEL)
+    reason = """CASE WHEN pedon_id IS NULL THEN 'unreadable site'
+                     WHEN horizon IS NULL THEN 'unknown horizon'
+                     ELSE 'no such sample' END"""
+    return lost.selectExpr("entry_id", "seq_id", "pedon_text", "horizon", f"{reason} AS reason")
+
+
 def apply_missing_mask(subset: DataFrame, mask: DataFrame) -> DataFrame:
     """Blank the measurements that any mask row lists in `missing_columns` under a row's `seq_id`.
 
@@ -42,3 +52,7 @@ def incubation_omics_link(subset: DataFrame, curves: DataFrame) -> DataFrame:
     properties = subset.select("seq_id", *SAMPLE_ID, *SAMPLE_LABEL, "ph", "soc", "mbc")
     linked = natural_left_join(properties, last_per_key(curve_ends, SAMPLE_ID, ["batch_id"]))
     return linked.withColumn("respiration_per_biomass", F.expr("try_divide(try_divide(min, days), mbc)"))
+
+
+def _with_site_ids(dna: DataFrame) -> DataFrame:
+    return to_number(dna.withColumn("pedon_id", F.col("pedon_text")), ["pedon_id"], whole=True)

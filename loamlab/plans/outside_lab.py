@@ -8,9 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loamlab.operators.columns import derive_columns
 from loamlab.operators.joins import attach_key
 from loamlab.sources.lab import SAMPLE_LABEL
 
+# The USDA texture triangle, in percent. A soil has the first class whose condition it meets.
+_TEXTURE_CLASSES = {
+    "Sand": "silt + 1.5 * clay < 15",
+    "Loamy Sand": "silt + 2 * clay < 30",
+    "Sandy Clay": "clay >= 35 AND sand > 45",
+    "Silty Clay": "clay >= 40 AND silt >= 40",
+    "Clay": "clay >= 40",
+    "Silty Clay Loam": "clay >= 27 AND sand <= 20",
+    "Clay Loam": "clay >= 27 AND sand <= 45",
+    "Sandy Clay Loam": "clay >= 20 AND silt < 28",
+    "Silt": "silt >= 80 AND clay < 12",
+    "Silt Loam": "silt >= 50",
+    "Loam": "clay >= 7 AND sand <= 52",
+    "Sandy Loam": "true",
+}
+
 
 def cation_results(cec_sheet: DataFrame) -> DataFrame:
     """Exchangeable cations and their reported sum, the cation exchange capacity, in meq/100 g."""
@@ -30,3 +47,16 @@ def cec_table(cec_sheet: DataFrame, cores: DataFrame) -> DataFrame:
 def texture_table(particles: DataFrame, cores: DataFrame) -> DataFrame:
     """Particle size results under their sample ids."""
     return attach_key(texture_results(particles), cores, SAMPLE_LABEL, "unique_id")
+
+
+def texture_class_check(particles: DataFrame) -> DataFrame:
+    """The results whose reported class is missing or is not the one that their percentages give.
+
+    Results whose percentages do not make a whole soil have no place in the triangle and are skipped.
+    """
+    whole = particles.where("least(sand, silt, clay) >= 0 AND abs(sand + silt + clay - 100) <= 0.5")
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _TEXTURE_CLASSES.items())
+    classified = derive_columns(whole, derived_class=f"CASE {cases} END")
+    return classified.where("lower(trim(texture_class)) IS DISTINCT FROM lower(derived_class)").selectExpr(
+        "entry_id", *SAMPLE_LABEL, "sand", "silt", "clay", "texture_class AS reported_class", "derived_class"
+    )

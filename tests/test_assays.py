@@ -2,7 +2,7 @@
 
 import pytest
 
-from loamlab.jobs import assays
+from loamlab.jobs import assays, audits
 from loamlab.sources.csv_tables import scan_csv
 from loamlab.sources.tables import scan_table
 from tests.helpers import CORE, SAMPLE, assert_same_rows, write_lab
@@ -80,3 +80,30 @@ def test_biomass_is_a_difference_of_means(spark, tmp_path):
     lab = write_lab(tmp_path, toc=[weighed | {"npoc": 10, "fum_npoc": 50}, weighed | {"npoc": 20}])
     assert assays.microbial_biomass(spark, lab).first().mean_mbc_mg_g_wet == pytest.approx(0.175)
     assert_same_rows(assays.microbial_biomass_gross(spark, lab).select("mean_doc_wet", "mean_mbc_wet"), [(0.075, None)])
+
+
+def test_texture_classes_cover_the_whole_triangle(spark, tmp_path):
+    def usda_class(sand, silt, clay):
+        definitions = {
+            "Sand": silt + 1.5 * clay < 15,
+            "Loamy Sand": silt + 1.5 * clay >= 15 and silt + 2 * clay < 30,
+            "Sandy Loam": silt + 2 * clay >= 30 and ((7 <= clay < 20 and sand > 52) or (clay < 7 and silt < 50)),
+            "Loam": 7 <= clay < 27 and 28 <= silt < 50 and sand <= 52,
+            "Silt Loam": (silt >= 50 and 12 <= clay < 27) or (50 <= silt < 80 and clay < 12),
+            "Silt": silt >= 80 and clay < 12,
+            "Sandy Clay Loam": 20 <= clay < 35 and silt < 28 and sand > 45,
+            "Clay Loam": 27 <= clay < 40 and 20 < sand <= 45,
+            "Silty Clay Loam": 27 <= clay < 40 and sand <= 20,
+            "Sandy Clay": clay >= 35 and sand > 45,
+            "Silty Clay": clay >= 40 and silt >= 40,
+            "Clay": clay >= 40 and sand <= 45 and silt < 40,
+        }
+        (name,) = [name for name, applies in definitions.items() if applies]
+        return name
+
+    soils = [(sand, 100 - sand - clay, clay) for sand in range(101) for clay in range(101 - sand)]
+    reported = {"sheet": "particles", "texture_class": " loam"}
+    rows = [dict(zip(("sand", "silt", "clay"), soil, strict=True)) for soil in [*soils, (90, 30, 5), (None, 50, 50)]]
+    found = audits.texture_class_check(spark, write_lab(tmp_path, side_sheets=[reported | row for row in rows]))
+    expected = [(*soil, usda_class(*soil)) for soil in soils if usda_class(*soil) != "Loam"]
+    assert_same_rows(found.select("sand", "silt", "clay", "derived_class"), expected)

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement must agree with it, on clean, spoilt and empty tables."""
+"""Every job that has a SQL statement must agree with it, on the test tables with added damage and on empty ones."""
 
 import importlib
 
@@ -68,11 +68,6 @@ def empty_dir(tmp_path_factory):
     return write_lab(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_sql_on_spoilt_tables(spark, spoilt_dir, name):
     assert_matches_sql(JOBS[name](spark, spoilt_dir), STATEMENTS[name], spoilt_dir)
