@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -48,6 +49,11 @@ def unless_missing(text: Column | str, tokens: Sequence[str]) -> Column:
     return F.when(~text.isin("", *tokens), text)
 
 
+def header_key(header: Column | str) -> Column:
+    """A header without padding and capitals. For ASCII names, `lower` would load Unicode tables in vain."""
+    return F.translate(F.trim(as_column(header)), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def look_up(key: Column | str, values: Mapping) -> Column:
     """Translate through a small fixed mapping; keys that it lacks give null."""
     if not values:

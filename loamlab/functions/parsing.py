@@ -1,4 +1,4 @@
-"""Reading numbers from hand-typed text. Whatever cannot be read becomes null."""
+"""Reading numbers from hand-typed text, which may be padded with spaces. Whatever cannot be read becomes null."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import as_column, finite
 
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _UNSIGNED_DECIMAL = r"\A *+\d++(?:\.\d++)? *+\z"
 
 
@@ -18,7 +18,7 @@ def utf8_text(content: Column | str) -> Column:
 
 def decimal_number(text: Column | str) -> Column:
     """A finite decimal with optional sign and exponent. A bare cast would also take `1d` or `inf`."""
-    text = F.trim(as_column(text))
+    text = as_column(text)
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
@@ -29,7 +29,7 @@ def is_unsigned_decimal(text: Column | str) -> Column:
 
 def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
     """A decimal that is exactly whole, such as `007`, `7.0` or `0.7e1`, with all 64 bits intact."""
-    text = F.trim(as_column(text))
+    text = as_column(text)
     rounded = F.when(F.abs(text.try_cast("double")) < 1, 0).otherwise(text.try_cast("decimal(38, 0)"))
     # Rounding changes the significant digits of every number that is not whole.
     is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))

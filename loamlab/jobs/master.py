@@ -66,16 +66,18 @@ def sample_master_refresh(
     ends = {everything, *(min(datetime.fromisoformat(end), everything) for end in load_ends)}
     ends = sorted(end for end in ends if reached is None or end > reached)
 
-    # What a load changes follows from the raw sheets alone, so loads are prepared together and applied in order.
-    loads = {
-        f"{_LOAD_PREFIX}{end.isoformat()}": partial(refresh.changes_of_load, lab, start, end)
-        for start, end in pairwise([reached, *ends])
-    }
-    for load, (affected, rows) in run_together(spark, loads).items():
-        if affected is None:
-            table.overwrite(rows, load)
-        else:
-            table.replace_keys(affected, rows, load)
+    def prepare(load: str, start: datetime | None, end: datetime) -> tuple[DataFrame, DataFrame] | None:
+        if start is not None:
+            return refresh.changes_of_load(lab, start, end)
+        table.overwrite(master.master_of(refresh.entered_between(lab, None, end)), load)
+        return None
+
+    # What a load changes follows from the raw sheets alone, so loads are prepared together and merged in order.
+    periods = {f"{_LOAD_PREFIX}{end.isoformat()}": (start, end) for start, end in pairwise([reached, *ends])}
+    prepared = run_together(spark, {load: partial(prepare, load, *period) for load, period in periods.items()})
+    for load, changes in prepared.items():
+        if changes:
+            table.replace_keys(*changes, load)
     return table.read()
 
 
@@ -102,12 +104,18 @@ def master_column_profile(spark: SparkSession, input_dir: str, *, master_dir: st
 
 def fraction_carbon_budget(spark: SparkSession, input_dir: str) -> DataFrame:
     """Divide each sample's carbon between its size fractions and check the sum against the bulk soil."""
-    return fractions.fraction_carbon_budget(joined_assays(spark, input_dir))
+    return fractions.fraction_carbon_budget(_assays_without_biomass(spark, input_dir))
 
 
 def fraction_isotope_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the isotope ratios of the two size fractions with each other and with the bulk soil."""
-    return fractions.fraction_isotope_balance(joined_assays(spark, input_dir))
+    return fractions.fraction_isotope_balance(_assays_without_biomass(spark, input_dir))
+
+
+def _assays_without_biomass(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The rows of `joined_assays`. Biomass has one row per key, so leaving out its large sheet changes none."""
+    lab, sources = Lab(spark, input_dir), [name for name in master.MASTER_SOURCES if name != "microbial_biomass"]
+    return master.joined_assays(lab.checked("samples"), tidy_tables(lab, sources))
 
 
 def _saved_master(spark: SparkSession, input_dir: str, master_dir: str | None) -> DataFrame:

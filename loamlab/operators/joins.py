@@ -6,17 +6,19 @@ Spark picks one from measured sizes and splits skewed partitions at run time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import quoted
-from loamlab.operators.columns import move_to_front, select_columns
+from loamlab.operators.columns import drop_missing, move_to_front, select_columns
 from loamlab.session import input_bytes, small_table
 
 Clash = Literal["suffix", "left"]
+MatchNulls = bool | Collection[str]
+"""Whether a null key matches a null key, or the names of the keys for which it does."""
 
 CROWDED_ROWS_SETTING = "spark.loamlab.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 5_000_000
@@ -28,43 +30,46 @@ _MAX_CROWDED_KEYS = 1_000
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: bool = True
+    left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: MatchNulls = True
 ) -> DataFrame:
     """Keep every left row, once per match.
 
     Other columns that both sides have get the suffixes `_x` and `_y`; with `clash="left"` only the
     left one stays. Pass `match_nulls=False` where one side has no null key: the result is the same,
-    and Spark can reuse an earlier shuffle on those keys.
+    and Spark can reuse an earlier shuffle on those keys, or skip a join that adds nothing.
     """
     return _join(*_without_clashes(left, right, by, clash), by, "left", match_nulls)
 
 
 def inner_join(
-    left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: bool = True
+    left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: MatchNulls = True
 ) -> DataFrame:
     """One row per matching pair; otherwise like `left_join`."""
     return _join(*_without_clashes(left, right, by, clash), by, "inner", match_nulls)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix") -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, by: Sequence[str], *, clash: Clash = "suffix", match_nulls: MatchNulls = True
+) -> DataFrame:
     """A left join in which one key may hold a large share of the right side's rows.
 
     Spark can split a skewed key on either side of an inner join, but only on the left of a left
     join. Crowded keys are known to have matches, so they are taken out and joined as an inner join.
     """
-    crowded = _crowded_keys(right, by)
+    left, right = _without_clashes(left, right, by, clash)
+    crowded = _crowded_keys(right, by, [key for key in by if key not in _null_safe(by, match_nulls)])
     if crowded is None:
-        return left_join(left, right, by, clash=clash)
-    usual = left_join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, clash=clash)
-    return usual.union(inner_join(semi_join(left, crowded, by), semi_join(right, crowded, by), by, clash=clash))
+        return _join(left, right, by, "left", match_nulls)
+    usual = _join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, "left", match_nulls)
+    return usual.union(_join(semi_join(left, crowded, by), semi_join(right, crowded, by), by, "inner", match_nulls))
 
 
-def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: bool = True) -> DataFrame:
+def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: MatchNulls = True) -> DataFrame:
     """The left rows that have a match."""
     return _join(left, select_columns(right, *by), by, "left_semi", match_nulls)
 
 
-def anti_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: bool = True) -> DataFrame:
+def anti_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: MatchNulls = True) -> DataFrame:
     """The left rows that have no match."""
     return _join(left, select_columns(right, *by), by, "left_anti", match_nulls)
 
@@ -90,11 +95,14 @@ def attach_key(df: DataFrame, lookup: DataFrame, by: Sequence[str], key: str) ->
     return move_to_front(fan_out_join(df, select_columns(lookup, key, *by).distinct(), by), key)
 
 
-def join_all(spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+def join_all(
+    spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]], *, match_nulls: MatchNulls = True
+) -> DataFrame:
     """Left-join many (table, keys) sources to one spine, whose columns the keys must be.
 
-    Joins on the same keys run next to each other, those that add the fewest columns first, so the
-    growing spine is shuffled once per kind of key. Columns come out in the order of `sources`.
+    Sources are expected to be about as large as the spine, so all are merge joins. Those on the same
+    keys run next to each other, the narrowest first, so the growing spine is shuffled and sorted once
+    per kind of key. Columns come out in the order of `sources`.
     """
     added = [[name for name in table.columns if name not in keys] for table, keys in sources]
     by_keys: dict[tuple[str, ...], list[DataFrame]] = {}
@@ -104,25 +112,32 @@ def join_all(spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]
     joined = spine
     for keys in sorted(by_keys, key=lambda keys: sum(len(table.columns) for table in by_keys[keys])):
         for table in by_keys[keys]:
-            joined = fan_out_join(joined, table, keys)
+            joined = fan_out_join(joined, table.hint("merge"), keys, match_nulls=match_nulls)
     return joined.selectExpr(*[quoted(name) for names in (spine.columns, *added) for name in names])
 
 
-def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_nulls: MatchNulls) -> DataFrame:
     right_keys = {key: f"_right_{key}" for key in by}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{quoted(key)} {equals} {quoted(other)}" for key, other in right_keys.items())
+    null_safe = _null_safe(by, match_nulls)
+    condition = " AND ".join(
+        f"{quoted(key)} {'<=>' if key in null_safe else '='} {quoted(other)}" for key, other in right_keys.items()
+    )
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
 
 
-def _crowded_keys(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
+def _null_safe(by: Sequence[str], match_nulls: MatchNulls) -> Collection[str]:
+    return by if match_nulls is True else match_nulls or ()
+
+
+def _crowded_keys(df: DataFrame, by: Sequence[str], required: Sequence[str]) -> DataFrame | None:
     """The keys with the most rows, if any has more than one task should join. Small inputs are not sampled."""
     spark = df.sparkSession
     most_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
     if input_bytes(df) < most_rows * _BYTES_PER_CROWDED_ROW:
         return None
     fraction = min(_SAMPLED_PER_CROWD / most_rows, 1.0)
-    seen = select_columns(df, *by).sample(fraction, seed=0).groupBy(*map(quoted, by)).agg(F.count("*").alias("_seen"))
+    sample = drop_missing(select_columns(df, *by), required).sample(fraction, seed=0)
+    seen = sample.groupBy(*map(quoted, by)).agg(F.count("*").alias("_seen"))
     crowded = seen.where(f"_seen > {fraction * most_rows}").orderBy(F.desc("_seen")).drop("_seen")
     keys = crowded.take(_MAX_CROWDED_KEYS)
     return F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None

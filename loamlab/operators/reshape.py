@@ -14,7 +14,10 @@ def pivot_longer(
     df: DataFrame, ids: Sequence[str], columns: Sequence[str], names_to: str, values_to: str
 ) -> DataFrame:
     """One row per input row and listed column. Null cells are kept, and nothing is shuffled."""
-    return df.unpivot([quoted(name) for name in ids], [quoted(name) for name in columns], names_to, values_to)
+    # `DataFrame.unpivot` would generate the code of whatever follows once per column, which is far slower.
+    kept, values = [quoted(name) for name in ids], ", ".join(map(quoted, columns))
+    cells = df.selectExpr(*kept, f"posexplode(array({values})) AS (_place, {quoted(values_to)})")
+    return cells.select(*kept, F.get(F.lit(list(columns)), "_place").alias(names_to), quoted(values_to))
 
 
 def pivot_wider(

@@ -138,7 +138,7 @@ def site_assays(sites: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFrame:
     """Cored topsoils and subsoils with their site's description and their assays, as measured."""
     cored = filter_values(tidy["moisture_summary"], "horizon", keep=study.ANALYSED_HORIZONS)
     spine = inner_join(sites.drop("cover_percent"), cored, ["pedon_id"], clash="left", match_nulls=False)
-    joined = _join_sources(move_to_front(spine, *SAMPLE_ID, *SAMPLE_LABEL), tidy, _SITE_SOURCES)
+    joined = _join_sources(move_to_front(spine, *SAMPLE_ID, *SAMPLE_LABEL), tidy, _SITE_SOURCES, nullable=())
     return rename_columns(joined, carbon.ISOTOPE_SHEET_NAMES)
 
 
@@ -152,5 +152,11 @@ def site_analysis_of(lab: Lab) -> DataFrame:
     return site_analysis_table(site_assays(lab.checked("sites"), tidy_tables(lab, SITE_TABLES)))
 
 
-def _join_sources(spine: DataFrame, tidy: Mapping[str, DataFrame], sources: Mapping[str, Source]) -> DataFrame:
-    return join_all(spine, [(tidy[name].selectExpr(*by, *columns), by) for name, (by, columns) in sources.items()])
+def _join_sources(
+    spine: DataFrame,
+    tidy: Mapping[str, DataFrame],
+    sources: Mapping[str, Source],
+    nullable: Sequence[str] = ("horizon",),
+) -> DataFrame:
+    narrowed = [(tidy[name].selectExpr(*by, *columns), by) for name, (by, columns) in sources.items()]
+    return join_all(spine, narrowed, match_nulls=nullable)

@@ -22,16 +22,11 @@ _BY_REGISTERED_LABEL = ("toc", "elements", "saturation")
 _BY_CORE_LABEL = ("supplementary", "cec", "particles")
 
 
-def changes_of_load(lab: Lab, start: datetime | None, end: datetime) -> tuple[DataFrame | None, DataFrame]:
-    """The samples that the results entered in a period affect, and their master rows at its end.
-
-    The first load has no `start`. It affects all samples, which is shown by None.
-    """
+def changes_of_load(lab: Lab, start: datetime, end: datetime) -> tuple[DataFrame, DataFrame]:
+    """The samples that the results entered in a period affect, and their master rows at its end."""
     known = entered_between(lab, None, end)
-    if start is None:
-        return None, master_of(known)
     affected = materialize(affected_samples(known, entered_between(lab, start, end)))
-    return affected, master_of(narrowed_to(known, affected))
+    return affected, materialize(master_of(narrowed_to(known, affected)))
 
 
 def entered_between(lab: Lab, start: datetime | None, end: datetime) -> Lab:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamlab.functions.cleaning import unless_missing, within_levels
+from loamlab.functions.cleaning import header_key, unless_missing, within_levels
 from loamlab.functions.parsing import decimal_number, utf8_text
 from loamlab.operators.aggregates import summarise
 from loamlab.sources.csv_tables import typed
@@ -30,11 +30,9 @@ def typed_records(files: DataFrame, schema: Schema, levels: Mapping[str, Sequenc
     A value that does not fit its type or levels becomes null and is listed in the record's
     `problems`, as is a wrong number of fields. `is_clean` says that there are none.
     """
-    places = {
-        f"_place_{name}": F.expr(f"int(array_position(transform(header, name -> lower(name)), '{name}')) - 1")
-        for name in schema
-    }
-    records = _records(_split_files(files).withColumns(places))
+    named = _split_files(files).withColumn("names", F.transform("header", header_key))
+    places = {f"_place_{name}": F.expr(f"int(array_position(names, '{name}')) - 1") for name in schema}
+    records = _records(named.withColumns(places))
     raw = {name: f"get(fields, _place_{name})" for name in schema}
     texts = {f"_text_{name}": unless_missing(F.expr(field), MISSING_TOKENS) for name, field in raw.items()}
 

@@ -81,7 +81,8 @@ def check_horizons(rows: DataFrame, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read `<name>.parquet` as a stream with checked horizons. Every new Parquet file adds its rows."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    # By default Spark ignores a new file if its modification time is over a week behind the others'.
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a glob pattern matches a single file as well.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from loamlab.functions.cleaning import header_key
 from loamlab.operators.columns import stack
 from loamlab.operators.joins import left_join
 from loamlab.session import materialize, shipped
@@ -27,6 +28,26 @@ class Workbooks(NamedTuple):
     """Each file that is damaged or lacks a wanted sheet, with the `reason`."""
 
 
+class CellRange(NamedTuple):
+    """The first and last column and row of a range, as numbers or as expressions that vary by file."""
+
+    left: int | Column = 1
+    top: int | Column = 1
+    right: int | Column = 16_384
+    bottom: int | Column = 1_048_576
+
+    @classmethod
+    def parse(cls, text: str) -> CellRange:
+        """Read a range such as `A1:K67`."""
+        corners = re.fullmatch(r"([A-Za-z]+)(\d+):([A-Za-z]+)(\d+)", text)
+        if not corners:
+            raise ValueError(f"{text!r} is not a cell range like A1:K67.")
+        return cls(column_number(corners[1]), int(corners[2]), column_number(corners[3]), int(corners[4]))
+
+
+WHOLE_SHEET = CellRange()
+
+
 def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbooks:
     """Unpack the given sheets, by name or by position from 1, or else all.
 
@@ -42,18 +63,7 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbo
     )
 
 
-def within_range(rows: DataFrame, cell_range: str) -> DataFrame:
-    """Keep only the cells inside a range such as `A1:K67`."""
-    corners = re.fullmatch(r"([A-Za-z]+)(\d+):([A-Za-z]+)(\d+)", cell_range)
-    if not corners:
-        raise ValueError(f"{cell_range!r} is not a cell range like A1:K67.")
-    left, top, right, bottom = corners.groups()
-    inside = f"(place, value) -> place BETWEEN {column_number(left)} AND {column_number(right)}"
-    cropped = {kind: F.expr(f"map_filter({kind}, {inside})") for kind in ("numbers", "texts", "errors")}
-    return rows.where(f"row_no BETWEEN {top} AND {bottom}").withColumns(cropped)
-
-
-def sheet_cells(rows: DataFrame) -> DataFrame:
+def sheet_cells(rows: DataFrame, within: CellRange = WHOLE_SHEET) -> DataFrame:
     """One row per cell, with its `cell_kind` and either a `number_value` or a `text_value`."""
     place = ["file_id", "sheet_no", "sheet_name", "row_no"]
 
@@ -62,22 +72,28 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
 
     kinds = {"number": of_kind("number", "number_value", "text_value")}
     kinds |= {kind: of_kind(kind, "text_value", "number_value") for kind in ("text", "error")}
-    return stack(kinds, "cell_kind").select(*place, "column_no", "cell_kind", "number_value", "text_value")
+    cells = stack(kinds, "cell_kind").select(*place, "column_no", "cell_kind", "number_value", "text_value")
+    in_rows = cells.where(F.col("row_no").between(within.top, within.bottom))
+    return in_rows.where(F.col("column_no").between(within.left, within.right))
 
 
-def sheet_table(rows: DataFrame, headers: Mapping[str, str], header_row: int = 1) -> DataFrame:
-    """Read one sheet per file as a table, with a `sheet_row` for each row below the header.
+def sheet_table(rows: DataFrame, headers: Mapping[str, str], within: CellRange = WHOLE_SHEET) -> DataFrame:
+    """Read one sheet per file as a table, with a `sheet_row` for each row below the range's first.
 
     `headers` maps each wanted column to its header, which may stand anywhere and in any case.
     Each column is a struct of the cell's `number` and `text`; absent and error cells have neither.
     """
-
-    def place_of(header: str) -> Column:
-        matches = F.map_filter("texts", lambda _, text: F.lower(F.trim(text)) == header.lower())
-        return F.array_min(F.map_keys(matches))
-
-    places = [place_of(header).alias(name) for name, header in headers.items()]
-    layouts = rows.where(f"row_no = {header_row}").select("file_id", F.struct(*places).alias("places"))
-    body = left_join(rows.where(f"row_no > {header_row}"), layouts, ["file_id"], match_nulls=False)
+    in_range = F.map_filter("texts", lambda place, _: place.between(within.left, within.right))
+    places = [
+        f"array_min(map_keys(map_filter(names, (_, name) -> name = '{header.lower()}'))) AS {name}"
+        for name, header in headers.items()
+    ]
+    layouts = (
+        rows.where(F.col("row_no") == within.top)
+        .withColumn("names", F.transform_values(in_range, lambda _, text: header_key(text)))
+        .selectExpr("file_id", f"struct({', '.join(places)}) AS places")
+    )
+    below = rows.where(F.col("row_no").between(within.top + 1, within.bottom))
+    body = left_join(below, layouts, ["file_id"], match_nulls=False)
     cells = [f"struct(numbers[places.{name}] AS number, texts[places.{name}] AS text) AS {name}" for name in headers]
     return body.selectExpr("file_id", "protocol", "row_no AS sheet_row", *cells)

@@ -54,6 +54,11 @@ def test_sample_means_read_only_the_assays_they_need(plan):
     assert not re.search("toc.parquet|hh_raw|fraction_weights", plan("profile_carbon_stocks"))
 
 
+def test_a_join_that_adds_nothing_is_skipped(spark, small_data_dir):
+    analysis = all_jobs()["site_analysis_table"](spark, small_data_dir)
+    assert "toc.parquet" not in plan_of(analysis.select("soc", "clay"))
+
+
 def test_readings_are_scanned_and_sorted_once(plan):
     totals = plan("cumulative_mineralization")
     assert [steps(totals, name) for name in ("Scan", "Exchange", "Sort", "Window")] == [2, 3, 2, 1]

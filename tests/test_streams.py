@@ -1,5 +1,6 @@
 """Streams must end in the same table however their input is ordered, cut up and interrupted."""
 
+import os
 import shutil
 
 import numpy as np
@@ -79,6 +80,10 @@ def test_provisional_carbon_is_replaced_once_paired(spark, tmp_path):
     deliver(inbox, "ph_carbonate", raw_table("ph_carbonate", [run | {"mg_ic_g_soil": 10}, run]))
     assert_same_rows(stored(), [(True, 4.0), (True, 5.0)])
 
+    deliver(inbox, "bulk_cn", raw_table("bulk_cn", [run | {"unique_id": 2, "percent_c": 3}]))
+    os.utime(inbox / "bulk_cn.parquet" / "1.parquet", (1e9, 1e9))
+    assert stored().count() == 3
+
 
 def test_only_a_newer_readable_workbook_replaces_a_path(spark, tmp_path):
     def after(*files):

@@ -76,7 +76,9 @@ def test_crowded_keys_are_joined_apart_with_the_same_result(left, right, tiny_cr
     joined = joins.fan_out_join(left, crowded, ["id"])
     assert "Inner" in plan_of(joined)
     assert joined.columns == joins.left_join(left, crowded, ["id"]).columns
-    assert_same_rows(joined, joins.left_join(left, crowded, ["id"]))
+    for match_nulls in (True, False):
+        expected = joins.left_join(left, crowded, ["id"], match_nulls=match_nulls)
+        assert_same_rows(joins.fan_out_join(left, crowded, ["id"], match_nulls=match_nulls), expected)
 
 
 def test_natural_join_needs_a_shared_column(left, right):

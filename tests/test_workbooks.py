@@ -89,6 +89,14 @@ def test_damaged_workbooks_are_set_aside_whole(spark, tmp_path):
     assert_same_rows(problems.select("file_id"), [(2,), (3,), (4,), (5,)])
 
 
+def test_no_flipped_byte_fails_the_job_or_changes_a_value(spark, tmp_path):
+    good = workbook({"x": [[1.25, "a"]]})
+    flipped = [good[:at] + bytes([good[at] ^ bits]) + good[at + 1 :] for at in range(len(good)) for bits in (1, 6, 255)]
+    cells = deliveries.workbook_cell_scan(spark, write_lab(tmp_path, lab_files=delivered("saturation", *flipped)))
+    assert_same_rows(cells.select("number_value", "text_value").distinct(), [(1.25, None), (None, "a")])
+    assert_same_rows(cells.groupBy("file_id").count().select("count").distinct(), [(2,)])
+
+
 def test_one_sheet_and_range_from_a_folder(spark, tmp_path):
     (tmp_path / "book.xlsx").write_bytes(workbook({"x": [[0, 0], [0, 0]], "y": [[1, 2, 3], [4, 5, 6], [7, 8, 9]]}))
     for sheet in ({"sheet_name": "y"}, {"sheet_no": 2}):
