@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loamlab.operators.joins import semi_join
@@ -116,7 +118,7 @@ def reading_store_merge(
     """
     readings, output = Lab(spark, input_dir).checked("co2_readings"), OutputFolder(spark, output_dir)
     store = output.table("reading_store", id_ranges(readings, "batch_id"))
-    is_earlier = f"entered_at < TIMESTAMP_NTZ '{since}'"
+    is_earlier = f"entered_at < TIMESTAMP_NTZ '{datetime.fromisoformat(since)}'"
 
     def merge_loads() -> None:
         if not store.exists():

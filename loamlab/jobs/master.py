@@ -56,6 +56,7 @@ def sample_master_refresh(
 
     Results are loaded by the time of their entry: up to each of `load_ends` in turn, then the rest.
     The table records how far it has got, so a rerun only applies what has been entered since.
+    Edits to the register carry no entry time; after those, run `sample_master`.
     """
     lab = Lab(spark, input_dir)
     table = OutputFolder(spark, output_dir).table(MASTER_TABLE, id_ranges(lab.as_written("samples"), "unique_id"))

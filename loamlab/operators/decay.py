@@ -206,5 +206,8 @@ def _rate_step(
     is_free = np.where(rising, rates < bounds[1], rates > bounds[0])
     jacobian = np.hstack([by_rate * is_free[:, :, None], shapes])
     curvature = (jacobian * curves.weight) @ jacobian.swapaxes(1, 2)
-    damped = curvature + np.eye(4) * (damping[:, None, None] * curvature + (curvature == 0))
+    # Both rates are damped alike; scaled by its own curvature, the rate of a tiny pool would leap about.
+    brake = damping * curvature[:, :2, :2].trace(axis1=1, axis2=2)
+    damped = curvature + brake[:, None, None] * np.diag([1, 1, 0, 0])
+    damped += np.eye(4) * (1e-12 * damped + (damped == 0))
     return np.linalg.solve(damped, jacobian @ residual.swapaxes(1, 2))[:, :2, 0]

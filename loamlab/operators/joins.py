@@ -6,6 +6,7 @@ Spark picks one from measured sizes and splits skewed partitions at run time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import Literal
 
@@ -56,12 +57,8 @@ def fan_out_join(
     Spark can split a skewed key on either side of an inner join, but only on the left of a left
     join. Crowded keys are known to have matches, so they are taken out and joined as an inner join.
     """
-    left, right = _without_clashes(left, right, by, clash)
-    crowded = _crowded_keys(right, by, [key for key in by if key not in _null_safe(by, match_nulls)])
-    if crowded is None:
-        return _join(left, right, by, "left", match_nulls)
-    usual = _join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, "left", match_nulls)
-    return usual.union(_join(semi_join(left, crowded, by), semi_join(right, crowded, by), by, "inner", match_nulls))
+    crowded = _crowded_keys(right, by, match_nulls)
+    return _join_apart(*_without_clashes(left, right, by, clash), by, match_nulls, crowded)
 
 
 def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: MatchNulls = True) -> DataFrame:
@@ -102,17 +99,23 @@ def join_all(
 
     Sources are expected to be about as large as the spine, so all are merge joins. Those on the same
     keys run next to each other, the narrowest first, so the growing spine is shuffled and sorted once
-    per kind of key. Columns come out in the order of `sources`.
+    per kind of key. Sources with a crowded key come last, so that no other join has to carry its rows.
+    Columns come out in the order of `sources`.
     """
     added = [[name for name in table.columns if name not in keys] for table, keys in sources]
-    by_keys: dict[tuple[str, ...], list[DataFrame]] = {}
-    for table, keys in sources:
-        by_keys.setdefault(tuple(keys), []).append(table)
+    crowded = [_crowded_keys(table, keys, match_nulls) for table, keys in sources]
+    widths: Counter[tuple[str, ...]] = Counter()
+    for (_, keys), names in zip(sources, added, strict=True):
+        widths[tuple(keys)] += len(names)
+
+    def turn(index: int) -> tuple:
+        keys = tuple(sources[index][1])
+        return crowded[index] is not None, widths[keys], keys
 
     joined = spine
-    for keys in sorted(by_keys, key=lambda keys: sum(len(table.columns) for table in by_keys[keys])):
-        for table in by_keys[keys]:
-            joined = fan_out_join(joined, table.hint("merge"), keys, match_nulls=match_nulls)
+    for index in sorted(range(len(sources)), key=turn):
+        table, keys = sources[index]
+        joined = _join_apart(joined, table.hint("merge"), keys, match_nulls, crowded[index])
     return joined.selectExpr(*[quoted(name) for names in (spine.columns, *added) for name in names])
 
 
@@ -125,17 +128,28 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
 
 
+def _join_apart(
+    left: DataFrame, right: DataFrame, by: Sequence[str], match_nulls: MatchNulls, crowded: DataFrame | None
+) -> DataFrame:
+    if crowded is None:
+        return _join(left, right, by, "left", match_nulls)
+    usual = _join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, "left", match_nulls)
+    crowds = semi_join(right, crowded, by).hint("merge")
+    return usual.union(_join(semi_join(left, crowded, by), crowds, by, "inner", match_nulls=True))
+
+
 def _null_safe(by: Sequence[str], match_nulls: MatchNulls) -> Collection[str]:
     return by if match_nulls is True else match_nulls or ()
 
 
-def _crowded_keys(df: DataFrame, by: Sequence[str], required: Sequence[str]) -> DataFrame | None:
+def _crowded_keys(df: DataFrame, by: Sequence[str], match_nulls: MatchNulls) -> DataFrame | None:
     """The keys with the most rows, if any has more than one task should join. Small inputs are not sampled."""
     spark = df.sparkSession
     most_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
     if input_bytes(df) < most_rows * _BYTES_PER_CROWDED_ROW:
         return None
     fraction = min(_SAMPLED_PER_CROWD / most_rows, 1.0)
+    required = [key for key in by if key not in _null_safe(by, match_nulls)]
     sample = drop_missing(select_columns(df, *by), required).sample(fraction, seed=0)
     seen = sample.groupBy(*map(quoted, by)).agg(F.count("*").alias("_seen"))
     crowded = seen.where(f"_seen > {fraction * most_rows}").orderBy(F.desc("_seen")).drop("_seen")

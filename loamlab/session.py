@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,14 +16,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loamlab.sources.folders import Folder
+from loamlab.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 10
 MAX_SUMMARY_ROWS = 10_000
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Result = TypeVar("Result")
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Under spark-submit, leave `master` to the launcher."""
@@ -32,6 +36,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Control soils make some join keys huge; splitting them is worth an extra shuffle.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Streaming state grows with the number of samples, so it is kept off the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _DISK_STATE_STORE)
         # Recording a Python call site per expression makes wide tables slow to plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
@@ -51,7 +57,22 @@ def scratch_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         root = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, root).make_temporary_child(f"loamlab-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, root)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block as soon as it ends, for applications that run on and on."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -100,6 +121,7 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     """Run independent Spark actions at once, so that none leaves the cluster idle while it ends."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}

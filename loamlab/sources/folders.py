@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scan_files(spark: SparkSession, path: str, extensions: Collection[str]) -> DataFrame:
+    """The files at or below `path` with their `file_bytes`. A `file_id` hashes the path, so it never changes."""
+    endings = ",".join(sorted(extensions))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.option("pathGlobFilter", f"*.{{{endings},{endings.upper()}}}").load(path)
+    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "content AS file_bytes")
 
 
 class Folder:
@@ -47,17 +56,23 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run.")
 
-    def make_temporary_child(self, name: str) -> str:
-        """Make a new subfolder that goes away when the application ends, and return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        child = self._child(name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under `parent`. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/loamlab-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

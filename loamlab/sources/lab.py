@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loamlab.operators.columns import derive_columns, null_non_finite, stack
 from loamlab.sources.csv_tables import scan_csv
 from loamlab.sources.folders import Folder
-from loamlab.sources.schemas import HORIZON_LEVELS, OLDER_HEADERS, SIDE_SHEETS, TABLES, ddl
+from loamlab.sources.schemas import HORIZON_LEVELS, SHEET_HEADERS, SATURATION_SHEET, SIDE_SHEETS, TABLES, Schema, ddl
+from loamlab.sources.workbooks import scan_sheet
 
 SAMPLE_ID = ["unique_id"]
 SAMPLE_LABEL = ["pedon_id", "horizon"]
@@ -22,8 +23,8 @@ ASSAY_TABLES = ("cores", "toc", "ph_carbonate", "bulk_cn", "fraction_weights", "
 class Lab:
     """Raw tables and side sheets by name. In all of them, NaN and infinities have become null.
 
-    Each table is read from `<name>.parquet`, or else `<name>.csv`; either may be a file or a
-    folder. In place of a stacked `side_sheets` table, each side sheet may be a CSV file of its own.
+    Each table is read from `<name>.parquet`, `<name>.csv` or `<name>.xlsx`, which may be a file or
+    a folder. In place of a stacked `side_sheets` table, each side sheet may have a file of its own.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str):
@@ -55,22 +56,30 @@ class Lab:
         return self.as_written("side_sheets").where(f"sheet = '{name}'").selectExpr("entry_id", *SIDE_SHEETS[name])
 
     def _open_table(self, name: str) -> DataFrame:
-        folder = self._folder
-
-        def read_csv(stem: str) -> DataFrame:
-            return scan_csv(self.spark, f"{folder.path}/{stem}.csv", TABLES[name], other_headers=OLDER_HEADERS)
-
-        if folder.has(f"{name}.parquet"):
-            return null_non_finite(self.spark.read.schema(ddl(TABLES[name])).parquet(f"{folder.path}/{name}.parquet"))
-        if folder.has(f"{name}.csv"):
-            return read_csv(name)
-        sheets = [sheet for sheet in SIDE_SHEETS if name == "side_sheets" and folder.has(f"{sheet}.csv")]
+        if (table := self._read(name, TABLES[name])) is not None:
+            return table
+        sheets = {
+            sheet: rows
+            for sheet in (SIDE_SHEETS if name == "side_sheets" else ())
+            if (rows := self._read(sheet, TABLES[name])) is not None
+        }
         if not sheets:
-            raise FileNotFoundError(f"{folder.path} holds neither {name}.parquet nor {name}.csv.")
-        stacked = stack({sheet: read_csv(sheet).drop("sheet") for sheet in sheets}, "sheet")
+            raise FileNotFoundError(f"{self._folder.path} holds no {name}.parquet, {name}.csv or {name}.xlsx.")
+        stacked = stack({sheet: rows.drop("sheet") for sheet, rows in sheets.items()}, "sheet")
         # Sheets without entry numbers are numbered in the order of their lines.
         return stacked.withColumn("entry_id", F.coalesce("entry_id", F.monotonically_increasing_id()))
 
+    def _read(self, stem: str, schema: Schema) -> DataFrame | None:
+        path = f"{self._folder.path}/{stem}"
+        if self._folder.has(f"{stem}.parquet"):
+            return null_non_finite(self.spark.read.schema(ddl(schema)).parquet(f"{path}.parquet"))
+        if self._folder.has(f"{stem}.csv"):
+            return scan_csv(self.spark, f"{path}.csv", schema, other_headers=SHEET_HEADERS)
+        if self._folder.has(f"{stem}.xlsx"):
+            sheet = SATURATION_SHEET if stem == "saturation" else 1
+            return scan_sheet(self.spark, f"{path}.xlsx", schema, sheet, other_headers=SHEET_HEADERS)
+        return None
+
 
 def check_horizons(rows: DataFrame, name: str) -> DataFrame:
     """Set to null the horizons that the table or sheet `name` does not allow, if it declares levels."""

@@ -151,8 +151,11 @@ HORIZON_LEVELS = {
 # The coarse fraction (sand and particulate organic matter) and the fine one.
 FRACTION_LEVELS = ("sand_pom", "silt_clay")
 
-# Headers that older hand-kept CSV sheets use for some of the declared columns.
-OLDER_HEADERS = {
+# The sheet of a saturation workbook that holds its results.
+SATURATION_SHEET = "mean_values"
+
+# Headers that hand-kept sheets use for some of the declared columns.
+SHEET_HEADERS = {
     "location_name": "location",
     "state_name": "state",
     "region_name": "region",

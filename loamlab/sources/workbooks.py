@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from loamlab.functions.cleaning import header_key
+from loamlab.functions.cleaning import header_key, unless_missing
+from loamlab.functions.parsing import whole_value
 from loamlab.operators.columns import stack
 from loamlab.operators.joins import left_join
 from loamlab.session import materialize, shipped
+from loamlab.sources.csv_tables import typed
+from loamlab.sources.folders import scan_files
+from loamlab.sources.schemas import Schema
 from loamlab.sources.xlsx import ROW_SCHEMA, column_number, unpack_batches
 
 
 class Workbooks(NamedTuple):
-    """What came of unpacking a table of files. Both tables have `file_id`, `file_path` and `protocol`."""
+    """What came of unpacking a table of files. Both tables keep `file_id`, `file_path` and any `protocol`."""
 
     rows: DataFrame
     """Each sheet row that holds a value, with its `numbers`, `texts` and `errors` by column position."""
@@ -46,6 +51,8 @@ class CellRange(NamedTuple):
 
 
 WHOLE_SHEET = CellRange()
+# Spreadsheets store a date as the number of days since this one.
+_DAY_ZERO = date(1899, 12, 30)
 
 
 def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbooks:
@@ -53,7 +60,7 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbo
 
     Each file is opened once, by a task. Formulas give their cached results.
     """
-    described = files.select("file_id", "file_path", "protocol")
+    described = files.select(files.colRegex("`file_id|file_path|protocol`"))
     schema = StructType(described.schema.fields + from_arrow_schema(ROW_SCHEMA).fields)
     unpack = partial(shipped(unpack_batches), sheets=tuple(sheets))
     unpacked = materialize(files.select(*described.columns, "file_bytes").mapInArrow(unpack, schema))
@@ -77,17 +84,17 @@ def sheet_cells(rows: DataFrame, within: CellRange = WHOLE_SHEET) -> DataFrame:
     return in_rows.where(F.col("column_no").between(within.left, within.right))
 
 
-def sheet_table(rows: DataFrame, headers: Mapping[str, str], within: CellRange = WHOLE_SHEET) -> DataFrame:
+def sheet_table(rows: DataFrame, headers: Mapping[str, Collection[str]], within: CellRange = WHOLE_SHEET) -> DataFrame:
     """Read one sheet per file as a table, with a `sheet_row` for each row below the range's first.
 
-    `headers` maps each wanted column to its header, which may stand anywhere and in any case.
+    `headers` maps each wanted column to its possible headers, which may stand anywhere and in any case.
     Each column is a struct of the cell's `number` and `text`; absent and error cells have neither.
     """
     in_range = F.map_filter("texts", lambda place, _: place.between(within.left, within.right))
-    places = [
-        f"array_min(map_keys(map_filter(names, (_, name) -> name = '{header.lower()}'))) AS {name}"
-        for name, header in headers.items()
-    ]
+    places = []
+    for name, accepted in headers.items():
+        listed = ", ".join(repr(header.lower()) for header in accepted)
+        places.append(f"array_min(map_keys(map_filter(names, (_, name) -> name IN ({listed})))) AS {name}")
     layouts = (
         rows.where(F.col("row_no") == within.top)
         .withColumn("names", F.transform_values(in_range, lambda _, text: header_key(text)))
@@ -96,4 +103,34 @@ def sheet_table(rows: DataFrame, headers: Mapping[str, str], within: CellRange =
     below = rows.where(F.col("row_no").between(within.top + 1, within.bottom))
     body = left_join(below, layouts, ["file_id"], match_nulls=False)
     cells = [f"struct(numbers[places.{name}] AS number, texts[places.{name}] AS text) AS {name}" for name in headers]
-    return body.selectExpr("file_id", "protocol", "row_no AS sheet_row", *cells)
+    return body.select(body.colRegex("`file_id|protocol`"), *map(F.expr, ["row_no AS sheet_row", *cells]))
+
+
+def cell_value(column: str, data_type: str) -> Column:
+    """A column of `sheet_table` as a declared type, whether its cells were stored as numbers or as text."""
+    number, text = F.col(column)["number"], F.col(column)["text"]
+    from_number = {
+        "double": number,
+        "bigint": whole_value(number),
+        "int": whole_value(number).try_cast("int"),
+        "string": F.coalesce(whole_value(number).cast("string"), number.cast("string")),
+        "date": F.date_add(F.lit(_DAY_ZERO), number.try_cast("int")),
+    }
+    return F.coalesce(from_number.get(data_type, F.lit(None)), typed(unless_missing(text, ["NA"]), data_type))
+
+
+def scan_sheet(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    sheet: int | str = 1,
+    within: CellRange = WHOLE_SHEET,
+    other_headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read a sheet of one workbook, or of a folder of them, as a typed table. Here every file must be readable."""
+    rows, unreadable = scan_workbooks(scan_files(spark, path, ["xlsx"]), [sheet])
+    for file in unreadable.take(1):
+        raise ValueError(f"{file.file_path}: {file.reason}")
+    headers = {name: [name, (other_headers or {}).get(name, name)] for name in schema}
+    columns = [cell_value(name, data_type).alias(name) for name, data_type in schema.items()]
+    return sheet_table(rows, headers, within).select(columns)

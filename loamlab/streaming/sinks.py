@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from loamlab.operators.joins import semi_join
-from loamlab.session import materialize, small_table
+from loamlab.session import materialize, scratch_scope, small_table
 from loamlab.sources.tables import OutputFolder, SavedTable
 
 
@@ -23,9 +23,14 @@ def run_stream(
     The stream stops once it has caught up with its input; with `follow` it keeps watching. Either
     way it resumes from the checkpoint that it keeps beside the table.
     """
+
+    def apply_micro_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(rows, f"micro-batch {number}")
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: apply(rows, f"micro-batch {number}"))
+        .foreachBatch(apply_micro_batch)
         .option("checkpointLocation", f"{output.path}/{name}_checkpoint")
         .trigger(**({"processingTime": "1 minute"} if follow else {"availableNow": True}))
         .start()

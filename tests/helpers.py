@@ -106,8 +106,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         unmatched.remove(match)
 
 
-def assert_matches_sql(df, sql, input_dir):
-    actual, expected = df.toArrow(), run_sql(sql, input_dir)
+def assert_matches_sql(result, sql, input_dir):
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, input_dir)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement must agree with it, on the test tables with added damage and on empty ones."""
 
-import importlib
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -68,9 +69,26 @@ def empty_dir(tmp_path_factory):
     return write_lab(tmp_path_factory.mktemp("empty"))
 
 
+def run_selected_jobs(request, spark, input_dir):
+    """Run the jobs of all tests that use the requesting fixture, several at a time, as each alone is mostly waiting."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, input_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def spoilt_runs(request, spark, spoilt_dir):
+    return run_selected_jobs(request, spark, spoilt_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql_on_spoilt_tables(spark, spoilt_dir, name):
-    assert_matches_sql(JOBS[name](spark, spoilt_dir), STATEMENTS[name], spoilt_dir)
+def test_job_agrees_with_sql_on_spoilt_tables(spoilt_runs, spoilt_dir, name):
+    assert_matches_sql(spoilt_runs[name].result(), STATEMENTS[name], spoilt_dir)
 
 
 @pytest.mark.parametrize("name", CUT_INTO_BLOCKS)
@@ -79,9 +97,9 @@ def test_cutting_large_groups_changes_no_result(spark, data_dir, tiny_blocks, na
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_job_copes_with_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
-        assert result.count() == 0
+        assert result.num_rows == 0

@@ -10,6 +10,7 @@ from loamlab.sources.lab import Lab
 from loamlab.sources.schemas import TABLES
 from loamlab.sources.tables import SavedTable, scan_table
 from tests.helpers import CORE, SAMPLE, assert_matches_sql, assert_same_rows, rows_of, write_lab
+from tests.workbook_builder import workbook
 
 
 def sample(number, **columns):
@@ -136,7 +137,7 @@ def test_csv_types_are_inferred_and_levels_checked(spark, tmp_path):
     assert_same_rows(rows, [(1.0, 1.2, "a", "x, y"), (2.0, None, None, "3"), (3.0, None, None, None)])
 
 
-def test_master_from_hand_kept_csv_sheets(spark, tmp_path):
+def test_master_from_hand_kept_sheets(spark, tmp_path):
     sheets = {
         "samples": "unique_ID,pedon_ID,horizon,location\n1,7,a,Fen\n",
         "cores": "unique_ID,pedon_ID,horizon,tin_weight,tin_airdry_weight,tin_ovendry_weight\n1,7,a,5,107,105\n",
@@ -147,5 +148,19 @@ def test_master_from_hand_kept_csv_sheets(spark, tmp_path):
     }
     for name, text in sheets.items():
         (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8-sig")
-    built = master.sample_master(spark, str(tmp_path)).select("location_name", "soc", "extractant", "cec", "c_sand_pom")
-    assert_same_rows(built, [("Fen", 2.04, "acetate", 12.5, 3.0)])
+    saturation = [["pedon_ID", "horizon", "Average_saturated_water_g_per_g_soil"], [7, "a", 0.4]]
+    (tmp_path / "saturation.xlsx").write_bytes(workbook({"raw": [], "mean_values": saturation}))
+    built = master.sample_master(spark, str(tmp_path))
+    shown = built.select("location_name", "soc", "extractant", "cec", "c_sand_pom", "whc")
+    assert_same_rows(shown, [("Fen", 2.04, "acetate", 12.5, 3.0, 0.4)])
+
+
+def test_a_register_kept_as_a_workbook(spark, tmp_path):
+    rows = [["unique_ID", "location", "date_sampled"], [1, 66, 44230], ["2", "NA", "2021-02-04"]]
+    (tmp_path / "samples.xlsx").write_bytes(workbook({"register": rows}))
+    samples = Lab(spark, tmp_path).as_written("samples").select("unique_id", "location_name", "date_sampled")
+    assert_same_rows(samples, [(1, "66", date(2021, 2, 3)), (2, None, date(2021, 2, 4))])
+
+    (tmp_path / "sites.xlsx").write_bytes(b"made up, and no workbook")
+    with pytest.raises(ValueError, match="sites.xlsx"):
+        Lab(spark, tmp_path).as_written("sites")

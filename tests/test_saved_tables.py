@@ -1,10 +1,11 @@
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from loamlab.session import collect_summary, materialize, scratch_folder
+from loamlab.session import collect_summary, materialize, run_together, scratch_folder, scratch_scope
 from loamlab.sources.folders import Folder
 from loamlab.sources.tables import SavedTable, id_ranges, scan_table, write_table
 from tests.helpers import assert_same_rows, table
@@ -82,6 +83,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(numbers(spark, 1)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), materialize(numbers(spark, 1))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        run_together(spark, {"in a helper thread": lambda: materialize(earlier)})
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -17,7 +17,7 @@ def plain_respiration(data_dir):
     jars, readings = {}, []
     for file in files_of(data_dir, "respiration"):
         sheets = list(read_plainly(file["file_bytes"]).values())
-        if len(sheets) < 4:
+        if len(sheets) < 4 or file["protocol"] not in LAST_JAR_ROW_AND_DAYS:
             continue
         last_row, days = LAST_JAR_ROW_AND_DAYS[file["protocol"]]
         names = {column: name.lower() for (row, column), (_, name) in sheets[1].items() if row == 1 and column <= 11}
