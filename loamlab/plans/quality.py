@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import not_negative
 from loamlab.operators.aggregates import summarise
+from loamlab.operators.blocks import Blocks
 from loamlab.operators.columns import derive_columns, drop_missing, stack
 from loamlab.operators.joins import inner_join, left_join
 from loamlab.operators.plot_data import box_stats
@@ -140,9 +141,10 @@ def daily_readings(dated: DataFrame) -> DataFrame:
 def approx_reading_box_stats(jars: DataFrame, readings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Boxes of all readings as entered, per protocol and horizon, from sketched quartiles."""
     box = ["protocol", "horizon"]
-    values = drop_missing(readings.select("jar_id", "co2_ml"))
-    labelled = inner_join(values, jars.select("jar_id", *box), ["jar_id"], match_nulls=False)
-    return box_stats(materialize(labelled.drop("jar_id")), box, "co2_ml", rank_error=rank_error)
+    blocks = Blocks.of(readings, ["jar_id"], "reading_id")
+    values = blocks.assign(drop_missing(readings, ["co2_ml"]))
+    labelled = inner_join(values, blocks.replicate(jars.select("jar_id", *box)), blocks.keys, match_nulls=False)
+    return box_stats(materialize(labelled.select(*box, "co2_ml")), box, "co2_ml", rank_error=rank_error)
 
 
 def approx_active_jars(jars: DataFrame, readings: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def test_bootstrap_carbon_intervals(spark, data_dir):
         brute_force.assert_bootstrap_interval(values, *found[key])
 
 
-def test_approx_reading_box_stats(spark, data_dir):
+def test_approx_reading_box_stats(spark, data_dir, tiny_blocks):
     sql = "SELECT protocol, horizon, list(co2_ml) FROM co2_readings JOIN jars USING (jar_id)"
     groups = frame(f"{sql} WHERE isfinite(co2_ml) GROUP BY ALL", data_dir)
     boxes = {row[:2]: row for row in audits.approx_reading_box_stats(spark, data_dir).collect()}
