@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def total(items: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda so_far, item: so_far + term(item))
 
 
+def is_similar(one: Column, other: Column, share: Fraction) -> Column:
+    """Whether two arrays without repeats have a Jaccard similarity of at least `share`, in exact arithmetic."""
+    shared, together = F.size(F.array_intersect(one, other)).cast("long"), F.size(one).cast("long") + F.size(other)
+    return shared * (share.numerator + share.denominator) >= together * share.numerator
+
+
 def split_after(items: Column, ends_run: Callable[[Column, Column], Column]) -> Column:
     """Cut an array into runs, between every item and the following one for which `ends_run` holds."""
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlab.llm import packing, sharding, token_store
+from loamlab.llm import decontamination, language, line_dedup, near_dedup, packing, sharding, token_store, toxicity
 from loamlab.session import scratch_folder
 
 PACKED_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -59,3 +59,40 @@ def stored_token_ids(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
     token_store.write_token_store(read_table(spark, input_dir, "documents"), folder, tokenizer, end_id=1)
     stored = token_store.read_token_store(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every document, whether it holds 80% of the five-word shingles of some benchmark item, and of which."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return decontamination.mark_leaks(docs, read_table(spark, input_dir, "benchmark")).drop("text")
+
+
+def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document without the lines that have a Jaccard similarity of 0.8 with an earlier line."""
+    return line_dedup.dedup_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.85 on three-word shingles."""
+    docs = read_table(spark, input_dir, "documents")
+    return near_dedup.near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of its `doc_id` puts a row in this one of several folds. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's predicted language. A fifth is `held_out` from learning, so that accuracy can be measured."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", in_fold(0, 5).alias("held_out"), "text", "lang")
+    profiles = language.learn_languages(docs.where("NOT held_out"))
+    return language.identify_languages(docs.drop("lang"), profiles, keep_text=False)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter is `held_out` from learning, so that accuracy can be measured."""
+    held_out = in_fold(2, 4)
+    docs = read_table(spark, input_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = toxicity.train_toxicity(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, keep_text=False)

@@ -105,6 +105,10 @@ class Ragged(NamedTuple):
         result[filled] = combined
         return result
 
+    def count(self, marks: np.ndarray) -> np.ndarray:
+        """How many values of each row are marked."""
+        return np.diff(np.searchsorted(np.flatnonzero(marks), self.bounds))
+
     def as_sets(self) -> Ragged:
         """Every row of 64-bit hashes in ascending order, without repeats."""
         owners, row_bits = self.owners().view(np.uint64), max(1, self.n_rows.bit_length())

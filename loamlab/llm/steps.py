@@ -25,6 +25,16 @@ def save_step(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def stow_columns(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with all the rest put away where no name can clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("stowed"))
+
+
+def restore_columns(docs: DataFrame, *added: str | Column) -> DataFrame:
+    """The columns as they were before `stow_columns`, with the text as it is now, and then the `added` ones."""
+    return docs.withColumn("stowed", F.col("stowed").withField("text", F.col("text"))).select("stowed.*", *added)
+
+
 def exact_share(threshold: float) -> Fraction:
     """A similarity threshold as a ratio of integers, so that rounding never decides a pair."""
     if not 0 < threshold <= 1:

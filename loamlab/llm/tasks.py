@@ -4,35 +4,54 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loamlab.llm.ragged import portions, run_starts
+from loamlab.llm.ragged import Ragged, portions, run_starts
+from loamlab.session import shuffle_partitions
 
 SLICE_BYTES = 1 << 20
+PARCELS = "bucket long, records binary"
 _ROW_OVERHEAD_BYTES = 256
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray | list]
+Made = TypeVar("Made")
 
 # This package's code travels with its tasks, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """Broadcast `make` with all it refers to, and return a function by which tasks get what it makes.
+
+    A Python worker keeps a broadcast value from task to task, so it makes the object once and can go on using it.
+    """
+    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+
+    def made() -> Made:
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["make"])()
+        return shared.value["made"]
+
+    return made
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can get in the way."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Rows with about `limit` bytes of text at a time, and their texts with null as empty. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
@@ -40,13 +59,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[rows], batch["text"][rows].fill_null("").cast(pa.string())
 
 
-def map_partitions(df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
+def map_partitions(df: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        for columns in function(batches):
+        for columns in task(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return df.mapInArrow(run, schema)
@@ -54,16 +73,18 @@ def map_partitions(df: DataFrame, function: Callable[[Batches], Iterable[Columns
 
 def describe_texts(df: DataFrame, describe: Callable[[pa.Array], Columns], added: str, *, keep_text: bool) -> DataFrame:
     """Add the columns `added`, which `describe` derives from texts alone. They replace any of the same names."""
-    fields = StructType.fromDDL(added).fields
-    df = df.drop(*[field.name for field in fields]).withColumn("text", F.col("text").cast("string"))
-    carried = [field for field in df.schema if keep_text or field.name != "text"]
-    names = [field.name for field in carried]
+    fields = StructType.fromDDL(added)
+    df = df.drop(*fields.names).withColumn("text", F.col("text").cast("string"))
+    kept = [name for name in df.columns if keep_text or name != "text"]
+    # Names with dots or backticks do not survive the trip to Python, so the other columns travel by number.
+    numbered = df.toDF(*[name if name == "text" else f"_{place}" for place, name in enumerate(df.columns)])
+    carried = StructType([field for field in numbered.schema if keep_text or field.name != "text"])
 
     def run(batches: Batches) -> Iterator[Columns]:
         for rows, texts in text_slices(batches):
-            yield {name: rows[name] for name in names} | describe(texts)
+            yield {name: rows[name] for name in carried.names} | describe(texts)
 
-    return map_partitions(df, run, StructType(carried + fields))
+    return map_partitions(numbered, run, StructType([*carried, *fields])).toDF(*kept, *fields.names)
 
 
 def key_groups(batches: Batches, key: str) -> Iterator[Batches]:
@@ -72,6 +93,26 @@ def key_groups(batches: Batches, key: str) -> Iterator[Batches]:
     def pieces() -> Batches:
         for batch in batches:
             starts = np.flatnonzero(run_starts(batch[key].to_numpy())).tolist()
-            yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+            yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
     return (group for _, group in groupby(pieces(), lambda piece: piece[key][0].as_py()))
+
+
+def parcels(records: np.ndarray, buckets: np.ndarray) -> Columns:
+    """Tiny fixed-width records as one row per bucket, which Spark shuffles far faster than one row per record."""
+    order = np.argsort(buckets)
+    starts = np.flatnonzero(run_starts(buckets[order]))
+    packed = Ragged(records.take(order), np.append(starts, len(order)))
+    return {"bucket": buckets[order[starts]].astype(np.int64), "records": packed.to_binary()}
+
+
+def deliver(parcelled: DataFrame, *then_by: str) -> DataFrame:
+    """Deal the buckets out to the partitions in turn, and sort each partition by bucket."""
+    partitions = shuffle_partitions(parcelled.sparkSession)
+    dealt = parcelled.repartitionById(partitions, (F.col("bucket") % partitions).cast("int"))
+    return dealt.sortWithinPartitions("bucket", *then_by)
+
+
+def unwrap(batches: Iterable[pa.RecordBatch], record: np.dtype) -> np.ndarray:
+    """The records in some parcels."""
+    return np.concatenate([Ragged.from_binary(batch["records"], "u1").values for batch in batches]).view(record)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from loamlab.llm.ragged import Ragged
-from loamlab.llm.tasks import Batches, text_slices
+from loamlab.llm.tasks import Batches, per_worker, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 MEMO_BYTES = 64 << 20
@@ -99,15 +99,11 @@ class SharedTokenizer:
     """A tokenizer file, read once where the job starts and broadcast, with the id that ends each document."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self._shared: Broadcast = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
+        self._encoder = per_worker(spark, partial(WordEncoder, Path(path).read_text("utf-8")))
         self._end_id = end_id
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """Within a task: some rows at a time, and the ids of their texts, each followed by the end id."""
-        # A worker keeps a broadcast value from task to task, so an encoder stored there keeps its memo.
-        held = self._shared.value
-        if "encoder" not in held:
-            held["encoder"] = WordEncoder(held["definition"])
         for rows, texts in text_slices(batches, _SLICE_BYTES):
-            ids = held["encoder"].encode(texts)
+            ids = self._encoder().encode(texts)
             yield rows, Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.sizes + 1)

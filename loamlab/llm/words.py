@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -66,9 +67,9 @@ class Words(NamedTuple):
         octets = np.ndarray(len(content) - 8, "<u8", content, offset=1, strides=(1,))
         return cls(octets, Ragged(starts, np.searchsorted(starts, ended.bounds)), ends - starts)
 
-    def hashes(self, stem_bytes: int | None = None) -> Ragged:
-        """Per text, a hash of each word, or of its first `stem_bytes` bytes."""
-        starts, lengths = self.starts.values, np.minimum(self.lengths, stem_bytes) if stem_bytes else self.lengths
+    def hashes(self) -> Ragged:
+        """Per text, a hash of each word."""
+        starts, lengths = self.starts.values, self.lengths
         hashes = self._hash_octets(starts, lengths)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
@@ -78,6 +79,10 @@ class Words(NamedTuple):
         hashes[long] = mix(hashes[long] + skipped.reduce(np.add, tails))
         return Ragged(hashes, self.starts.bounds)
 
+    def stem_hashes(self, words: np.ndarray, stem_bytes: int) -> np.ndarray:
+        """Hashes of the first bytes, eight at most, of some words that are longer. They differ from any word's hash."""
+        return mix(~(self.octets[self.starts.values[words]] & _BYTE_MASKS[stem_bytes]))
+
     def _hash_octets(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         octets = self.octets[starts] & _BYTE_MASKS[np.minimum(bytes_left, 8)]
         return mix(octets + bytes_left.view(np.uint64) * GOLDEN_GAMMA)
@@ -103,3 +108,23 @@ def set_digests(sets: Ragged) -> dict[str, np.ndarray]:
         "digest_high": sets.reduce(np.add, mix(sets.values)).view(np.int64),
         "digest_low": sets.reduce(np.add, mix(~sets.values)).view(np.int64),
     }
+
+
+def least_overlap(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    """The fewest elements that make up `share` of each size."""
+    return -(-sizes * share.numerator // share.denominator)
+
+
+class HashFilter:
+    """Rules out most hashes that are not in a set with one table lookup, which is far cheaper than a search."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._table = np.zeros(32 << len(hashes).bit_length(), bool)
+        self._table[self._cells(hashes)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every hash in the set, and for at most one in 32 of the others."""
+        return self._table[self._cells(hashes)]
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & len(self._table) - 1).view(np.int64)
