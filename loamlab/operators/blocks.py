@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamlab.functions.cleaning import as_column, quoted
+from loamlab.functions.constants import constant
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.columns import select_columns
 from loamlab.operators.joins import left_join
@@ -87,7 +88,7 @@ class Blocks:
         """Give each row its block, by binary search among the starts of its group's blocks."""
         if not self.any_cut:
             return df
-        starts, value = F.lit(list(self.starts)), as_column(self.order_by)
+        starts, value = constant(self.starts, f"array<{dict(df.dtypes)[self.order_by]}>"), as_column(self.order_by)
         steps = F.lit([2**power for power in reversed(range(len(self.starts).bit_length()))])
 
         def advance(block: Column, step: Column) -> Column:

@@ -34,16 +34,17 @@ def column_correlations(df: DataFrame, by: Sequence[str], columns: Sequence[str]
     )
     ranks = _ranks_by_partner(cells, by, len(columns))
     ranked = inner_join(cells, ranks.hint("merge"), [*by, "_column", "_level"])
-    # A row has one cell per column, so it gives a fixed number of pairs.
-    same_row = inner_join(ranked, ranked.hint("merge"), [*by, "_row"])
-    pairs = same_row.where("_column_x < _column_y").selectExpr(
+    # A row has at most one cell per column, so it gives a bounded number of pairs.
+    by_row = summarise(ranked, [*by, "_row"], _cells="collect_list(struct(_column, _value, _ranks))")
+    both = by_row.selectExpr("*", "explode(_cells) AS _x").selectExpr("*", "explode(_cells) AS _y")
+    pairs = both.where("_x._column < _y._column").selectExpr(
         *keys,
-        "_column_x AS _first",
-        "_column_y AS _second",
-        "_value_x AS x",
-        "_value_y AS y",
-        "_ranks_x[_column_y] AS x_rank",
-        "_ranks_y[_column_x] AS y_rank",
+        "_x._column AS _first",
+        "_y._column AS _second",
+        "_x._value AS x",
+        "_y._value AS y",
+        "_x._ranks[_y._column] AS x_rank",
+        "_y._ranks[_x._column] AS y_rank",
     )
     found = summarise(
         pairs,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,15 +13,17 @@ from loamlab.operators.aggregates import summarise
 from loamlab.operators.blocks import BLOCK, WHOLE_GROUP, Blocks
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], blocks: Blocks | None = None
+) -> DataFrame:
     """Per group with a non-null value: their count `n`, and a column per named quantile.
 
     Quantile p lies at position (n - 1) * p among the sorted values, interpolated linearly (type 7
     of Hyndman and Fan, 1996). Spark's `percentile` holds a whole group in memory, so it only gets
-    the small groups. `df` is scanned several times.
+    the small groups. `df` is scanned several times, less often if its `blocks` along `value` are given.
     """
     values = _values(df, by, value)
-    blocks = Blocks.of(values, by, "_value")
+    blocks = replace(blocks, order_by="_value") if blocks else Blocks.of(values, by, "_value")
     if not blocks.any_cut:
         return _from_aggregate(values, by, quantiles, "percentile(_value, {})")
     values = blocks.assign(values)

@@ -51,9 +51,10 @@ def lab_balance_checks(lab: Lab) -> DataFrame:
 def core_replicate_outliers(cores: DataFrame, least_gap: float = 0.05, relative_gap: float = 0.5) -> DataFrame:
     """Cores whose water content is far from the median of their sample's three or more."""
     values = drop_missing(core_moisture(cores).select("unique_id", "rep", "gwc"), ["gwc"])
-    medians = exact_quantiles(values, SAMPLE_ID, "gwc", {"median_gwc": 0.5}).where("n >= 3")
+    blocks = Blocks.of(values, SAMPLE_ID, "gwc")
+    medians = exact_quantiles(values, SAMPLE_ID, "gwc", {"median_gwc": 0.5}, blocks).where("n >= 3")
     return (
-        inner_join(values, medians, SAMPLE_ID)
+        inner_join(blocks.assign(values), blocks.replicate(medians), blocks.keys)
         .where(f"abs(gwc - median_gwc) > greatest({least_gap}, {relative_gap} * abs(median_gwc))")
         .selectExpr("unique_id", "rep", "gwc", "median_gwc", "n AS n_values")
     )
