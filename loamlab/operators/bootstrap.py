@@ -1,8 +1,9 @@
 """Percentile bootstrap intervals for group means.
 
-A large group is dealt at random into strata of some thousand values. Each stratum is resampled by
-one task, and only its sums are shuffled. As random strata are alike, this has the same spread as
-resampling the whole group, to within one part in the stratum's size.
+A group's values are dealt into strata of some thousand, laid end to end. A resample is n draws from
+all n places. How many of them fall into each stratum follows from a seed that the whole group
+shares, so every task finds its own part of the same multinomial, draws that many of its values,
+and shuffles only their sum. This is the ordinary bootstrap, whatever the size of the group.
 """
 
 from __future__ import annotations
@@ -11,17 +12,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
+from loamlab.operators.blocks import Blocks
 from loamlab.operators.joins import inner_join, left_join
 from loamlab.session import materialize, shipped, shuffle_partitions
 
-# The means of a small, skewed group are lumpy, and finding their tails takes more resamples.
-# A group gets up to ten times as many, as far as this number of draws allows.
-_DRAWS_FOR_SMALL_GROUP = 5_000_000
 _DRAWS_AT_ONCE = 1 << 16
 
 
@@ -31,7 +30,7 @@ def bootstrap_mean_intervals(
     value: str,
     row_id: str,
     *,
-    resamples: int = 1_000,
+    resamples: int = 5_000,
     confidence: float = 0.95,
     min_values: int = 10,
     stratum_rows: int = 16_384,
@@ -41,35 +40,56 @@ def bootstrap_mean_intervals(
     `row_id` must be unique within a group. Draws depend on the data alone, not on its partitioning,
     so a rerun or a retried task gives the same intervals.
     """
-    keys = [quoted(name) for name in by]
-    values = df.selectExpr(*keys, f"{quoted(row_id)} AS _id", f"double({quoted(value)}) AS _value")
+
+    def resample(strata: pa.Array, values: pa.Array) -> pa.Array:
+        both = zip(strata.to_pylist(), values, strict=True)
+        sums = [_resampled_sums(own.values.to_numpy(), resamples, **stratum) for stratum, own in both]
+        return pa.array(sums, pa.list_(pa.float64()))
+
+    keys, stratum = [quoted(name) for name in by], [*by, "n", "_stratum"]
+    values = df.selectExpr(*keys, f"xxhash64({quoted(row_id)}) AS _hash", f"double({quoted(value)}) AS _value")
     values = materialize(values.where("_value IS NOT NULL"))
     groups = materialize(summarise(values, by, n="count(*)", mean="avg(_value)"))
 
-    dealt = inner_join(values, groups.where(f"n >= {min_values}"), by).withColumn(
-        "_stratum", F.expr(f"pmod(xxhash64(_id), ceil(n / {stratum_rows}))")
-    )
-    strata = summarise(dealt, [*by, "n", "_stratum"], _values="sort_array(collect_list(_value))")
+    blocks = Blocks.of(values, by, "_hash")
+    dealt = inner_join(blocks.assign(values), blocks.replicate(groups.where(f"n >= {min_values}")), blocks.keys)
+    dealt = dealt.withColumn("_stratum", F.expr(f"pmod(_hash, ceil(n / {stratum_rows}))"))
+    end = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_stratum"))
+    places = summarise(dealt, stratum, _rows="count(*)").withColumn("start", end - F.col("_rows"))
+    strata = inner_join(summarise(dealt, stratum, _values="sort_array(collect_list(_value))"), places, stratum)
     # Left to itself, Spark would conclude from their few bytes that one task can take all strata.
     strata = strata.repartition(shuffle_partitions(df.sparkSession))
-    sums = F.arrow_udf(shipped(_resampled_sums), "array<double>")(
-        "_values",
-        F.expr(f"greatest({resamples}, least({10 * resamples}, {_DRAWS_FOR_SMALL_GROUP} div n))"),
-        F.xxhash64(*keys, "_stratum"),
-    )
+    whereabouts = F.struct(F.xxhash64(*keys).alias("seed"), "n", "start")
+    sums = F.arrow_udf(shipped(resample), "array<double>")(whereabouts, "_values")
     parts = strata.select(*keys, "n", F.posexplode_outer(sums).alias("_resample", "_sum"))
     means = summarise(parts, [*by, "_resample"], _mean="sum(_sum / n)")
     ends = summarise(means, by, _ends=f"percentile(_mean, array({(1 - confidence) / 2}D, {(1 + confidence) / 2}D))")
     return left_join(groups, ends, by).selectExpr(*keys, "n", "mean", "_ends[0] AS ci_low", "_ends[1] AS ci_high")
 
 
-def _resampled_sums(strata: pa.Array, resamples: pa.Array, seeds: pa.Array) -> pa.Array:
-    results = []
-    for stratum, count, seed in zip(strata, resamples.to_pylist(), seeds.to_pylist(), strict=True):
-        values, random = stratum.values.to_numpy(), np.random.default_rng(seed % 2**64)
-        sums, at_once = np.empty(count), max(_DRAWS_AT_ONCE // len(values), 1)
-        for start in range(0, count, at_once):
-            draws = random.integers(len(values), size=(min(at_once, count - start), len(values)))
-            sums[start : start + at_once] = values.take(draws).sum(axis=1)
-        results.append(sums)
-    return pa.array(results, pa.list_(pa.float64()))
+def _resampled_sums(values: np.ndarray, resamples: int, seed: int, n: int, start: int) -> np.ndarray:
+    """What each resample of a group draws from the `values` that lie from place `start` on."""
+    seed %= 2**64
+    counts = _draws_before(start + len(values), n, resamples, seed) - _draws_before(start, n, resamples, seed)
+    random, at_once, sums = np.random.default_rng([seed, start]), max(_DRAWS_AT_ONCE // len(values), 1), []
+    for some in np.split(counts, range(at_once, resamples, at_once)):
+        drawn = np.append(values.take(random.integers(len(values), size=some.sum())), 0)
+        sums.append(np.add.reduceat(drawn, np.cumsum(some) - some) * (some > 0))
+    return np.concatenate(sums)
+
+
+def _draws_before(place: int, n: int, resamples: int, seed: int) -> np.ndarray:
+    """How many of each resample's n draws fall before `place`.
+
+    The places are halved again and again. Each stretch divides its draws by a seed of its own, so
+    all who ask get answers that agree.
+    """
+    before, within, low, high = np.zeros(resamples, np.int64), np.full(resamples, n), 0, n
+    while low < place < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if place < middle:
+            within, high = lower, middle
+        else:
+            before, within, low = before + lower, within - lower, middle
+    return before + within * (place == high)

@@ -1,118 +1,182 @@
 """Repeatable k-means on standardised columns.
 
 MLlib's k-means makes a single start that depends on how rows are partitioned. Lab data hold wild
-values that make a single start unreliable, and soil types must not change between reruns. So the
-start is the best of many on a weighted sample of fixed size, drawn by hashing (a lightweight
-coreset; Bachem, Lucic and Krause, 2018). Lloyd's iterations then run in Spark over all rows.
+values that make a single start unreliable, and soil types must not change between reruns. So
+k-means|| (Bahmani et al., 2012) picks candidate centres from all rows by hashes of their ids, and
+many starts are seeded from those. Lloyd's iterations then run for all starts together over all
+rows, and the start with the lowest cost over all rows wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.columns import derive_columns, drop_missing
+from loamlab.operators.columns import drop_missing
 from loamlab.operators.covariance import group_moments
+from loamlab.session import shipped
 
-_START_ROWS = 2_000
 _STARTS = 24
-_MAX_ITERATIONS = 100
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_CLUSTER = 40
+_POLISHING_STEPS = 20
+_ROWS_AT_ONCE = 4096
 # Squared distance below which two points count as one.
-_SAME_POINT = 1e-20
+_SAME_POINT = 1e-12
 
 
-def k_means(df: DataFrame, row_id: str, columns: Sequence[str], k: int, tolerance: float = 0.005) -> DataFrame:
+class _Clusters(NamedTuple):
+    """What all rows say about one set of centres. `moved` counts those that the earlier centres placed elsewhere."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    lowest_ids: np.ndarray
+    cost: float
+    moved: int
+
+
+def k_means(
+    df: DataFrame, row_id: str, columns: Sequence[str], k: int, tolerance: float = 0.005, max_iterations: int = 100
+) -> DataFrame:
     """Each complete row's `cluster_no` and its `distance` from the mean of that cluster.
 
-    Clusters are numbered in the order of their lowest `row_id`. Iteration ends when at most the
-    share `tolerance` of rows would still move. `df` is scanned once per iteration.
+    Clusters are numbered in the order of their lowest `row_id`, an integer. A start ends when at most
+    the share `tolerance` of rows would still move; one that needs more than `max_iterations` is an
+    error. `df` is scanned once per iteration.
     """
     moments = group_moments(df, [], columns).get(())
     if moments is None:
         return df.selectExpr(quoted(row_id), "0 AS cluster_no", "0D AS distance").limit(0)
     standardised = [
-        f"({quoted(name)} - ({mean}D)) * {scale}D AS _z{axis}"
-        for axis, (name, mean, scale) in enumerate(zip(columns, moments.mean, moments.scale, strict=True))
+        f"({quoted(name)} - ({mean}D)) * {scale}D"
+        for name, mean, scale in zip(columns, moments.mean, moments.scale, strict=True)
     ]
-    points = drop_missing(df, columns).selectExpr(f"{quoted(row_id)} AS _id", *standardised)
-
-    centres = _starting_centres(points, moments.n, k)
-    clusters = _gather(points, centres, centres)
-    for _ in range(_MAX_ITERATIONS):
-        means = [row.mean for row in clusters]
-        added = _farthest_point(points, means) if len(means) < k else []
-        next_clusters = _gather(points, means + added, [centres[row.nearest] for row in clusters])
-        if not added and sum(row.arrived for row in next_clusters) <= tolerance * moments.n:
-            break
-        centres, clusters = means + added, next_clusters
-
-    numbered = sorted(clusters, key=lambda row: row.lowest_id)
-    numbers = " ".join(f"WHEN {row.nearest} THEN {number}" for number, row in enumerate(numbered, 1))
-    distances = " ".join(f"WHEN {row.nearest} THEN {_squared_distance(row.mean)}" for row in numbered)
-    return _with_nearest(points, centres, "nearest").selectExpr(
-        f"_id AS {quoted(row_id)}",
-        f"CASE nearest {numbers} END AS cluster_no",
-        f"sqrt(CASE nearest {distances} END) AS distance",
+    points = drop_missing(df, columns).selectExpr(
+        f"bigint({quoted(row_id)}) AS id", f"array({', '.join(standardised)}) AS point"
     )
+    best = _best_of_starts(points, _candidates(points, k), k, tolerance * moments.n, max_iterations)
+    centres, means, numbers = best.centres, best.means, np.argsort(np.argsort(best.lowest_ids)).astype(np.int32) + 1
 
+    def place(batch: pa.RecordBatch, rows: np.ndarray) -> dict:
+        nearest = _nearest(rows, centres)
+        distance = np.linalg.norm(rows - means[nearest], axis=1)
+        return {"id": batch["id"], "cluster_no": numbers[nearest], "distance": distance}
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    return " + ".join(f"pow(_z{axis} - ({value}D), 2)" for axis, value in enumerate(centre))
+    return _map_points(points, place, "id bigint, cluster_no int, distance double").withColumnRenamed("id", row_id)
 
 
-def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
-    distances = f"array({', '.join(map(_squared_distance, centres))})"
-    nearest = "int(array_position(_distances, array_min(_distances))) - 1"
-    return derive_columns(points, _distances=distances, **{name: nearest})
+def _best_of_starts(points: DataFrame, candidates: np.ndarray, k: int, may_move: float, iterations: int) -> _Clusters:
+    random, (cells,) = np.random.default_rng(0), _gather(points, [(candidates, candidates)])
+    starts = [_seed(cells.means, cells.sizes, k, random) for _ in range(_STARTS)]
+    running, settled = _gather(points, list(zip(starts, starts, strict=True))), []
+    for _ in range(iterations):
+        following = _gather(points, [(_next_centres(clusters, candidates), clusters.centres) for clusters in running])
+        steps = [(now, then, now.sizes.all() and then.moved <= may_move) for now, then in zip(running, following)]
+        settled += [now for now, _, is_settled in steps if is_settled]
+        if not (running := [then for _, then, is_settled in steps if not is_settled]):
+            # Sums differ in their last digits from run to run, which must not decide between equal costs.
+            return min(settled, key=lambda clusters: np.float32(1 + clusters.cost))
+    raise ArithmeticError(f"k-means did not settle in {iterations} iterations.")
 
 
-def _gather(points: DataFrame, centres: list, earlier_centres: list) -> list[Row]:
-    """Per centre that attracts a row: its members' mean, and how many were another earlier centre's."""
-    assigned = _with_nearest(_with_nearest(points, earlier_centres, "earlier"), centres, "nearest")
-    mean = f"array({', '.join(f'avg({axis})' for axis in points.columns[1:])})"
-    clusters = summarise(assigned, ["nearest"], mean=mean, lowest_id="min(_id)", arrived="count_if(earlier != nearest)")
-    return sorted(clusters.collect())
+def _map_points(points: DataFrame, derive: Callable[[pa.RecordBatch, np.ndarray], dict], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                yield pa.record_batch(derive(part, part["point"].flatten().to_numpy().reshape(len(part), -1)))
 
+    return points.mapInArrow(shipped(run), schema)
 
-def _farthest_point(points: DataFrame, centres: list) -> list[list[float]]:
-    """A new centre for a cluster that is empty, unless every row already sits on a centre."""
-    gaps = _with_nearest(points, centres, "nearest").withColumn("_gap", F.array_min("_distances"))
-    farthest = gaps.where(f"_gap > {_SAME_POINT}").orderBy(F.desc("_gap"), "_id").select(points.columns[1:])
-    return [list(row) for row in farthest.take(1)]
 
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
-def _starting_centres(points: DataFrame, rows: int, k: int) -> list[list[float]]:
-    axes = points.columns[1:]
-    # Half of the sample is spread evenly, and half goes to the rows that are far from the mean.
-    chance = f"least(1, {_START_ROWS / (2 * rows)}D * (1 + ({_squared_distance([0] * len(axes))}) / {len(axes)}))"
-    drawn = derive_columns(points, _chance=chance).where("shiftrightunsigned(xxhash64(_id), 1) < _chance * pow(2, 63)")
-    sample = np.array([row[1:] for row in sorted(drawn.collect())])
-    random = np.random.default_rng(0)
-    starts = [_weighted_k_means(sample[:, :-1], 1 / sample[:, -1], k, random) for _ in range(_STARTS)]
-    return min(starts, key=lambda start: start[0])[1].tolist()
 
+def _gaps(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((rows - centres[_nearest(rows, centres)]) ** 2).sum(axis=1)
 
-def _weighted_k_means(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start on the sample."""
-    seeds, gaps, chances = [], np.inf, weights
-    while len(seeds) < k and chances.any():
-        seeds.append(sample[random.choice(len(sample), p=chances / chances.sum())])
-        gaps = np.minimum(gaps, ((sample - seeds[-1]) ** 2).sum(axis=1))
-        chances = weights * gaps * (gaps > _SAME_POINT)
 
-    centres, nearest = np.array(seeds), None
-    for _ in range(_MAX_ITERATIONS):
-        earlier, nearest = nearest, ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        if np.array_equal(earlier, nearest):
-            break
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
+def _candidates(points: DataFrame, k: int) -> np.ndarray:
+    """In each pass, draw rows in proportion to their squared distance from the candidates so far."""
+
+    def with_gap(batch: pa.RecordBatch, rows: np.ndarray) -> dict:
+        gaps = _gaps(rows, np.array(chosen)) if chosen else np.ones(len(rows))
+        return {"id": batch["id"], "point": batch["point"], "gap": gaps}
+
+    chosen: list[list[float]] = []
+    for passes in count(1):
+        # The rows whose exponential clocks ring first are a sample weighted by the clocks' rates.
+        clock = f"-ln((shiftrightunsigned(xxhash64(id, {passes}), 11) + 1) / pow(2, 53)) / gap AS clock"
+        far = _map_points(points, with_gap, "id bigint, point array<double>, gap double").where(f"gap > {_SAME_POINT}")
+        drawn = far.selectExpr("point", clock).orderBy("clock").take(_CANDIDATES_PER_CLUSTER * k)
+        for row in drawn:
+            if not chosen or _gaps(np.array([row.point]), np.array(chosen)) > _SAME_POINT:
+                chosen.append(row.point)
+        if not drawn or (passes >= _SEEDING_PASSES and len(chosen) >= k):
+            return np.array(chosen)
+
+
+def _seed(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Centres by k-means++ on the candidates' cells, each of which stands for all the rows in it."""
+    centres, chances = cells[:0], weights
+    while len(centres) < k and chances.any():
+        centres = np.vstack([centres, cells[random.choice(len(cells), p=chances / chances.sum())]])
+        gaps = _gaps(cells, centres)
+        chances = weights * gaps * (gaps > _SAME_POINT)
+    for _ in range(_POLISHING_STEPS):
+        members = (_nearest(cells, centres) == np.arange(len(centres))[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ sample, mass, out=centres, where=mass > 0)
-    return weights @ ((sample - centres[nearest]) ** 2).sum(axis=1), centres
+        centres = np.divide(members @ cells, mass, out=centres, where=mass > 0)
+    return centres
+
+
+def _next_centres(clusters: _Clusters, candidates: np.ndarray) -> np.ndarray:
+    """The means. An empty cluster starts again from the candidate that is farthest from all others."""
+    centres = clusters.means.copy()
+    for empty in np.flatnonzero(clusters.sizes == 0):
+        centres[empty] = candidates[_gaps(candidates, centres).argmax()]
+    return centres
+
+
+def _gather(points: DataFrame, starts: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[_Clusters]:
+    """One pass over all rows, for several pairs of centres and earlier centres."""
+    axes = starts[0][0].shape[1]
+
+    def subtotals(batch: pa.RecordBatch, rows: np.ndarray) -> dict:
+        parts = []
+        for start, (centres, earlier) in enumerate(starts):
+            nearest = _nearest(rows, centres)
+            offsets, order = rows - centres[nearest], np.argsort(nearest)
+            terms = np.c_[np.ones(len(rows)), nearest != _nearest(rows, earlier), (offsets**2).sum(axis=1), offsets]
+            used, firsts = np.unique(nearest[order], return_index=True)
+            lowest = np.minimum.reduceat(batch["id"].to_numpy()[order], firsts)
+            parts.append([np.full(len(used), start), used, lowest, *np.add.reduceat(terms[order], firsts).T])
+        return dict(zip(["start", "cluster", "lowest", *sums], map(np.concatenate, zip(*parts)), strict=True))
+
+    sums = ["size", "moved", "spread", *[f"offset_{axis}" for axis in range(axes)]]
+    schema = ", ".join(["start bigint, cluster bigint, lowest bigint", *[f"{name} double" for name in sums]])
+    added_up = {name: f"sum({name})" for name in sums}
+    totals = summarise(_map_points(points, subtotals, schema), ["start", "cluster"], lowest="min(lowest)", **added_up)
+    found = np.zeros((len(starts), max(len(centres) for centres, _ in starts), len(sums)))
+    lowest_ids = np.zeros(found.shape[:2], np.int64)
+    for start, cluster, lowest, *values in totals.collect():
+        lowest_ids[start, cluster], found[start, cluster] = lowest, values
+
+    def clusters(centres: np.ndarray, table: np.ndarray, lowest: np.ndarray) -> _Clusters:
+        sizes, moved, spread = table[:, :3].T
+        shifts = table[:, 3:] / np.maximum(sizes, 1)[:, None]
+        cost = spread.sum() - sizes @ (shifts**2).sum(axis=1)
+        return _Clusters(centres, sizes, centres + shifts, lowest, cost, int(moved.sum()))
+
+    return [
+        clusters(centres, found[start, : len(centres)], lowest_ids[start, : len(centres)])
+        for start, (centres, _) in enumerate(starts)
+    ]

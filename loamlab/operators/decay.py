@@ -1,8 +1,8 @@
 """Least squares fits of carbon pools to many curves. A pool releases size * (1 - exp(-rate * time)).
 
-Spark reduces each curve to a bounded list of weighted times, tasks search the rates of thousands
-of curves at once, and Spark then measures the error over all original points. For given rates the
-best sizes have a closed form, so only rates are searched, on a logarithmic scale.
+The error can have several dips, so a fit needs a good start. For that, Spark sums each curve into a
+bounded list of weighted times, and tasks search the rates of thousands of curves at once; for given
+rates the best sizes have a closed form. `gauss_newton` then finishes every fit on all its points.
 """
 
 from __future__ import annotations
@@ -17,23 +17,17 @@ from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
+from loamlab.operators.blocks import Blocks
 from loamlab.operators.columns import derive_columns
+from loamlab.operators.gauss_newton import TOLERANCE, Parameter, refine_fits
 from loamlab.operators.joins import inner_join
-from loamlab.session import materialize, shipped
+from loamlab.session import materialize, run_together, shipped
 
 # Over so short a stretch of log time the model is straight to within a part in ten million.
 _LOG_TIME_STEP = 5e-4
 _NODES_AT_ONCE = 16_384
-_MAX_STEPS = 60
-
-
-class _Model(NamedTuple):
-    pools: tuple[str, ...]
-    error: str
-
-
-# Each model's column names: the prefixes of its pools, and its squared error.
-_MODELS = (_Model(("",), "sse"), _Model(("fast_", "slow_"), "two_pool_sse"))
+_SEARCH_STEPS = 60
+_TWO_POOLS = ("fast_size", "fast_rate", "slow_size", "slow_rate", "two_pool_sse")
 
 
 def fit_pools(
@@ -45,29 +39,53 @@ def fit_pools(
     pools: int,
     rate_range: tuple[float, float],
     min_points: int,
+    max_steps: int = 10,
 ) -> DataFrame:
     """Fit one pool, or with `pools=2` both one and two, to each curve that ends above zero.
 
-    Gives `n_points`, and the single pool's `size`, `rate` and squared error `sse`. The two-pool
-    fit adds `fast_size`, `fast_rate`, `slow_size`, `slow_rate` and `two_pool_sse`. Only positive
-    times count. `df` is scanned twice.
+    Gives `n_points`, the single pool's `size`, `rate` and squared error `sse`, and whether all fits
+    `converged` within `max_steps` passes. The two-pool fit adds `fast_size`, `fast_rate`, `slow_size`,
+    `slow_rate` and `two_pool_sse`. Where a second pool gains nothing, the single pool is given as the
+    slow one, and the fast one has size 0 and no rate. Only positive times count. `df` is scanned
+    several times.
     """
 
     def search(nodes: pa.Array) -> pa.Array:
         return _fit_curves(nodes, pools, np.log(rate_range))
 
+    def finish(prefixes: Sequence[str], first: int) -> DataFrame:
+        parameters = {}
+        for pool in prefixes:
+            parameters[f"{pool}size"] = Parameter(f"-expm1(-{pool}rate * t)", 0, np.inf)
+            parameters[f"{pool}rate"] = Parameter(f"{pool}size * t * exp(-{pool}rate * t)", *rate_range)
+        starts = found.withColumns({name: F.col("found")[index] for index, name in enumerate(parameters, first)})
+        # The search works on logarithms, which leave a rate on its bound a hair beside it.
+        starts = starts.withColumns({f"{pool}rate": F.round(f"{pool}rate", 14) for pool in prefixes})
+        model = " + ".join(f"{pool}size * -expm1(-{pool}rate * t)" for pool in prefixes)
+        return refine_fits(points, blocks, starts, model, parameters, max_steps)
+
     keys = [quoted(name) for name in by]
     points = df.selectExpr(*keys, f"{quoted(time)} AS t", f"{quoted(value)} AS y").where("t > 0 AND y IS NOT NULL")
     curves = _weighted_times(points, by).where(f"n_points >= {min_points} AND last_y > 0")
-    parameters = [f"{pool}{name}" for model in _MODELS[:pools] for pool in model.pools for name in ("size", "rate")]
-    found = curves.withColumn("found", F.arrow_udf(shipped(search), "array<double>")("nodes"))
-    fitted = materialize(found.selectExpr(*keys, *[f"found[{i}] AS {name}" for i, name in enumerate(parameters)]))
-
-    results = {"n_points": "count(*)", **{name: f"first({name})" for name in parameters}}
-    for model in _MODELS[:pools]:
-        minus_fit = " + ".join(f"{pool}size * expm1(-{pool}rate * t)" for pool in model.pools)
-        results[model.error] = f"sum(pow(y + {minus_fit}, 2))"
-    return summarise(inner_join(points, fitted, by), by, **results)
+    found = materialize(curves.select(*keys, F.arrow_udf(shipped(search), "array<double>")("nodes").alias("found")))
+    blocks = Blocks.of(points, by, "t")
+    if pools == 1:
+        return finish([""], 0).drop("sum_of_squares")
+    fits = run_together(df.sparkSession, {"one": lambda: finish([""], 0), "two": lambda: finish(["a_", "b_"], 2)})
+    return _name_pools(inner_join(fits["one"], fits["two"].drop("n_points", "sum_of_squares"), by), keys)
+
+
+def _name_pools(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fast_then_slow = f"""CASE
+        WHEN least(a_size, b_size) = 0 OR sse_x - sse_y <= {TOLERANCE} * sum_of_squares
+            THEN array(0, NULL, size, rate, sse_x)
+        WHEN a_rate > b_rate THEN array(a_size, a_rate, b_size, b_rate, sse_y)
+        ELSE array(b_size, b_rate, a_size, a_rate, sse_y)
+    END"""
+    named = [f"pools[{index}] AS {name}" for index, name in enumerate(_TWO_POOLS)]
+    return derive_columns(both, pools=fast_then_slow).selectExpr(
+        *keys, "n_points", "size", "rate", "sse_x AS sse", *named, "converged_x AND converged_y AS converged"
+    )
 
 
 def _weighted_times(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -168,7 +186,7 @@ def _descend(curves: _Curves, rates: np.ndarray, bounds: np.ndarray) -> tuple[np
     """Levenberg-Marquardt steps on a pair of log rates. Gives the rates, their sizes and their gain."""
     sizes, gain = _two_sizes(*curves.products(curves.shapes(rates)))
     damping, active = np.full(len(rates), 1e-6), np.arange(len(rates))
-    for _ in range(_MAX_STEPS):
+    for _ in range(_SEARCH_STEPS):
         moving = _Curves(*(part[active] for part in curves))
         step = _rate_step(moving, rates[active], sizes[active], bounds, damping[active])
         trial = np.clip(rates[active] + step, *bounds)

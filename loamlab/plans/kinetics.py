@@ -73,8 +73,13 @@ def respiration_peak_rates(incubation: Incubation) -> DataFrame:
 
 
 def first_order_decay_fit(curves: DataFrame) -> DataFrame:
-    """The mineralizable pool `c0`, in mg per gram of soil, and its rate constant `k` per day."""
+    """The mineralizable pool `c0`, in mg per gram of soil, and its rate constant `k` per day.
+
+    A fit that does not converge is an error.
+    """
     fits = _fit(curves, pools=1, min_points=4)
+    for fit in fits.where("NOT converged").take(1):
+        raise ArithmeticError(f"The fit of sample {fit.unique_id} in batch {fit.batch_id} did not converge.")
     return fits.selectExpr(*CURVE, "n_points", "size AS c0", "rate AS k", "sse", "ln(2) / rate AS half_life_days")
 
 
@@ -82,7 +87,10 @@ def two_pool_decay_fit(curves: DataFrame) -> DataFrame:
     """A fast and a slow pool for each curve of six points or more.
 
     Two pools never fit worse than one. `prefers_two_pools` says whether they fit so much better
-    that Akaike's criterion, corrected for few points, accepts the two extra parameters.
+    that Akaike's criterion, corrected for few points, accepts the two extra parameters. Where a second
+    pool gains nothing at all, the only pool is listed as the slow one, `c_fast` is 0, and the fast
+    rate, half-life and share are null. Distrust a fit that has not `converged`, and the sizes of one
+    with a rate `at_bound` of what the incubation can tell.
     """
 
     def akaike(sse: str, parameters: int) -> str:
@@ -99,13 +107,15 @@ def two_pool_decay_fit(curves: DataFrame) -> DataFrame:
         "slow_rate AS k_slow",
         "two_pool_sse AS sse",
         "sse AS sse_one_pool",
+        "converged",
     )
     return derive_columns(
         pools,
-        fast_share="try_divide(c_fast, c_fast + c_slow)",
-        fast_half_life_days="IF(c_fast > 0, ln(2) / k_fast, NULL)",
-        slow_half_life_days="IF(c_slow > 0, ln(2) / k_slow, NULL)",
-        prefers_two_pools=f"c_fast > 0 AND c_slow > 0 AND {akaike('sse', 4)} < {akaike('sse_one_pool', 2)}",
+        at_bound=f"k_slow <= {RATE_RANGE[0]}D OR coalesce(k_fast, k_slow) >= {RATE_RANGE[1]}D",
+        fast_share="IF(c_fast > 0, c_fast / (c_fast + c_slow), NULL)",
+        fast_half_life_days="ln(2) / k_fast",
+        slow_half_life_days="ln(2) / k_slow",
+        prefers_two_pools=f"c_fast > 0 AND {akaike('sse', 4)} < {akaike('sse_one_pool', 2)}",
     )
 
 

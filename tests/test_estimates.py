@@ -64,8 +64,11 @@ def test_two_pool_decay_fit(spark, data_dir, curves):
     assert set(fits) == {key for key, (days, _) in curves.items() if len(days) >= 6}
     for key, fit in fits.items():
         days, values = curves[key]
-        fitted = -fit.c_fast * np.expm1(-fit.k_fast * days) - fit.c_slow * np.expm1(-fit.k_slow * days)
-        assert min(fit.c_fast, fit.c_slow) >= 0 and 0.001 <= fit.k_slow <= fit.k_fast <= 2
+        assert (fit.c_fast == 0) == (fit.k_fast is None) == (fit.fast_share is None)
+        k_fast = fit.k_fast or fit.k_slow
+        fitted = -fit.c_fast * np.expm1(-k_fast * days) - fit.c_slow * np.expm1(-fit.k_slow * days)
+        assert fit.converged and fit.c_fast >= 0 and fit.c_slow > 0 and 0.001 <= fit.k_slow <= k_fast <= 2
+        assert fit.at_bound == (fit.k_slow < 0.001 + 1e-12 or k_fast > 2 - 1e-12)
         assert fit.sse == pytest.approx(((values - fitted) ** 2).sum(), abs=1e-12)
         least = min(fit.sse_one_pool, brute_force.best_two_pool_error(days, values))
         assert fit.sse <= least + 1e-6 * (values @ values)

@@ -2,11 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loamlab.operators.blocks import Blocks
 from loamlab.operators.bootstrap import bootstrap_mean_intervals
 from loamlab.operators.clustering import k_means
 from loamlab.operators.correlation import column_correlations
 from loamlab.operators.covariance import multiple_regression, principal_components
 from loamlab.operators.decay import fit_pools
+from loamlab.operators.gauss_newton import Parameter, refine_fits
 from loamlab.operators.lines import huber_fit, linear_fit, linear_fit_band
 from tests import brute_force
 from tests.helpers import assert_same_rows, table
@@ -96,6 +98,13 @@ def test_bootstrap_intervals_are_close_and_repeatable(spark, stratum_rows):
         brute_force.assert_bootstrap_interval(groups[row.g], *row[1:])
 
 
+def test_strata_of_two_values_give_the_bootstrap_of_the_whole_group(spark):
+    values = np.random.default_rng(8).lognormal(size=60)
+    rows = table(spark, "g int, id bigint, v double", *[(1, *row) for row in enumerate(values)])
+    (found,) = bootstrap_mean_intervals(rows, ["g"], "v", "id", stratum_rows=2).collect()
+    brute_force.assert_bootstrap_interval(values, *found[1:])
+
+
 def test_k_means_finds_separated_clumps(spark):
     random = np.random.default_rng(6)
     rows = [(i, *(random.normal(size=2) / 10 + [i % 3 * 5, i % 3 % 2 * 5]), 4.0) for i in range(6000)]
@@ -111,6 +120,15 @@ def test_k_means_gives_each_of_few_distinct_points_a_cluster(spark):
     assert_same_rows(found.groupBy("cluster_no").count(), [(1, 20_000), (2, 20_000), (3, 1), (4, 1)])
 
 
+def test_k_means_weighs_every_row_and_reports_an_unsettled_start(spark):
+    values = np.random.default_rng(9).standard_t(2, size=(8000, 2))
+    rows = table(spark, "id bigint, a double, b double", *[(i, *row) for i, row in enumerate(values)])
+    cost = k_means(rows, "id", "ab", 5).selectExpr("sum(distance * distance)").first()[0]
+    assert cost <= 1.01 * brute_force.best_k_means_cost((values - values.mean(0)) / values.std(0, ddof=1), 5, starts=15)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means(rows, "id", "ab", 5, tolerance=0, max_iterations=1)
+
+
 def pool(size, rate, times):
     return size * -np.expm1(-rate * np.asarray(times))
 
@@ -143,3 +161,17 @@ def test_two_pools_are_recovered(spark):
     assert [two.fast_size, two.fast_rate, two.slow_size, two.slow_rate] == pytest.approx([1, 0.7, 6, 0.02], rel=1e-3)
     assert two.two_pool_sse < 1e-9 < two.sse
     assert max(one.sse, one.two_pool_sse) < 1e-9
+    assert (one.fast_size, one.fast_rate, one.slow_size, one.slow_rate) == (0, None, one.size, one.rate)
+
+
+@pytest.mark.parametrize(("max_steps", "converged"), [(1, False), (15, True)])
+def test_a_poor_start_is_finished_on_all_points_or_flagged(spark, tiny_blocks, max_steps, converged):
+    times = np.linspace(0.1, 60, 500)
+    values = pool(3, 0.1, times) + np.random.default_rng(10).normal(size=500) / 10
+    curve = points(spark, long=(times, values)).dropna().withColumnRenamed("x", "t")
+    parameters = {"size": Parameter("-expm1(-rate * t)", 0, 99), "rate": Parameter("size * t * exp(-rate * t)", 0, 2)}
+    start, blocks = table(spark, "g string, size double, rate double", ("long", 2.0, 0.2)), Blocks.of(curve, ["g"], "t")
+    (fit,) = refine_fits(curve, blocks, start, "size * -expm1(-rate * t)", parameters, max_steps).collect()
+    assert (fit.n_points, fit.converged) == (500, converged)
+    if converged:
+        brute_force.assert_best_single_pool(times, values, fit.size, fit.rate, fit.sse)
