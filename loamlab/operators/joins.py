@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.columns import drop_missing, move_to_front, select_columns
-from loamlab.session import input_bytes, small_table
+from loamlab.session import input_bytes, rescannable, run_together, shuffle_partitions, small_table
 
 Clash = Literal["suffix", "left"]
 MatchNulls = bool | Collection[str]
@@ -28,6 +29,20 @@ _BYTES_PER_CROWDED_ROW = 48
 _SAMPLED_PER_CROWD = 32
 # Any key beyond these holds under a thousandth of the rows, and is joined in the usual way.
 _MAX_CROWDED_KEYS = 1_000
+_UNSALTED = -1
+
+
+class JoinSource(NamedTuple):
+    """A table to be joined on `keys`. One that `is_unique` by them cannot have a crowded key."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    is_unique: bool = False
+
+
+class _RightSide(NamedTuple):
+    table: DataFrame
+    crowded: DataFrame | None = None
 
 
 def left_join(
@@ -54,11 +69,11 @@ def fan_out_join(
 ) -> DataFrame:
     """A left join in which one key may hold a large share of the right side's rows.
 
-    Spark can split a skewed key on either side of an inner join, but only on the left of a left
-    join. Crowded keys are known to have matches, so they are taken out and joined as an inner join.
+    Spark can split a skewed key only on the left of a left join. So the right rows of a crowded key
+    are salted, and only the left rows of that key are repeated for each salt.
     """
-    crowded = _crowded_keys(right, by, match_nulls)
-    return _join_apart(*_without_clashes(left, right, by, clash), by, match_nulls, crowded)
+    left, right = _without_clashes(left, right, by, clash)
+    return _salted_join(left, *_find_crowds(JoinSource(right, by), match_nulls), by, match_nulls)
 
 
 def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: MatchNulls = True) -> DataFrame:
@@ -92,30 +107,29 @@ def attach_key(df: DataFrame, lookup: DataFrame, by: Sequence[str], key: str) ->
     return move_to_front(fan_out_join(df, select_columns(lookup, key, *by).distinct(), by), key)
 
 
-def join_all(
-    spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]], *, match_nulls: MatchNulls = True
-) -> DataFrame:
-    """Left-join many (table, keys) sources to one spine, whose columns the keys must be.
+def join_all(spine: DataFrame, sources: Sequence[JoinSource | tuple], *, match_nulls: MatchNulls = True) -> DataFrame:
+    """Left-join many sources to one spine, whose columns the keys must be. Each source is one join.
 
     Sources are expected to be about as large as the spine, so all are merge joins. Those on the same
     keys run next to each other, the narrowest first, so the growing spine is shuffled and sorted once
     per kind of key. Sources with a crowded key come last, so that no other join has to carry its rows.
     Columns come out in the order of `sources`.
     """
-    added = [[name for name in table.columns if name not in keys] for table, keys in sources]
-    crowded = [_crowded_keys(table, keys, match_nulls) for table, keys in sources]
+    sources = [JoinSource(*source) for source in sources]
+    added = [[name for name in source.table.columns if name not in source.keys] for source in sources]
+    searches = {str(index): partial(_find_crowds, source, match_nulls) for index, source in enumerate(sources)}
+    sides = list(run_together(spine.sparkSession, searches).values())
     widths: Counter[tuple[str, ...]] = Counter()
-    for (_, keys), names in zip(sources, added, strict=True):
-        widths[tuple(keys)] += len(names)
+    for source, names in zip(sources, added, strict=True):
+        widths[tuple(source.keys)] += len(names)
 
     def turn(index: int) -> tuple:
-        keys = tuple(sources[index][1])
-        return crowded[index] is not None, widths[keys], keys
+        keys = tuple(sources[index].keys)
+        return sides[index].crowded is not None, widths[keys], keys
 
     joined = spine
     for index in sorted(range(len(sources)), key=turn):
-        table, keys = sources[index]
-        joined = _join_apart(joined, table.hint("merge"), keys, match_nulls, crowded[index])
+        joined = _salted_join(joined, *sides[index], sources[index].keys, match_nulls, strategy="merge")
     return joined.selectExpr(*[quoted(name) for names in (spine.columns, *added) for name in names])
 
 
@@ -128,33 +142,49 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
 
 
-def _join_apart(
-    left: DataFrame, right: DataFrame, by: Sequence[str], match_nulls: MatchNulls, crowded: DataFrame | None
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    crowded: DataFrame | None,
+    by: Sequence[str],
+    match_nulls: MatchNulls,
+    strategy: str | None = None,
 ) -> DataFrame:
     if crowded is None:
-        return _join(left, right, by, "left", match_nulls)
-    usual = _join(anti_join(left, crowded, by), anti_join(right, crowded, by), by, "left", match_nulls)
-    crowds = semi_join(right, crowded, by).hint("merge")
-    return usual.union(_join(semi_join(left, crowded, by), crowds, by, "inner", match_nulls=True))
+        return _join(left, right.hint(strategy) if strategy else right, by, "left", match_nulls)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return _join(side, crowded, by, "left", match_nulls=True).withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    every_salt = f"explode(coalesce(sequence(0, _salts - 1), array({_UNSALTED})))"
+    own_salt = f"coalesce(pmod(hash({', '.join(map(quoted, right.columns))}), _salts), {_UNSALTED})"
+    matches = salted(right, own_salt).withColumn("_is_match", F.lit(True)).hint("merge")
+    joined = _join(salted(left, every_salt), matches, [*by, "_salt"], "left", match_nulls)
+    # A crowded key has matches under some salts, so its copies under the other salts can go.
+    return joined.where(f"_is_match OR _salt = {_UNSALTED}").drop("_salt", "_is_match")
 
 
 def _null_safe(by: Sequence[str], match_nulls: MatchNulls) -> Collection[str]:
     return by if match_nulls is True else match_nulls or ()
 
 
-def _crowded_keys(df: DataFrame, by: Sequence[str], match_nulls: MatchNulls) -> DataFrame | None:
-    """The keys with the most rows, if any has more than one task should join. Small inputs are not sampled."""
-    spark = df.sparkSession
+def _find_crowds(source: JoinSource, match_nulls: MatchNulls) -> _RightSide:
+    """Look for keys with more rows than one task should join. Small tables are not sampled.
+
+    A table that takes a shuffle to compute is saved first, so that sampling does not compute it twice.
+    """
+    table, by, spark = source.table, source.keys, source.table.sparkSession
     most_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
-    if input_bytes(df) < most_rows * _BYTES_PER_CROWDED_ROW:
-        return None
-    fraction = min(_SAMPLED_PER_CROWD / most_rows, 1.0)
+    if source.is_unique or input_bytes(table) < most_rows * _BYTES_PER_CROWDED_ROW:
+        return _RightSide(table)
+    table, fraction = rescannable(table), min(_SAMPLED_PER_CROWD / most_rows, 1.0)
     required = [key for key in by if key not in _null_safe(by, match_nulls)]
-    sample = drop_missing(select_columns(df, *by), required).sample(fraction, seed=0)
+    sample = drop_missing(select_columns(table, *by), required).sample(fraction, seed=0)
     seen = sample.groupBy(*map(quoted, by)).agg(F.count("*").alias("_seen"))
     crowded = seen.where(f"_seen > {fraction * most_rows}").orderBy(F.desc("_seen")).drop("_seen")
+    crowded = crowded.withColumn("_salts", F.lit(shuffle_partitions(spark)))
     keys = crowded.take(_MAX_CROWDED_KEYS)
-    return F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None
+    return _RightSide(table, F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None)
 
 
 def _shared_names(left: DataFrame, right: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -87,6 +88,12 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rescannable(df: DataFrame) -> DataFrame:
+    """`df` itself if it merely scans tables, and so is cheap to read twice; otherwise a materialized copy."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return materialize(df) if re.search(r"^[ :+-]*(Aggregate|Deduplicate|Join|Window) ", plan, re.M) else df
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the tables that `df` reads, which Spark knows without running anything."""
     tables = df._jdf.queryExecution().analyzed().collectLeaves()

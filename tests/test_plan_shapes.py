@@ -5,16 +5,18 @@ import re
 import pytest
 
 from loamlab.cli import all_jobs
+from loamlab.operators.joins import join_all
+from loamlab.session import materialize
 from tests.helpers import plan_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
-def plan(spark, small_data_dir):
+def plan(spark, data_dir):
     """A job's plan as it would be if no table were small."""
     spark.conf.set(BROADCAST_LIMIT, -1)
-    yield lambda name: plan_of(all_jobs()[name](spark, small_data_dir))
+    yield lambda name: plan_of(all_jobs()[name](spark, data_dir))
     spark.conf.unset(BROADCAST_LIMIT)
 
 
@@ -39,6 +41,28 @@ def test_nothing_is_broadcast_crossed_gathered_or_sent_to_python(plan, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan(name))
 
 
+@pytest.mark.parametrize("name", ["core_replicate_outliers", "cumulative_mineralization", "assay_box_stats"])
+def test_plans_for_large_inputs_broadcast_only_their_bounded_tables(plan, tiny_blocks, tiny_crowds, name):
+    large = plan(name)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", large)
+    assert broadcasts and all(re.search("_block#|_salts#", columns) for columns in broadcasts)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow", large)
+
+
+def test_a_large_samples_cores_meet_their_median_block_by_block(plan, tiny_blocks):
+    assert re.search(r"SortMergeJoin.*\nLeft keys .*_block#", plan("core_replicate_outliers"))
+
+
+def test_crowded_sources_are_one_join_each_and_are_computed_once(spark, tiny_crowds):
+    spine = materialize(spark.range(6).selectExpr("id", "id AS of_spine"))
+    sources = [(spark.range(13).selectExpr("id DIV 8 AS id", f"id AS v{n}").distinct(), ["id"]) for n in range(4)]
+    joined = join_all(spine, sources)
+    shown = plan_of(joined)
+    assert len(re.findall("ReadSchema: .*of_spine", shown)) == 1
+    assert [steps(shown, name) for name in ("SortMergeJoin", "HashAggregate")] == [4, 0]
+    assert joined.count() == 8**4 + 5**4 + 4
+
+
 def test_the_register_is_shuffled_once_per_kind_of_key(plan):
     joined = plan("joined_assays")
     assert len(re.findall(r"\) Exchange\nInput .*common_vegetation", joined)) == 2

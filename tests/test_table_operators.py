@@ -71,10 +71,10 @@ def test_null_keys_match_and_repeated_keys_multiply(left, right):
     assert_same_rows(joins.semi_join(left, right, ["id"]), left)
 
 
-def test_crowded_keys_are_joined_apart_with_the_same_result(left, right, tiny_crowds):
+def test_crowded_keys_are_salted_with_the_same_result(left, right, tiny_crowds):
     crowded = right.union(right).union(right.where("id IS NULL OR id = 5")).where("id IS DISTINCT FROM 1")
     joined = joins.fan_out_join(left, crowded, ["id"])
-    assert "Inner" in plan_of(joined)
+    assert "_salt" in plan_of(joined)
     assert joined.columns == joins.left_join(left, crowded, ["id"]).columns
     for match_nulls in (True, False):
         expected = joins.left_join(left, crowded, ["id"], match_nulls=match_nulls)
