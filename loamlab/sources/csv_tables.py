@@ -1,21 +1,29 @@
-"""CSV as a table format: one layout, in one file or a folder of files, read by Spark's own reader.
+"""CSV as a table format: one file, or a folder of files in a few layouts, read by Spark's own reader.
 
-For batches of hand-kept files that each have their own layout, see `delivered_csv`.
+For thousands of small hand-kept files whose faults are to be listed, see `delivered_csv`.
 """
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlab.functions.cleaning import as_column, unless_missing, within_levels
 from loamlab.functions.parsing import decimal_number, whole_number
-from loamlab.sources.folders import Folder
-from loamlab.sources.schemas import Schema
+from loamlab.session import small_table
+from loamlab.sources.folders import Folder, first_record
+from loamlab.sources.schemas import Schema, ddl
 
+LINE_BREAKS_SETTING = "spark.loamlab.csvLineBreaks"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Files with line breaks inside fields cannot be split, so their size is what spreads a later read.
 _MAX_RECORDS_PER_FILE = 500_000
@@ -40,27 +48,53 @@ def scan_csv(
     levels: Mapping[str, Sequence[str]] | None = None,
     other_headers: Mapping[str, str] | None = None,
     missing: str = "NA",
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header. Names and fields are trimmed; empty fields and `missing` are null.
 
-    Declared columns are found by name, ignoring case, or else under their `other_headers` entry;
-    absent ones are null. Without a schema, one pass over the data finds the columns that hold only
-    numbers. A label outside its column's `levels` becomes null, and its row stays.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    layout = reader.csv(path).schema
-    # Spark can check that all files have the same header, unless it had to make up a name for a column.
-    has_unnamed = any(name == f"_c{place}" for place, name in enumerate(layout.names))
-    raw = reader.csv(path, schema=layout, enforceSchema=has_unnamed)
-    text = raw.select([unless_missing(name, [missing]).alias(name.strip()) for name in raw.columns])
-    headers = {name.lower(): name for name in text.columns}
-
-    def read(name: str, data_type: str) -> Column:
-        header = headers.get(name.lower()) or headers.get((other_headers or {}).get(name))
-        value = typed(as_column(header), data_type) if header else F.lit(None).cast(data_type)
-        return within_levels(value, levels[name]) if levels and name in levels else value
+    In every file, declared columns are found by name, ignoring case, or else under their
+    `other_headers` entry; absent ones are null. Without a schema, one pass over the data finds the
+    columns that hold only numbers. A label outside its column's `levels` becomes null, and its row stays.
 
-    return text.select([read(*column).alias(column[0]) for column in (schema or _infer(text)).items()])
+    A file whose fields may hold `line_breaks` has to be read by one task. If none does, pass False, or
+    set `spark.loamlab.csvLineBreaks` to false, and large files are split over many tasks.
+    """
+    if line_breaks is None:
+        line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+    reader, texts = spark.read.options(**_DIALECT, multiLine=line_breaks), []
+    for header, files in _files_by_header(spark, path).items():
+        by_position = ", ".join(f"_c{no} string" for no in range(len(header)))
+        texts.append(_named_fields(reader.csv(files, schema=by_position), header, missing))
+    if not texts and not schema:
+        raise FileNotFoundError(f"{path} holds no CSV header.")
+    schema = schema or _infer(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), texts))
+
+    def declared(text: DataFrame) -> DataFrame:
+        headers, columns = {name.lower(): name for name in text.columns}, []
+        for name, data_type in schema.items():
+            header = headers.get(name.lower()) or headers.get((other_headers or {}).get(name))
+            value = typed(as_column(header), data_type) if header else F.lit(None).cast(data_type)
+            columns.append((within_levels(value, levels[name]) if levels and name in levels else value).alias(name))
+        return text.select(columns)
+
+    return reduce(DataFrame.union, map(declared, texts)) if texts else small_table(spark, [], ddl(schema))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Spark reads all files by the positions of one header, so files are read together only if theirs is the same."""
+    groups = defaultdict(list)
+    for uri in sorted(spark.read.text(path).inputFiles()):
+        if record := first_record(spark, uri).removeprefix("\ufeff").strip():
+            header = tuple(name.strip() for name in next(csv.reader([record])))
+            groups[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    return groups
+
+
+def _named_fields(raw: DataFrame, header: Sequence[str], missing: str) -> DataFrame:
+    """A column without a name, or with that of an earlier one, keeps the name of its position."""
+    lowered = [name.lower() for name in header]
+    names = [name if name and lowered.index(lowered[no]) == no else f"_c{no}" for no, name in enumerate(header)]
+    return raw.select([unless_missing(column, [missing]) for column in raw.columns]).toDF(*names)
 
 
 def _infer(text: DataFrame) -> Schema:
@@ -71,6 +105,23 @@ def _infer(text: DataFrame) -> Schema:
     return {name: "string" if words else "double" for name, words in zip(text.columns, found, strict=True)}
 
 
+def misfit_fields(fields: DataFrame, schema: Schema, ids: Sequence[str]) -> DataFrame:
+    """Each text field that is filled but cannot be read as its declared type, with its row's `ids`."""
+    misfits = [
+        F.struct(F.lit(name).alias("column_name"), F.when(typed(text, data_type).isNull(), text).alias("raw_text"))
+        for name, data_type in schema.items()
+        for text in [as_column(name)]
+    ]
+    return fields.select(*map(as_column, ids), F.inline(F.array(*misfits))).where("raw_text IS NOT NULL")
+
+
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last complete export that `write_csv` made under `path`."""
+    exports = Folder(spark, path)
+    complete = (name for name in reversed(exports.names("export-*")) if exports.has(f"{name}/_SUCCESS"))
+    return next((f"{path}/{name}" for name in complete), None)
+
+
 def write_csv(df: DataFrame, path: str, missing: str = "NA") -> str:
     """Export as UTF-8 CSV with a header, and return the folder that holds the files.
 

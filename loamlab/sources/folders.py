@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,21 @@ def scan_files(spark: SparkSession, path: str, extensions: Collection[str]) -> D
     return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "content AS file_bytes")
 
 
+def first_record(spark: SparkSession, uri: str) -> str:
+    """The first line of a text file that is not blank, and any more that an open double quote runs into."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    codec = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(path)
+    with closing(path.getFileSystem(settings).open(path)) as stored:
+        text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stored) if codec else stored, "UTF-8")
+        record = ""
+        for line in iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None):
+            record += f"{line}\n"
+            if record.strip() and record.count('"') % 2 == 0:
+                break
+        return record
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Hadoop's client."""
 
@@ -37,6 +53,10 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -56,6 +76,10 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run.")
 
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller has made itself."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

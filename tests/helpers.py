@@ -5,13 +5,16 @@ import io
 import math
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from loamlab.session import small_table
+from loamlab.sources.folders import Folder
 from loamlab.sources.schemas import TABLES
 
 MG_PER_ML = 0.4959314318017373
@@ -48,13 +51,27 @@ def raw_table(name, rows):
 
 
 def write_lab(folder, **tables):
-    """Write a folder of raw tables, empty but for those given, and return its path."""
+    """Write a folder of raw tables, empty but for those given, and return its path. None leaves a table out."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in TABLES:
-        pq.write_table(raw_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(raw_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
+@contextlib.contextmanager
+def stop_at_commit(table_name, number):
+    """Expect the job within to be stopped just before it publishes this version of a table."""
+
+    def publish(folder, name, text, really_publish=Folder.publish_text):
+        if folder.path.endswith(f"/{table_name}") and name == f"_commit-{number:08d}.json":
+            raise OSError("stopped for the test")
+        really_publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", publish), pytest.raises(OSError, match="stopped for the test"):
+        yield
+
+
 def files_of(input_dir, *kinds):
     rows = pq.read_table(f"{input_dir}/lab_files.parquet").to_pylist()
     return [row for row in rows if row["file_kind"] in kinds]

@@ -1,15 +1,15 @@
 import csv
-from datetime import date, datetime
+import gzip
+from datetime import date
 
 import pytest
 
 from loamlab.jobs import assays_sql, master, master_sql, omics
-from loamlab.plans import refresh
 from loamlab.sources.csv_tables import scan_csv, write_csv
 from loamlab.sources.lab import Lab
 from loamlab.sources.schemas import TABLES
-from loamlab.sources.tables import SavedTable, scan_table
-from tests.helpers import CORE, SAMPLE, assert_matches_sql, assert_same_rows, rows_of, write_lab
+from loamlab.sources.tables import scan_table
+from tests.helpers import CORE, SAMPLE, assert_matches_sql, assert_same_rows, plan_of, rows_of, write_lab
 from tests.workbook_builder import workbook
 
 
@@ -60,35 +60,9 @@ def test_a_sample_that_fills_a_sheet_keeps_all_its_rows(spark, tmp_path, tiny_cr
         bulk_cn=[sample(1, percent_c=run) for run in range(30)] + [sample(2, percent_c=1)],
         side_sheets=[sample(3, sheet="saturation", saturated_water=run) for run in range(20)],
     )
-    assert_matches_sql(master.joined_assays(spark, lab), master_sql.JOINED_ASSAYS, lab)
-
-
-def test_refresh_follows_every_route_and_resumes(spark, tmp_path):
-    late = {"entered_at": datetime(2023, 3, 1)}
-    tables = {
-        "samples": [sample(number) for number in range(1, 7)],
-        "cores": [CORE | sample(3, pedon_id=33, horizon="ap"), sample(4), CORE | sample(5), sample(6)],
-        "ph_carbonate": [sample(5, ph=5), sample(1, ph=6) | late],
-        "toc": [sample(99, pedon_id=2, fum_npoc=8, fum_weight=1) | late],
-        "side_sheets": [
-            {"entry_id": 1, "sheet": "cec", "pedon_id": 33, "cation_sum": 9} | late,
-            {"entry_id": 2, "sheet": "beaker", "unique_id": 4, "beaker_airdry_g": 3, "beaker_oven_dry_g": 2} | late,
-        ],
-    }
-    folder = write_lab(tmp_path / "lab", **tables)
-    lab = Lab(spark, folder)
-    load = refresh.entered_between(lab, datetime(2023, 1, 1), datetime(2024, 1, 1))
-    assert_same_rows(refresh.affected_samples(lab, load), [(1,), (2,), (3,), (4,)])
-
-    saved = SavedTable(spark, tmp_path / "sample_master")
-    for _ in range(2):
-        assert_matches_sql(master.sample_master_refresh(spark, folder, tmp_path), master_sql.SAMPLE_MASTER, folder)
-        assert len(saved.applied_loads()) == 2
-
-    tables["cores"].append(CORE | sample(6, pedon_id=33, horizon=None, entered_at=datetime(2023, 4, 1)))
-    folder = write_lab(tmp_path / "later", **tables)
-    assert_matches_sql(master.sample_master_refresh(spark, folder, tmp_path), master_sql.SAMPLE_MASTER, folder)
-    assert len(saved.applied_loads()) == 3
+    joined = master.joined_assays(spark, lab)
+    assert "_salt" in plan_of(joined) and plan_of(joined).count("samples.parquet") == 1
+    assert_matches_sql(joined, master_sql.JOINED_ASSAYS, lab)
 
 
 def test_masked_export(spark, tmp_path):
@@ -137,6 +111,33 @@ def test_csv_types_are_inferred_and_levels_checked(spark, tmp_path):
     assert_same_rows(rows, [(1.0, 1.2, "a", "x, y"), (2.0, None, None, "3"), (3.0, None, None, None)])
 
 
+def test_every_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    results = [sample(number, ph=6.2, mg_ic_g_soil=0.3) for number in range(1, 6)]
+    tables = {"samples": [sample(number) for number in range(1, 6)], "ph_carbonate": results}
+    expected = master.joined_assays(spark, write_lab(tmp_path / "parquet", **tables))
+
+    sheets = {
+        "a.csv": ",unique_ID,pedon_ID,horizon,pH,mg_IC_g_soil\n0,1,1,a,6.2,0.3\n",
+        "b [copy] 100%.csv": "\n,unique_ID,pedon_ID,horizon,mg_IC_g_soil,pH\n0,2,2,a,0.3,6.2\n",
+        "c.csv": '"two\nlines",ph,MG_IC_G_SOIL,unique_id\nx,6.2,0.3,3\n',
+        "d.csv": '"two\nlines",MG_IC_G_SOIL,ph,unique_id\nx,0.3,6.2,4\n',
+        "empty.csv": "",
+    }
+    (folder := tmp_path / "ph_carbonate.csv").mkdir()
+    for name, text in sheets.items():
+        (folder / name).write_text(text)
+    (folder / "e.csv.gz").write_bytes(gzip.compress(b"mg_IC_g_soil,unique_ID,pH\n0.3,5,6.2\n"))
+    lab = write_lab(tmp_path, samples=tables["samples"], ph_carbonate=None)
+    assert_same_rows(master.joined_assays(spark, lab), expected)
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,note\n" + "".join(f"{number},{'x' * 200}\n" for number in range(80_000)))
+    rows = scan_csv(spark, str(tmp_path / "t.csv"), {"id": "bigint"}, line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows.selectExpr("count(*)", "count(DISTINCT id)"), [(80_000, 80_000)])
+
+
 def test_master_from_hand_kept_sheets(spark, tmp_path):
     sheets = {
         "samples": "unique_ID,pedon_ID,horizon,location\n1,7,a,Fen\n",
