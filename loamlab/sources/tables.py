@@ -2,23 +2,26 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a job that stops
 leaves half a table. Here every write goes to a new folder, and a small commit file, published
-last, lists the folders that make up the table. Nothing is ever deleted. A table has one writer at
-a time.
+last, lists the folders that make up the table. A table has one writer at a time, which never
+deletes anything that was there before it.
 """
 
 from __future__ import annotations
 
 import json
+import statistics
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache, partial
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loamlab.functions.constants import constant, count_below
 from loamlab.operators.joins import anti_join
 from loamlab.session import run_together, scratch_folder, shuffle_partitions, small_table
 from loamlab.sources.folders import Folder
@@ -27,13 +30,15 @@ Layout = Callable[[], str]
 """Gives a SQL expression for the number of a row's part. It is only asked when a table is written whole."""
 
 # The narrowest range of each kind of id that is worth a part of its own.
-_LEAST_RANGE = {"pedon_id": 1024, "unique_id": 4096, "jar_id": 4096, "batch_id": 64, "file_id": 256}
+_LEAST_RANGE = {"pedon_id": 1024, "unique_id": 4096, "number": 4096, "jar_id": 4096, "batch_id": 64, "file_id": 256}
 # How many times over a table's ids can grow before new ranges share parts with old ones.
 _ROOM_TO_GROW = 64
 
 _PART = "part"
-# A part that has been appended to this often is rewritten as one folder.
+# A part that has been appended to this often has its small folders merged.
 _MAX_FOLDERS_PER_PART = 16
+# With more values than this to look for, hardly a page of a sorted part could be skipped.
+_MAX_VALUES_SOUGHT = 256
 
 
 @dataclass(frozen=True)
@@ -43,20 +48,28 @@ class _Commit:
     part_of_row: str | None
     folders: list[str]
     load: str | None
+    settings: dict = field(default_factory=dict)
 
 
 def id_ranges(ids: DataFrame, column: str) -> Layout:
-    """Lay a table out in ranges of an id, cutting the span found in `ids` into one per shuffle partition.
+    """Lay a table out in ranges of an id: one per shuffle partition, each with about as many of `ids`.
 
-    Ids are handed out in order of time, so the results that arrive together lie in few ranges.
+    Ids are handed out in order of time, so the results that arrive together lie in few ranges. Ids
+    beyond the last cut, those yet to come included, get further ranges of the usual width.
     """
 
     @cache
     def part_of_row() -> str:
-        ranges = max(shuffle_partitions(ids.sparkSession), 2)
-        lowest, highest = ids.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
-        width = max((highest - lowest) // ranges, _LEAST_RANGE.get(column, 1))
-        return f"pmod(coalesce({column}, 0) div {width}, {ranges * _ROOM_TO_GROW})"
+        ranges, least = max(shuffle_partitions(ids.sparkSession), 4), _LEAST_RANGE.get(column, 1)
+        shares = constant([step / ranges for step in range(ranges)], "array<double>")
+        quantiles = ids.agg(F.percentile_approx(column, shares, 16 * ranges)).first()[0] or [0] * ranges
+        width = max(statistics.median_low(high - low for low, high in pairwise(quantiles)), least)
+        cuts = quantiles[:1]
+        for quantile in quantiles:
+            cuts += [quantile] * (quantile - cuts[-1] >= least)
+        beyond = f"{len(cuts)} + pmod({column} div {width}, {ranges * _ROOM_TO_GROW})"
+        within = count_below(column, cuts[1:]) if len(cuts) > 2 else "0"
+        return f"IF({column} >= {cuts[-1]}, {beyond}, {within})"
 
     return part_of_row
 
@@ -65,19 +78,40 @@ def _part_of_folder(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _commit_name(commit: _Commit) -> str:
+    return f"_commit-{commit.number:08d}.json"
+
+
 class SavedTable:
     """A table in a folder of its own.
 
     A table that is updated in place needs a `layout` that puts rows which tend to change together
     into the same part. An update then reads and rewrites only the parts that it touches.
 
+    If the rows of a part are also `sorted_by` a column, a reader skips the pages with other values.
+
     Each write can name the `load` that it applies, so that a restarted job knows where it stopped.
+
+    A writer that runs on and on can ask to keep only its last `keep_versions` versions. It then removes
+    what it has itself written and they no longer use, so readers must be done within that many writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        *,
+        sorted_by: str | None = None,
+        keep_versions: int | None = None,
+    ):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least one version must be kept.")
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._layout = layout
+        self._layout, self._sorted_by, self._keep_versions = layout, sorted_by, keep_versions
+        self._own_commits: list[_Commit] = []
+        self._own_folders: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -88,8 +122,18 @@ class SavedTable:
         commit = self._latest()
         return commit.load if commit else None
 
+    def version(self) -> int:
+        """How many writes have been completed."""
+        commit = self._latest()
+        return commit.number if commit else 0
+
+    def settings(self) -> dict:
+        """The settings under which the table was last written whole, for its updates to follow."""
+        commit = self._latest()
+        return commit.settings if commit else {}
+
     def applied_loads(self) -> list[str]:
-        """All named loads that have been applied, oldest first."""
+        """The named loads of all versions that are kept, oldest first."""
         commits = [self._commit(name) for name in self._folder.names("_commit-*.json")]
         return [commit.load for commit in commits if commit.load]
 
@@ -103,30 +147,34 @@ class SavedTable:
         commit = self._current()
         if near is None:
             return self._scan(commit, commit.folders)
-        return self._scan_parts(commit, self._parts_of(commit, near))
-
-    def overwrite(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        rows = self._scan(commit, self._folders_near(commit, near))
+        if not self._sorted_by:
+            return rows
+        sought = [value for (value,) in near.select(self._sorted_by).distinct().take(_MAX_VALUES_SOUGHT)]
+        is_selective = len(sought) < _MAX_VALUES_SOUGHT and None not in sought
+        return rows.where(F.col(self._sorted_by).isin(sought)) if is_selective else rows
+
+    def overwrite(self, rows: DataFrame, load: str | None = None, settings: Mapping | None = None) -> DataFrame:
         """Replace the whole table and return it as read back."""
-        earlier, part_of_row = self._latest(), self._layout() if self._layout else None
-        empty = _Commit(earlier.number if earlier else 0, rows.schema.jsonValue(), part_of_row, [], None)
+        part_of_row = self._layout() if self._layout else None
+        empty = _Commit(self.version(), rows.schema.jsonValue(), part_of_row, [], None, dict(settings or {}))
         commit = self._write(empty, rows, (), load)
         return self._scan(commit, commit.folders)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows without reading the stored ones, but for parts that have become fragmented."""
+        """Add rows without reading the stored ones, but for the small folders of fragmented parts."""
         commit = self._latest()
         if commit is None:
             self.overwrite(rows, load)
             return
-        folders = Counter(map(_part_of_folder, commit.folders)) if commit.part_of_row else {}
-        fragmented = {part for part, count in folders.items() if count >= _MAX_FOLDERS_PER_PART}
-        self._write(commit, rows.unionByName(self._scan_parts(commit, fragmented)), fragmented, load)
+        fragments = self._fragments(commit)
+        self._write(commit, rows.unionByName(self._scan(commit, fragments)), fragments, load)
 
     def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
         """Pass the parts in which the rows of `near` would lie through `change`; keep the others."""
         commit = self._current()
-        parts = self._parts_of(commit, near)
-        self._write(commit, change(self._scan_parts(commit, parts)), parts, load)
+        folders = self._folders_near(commit, near)
+        self._write(commit, change(self._scan(commit, folders)), folders, load)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, load: str | None = None) -> None:
         """Drop every stored row that matches a row of `keys`, and add `rows` in their place."""
@@ -135,30 +183,54 @@ class SavedTable:
         else:
             self.overwrite(rows, load)
 
-    def _write(self, base: _Commit, rows: DataFrame, dropped_parts: Collection[int], load: str | None) -> _Commit:
+    def _write(self, base: _Commit, rows: DataFrame, replaced: Collection[str], load: str | None) -> _Commit:
         number = base.number + 1
         version = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{version}"
         if base.part_of_row:
             placed = rows.withColumn(_PART, F.expr(base.part_of_row)).hint("rebalance", _PART)
-            placed.write.partitionBy(_PART).parquet(path)
+            ordered = placed.sortWithinPartitions(_PART, self._sorted_by) if self._sorted_by else placed
+            ordered.write.partitionBy(_PART).parquet(path)
             written = [f"{version}/{name}" for name in self._folder.names(f"{version}/{_PART}=*")]
-            kept = [folder for folder in base.folders if _part_of_folder(folder) not in dropped_parts]
         else:
             rows.write.parquet(path)
-            written, kept = [version], base.folders
-        commit = replace(base, number=number, folders=kept + written, load=load)
-        self._folder.publish_text(f"_commit-{number:08d}.json", json.dumps(asdict(commit)))
+            written = [version]
+        commit = replace(base, number=number, folders=sorted({*base.folders, *written} - {*replaced}), load=load)
+        self._folder.publish_text(_commit_name(commit), json.dumps(asdict(commit)))
+        if self._keep_versions:
+            self._own_commits.append(commit)
+            self._own_folders[version] = set(written)
+            self._retire_own_versions(self._keep_versions)
         return commit
 
-    def _parts_of(self, commit: _Commit, rows: DataFrame) -> set[int]:
+    def _retire_own_versions(self, keep: int) -> None:
+        while len(self._own_commits) > keep:
+            self._folder.discard(_commit_name(self._own_commits.pop(0)))
+        in_use = {folder for commit in self._own_commits for folder in commit.folders}
+        for version, folders in list(self._own_folders.items()):
+            for unused in folders - in_use if folders & in_use else [version]:
+                self._folder.discard(unused)
+            folders &= in_use
+            if not folders:
+                del self._own_folders[version]
+
+    def _fragments(self, commit: _Commit) -> list[str]:
+        """The folders worth merging: none outweighs the smaller ones together, so a row is rarely rewritten."""
+        by_part = defaultdict(list)
+        for folder in commit.folders if commit.part_of_row else ():
+            by_part[_part_of_folder(folder)].append(folder)
+        fragments = []
+        for folders in (folders for folders in by_part.values() if len(folders) >= _MAX_FOLDERS_PER_PART):
+            sizes, names = zip(*sorted((self._folder.size_of(name), name) for name in folders), strict=True)
+            light = [place for place, so_far in enumerate(accumulate(sizes)) if 2 * sizes[place] <= so_far]
+            fragments += names[: max(light, default=-1) + 1]
+        return fragments
+
+    def _folders_near(self, commit: _Commit, rows: DataFrame) -> list[str]:
         if not commit.part_of_row:
             raise ValueError(f"{self._folder.path} was saved without a layout and can only be replaced whole.")
-        return {part for (part,) in rows.selectExpr(commit.part_of_row).distinct().collect()}
-
-    def _scan_parts(self, commit: _Commit, parts: Collection[int]) -> DataFrame:
-        folders = [folder for folder in commit.folders if parts and _part_of_folder(folder) in parts]
-        return self._scan(commit, folders)
+        parts = {part for (part,) in rows.selectExpr(commit.part_of_row).distinct().collect()}
+        return [folder for folder in commit.folders if _part_of_folder(folder) in parts]
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -183,13 +255,14 @@ class SavedTable:
 class OutputFolder:
     """The folder in which a job keeps its tables: the one given, or else new scratch space."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str | None = None, keep_versions: int | None = None):
+        self.spark, self._keep_versions = spark, keep_versions
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
 
-    def table(self, name: str, layout: Layout | None = None) -> SavedTable:
+    def table(self, name: str, layout: Layout | None = None, sorted_by: str | None = None) -> SavedTable:
         """The table of this name, which need not exist yet."""
-        return SavedTable(self.spark, f"{self.path}/{name}", layout)
+        path = f"{self.path}/{name}"
+        return SavedTable(self.spark, path, layout, sorted_by=sorted_by, keep_versions=self._keep_versions)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of this name and return it as read back."""

@@ -2,7 +2,8 @@
 
 Each reads raw Parquet tables as streams, in micro-batches of at most `files_per_batch` files, and
 returns its saved table once it has caught up. Run again on the same `output_dir`, it reads only
-files that are new. Nothing is ever dropped for being late.
+files that are new. Nothing is ever dropped for being late. With `follow` a stream keeps watching; give
+it `keep_versions` too, and it removes the older versions that it has written of its tables.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.joins import left_join
+from loamlab.operators.joins import left_join, semi_join
 from loamlab.plans import carbon, extracts, incubation, quality, workbook_layouts
 from loamlab.plans.readings import current_cells, unusable_readings, valid_readings
 from loamlab.session import materialize, run_together, shuffle_partitions
@@ -22,9 +23,13 @@ from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, Lab, stream_table
 from loamlab.sources.tables import OutputFolder, id_ranges
 from loamlab.streaming.sinks import append_once, revise_groups, run_stream
 
-# Longer than any protocol, so that only standing jars have more than one stretch.
-_STRETCH_DAYS = 128
+# Protocols are shorter than this and give their days to two decimals, which bounds a jar's scheduled cells.
+_PROTOCOL_DAYS = 128
+_SCHEDULED = -1
 _JAR_STRETCH = ["jar_id", "stretch"]
+# Histories lie in parts of this many days, sorted by day. After so many parts, new days share those of old ones.
+_DAYS_PER_PART = 64
+_PARTS_BY_DAY = 512
 
 
 def stream_cumulative_emission(
@@ -34,31 +39,39 @@ def stream_cumulative_emission(
     *,
     files_per_batch: int | None = None,
     follow: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each jar's total respiration current as readings and their corrections come in.
 
-    Totals are added up from stretches of days, so that a new reading of the standing jar does not
-    call for its whole history.
+    Totals are added up from stretches. A jar's scheduled days are one stretch, and what is logged at any
+    other time makes one stretch per day, so a new reading of the standing jar calls for one day of history.
     """
-    output, jars = OutputFolder(spark, output_dir), Lab(spark, input_dir).checked("jars")
+    output, jars = OutputFolder(spark, output_dir, keep_versions), Lab(spark, input_dir).checked("jars")
     by_jar = id_ranges(jars, "jar_id")
     totals = output.table("jar_totals", by_jar)
     stretches = output.table("jar_totals_by_stretch", by_jar)
-    history = output.table("jar_totals_history", lambda: f"IF(stretch = 0, {by_jar()}, -1 - stretch % 100)")
+    history = output.table(
+        "jar_totals_history", lambda: f"IF(stretch = {_SCHEDULED}, {by_jar()}, -1 - {_by_day('stretch')})", "stretch"
+    )
     set_aside = output.table("jar_totals_set_aside", id_ranges(jars, "batch_id"))
 
     def add_up(readings: DataFrame) -> DataFrame:
         return incubation.emission_subtotals(_with_stretch(current_cells(readings)), _JAR_STRETCH)
 
-    def revise(valid: DataFrame, load: str) -> None:
+    def revise(valid: DataFrame, their_jars: DataFrame, load: str) -> None:
         append_once(history, valid, load)
         revise_groups(stretches, history, valid, _JAR_STRETCH, add_up, load)
-        revise_groups(totals, stretches, valid, ["jar_id"], partial(incubation.jar_totals, jars), load)
+        revise_groups(totals, stretches, valid, ["jar_id"], partial(incubation.jar_totals, their_jars), load)
 
     def apply(readings: DataFrame, load: str) -> None:
+        their_jars = jars
+        # An update needs its readings and their jars several times; the first load is too large to copy.
+        if totals.exists():
+            readings = materialize(readings, spark)
+            their_jars = materialize(semi_join(jars, readings, ["jar_id"], match_nulls=False))
         steps = {
-            "totals": lambda: revise(_with_stretch(valid_readings(readings)), load),
-            "set aside": lambda: append_once(set_aside, unusable_readings(readings, jars), load),
+            "totals": lambda: revise(_with_stretch(valid_readings(readings)), their_jars, load),
+            "set aside": lambda: append_once(set_aside, unusable_readings(readings, their_jars), load),
         }
         run_together(spark, steps)
 
@@ -73,12 +86,13 @@ def stream_daily_readings(
     *,
     files_per_batch: int | None = None,
     follow: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep count, per batch and day, of the readings taken and of those missing, negative or entered late."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, keep_versions)
     by_batch = id_ranges(Lab(spark, input_dir).as_written("co2_readings"), "batch_id")
     days = output.table("daily_readings", by_batch)
-    history = output.table("daily_readings_history", by_batch)
+    history = output.table("daily_readings_history", lambda: _by_day("unix_date(measured_on)"), "measured_on")
     set_aside = output.table("daily_readings_set_aside", by_batch)
 
     def revise(dated: DataFrame, load: str) -> None:
@@ -104,9 +118,10 @@ def stream_microbial_biomass(
     *,
     files_per_batch: int | None = None,
     follow: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the biomass table current as extracts are measured, from running sums in Spark's state store."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, keep_versions)
     biomass = output.table("current_biomass", id_ranges(Lab(spark, input_dir).as_written("toc"), "pedon_id"))
 
     def apply(updated: DataFrame, load: str) -> None:
@@ -126,9 +141,10 @@ def stream_organic_carbon(
     *,
     files_per_batch: int | None = None,
     follow: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Store organic carbon as soon as total carbon arrives, and revise it when the carbonate result follows."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, keep_versions)
     by_sample = id_ranges(Lab(spark, input_dir).as_written("bulk_cn"), "unique_id")
     results = output.table("current_organic_carbon", by_sample)
     history = output.table("current_organic_carbon_history", by_sample)
@@ -156,13 +172,14 @@ def stream_workbook_curves(
     *,
     files_per_batch: int | None = None,
     follow: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep, for each path in the inbox, the curves of the newest respiration workbook that has any."""
 
     def by_folder() -> str:
         return f"pmod(xxhash64(regexp_replace(file_path, '[^/]*$', '')), {shuffle_partitions(spark)})"
 
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, keep_versions)
     stored = output.table("inbox_curves", by_folder)
     set_aside = output.table("inbox_curves_set_aside", by_folder)
 
@@ -189,4 +206,9 @@ def stream_workbook_curves(
 
 
 def _with_stretch(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("stretch", F.floor(F.col("days") / _STRETCH_DAYS))
+    is_scheduled = f"days < {_PROTOCOL_DAYS} AND days = rint(days * 100) / 100"
+    return readings.withColumn("stretch", F.expr(f"IF({is_scheduled}, {_SCHEDULED}, floor(days))"))
+
+
+def _by_day(day: str) -> str:
+    return f"pmod({day} div {_DAYS_PER_PART}, {_PARTS_BY_DAY})"

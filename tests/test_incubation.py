@@ -3,10 +3,11 @@ import itertools
 import pytest
 
 from loamlab.jobs import incubation as jobs
+from loamlab.jobs.incubation_sql import READING_STORE_MERGE
 from loamlab.plans.incubation import Incubation, incubation_summary
 from loamlab.sources.lab import Lab
 from loamlab.sources.tables import SavedTable, id_ranges, scan_table
-from tests.helpers import MG_PER_ML, assert_same_rows, table, write_lab
+from tests.helpers import MG_PER_ML, assert_matches_sql, assert_same_rows, stop_at_commit, table, write_lab
 
 SHEET = {"1.5": [1.0, 2.0, 3.0], "10": [3.0, 4.0, 5.0], "3": [2.0, -1.0, None]}
 # Day, mean of the jars' cumulative millilitres, and its standard error.
@@ -86,3 +87,9 @@ def test_reading_store_ignores_order_and_repeats(spark, tmp_path, order):
     for load in (*order, order[0]):
         jobs.merge_readings(store, all_readings.where(load))
     assert_same_rows(store.read(), [(1, 3.0, 5, 4000, None), (2, 3.0, 1, 1, -2.0)])
+
+
+def test_a_stopped_merge_is_finished_by_the_next_run(spark, small_data_dir, tmp_path):
+    with stop_at_commit("reading_store", 2):
+        jobs.reading_store_merge(spark, small_data_dir, tmp_path)
+    assert_matches_sql(jobs.reading_store_merge(spark, small_data_dir, tmp_path), READING_STORE_MERGE, small_data_dir)

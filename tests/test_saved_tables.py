@@ -51,7 +51,7 @@ def test_an_absent_table_is_an_error(spark, tmp_path):
 
 
 def test_replacing_keys_rewrites_only_their_parts(spark, tmp_path):
-    saved = SavedTable(spark, tmp_path, id_ranges(numbers(spark, 0, 200), "id"))
+    saved = SavedTable(spark, tmp_path, id_ranges(numbers(spark, *range(200)), "id"))
     files = set(saved.overwrite(numbers(spark, *range(200), None), "first").inputFiles())
     saved.replace_keys(numbers(spark, 11, 12).select("id"), numbers(spark, 11, 11, version=1), "second")
 
@@ -62,12 +62,36 @@ def test_replacing_keys_rewrites_only_their_parts(spark, tmp_path):
     assert saved.applied_loads() == ["first", "second"]
 
 
-def test_appending_does_not_fragment_without_end(spark, tmp_path):
+def test_appending_merges_small_folders_and_leaves_large_ones(spark, tmp_path):
     saved = SavedTable(spark, tmp_path, by_tens)
+    large = set(saved.overwrite(spark.range(20, 50_000).selectExpr("1L AS id", "int(id) AS version")).inputFiles())
     for number in range(20):
         saved.append(numbers(spark, 1, version=number))
-    assert_same_rows(saved.read(), [(1, number) for number in range(20)])
+    assert_same_rows(saved.read(), [(1, number) for number in range(50_000)])
     assert len(json.loads(max(tmp_path.glob("_commit-*")).read_text())["folders"]) < 16
+    assert large < set(saved.read().inputFiles())
+
+
+def test_a_few_wild_ids_do_not_put_all_others_into_one_part(spark, tmp_path):
+    rows = numbers(spark, *range(8000), 2**40, 2**63 - 1, -(2**63), None)
+    saved = SavedTable(spark, tmp_path, id_ranges(rows, "id"))
+    saved.overwrite(rows)
+    saved.append(numbers(spark, *range(8000, 16_000)))
+    assert all(saved.read(near=numbers(spark, number)).count() < 1500 for number in (5, 4000, 7999, 15_000))
+
+
+def test_a_writer_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    SavedTable(spark, tmp_path, by_tens).overwrite(numbers(spark, 1, 11, 21))
+    earlier = set(tmp_path.rglob("*"))
+    saved = SavedTable(spark, tmp_path, by_tens, keep_versions=2)
+    for version, ids in enumerate([(1, 11), (1,), (1,), (1,)], 1):
+        saved.replace_keys(numbers(spark, *ids).select("id"), numbers(spark, *ids, version=version))
+
+    assert_same_rows(saved.read(), [(1, 4), (11, 1), (21, 0)])
+    assert earlier < set(tmp_path.rglob("*"))
+    assert sorted(int(path.stem[-8:]) for path in tmp_path.glob("_commit-*")) == [1, 4, 5]
+    own_parts = [(int(part.parent.name[1:9]), part.name) for part in {*tmp_path.glob("v*/part=*")} - earlier]
+    assert sorted(own_parts) == [(2, "part=1"), (4, "part=0"), (5, "part=0")]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

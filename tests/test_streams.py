@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from loamlab.jobs.incubation import incubation_workbook_summary
 from loamlab.sources.folders import Folder
-from loamlab.sources.tables import scan_table
+from loamlab.sources.tables import SavedTable, scan_table
 from loamlab.streaming import jobs, jobs_sql
-from tests.helpers import MG_PER_ML, assert_matches_sql, assert_same_rows, raw_table, run_sql
+from tests.helpers import MG_PER_ML, assert_matches_sql, assert_same_rows, raw_table, run_sql, write_lab
 from tests.workbook_builder import one_jar_workbook
 
 # Each stream's input tables and its result table.
@@ -66,6 +67,28 @@ def test_shuffled_and_interrupted_stream(spark, small_data_dir, tmp_path, monkey
         assert_same_rows(scan_table(spark, tmp_path / f"{result}_set_aside").select("reading_id"), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_cumulative_emission", "stream_daily_readings"])
+def test_a_new_reading_of_the_standing_jar_calls_for_one_day_of_history(spark, tmp_path, monkeypatch, name):
+    def log(*hours):
+        times = [(hour, datetime(2021, 1, 1) + timedelta(hours=hour), f"{hour / 24:.5f}") for hour in hours]
+        rows = [{"reading_id": int(hour * 10), "measured_at": at, "day_header": day} for hour, at, day in times]
+        deliver(inbox, "co2_readings", raw_table("co2_readings", [standing | {"co2_ml": 1} | row for row in rows]))
+        return getattr(jobs, name)(spark, str(inbox), tmp_path, keep_versions=1)
+
+    def count_rows(table, near=None, read=SavedTable.read):
+        rows = read(table, near)
+        history_read.extend([rows.count()] if "reading_id" in rows.columns else [])
+        return rows
+
+    inbox, standing, history_read = tmp_path / "inbox", {"jar_id": 1, "batch_id": 1}, []
+    write_lab(inbox, jars=[standing], co2_readings=None)
+    log(*np.arange(0.5, 24 * 200))
+    monkeypatch.setattr(SavedTable, "read", count_rows)
+    result = log(24 * 30 + 0.7)
+    assert history_read == [25]
+    assert sum(row["n_days" if "n_days" in row else "n_readings"] for row in result.collect()) == 24 * 200 + 1
+
+
 def test_provisional_carbon_is_replaced_once_paired(spark, tmp_path):
     inbox, run = tmp_path / "inbox", {"unique_id": 1, "pedon_id": 1, "horizon": "a"}
     for name in ("bulk_cn", "ph_carbonate"):
