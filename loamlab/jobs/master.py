@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from functools import partial
-from itertools import pairwise
+from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamlab import study
+from loamlab.jobs.saved_master import SavedMaster
 from loamlab.operators.columns import double_columns
 from loamlab.operators.reshape import pivot_longer
-from loamlab.plans import fractions, master, refresh, summaries
+from loamlab.plans import fractions, key_audits, master, register, summaries
 from loamlab.plans.tidy import tidy_tables
-from loamlab.session import run_together
 from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL, Lab
-from loamlab.sources.tables import OutputFolder, id_ranges
+from loamlab.sources.tables import OutputFolder
+from loamlab.study import REVISED_CONSTANTS, STANDARD_CONSTANTS, LabConstants
 
-MASTER_TABLE = "sample_master"
-_LOAD_PREFIX = "entered before "
+
+def sample_metadata_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the register with field labels resolved, layer and profile depths, and each site's description."""
+    lab = Lab(spark, input_dir)
+    metadata = register.sample_metadata(lab.as_written("samples"), lab.as_written("sites"))
+    return OutputFolder(spark, output_dir).save("sample_metadata", metadata)
 
 
 def joined_assays(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,16 +36,15 @@ def sample_master(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    excluded_place: str = study.EXCLUDED_PLACE,
-    excluded_horizon: str = study.EXCLUDED_HORIZON,
+    excluded_place: str | None = None,
+    excluded_horizon: str | None = None,
 ) -> DataFrame:
-    """Save the nine tidy assay tables, and from them the master table of oven-dry properties per sample."""
-    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
-    tidy = tidy_tables(lab, master.MASTER_SOURCES)
-    # Saturation is used as it was entered and has no tidy table.
-    tidy |= output.save_all({name: table for name, table in tidy.items() if name != "saturation"})
-    rows = master.sample_master(lab.checked("samples"), tidy, excluded_place, excluded_horizon)
-    return output.save(MASTER_TABLE, rows)
+    """Save the nine tidy assay tables, and from them the master table of oven-dry properties per sample.
+
+    Unless another is named, the excluded sample is that of the saved master, or else the study's.
+    """
+    saved = SavedMaster(OutputFolder(spark, output_dir), input_dir, excluded_place, excluded_horizon)
+    return saved.rebuild_with_tidy_tables()
 
 
 def sample_master_refresh(
@@ -51,35 +53,44 @@ def sample_master_refresh(
     output_dir: str | None = None,
     *,
     load_ends: Sequence[str] = ("2023-01-01", "2023-07-01"),
+    excluded_place: str | None = None,
+    excluded_horizon: str | None = None,
 ) -> DataFrame:
-    """Bring the saved master table up to date, recomputing only the samples that new results affect.
+    """Bring the saved master table up to date, recomputing only the samples whose raw rows have changed.
 
-    Results are loaded by the time of their entry: up to each of `load_ends` in turn, then the rest.
-    The table records how far it has got, so a rerun only applies what has been entered since.
-    Edits to the register carry no entry time; after those, run `sample_master`.
+    A new table is loaded by time of entry: up to each of `load_ends` in turn, then the rest. Later runs
+    go by checksums, so they also find late, edited and removed rows, and never return to an earlier load.
+    The first refresh after another job has replaced the table rebuilds it once.
     """
-    lab = Lab(spark, input_dir)
-    table = OutputFolder(spark, output_dir).table(MASTER_TABLE, id_ranges(lab.as_written("samples"), "unique_id"))
-    applied = table.last_load()
-    reached = datetime.fromisoformat(applied.removeprefix(_LOAD_PREFIX)) if applied else None
-    # No load may reach past the newest entry, or results entered later would count as applied.
-    everything = (refresh.last_entry_time(lab) or datetime(1970, 1, 1)) + timedelta(microseconds=1)
-    ends = {everything, *(min(datetime.fromisoformat(end), everything) for end in load_ends)}
-    ends = sorted(end for end in ends if reached is None or end > reached)
-
-    def prepare(load: str, start: datetime | None, end: datetime) -> tuple[DataFrame, DataFrame] | None:
-        if start is not None:
-            return refresh.changes_of_load(lab, start, end)
-        table.overwrite(master.master_of(refresh.entered_between(lab, None, end)), load)
-        return None
-
-    # What a load changes follows from the raw sheets alone, so loads are prepared together and merged in order.
-    periods = {f"{_LOAD_PREFIX}{end.isoformat()}": (start, end) for start, end in pairwise([reached, *ends])}
-    prepared = run_together(spark, {load: partial(prepare, load, *period) for load, period in periods.items()})
-    for load, changes in prepared.items():
-        if changes:
-            table.replace_keys(*changes, load)
-    return table.read()
+    saved = SavedMaster(OutputFolder(spark, output_dir), input_dir, excluded_place, excluded_horizon)
+    return saved.refresh([datetime.fromisoformat(end) for end in load_ends])
+
+
+def set_lab_constants(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    core_volume_cm3: float = STANDARD_CONSTANTS.core_volume_cm3,
+    hh_volume_l: float = STANDARD_CONSTANTS.hh_volume_l,
+    metal_dilution: float = STANDARD_CONSTANTS.metal_dilution,
+    salt_volume_l: float = STANDARD_CONSTANTS.salt_volume_l,
+) -> DataFrame:
+    """Rebuild the tidy and master tables under your own volumes and dilution, which later rebuilds keep.
+
+    `changed_master_values` lists every value that now differs from that under the standard constants.
+    Both come from the raw sheets, so running this again rescales nothing twice.
+    """
+    output = OutputFolder(spark, output_dir)
+    constants = LabConstants(core_volume_cm3, hh_volume_l, metal_dilution, salt_volume_l)
+    rebuilt = SavedMaster(output, input_dir, constants=constants).rebuild_with_tidy_tables()
+    standard = SavedMaster(output, input_dir, constants=STANDARD_CONSTANTS).fresh_rows()
+    return output.save("changed_master_values", key_audits.changed_values(standard, rebuilt))
+
+
+def lab_constant_revision(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the saved tables under the constants of the revised protocol, and list what that changes."""
+    return set_lab_constants(spark, input_dir, output_dir, **asdict(REVISED_CONSTANTS))
 
 
 def horizon_master(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,21 +116,17 @@ def master_column_profile(spark: SparkSession, input_dir: str, *, master_dir: st
 
 def fraction_carbon_budget(spark: SparkSession, input_dir: str) -> DataFrame:
     """Divide each sample's carbon between its size fractions and check the sum against the bulk soil."""
-    return fractions.fraction_carbon_budget(_assays_without_biomass(spark, input_dir))
+    # Biomass has one row per key, so leaving out its large sheet changes no row.
+    lab, sources = Lab(spark, input_dir), [name for name in master.MASTER_SOURCES if name != "microbial_biomass"]
+    return fractions.fraction_carbon_budget(master.joined_assays(lab.checked("samples"), tidy_tables(lab, sources)))
 
 
 def fraction_isotope_balance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the isotope ratios of the two size fractions with each other and with the bulk soil."""
-    return fractions.fraction_isotope_balance(_assays_without_biomass(spark, input_dir))
-
-
-def _assays_without_biomass(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The rows of `joined_assays`. Biomass has one row per key, so leaving out its large sheet changes none."""
-    lab, sources = Lab(spark, input_dir), [name for name in master.MASTER_SOURCES if name != "microbial_biomass"]
-    return master.joined_assays(lab.checked("samples"), tidy_tables(lab, sources))
+    """Compare the isotope ratios of each sample's two size fractions with each other and with the bulk soil."""
+    lab = Lab(spark, input_dir)
+    tidy = tidy_tables(lab, ["organic_carbon", "size_fractions", "fraction_elements"])
+    return fractions.fraction_isotope_balance(master.averaged_assays(lab.checked("samples"), tidy))
 
 
 def _saved_master(spark: SparkSession, input_dir: str, master_dir: str | None) -> DataFrame:
-    """The saved master table, which is built first if there is none."""
-    table = OutputFolder(spark, master_dir).table(MASTER_TABLE)
-    return table.read() if table.exists() else table.overwrite(master.master_of(Lab(spark, input_dir)))
+    return SavedMaster(OutputFolder(spark, master_dir), input_dir).read_or_build()

@@ -140,7 +140,10 @@ FROM (
            unnest([delta13c_silt_clay, delta15n_silt_clay]) AS fine,
            unnest([c_sand_pom, n_sand_pom]) * relative_coarse_fraction AS in_coarse,
            unnest([c_silt_clay, n_silt_clay]) * relative_fine_fraction AS in_fine
-    FROM ({JOINED_ASSAYS})
+    FROM (
+        SELECT unique_id, pedon_id, horizon, avg(COLUMNS('^(delta|relative_|[cn]_s)'))
+        FROM ({JOINED_ASSAYS}) GROUP BY ALL
+    )
 ) WHERE fine_enrichment IS NOT NULL
 """
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamlab.jobs.master import MASTER_TABLE
+from loamlab.jobs.saved_master import SavedMaster
 from loamlab.plans import incubation, master, omics
 from loamlab.session import run_together
-from loamlab.sources.csv_tables import scan_csv, write_csv
+from loamlab.sources.csv_tables import latest_export, misfit_fields, scan_csv, typed, write_csv
 from loamlab.sources.lab import Lab
 from loamlab.sources.schemas import TABLES
 from loamlab.sources.tables import OutputFolder
@@ -15,16 +15,22 @@ from loamlab.sources.tables import OutputFolder
 
 def omics_link(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the study's final table: the master table with each sample's sequencing id in front."""
-    lab = Lab(spark, input_dir)
-    linked = omics.omics_link(master.master_of(lab), lab.checked("dna"))
-    return OutputFolder(spark, output_dir).save("omics_link", linked)
+    output = OutputFolder(spark, output_dir)
+    return output.save("omics_link", _linked(SavedMaster(output, input_dir)))
 
 
-def omics_subset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def omics_subset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    excluded_place: str | None = None,
+    excluded_horizon: str | None = None,
+) -> DataFrame:
     """Save the master table, the linked table and its subset of sequenced samples, each from the one before."""
-    lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
-    saved_master = output.save(MASTER_TABLE, master.master_of(lab))
-    linked = output.save("omics_link", omics.omics_link(saved_master, lab.checked("dna")))
+    output = OutputFolder(spark, output_dir)
+    saved = SavedMaster(output, input_dir, excluded_place, excluded_horizon)
+    linked = output.save("omics_link", omics.omics_link(saved.rebuild(), saved.lab.checked("dna")))
     return output.save("omics_subset", omics.omics_subset(linked))
 
 
@@ -35,10 +41,7 @@ def omics_masked_export(spark: SparkSession, input_dir: str, output_dir: str | N
     It is built first if `output_dir` does not hold it yet.
     """
     lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
-    table = output.table("omics_subset")
-    if not table.exists():
-        table.overwrite(omics.omics_subset(omics.omics_link(master.master_of(lab), lab.checked("dna"))))
-    subset = table.read()
+    subset = _saved_subset(output, input_dir)
 
     def save_masked() -> DataFrame:
         masked = output.save("omics_masked", omics.apply_missing_mask(subset, lab.checked("mask")))
@@ -49,6 +52,26 @@ def omics_masked_export(spark: SparkSession, input_dir: str, output_dir: str | N
     return run_together(spark, steps)["masked"]
 
 
+def omics_export_import(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, edited: str | None = None
+) -> DataFrame:
+    """Load the subset's CSV export back after it was `edited` by hand, with the types of the saved subset.
+
+    `edited` is a file or folder; by default it is the latest export, which is made first if there is none.
+    Columns may have been moved or added. A field that does not fit its type becomes null and is listed in
+    `omics_edited_problems`.
+    """
+    output = OutputFolder(spark, output_dir)
+    subset, exports = _saved_subset(output, input_dir), f"{output.path}/omics_subset_csv"
+    path = edited or latest_export(spark, exports) or write_csv(subset, exports)
+    fields, schema = scan_csv(spark, path, dict.fromkeys(subset.columns, "string")), dict(subset.dtypes)
+    tables = {
+        "omics_edited": fields.select([typed(fields[name], schema[name]).alias(name) for name in schema]),
+        "omics_edited_problems": misfit_fields(fields, schema, ["seq_id", "unique_id"]),
+    }
+    return output.save_all(tables)["omics_edited"]
+
+
 def horizon_omics_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the label-keyed master with sequencing ids, and export it as CSV with gaps left empty."""
     lab, output = Lab(spark, input_dir), OutputFolder(spark, output_dir)
@@ -71,3 +94,14 @@ def sample_csv_round_trip(
     samples = Lab(spark, input_dir).as_written("samples")
     exported = write_csv(samples, f"{OutputFolder(spark, output_dir).path}/samples_csv", missing)
     return scan_csv(spark, exported, TABLES["samples"], missing=missing)
+
+
+def _linked(saved: SavedMaster) -> DataFrame:
+    return omics.omics_link(saved.fresh_rows(), saved.lab.checked("dna"))
+
+
+def _saved_subset(output: OutputFolder, input_dir: str) -> DataFrame:
+    table = output.table("omics_subset")
+    if not table.exists():
+        table.overwrite(omics.omics_subset(_linked(SavedMaster(output, input_dir))))
+    return table.read()

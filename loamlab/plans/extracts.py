@@ -13,11 +13,11 @@ from loamlab.operators.aggregates import group_mean_strict, group_sd_se, summari
 from loamlab.operators.columns import derive_columns, rename_columns
 from loamlab.operators.reshape import pivot_longer
 from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL
+from loamlab.study import STANDARD_CONSTANTS
 
-# Litres of extracting solution, and how far metals are diluted before they are measured.
-HH_VOLUME_L = 0.01
-METAL_DILUTION = 10
-SALT_VOLUME_L = 0.05
+HH_VOLUME_L = STANDARD_CONSTANTS.hh_volume_l
+METAL_DILUTION = STANDARD_CONSTANTS.metal_dilution
+SALT_VOLUME_L = STANDARD_CONSTANTS.salt_volume_l
 
 # Each content of the salt extracts, with the concentration and the soil weight that it comes from.
 _SALT_EXTRACTS = {

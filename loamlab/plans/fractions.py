@@ -75,10 +75,11 @@ def fraction_carbon_budget(assays: DataFrame) -> DataFrame:
 
 
 def fraction_isotope_balance(assays: DataFrame) -> DataFrame:
-    """Per row and isotope: how much heavier the fine fraction is, and whether the two mix to the bulk value.
+    """Per sample and isotope: how much heavier the fine fraction is, and whether the two mix to the bulk value.
 
     Microbes leave heavy isotopes behind, so `fine_enrichment` shows how much more decomposed the
     mineral-bound matter is. A large `imbalance` points to carbonates or to material lost in sieving.
+    `assays` has one row per sample.
     """
 
     def isotope(name: str, element: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab.operators.aggregates import group_mean, summarise
-from loamlab.operators.columns import derive_columns, drop_missing, stack
+from loamlab.operators.columns import derive_columns, double_columns, drop_missing, stack
 from loamlab.operators.components import connected_components
 from loamlab.operators.joins import inner_join, left_join
 from loamlab.plans.master import MASTER_SOURCES
@@ -117,18 +117,27 @@ def master_variant_diff(
     id_keyed_means: DataFrame, horizon_master: DataFrame, properties: Sequence[str] = RECONCILED_PROPERTIES
 ) -> DataFrame:
     """The samples and properties on which the two master tables disagree."""
-    both = inner_join(
-        id_keyed_means, group_mean(horizon_master, SAMPLE_ID, properties, prefix=""), SAMPLE_ID, match_nulls=False
-    )
-    values = ", ".join(f"'{name}', {name}_x, {name}_y" for name in properties)
-    compared = both.selectExpr(
-        "unique_id", f"stack({len(properties)}, {values}) AS (property, id_keyed_value, horizon_keyed_value)"
-    )
-    return compared.where(
+    by_label = group_mean(horizon_master, SAMPLE_ID, properties, prefix="")
+    return _side_by_side(properties, id_keyed_value=id_keyed_means, horizon_keyed_value=by_label).where(
         "isnull(id_keyed_value) != isnull(horizon_keyed_value) OR abs(id_keyed_value - horizon_keyed_value) > 1e-9"
     )
 
 
+def changed_values(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """Each sample's mean of each measurement that both masters have and that differs by more than rounding."""
+    properties = double_columns(new_master)
+    old, new = (group_mean(table, SAMPLE_ID, properties, prefix="") for table in (old_master, new_master))
+    compared = _side_by_side(properties, old_value=old, new_value=new)
+    return compared.where("abs(new_value - old_value) > 1e-9 * (1 + abs(old_value))")
+
+
+def _side_by_side(properties: Sequence[str], **two_tables: DataFrame) -> DataFrame:
+    """One row per property of each sample that is in both tables, with a column for either's value."""
+    both = inner_join(*two_tables.values(), SAMPLE_ID, match_nulls=False)
+    values = ", ".join(f"'{name}', {name}_x, {name}_y" for name in properties)
+    return both.selectExpr("unique_id", f"stack({len(properties)}, {values}) AS (property, {', '.join(two_tables)})")
+
+
 def sample_identity_groups(lab: Lab) -> DataFrame:
     """Every sample id with the group of ids that chains of shared labels tie it to."""
     uses = materialize(_pool(lab, ["samples", *ASSAY_TABLES], _BOTH_KEYS).drop("source_name").distinct())

@@ -15,7 +15,7 @@ from loamlab import study
 from loamlab.functions.cleaning import within_levels
 from loamlab.operators.aggregates import group_mean
 from loamlab.operators.columns import filter_values, move_to_front, rename_columns
-from loamlab.operators.joins import inner_join, join_all
+from loamlab.operators.joins import JoinSource, inner_join, join_all
 from loamlab.plans import carbon, moisture, outside_lab
 from loamlab.plans.normalise import DRY_BASIS, GROSS_DRY_BASIS, dry_weight_basis, per_carbon_nitrogen
 from loamlab.plans.tidy import tidy_table, tidy_tables
@@ -24,12 +24,22 @@ from loamlab.sources.schemas import FRACTION_LEVELS
 
 
 class Source(NamedTuple):
-    """How a tidy table is joined, and what it contributes."""
+    """How a tidy table is joined, what it contributes, and whether it has at most one row per key."""
 
     by: list[str]
     columns: list[str]
+    is_unique: bool = False
 
 
+class Exclusion(NamedTuple):
+    """The sample that the master table leaves out."""
+
+    place: str = study.EXCLUDED_PLACE
+    horizon: str = study.EXCLUDED_HORIZON
+
+
+STUDY_EXCLUSION = Exclusion()
+
 MASTER_SOURCES = {
     "moisture_backfill": Source(SAMPLE_ID, ["mean_gwc", "mean_hwc", "mean_vwc", "mean_db"]),
     "carbonate_percent": Source(SAMPLE_ID, ["ph", "percent_carbonate"]),
@@ -39,10 +49,13 @@ MASTER_SOURCES = {
     "fraction_elements": Source(
         SAMPLE_LABEL,
         [f"{value}_{fraction}" for value in ("c", "n", "delta15n", "delta13c") for fraction in FRACTION_LEVELS],
+        is_unique=True,
     ),
     "cec_table": Source(SAMPLE_ID, ["extractant", "ca", "mg", "na", "k", "cec"]),
     "microbial_biomass": Source(
-        SAMPLE_LABEL, [f"mean_{pool}_wet" for pool in ("doc", "dn", "fumc", "fumn", "mbc_mg_g", "mbn_mg_g")]
+        SAMPLE_LABEL,
+        [f"mean_{pool}_wet" for pool in ("doc", "dn", "fumc", "fumn", "mbc_mg_g", "mbn_mg_g")],
+        is_unique=True,
     ),
     "saturation": Source(SAMPLE_LABEL, ["whc"]),
     "texture_table": Source(SAMPLE_ID, ["texture_class", "sand", "silt", "clay", "silt_clay"]),
@@ -55,7 +68,7 @@ _SITE_SOURCES = {
     "size_fractions": MASTER_SOURCES["size_fractions"],
     "cec_table": Source(SAMPLE_ID, ["ca", "mg", "na", "k", "cec"]),
     "microbial_biomass_gross": Source(
-        [*SAMPLE_ID, *SAMPLE_LABEL], [f"mean_{pool}_wet" for pool in ("doc", "dn", "mbc", "mbn")]
+        [*SAMPLE_ID, *SAMPLE_LABEL], [f"mean_{pool}_wet" for pool in ("doc", "dn", "mbc", "mbn")], is_unique=True
     ),
     "texture_table": MASTER_SOURCES["texture_table"],
 }
@@ -65,11 +78,9 @@ SITE_TABLES = ("moisture_summary", *_SITE_SOURCES)
 _HH_HORIZON_LEVELS = ("a", "c", "e")
 
 
-def included_samples(
-    samples: DataFrame, excluded_place: str = study.EXCLUDED_PLACE, excluded_horizon: str = study.EXCLUDED_HORIZON
-) -> DataFrame:
+def included_samples(samples: DataFrame, excluded: Exclusion = STUDY_EXCLUSION) -> DataFrame:
     """Drop the excluded sample, and any that might be it because its place or horizon is missing."""
-    return samples.where((F.col("location_name") != excluded_place) | (F.col("horizon") != excluded_horizon))
+    return samples.where((F.col("location_name") != excluded.place) | (F.col("horizon") != excluded.horizon))
 
 
 def joined_assays(samples: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,20 +88,24 @@ def joined_assays(samples: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFram
     return _join_sources(samples, tidy, {name: MASTER_SOURCES[name] for name in MASTER_SOURCES if name in tidy})
 
 
+def averaged_assays(samples: DataFrame, tidy: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `joined_assays` for tables of numbers, but with reruns averaged, so that each sample has one row."""
+    sources = {name: MASTER_SOURCES[name]._replace(is_unique=True) for name in tidy}
+    means = {name: group_mean(tidy[name], source.by, source.columns, prefix="") for name, source in sources.items()}
+    return _join_sources(samples, means, sources)
+
+
 def sample_master(
-    samples: DataFrame,
-    tidy: Mapping[str, DataFrame],
-    excluded_place: str = study.EXCLUDED_PLACE,
-    excluded_horizon: str = study.EXCLUDED_HORIZON,
+    samples: DataFrame, tidy: Mapping[str, DataFrame], excluded: Exclusion = STUDY_EXCLUSION
 ) -> DataFrame:
     """The master table: every sample but the excluded one, with its properties on an oven-dry basis."""
-    joined = joined_assays(included_samples(samples, excluded_place, excluded_horizon), tidy)
+    joined = joined_assays(included_samples(samples, excluded), tidy)
     return per_carbon_nitrogen(dry_weight_basis(joined, drop_inputs=True))
 
 
-def master_of(lab: Lab) -> DataFrame:
-    """The study's master table straight from the raw sheets, as one plan."""
-    return sample_master(lab.checked("samples"), tidy_tables(lab, MASTER_SOURCES))
+def master_of(lab: Lab, excluded: Exclusion = STUDY_EXCLUSION) -> DataFrame:
+    """The master table straight from the raw sheets, as one plan."""
+    return sample_master(lab.checked("samples"), tidy_tables(lab, MASTER_SOURCES), excluded)
 
 
 def sample_means(lab: Lab, properties: Sequence[str], describe: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +131,8 @@ def horizon_master(lab: Lab) -> DataFrame:
     tidy = tidy_tables(
         lab, ["carbonate_percent", "hh_extraction", "size_fractions", "microbial_biomass", "saturation"]
     )
-    cores = moisture.moisture_summary(lab.checked("cores"), [*SAMPLE_LABEL, "location_name"])
+    volume = lab.constants.core_volume_cm3
+    cores = moisture.moisture_summary(lab.checked("cores"), [*SAMPLE_LABEL, "location_name"], volume)
     tidy |= {
         "moisture_backfill": moisture.moisture_backfill(cores, tidy_table(lab, "supplementary_moisture")),
         "organic_carbon": carbon.organic_carbon(
@@ -127,7 +143,7 @@ def horizon_master(lab: Lab) -> DataFrame:
         "texture_table": outside_lab.texture_results(lab.checked("particles")),
         "cover": lab.checked("sites"),
     }
-    sources = {name: Source(SAMPLE_LABEL, source.columns) for name, source in MASTER_SOURCES.items() if name in tidy}
+    sources = {name: source._replace(by=SAMPLE_LABEL) for name, source in MASTER_SOURCES.items() if name in tidy}
     sources["hh_extraction"] = Source(SAMPLE_LABEL, ["hh_doc_ppm", *sources["hh_extraction"].columns])
     sources["cover"] = Source(["pedon_id"], ["cover_percent"])
     joined = rename_columns(_join_sources(lab.as_written("samples"), tidy, sources), carbon.ISOTOPE_SHEET_NAMES)
@@ -158,5 +174,8 @@ def _join_sources(
     sources: Mapping[str, Source],
     nullable: Sequence[str] = ("horizon",),
 ) -> DataFrame:
-    narrowed = [(tidy[name].selectExpr(*by, *columns), by) for name, (by, columns) in sources.items()]
+    narrowed = [
+        JoinSource(tidy[name].selectExpr(*by, *columns), by, is_unique)
+        for name, (by, columns, is_unique) in sources.items()
+    ]
     return join_all(spine, narrowed, match_nulls=nullable)

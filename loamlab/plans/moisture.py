@@ -14,8 +14,9 @@ from loamlab.operators.aggregates import group_mean, summarise
 from loamlab.operators.columns import derive_columns
 from loamlab.operators.joins import patch_join
 from loamlab.sources.lab import SAMPLE_ID, SAMPLE_LABEL
+from loamlab.study import STANDARD_CONSTANTS
 
-CORE_VOLUME_CM3 = 79.52156404
+CORE_VOLUME_CM3 = STANDARD_CONSTANTS.core_volume_cm3
 
 CORE_GROUP = ("unique_id", "pedon_id", "horizon", "location_name")
 
@@ -33,9 +34,11 @@ def core_moisture(cores: DataFrame, core_volume: float = CORE_VOLUME_CM3) -> Dat
     return derive_columns(cores, **formulas).selectExpr(*CORE_GROUP, "rep", *formulas)
 
 
-def moisture_summary(cores: DataFrame, by: Sequence[str] = CORE_GROUP) -> DataFrame:
+def moisture_summary(
+    cores: DataFrame, by: Sequence[str] = CORE_GROUP, core_volume: float = CORE_VOLUME_CM3
+) -> DataFrame:
     """Means of the per-core values over each sample's replicate cores."""
-    return group_mean(core_moisture(cores), by, ["gwc", "hwc", "vwc", "db"])
+    return group_mean(core_moisture(cores, core_volume), by, ["gwc", "hwc", "vwc", "db"])
 
 
 def supplementary_moisture(weighings: DataFrame) -> DataFrame:

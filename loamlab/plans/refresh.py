@@ -1,73 +1,124 @@
-"""Finding the part of the master table that newly entered results change."""
+"""Finding the part of the master table that new, edited or removed rows change.
+
+A raw row reaches the master through one key: a sample id, or a site and horizon. A checksum of all
+rows per key records what the master was built from. Where it differs now, something has changed,
+whenever it claims to have been entered.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamlab.operators.columns import stack
+from loamlab.operators.aggregates import summarise
 from loamlab.operators.joins import semi_join
-from loamlab.plans.master import master_of
-from loamlab.session import materialize
+from loamlab.session import materialize, run_together
 from loamlab.sources.lab import ASSAY_TABLES, SAMPLE_ID, SAMPLE_LABEL, Lab
+from loamlab.sources.schemas import HORIZON_LEVELS
+
+EVERYTHING = datetime.max
+"""The end of the load that holds all rows, those without an entry time included."""
+KEY = ["route", "number", "horizon"]
 
 _RESULT_TABLES = (*ASSAY_TABLES, "side_sheets")
 
-# The three ways in which a result reaches a sample: by its id, by the label under which the
+# The three ways in which a row reaches a sample: by its id, by the label under which the
 # register lists it, or by a label that its cores carry.
-_BY_ID = ("cores", "ph_carbonate", "bulk_cn", "fraction_weights", "hh_raw", "beaker")
-_BY_REGISTERED_LABEL = ("toc", "elements", "saturation")
-_BY_CORE_LABEL = ("supplementary", "cec", "particles")
-
+_BY_ID, _BY_REGISTERED_LABEL, _BY_CORE_LABEL = range(3)
+_TABLE_ROUTES = dict.fromkeys(("samples", *ASSAY_TABLES), _BY_ID) | {"toc": _BY_REGISTERED_LABEL}
+_SHEET_ROUTES = {
+    "beaker": _BY_ID,
+    **dict.fromkeys(("elements", "saturation"), _BY_REGISTERED_LABEL),
+    **dict.fromkeys(("supplementary", "cec", "particles"), _BY_CORE_LABEL),
+}
 
-def changes_of_load(lab: Lab, start: datetime, end: datetime) -> tuple[DataFrame, DataFrame]:
-    """The samples that the results entered in a period affect, and their master rows at its end."""
-    known = entered_between(lab, None, end)
-    affected = materialize(affected_samples(known, entered_between(lab, start, end)))
-    return affected, materialize(master_of(narrowed_to(known, affected)))
 
+def entered_before(lab: Lab, end: datetime) -> Lab:
+    """The laboratory with only the results entered before `end`."""
+    return lab.with_tables({name: lab.as_written(name).where(_is_before(end)) for name in _RESULT_TABLES})
 
-def entered_between(lab: Lab, start: datetime | None, end: datetime) -> Lab:
-    """The laboratory with only the results entered from `start` on and before `end`."""
-    condition = f"entered_at < TIMESTAMP_NTZ '{end}'"
-    if start:
-        condition += f" AND entered_at >= TIMESTAMP_NTZ '{start}'"
-    return lab.with_tables({name: lab.as_written(name).where(condition) for name in _RESULT_TABLES})
 
+def changed_keys(lab: Lab, recorded: DataFrame | None, ends: Sequence[datetime]) -> list[DataFrame]:
+    """For each load in turn, the keys whose rows it changes, with their new `checksum`; 0 if none is left.
 
-def last_entry_time(lab: Lab) -> datetime | None:
-    """When the newest result was entered."""
-    times = stack({name: lab.as_written(name).select("entered_at") for name in _RESULT_TABLES}, "source")
-    return times.agg(F.max("entered_at")).first()[0]
-
+    `recorded` holds the checksums before the first load. All loads are found in one pass.
+    """
+    rows = _keyed_rows(lab).withColumn("checksum", F.lit(None).cast("bigint"))
+    rows = rows if recorded is None else rows.unionByName(recorded, allowMissingColumns=True)
+    sums = [f"sum(row_hash) FILTER (WHERE is_register OR {_is_before(end)})" for end in ends]
+    checksums = ["max(checksum)", *[f"bigint(pmod({total}, {2**63 - 1}))" for total in sums]]
+    steps = summarise(rows, KEY, steps=f"array({', '.join(f'coalesce({value}, 0)' for value in checksums)})")
+    changing = materialize(steps.where("array_min(steps) < array_max(steps)"))
+    return [
+        changing.where(f"steps[{load}] != steps[{load + 1}]").selectExpr(*KEY, f"steps[{load + 1}] AS checksum")
+        for load in range(len(ends))
+    ]
 
-def affected_samples(known: Lab, load: Lab) -> DataFrame:
-    """Ids of the samples whose master rows `load` may change. `known` includes the load."""
 
-    def keys(names: tuple[str, ...], columns: list[str]) -> DataFrame:
-        return stack({name: load.checked(name).select(columns) for name in names}, "source").drop("source")
+def affected_samples(lab: Lab, keys: DataFrame) -> DataFrame:
+    """Ids of the samples that rows with these keys reach."""
 
-    def labelled(table: str, names: tuple[str, ...]) -> DataFrame:
-        labels = known.checked(table).select(*SAMPLE_ID, *SAMPLE_LABEL)
-        return semi_join(labels, keys(names, SAMPLE_LABEL).distinct(), SAMPLE_LABEL).select(SAMPLE_ID)
+    def labelled(table: str, route: int) -> DataFrame:
+        labels = keys.where(f"route = {route}").selectExpr("number AS pedon_id", "horizon")
+        return semi_join(lab.checked(table).select(*SAMPLE_ID, *SAMPLE_LABEL), labels, SAMPLE_LABEL).select(SAMPLE_ID)
 
     by_label = labelled("samples", _BY_REGISTERED_LABEL).union(labelled("cores", _BY_CORE_LABEL))
-    return keys(_BY_ID, SAMPLE_ID).union(by_label).where("unique_id IS NOT NULL").distinct()
+    return by_label.union(keys.where(f"route = {_BY_ID}").select("number")).where("unique_id IS NOT NULL").distinct()
 
 
 def narrowed_to(lab: Lab, sample_ids: DataFrame) -> Lab:
-    """The laboratory with only these samples and the results that can reach them.
+    """The laboratory with only these samples and the results that can reach them. Each table is read once.
 
     `sample_ids` should be a written table, so that Spark can see whether it is small enough to
     filter the large sheets without shuffling them.
     """
 
     def having(name: str, keys: DataFrame) -> DataFrame:
-        return semi_join(lab.as_written(name), keys, keys.columns, match_nulls=False)
+        return materialize(semi_join(lab.as_written(name), keys, keys.columns, match_nulls=False))
+
+    def narrow(names: Sequence[str], keys: DataFrame) -> dict[str, DataFrame]:
+        return run_together(lab.spark, {name: partial(having, name, keys) for name in names})
+
+    by_id = narrow([name for name, route in (_TABLE_ROUTES | _SHEET_ROUTES).items() if route == _BY_ID], sample_ids)
+    pedons = by_id["samples"].select("pedon_id").union(by_id["cores"].select("pedon_id")).distinct()
+    return lab.with_tables(by_id | narrow(["toc", "side_sheets"], materialize(pedons)))
+
+
+def _is_before(end: datetime) -> str:
+    return "true" if end == EVERYTHING else f"entered_at < TIMESTAMP_NTZ '{end}'"
+
+
+def _keyed_rows(lab: Lab) -> DataFrame:
+    """The key and a hash of every raw row that the master table is made from."""
+
+    def keyed(name: str, route: str, horizon: str) -> DataFrame:
+        is_register = name == "samples"
+        hashed = lab.as_written(name).selectExpr("*", f"{route} AS route", "xxhash64(*) AS row_hash")
+        return hashed.where("route IS NOT NULL").selectExpr(
+            "route",
+            f"IF(route = {_BY_ID}, unique_id, pedon_id) AS number",
+            f"IF(route = {_BY_ID}, NULL, {horizon}) AS horizon",
+            f"cast(xxhash64(row_hash, {_gaps(lab.as_written(name))}) AS decimal(20)) AS row_hash",
+            f"{is_register} AS is_register",
+            "cast(NULL AS timestamp_ntz) AS entered_at" if is_register else "entered_at",
+        )
+
+    def per_sheet(values: dict[str, object]) -> str:
+        return f"CASE sheet {' '.join(f'WHEN {sheet!r} THEN {value}' for sheet, value in values.items())} END"
+
+    tables = [keyed(name, str(route), _checked_horizon(name)) for name, route in _TABLE_ROUTES.items()]
+    horizons = per_sheet({sheet: _checked_horizon(sheet) for sheet in _SHEET_ROUTES})
+    return reduce(DataFrame.union, tables, keyed("side_sheets", per_sheet(_SHEET_ROUTES), horizons))
+
+
+def _gaps(table: DataFrame) -> str:
+    """Spark's hashes skip nulls, so without these a value could move to the next column unnoticed."""
+    return " + ".join(f"IF({name} IS NULL, {1 << place}L, 0L)" for place, name in enumerate(table.columns))
+
 
-    tables = {name: having(name, sample_ids) for name in ("samples", *_BY_ID)}
-    pedons = materialize(tables["samples"].select("pedon_id").union(tables["cores"].select("pedon_id")).distinct())
-    tables |= {name: having(name, pedons) for name in (*_BY_REGISTERED_LABEL, *_BY_CORE_LABEL)}
-    return lab.with_tables(tables)
+def _checked_horizon(name: str) -> str:
+    return f"IF(horizon IN {HORIZON_LEVELS[name]}, horizon, NULL)" if name in HORIZON_LEVELS else "horizon"

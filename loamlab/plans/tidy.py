@@ -12,7 +12,9 @@ from loamlab.session import run_together
 from loamlab.sources.lab import Lab
 
 _RECIPES: dict[str, Callable[[Lab], DataFrame]] = {
-    "moisture_summary": lambda lab: moisture.moisture_summary(lab.checked("cores")),
+    "moisture_summary": lambda lab: moisture.moisture_summary(
+        lab.checked("cores"), core_volume=lab.constants.core_volume_cm3
+    ),
     "supplementary_moisture": lambda lab: moisture.supplementary_moisture(lab.checked("supplementary")),
     "beaker_moisture": lambda lab: moisture.beaker_moisture(lab.checked("beaker")),
     "moisture_backfill": lambda lab: moisture.moisture_backfill(
@@ -24,11 +26,17 @@ _RECIPES: dict[str, Callable[[Lab], DataFrame]] = {
     "organic_carbon": lambda lab: carbon.organic_carbon(
         lab.checked("bulk_cn"), tidy_table(lab, "carbonate_percent")
     ),
-    "hh_extraction": lambda lab: extracts.hh_extraction(lab.checked("hh_raw")),
+    "hh_extraction": lambda lab: extracts.hh_extraction(
+        lab.checked("hh_raw"), lab.constants.hh_volume_l, lab.constants.metal_dilution
+    ),
     "size_fractions": lambda lab: fractions.size_fractions(lab.checked("fraction_weights")),
     "fraction_elements": lambda lab: fractions.fraction_elements(lab.checked("elements")),
-    "microbial_biomass": lambda lab: extracts.microbial_biomass(lab.checked("toc")).drop("n_rows"),
-    "microbial_biomass_gross": lambda lab: extracts.microbial_biomass_gross(lab.checked("toc")),
+    "microbial_biomass": lambda lab: extracts.microbial_biomass(
+        lab.checked("toc"), lab.constants.salt_volume_l
+    ).drop("n_rows"),
+    "microbial_biomass_gross": lambda lab: extracts.microbial_biomass_gross(
+        lab.checked("toc"), lab.constants.salt_volume_l
+    ),
     "cec_table": lambda lab: outside_lab.cec_table(lab.checked("cec"), lab.checked("cores")),
     "texture_table": lambda lab: outside_lab.texture_table(lab.checked("particles"), lab.checked("cores")),
     "saturation": lambda lab: lab.checked("saturation").withColumnRenamed("saturated_water", "whc"),

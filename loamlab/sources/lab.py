@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from loamlab.operators.columns import derive_columns, null_non_finite, stack
 from loamlab.sources.csv_tables import scan_csv
 from loamlab.sources.folders import Folder
-from loamlab.sources.schemas import HORIZON_LEVELS, SHEET_HEADERS, SATURATION_SHEET, SIDE_SHEETS, TABLES, Schema, ddl
+from loamlab.sources.schemas import HORIZON_LEVELS, SATURATION_SHEET, SHEET_HEADERS, SIDE_SHEETS, TABLES, Schema, ddl
 from loamlab.sources.workbooks import scan_sheet
+from loamlab.study import STANDARD_CONSTANTS, LabConstants
 
 SAMPLE_ID = ["unique_id"]
 SAMPLE_LABEL = ["pedon_id", "horizon"]
@@ -27,8 +28,8 @@ class Lab:
     a folder. In place of a stacked `side_sheets` table, each side sheet may have a file of its own.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, input_dir: str, constants: LabConstants = STANDARD_CONSTANTS):
+        self.spark, self.constants = spark, constants
         self._folder = Folder(spark, input_dir)
         self._tables: dict[str, DataFrame] = {}
         self._opening = {name: threading.Lock() for name in (*TABLES, *SIDE_SHEETS)}

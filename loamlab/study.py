@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import astuple, dataclass
 
 # The sample that the master table leaves out.
 EXCLUDED_PLACE = "Quillmere Gap"
@@ -12,6 +13,9 @@ EXCLUDED_HORIZON = "c"
 HORIZON_TITLES = {"a": "A horizon", "c": "C horizon"}
 ANALYSED_HORIZONS = tuple(HORIZON_TITLES)
 
+# Labels given in the field that were left in the register, and the horizon that each stands for.
+FIELD_HORIZONS = {"b1": "b", "b/c": "b", "c1": "b", "b2": "c", "c2": "c"}
+
 # Samples left out of the figure of extractable carbon.
 EXCLUDED_FROM_CARBON_SHARE = (127, 98)
 
@@ -40,3 +44,25 @@ PROTOCOLS = {
     "g4a": Protocol("A1:K55", 9, requires_horizon=True),
     "g4b": Protocol("A1:K19", 11, required_day=1.5, requires_horizon=True),
 }
+
+
+@dataclass(frozen=True)
+class LabConstants:
+    """The sizes of the laboratory's equipment and recipes, on which its results depend."""
+
+    core_volume_cm3: float = 79.52156404
+    hh_volume_l: float = 0.01
+    """Litres of solution in the hydroxylamine extraction."""
+    metal_dilution: float = 10.0
+    """How far that extract is diluted before its metals are measured."""
+    salt_volume_l: float = 0.05
+    """Litres of solution in the plain and fumigated salt extractions."""
+
+    def __post_init__(self) -> None:
+        if not all(0 < value < math.inf for value in astuple(self)):
+            raise ValueError(f"Volumes and dilutions must be positive numbers: {self}")
+
+
+STANDARD_CONSTANTS = LabConstants()
+# The constants of the revised laboratory protocol, with its larger corer.
+REVISED_CONSTANTS = LabConstants(core_volume_cm3=100.0, hh_volume_l=0.025, metal_dilution=20.0, salt_volume_l=0.04)
