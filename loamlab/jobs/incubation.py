@@ -6,14 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamlab.operators.joins import semi_join
-from loamlab.plans import incubation, kinetics, workbook_layouts
+from loamlab.operators.joins import anti_join, semi_join
+from loamlab.plans import found_layouts, incubation, kinetics, workbook_layouts
 from loamlab.plans.incubation import Incubation, curves_of, incubation_of
 from loamlab.plans.readings import CELL, current_cells, invalid_readings, unusable_readings, valid_readings
-from loamlab.session import run_together, small_table
+from loamlab.session import materialize, run_together, small_table
+from loamlab.sources.csv_tables import scan_csv, write_csv
 from loamlab.sources.deliveries import delivered_files
 from loamlab.sources.lab import Lab
 from loamlab.sources.tables import OutputFolder, SavedTable, id_ranges
+from loamlab.sources.workbooks import scan_workbooks
 
 _JAR_DAY = [*CELL, "batch_id", "unique_id"]
 
@@ -82,6 +84,50 @@ def incubation_workbook_summary(
     return curves.read()
 
 
+def incubation_layout_intake(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    loose_files: bool = False,
+    layouts: str | None = None,
+    file_id: int | None = None,
+) -> DataFrame:
+    """Save the curves of respiration workbooks of any protocol, finding each one's layout in the file itself.
+
+    The layouts are saved too, and exported to `intake_layouts_csv`. To correct some, edit their lines and pass
+    that CSV file as `layouts`. Only the rows of the files that are read, or of the one with `file_id`, are
+    replaced. Files that cannot be read go to `intake_problems`. Returns a line on each saved file.
+    """
+    files = delivered_files(spark, input_dir, ["respiration"], loose_files)
+    files = files if file_id is None else files.where(f"file_id = {file_id:d}")
+    sheets = workbook_layouts.JAR_SHEET, workbook_layouts.CO2_SHEET
+    rows, unreadable = scan_workbooks(files, sheets, booleans=False)
+    found = found_layouts.find_layouts(anti_join(files, unreadable, ["file_id"], match_nulls=False), rows)
+    if layouts:
+        edited = scan_csv(spark, layouts, {"file_path": "string", **found_layouts.LAYOUT})
+        found = found_layouts.override_layouts(found, edited)
+    found, output, keys = materialize(found), OutputFolder(spark, output_dir), files.select("file_id")
+    by_file = id_ranges(keys, "file_id")
+
+    def save(name: str, new_rows: DataFrame) -> DataFrame:
+        table = output.table(name, by_file)
+        table.replace_keys(keys, new_rows)
+        return table.read()
+
+    def save_layouts() -> DataFrame:
+        write_csv(all_layouts := save("intake_layouts", found), f"{output.path}/intake_layouts_csv")
+        return all_layouts
+
+    steps = {
+        "curves": lambda: save("intake_curves", found_layouts.curves_by_layout(rows, found)),
+        "layouts": save_layouts,
+        "problems": lambda: save("intake_problems", unreadable),
+    }
+    saved = run_together(spark, steps)
+    return found_layouts.intake_report(saved["layouts"], saved["curves"])
+
+
 def mineralization_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the carbon respired between readings: per jar, per gram of soil and per gram of soil carbon.
 

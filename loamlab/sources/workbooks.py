@@ -8,7 +8,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,12 +16,11 @@ from pyspark.sql.types import StructType
 from loamlab.functions.cleaning import header_key, unless_missing
 from loamlab.functions.parsing import whole_value
 from loamlab.operators.columns import stack
-from loamlab.operators.joins import left_join
 from loamlab.session import materialize, shipped
 from loamlab.sources.csv_tables import typed
 from loamlab.sources.folders import scan_files
 from loamlab.sources.schemas import Schema
-from loamlab.sources.xlsx import ROW_SCHEMA, column_number, unpack_batches
+from loamlab.sources.xlsx import ROW_SCHEMA, Wanted, column_number, unpack_batches
 
 
 class Workbooks(NamedTuple):
@@ -55,14 +54,15 @@ WHOLE_SHEET = CellRange()
 _DAY_ZERO = date(1899, 12, 30)
 
 
-def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = ()) -> Workbooks:
+def scan_workbooks(files: DataFrame, sheets: Sequence[int | str] = (), *, booleans: bool = True) -> Workbooks:
     """Unpack the given sheets, by name or by position from 1, or else all.
 
-    Each file is opened once, by a task. Formulas give their cached results.
+    Each file is opened once, by a task. Formulas give their cached results. With `booleans`, TRUE
+    and FALSE are the numbers 1 and 0, and otherwise text.
     """
     described = files.select(files.colRegex("`file_id|file_path|protocol`"))
     schema = StructType(described.schema.fields + from_arrow_schema(ROW_SCHEMA).fields)
-    unpack = partial(shipped(unpack_batches), sheets=tuple(sheets))
+    unpack = partial(shipped(unpack_batches), wanted=Wanted(tuple(sheets), booleans))
     unpacked = materialize(files.select(*described.columns, "file_bytes").mapInArrow(unpack, schema))
     return Workbooks(
         rows=unpacked.where("reason IS NULL").drop("reason"),
@@ -84,6 +84,14 @@ def sheet_cells(rows: DataFrame, within: CellRange = WHOLE_SHEET) -> DataFrame:
     return in_rows.where(F.col("column_no").between(within.left, within.right))
 
 
+def from_header_row(value: Column, row_no: int | Column = 1) -> Column:
+    """On every row of a file's sheet, what `value` is in its header row.
+
+    This shuffles the rows by file, and all later steps whose keys include the file get by without a shuffle.
+    """
+    return F.first(F.when(F.col("row_no") == row_no, value), ignorenulls=True).over(Window.partitionBy("file_id"))
+
+
 def sheet_table(rows: DataFrame, headers: Mapping[str, Collection[str]], within: CellRange = WHOLE_SHEET) -> DataFrame:
     """Read one sheet per file as a table, with a `sheet_row` for each row below the range's first.
 
@@ -91,17 +99,17 @@ def sheet_table(rows: DataFrame, headers: Mapping[str, Collection[str]], within:
     Each column is a struct of the cell's `number` and `text`; absent and error cells have neither.
     """
     in_range = F.map_filter("texts", lambda place, _: place.between(within.left, within.right))
+    names = F.when(F.col("row_no") == within.top, F.transform_values(in_range, lambda _, text: header_key(text)))
     places = []
     for name, accepted in headers.items():
         listed = ", ".join(repr(header.lower()) for header in accepted)
         places.append(f"array_min(map_keys(map_filter(names, (_, name) -> name IN ({listed})))) AS {name}")
-    layouts = (
-        rows.where(F.col("row_no") == within.top)
-        .withColumn("names", F.transform_values(in_range, lambda _, text: header_key(text)))
-        .selectExpr("file_id", f"struct({', '.join(places)}) AS places")
+    body = (
+        rows.where(F.col("row_no").between(within.top, within.bottom))
+        .withColumn("names", names)
+        .withColumn("places", from_header_row(F.expr(f"struct({', '.join(places)})"), within.top))
+        .where(F.col("row_no") > within.top)
     )
-    below = rows.where(F.col("row_no").between(within.top + 1, within.bottom))
-    body = left_join(below, layouts, ["file_id"], match_nulls=False)
     cells = [f"struct(numbers[places.{name}] AS number, texts[places.{name}] AS text) AS {name}" for name in headers]
     return body.select(body.colRegex("`file_id|protocol`"), *map(F.expr, ["row_no AS sheet_row", *cells]))
 

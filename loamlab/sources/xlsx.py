@@ -8,7 +8,8 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -41,12 +42,19 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], sheets: Sequence[int | str]) -> Iterator[pa.RecordBatch]:
+class Wanted(NamedTuple):
+    """The sheets to unpack, by name or position, or else all; and whether TRUE and FALSE count as 1 and 0."""
+
+    sheets: tuple[int | str, ...]
+    booleans: bool
+
+
+def unpack_batches(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:
     """Turn each file's `file_bytes` into its sheets' rows. An unreadable file gives one row with a `reason`."""
     for batch in batches:
         files, owners, rows = batch.drop_columns("file_bytes"), [], []
         for index, content in enumerate(batch["file_bytes"]):
-            rows.append(_rows_or_reason(content.as_py(), sheets))
+            rows.append(_rows_or_reason(content.as_py(), wanted))
             owners += [index] * len(rows[-1])
             if owners and (len(owners) >= _ROWS_PER_BATCH or index == len(batch) - 1):
                 columns = [*files.take(owners).columns, *pa.concat_arrays(rows).flatten()]
@@ -62,14 +70,14 @@ def column_number(letters: str) -> int:
     return number
 
 
-def _rows_or_reason(content: bytes | None, sheets: Sequence[int | str]) -> pa.StructArray:
+def _rows_or_reason(content: bytes | None, wanted: Wanted) -> pa.StructArray:
     try:
-        return pa.array(_workbook_rows(content, sheets), pa.struct(ROW_SCHEMA))
+        return pa.array(_workbook_rows(content, wanted), pa.struct(ROW_SCHEMA))
     except _DAMAGE as error:
         return pa.array([{"reason": str(error) or type(error).__name__}], pa.struct(ROW_SCHEMA))
 
 
-def _workbook_rows(content: bytes | None, sheets: Sequence[int | str]) -> list[tuple]:
+def _workbook_rows(content: bytes | None, wanted: Wanted) -> list[tuple]:
     if not content:
         raise ValueError("File is empty")
     archive = zipfile.ZipFile(io.BytesIO(content))
@@ -84,16 +92,17 @@ def _workbook_rows(content: bytes | None, sheets: Sequence[int | str]) -> list[t
     for sheet_no, tab in enumerate(tabs, 1):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
         found |= {sheet_no, attributes["name"]}
-        if not sheets or sheet_no in sheets or attributes["name"] in sheets:
+        if not wanted.sheets or sheet_no in wanted.sheets or attributes["name"] in wanted.sheets:
             with archive.open(members[attributes["id"]]) as sheet:
-                rows += [(sheet_no, attributes["name"], *row, None) for row in _sheet_rows(sheet, strings)]
-    for wanted in sheets:
-        if wanted not in found:
-            raise ValueError(f"Workbook has no sheet {wanted!r}")
+                filled = _sheet_rows(sheet, strings, wanted.booleans)
+                rows += [(sheet_no, attributes["name"], *row, None) for row in filled]
+    for name in wanted.sheets:
+        if name not in found:
+            raise ValueError(f"Workbook has no sheet {name!r}")
     return rows
 
 
-def _sheet_rows(sheet: io.IOBase, strings: list[str]) -> Iterator[tuple]:
+def _sheet_rows(sheet: io.IOBase, strings: list[str], booleans: bool) -> Iterator[tuple]:
     row_no = 0
     for _, row in ElementTree.iterparse(sheet):
         if not row.tag.endswith("}row"):
@@ -104,7 +113,7 @@ def _sheet_rows(sheet: io.IOBase, strings: list[str]) -> Iterator[tuple]:
         for cell in row:
             address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             column_no = column_number(address.rstrip("0123456789")) if address else column_no + 1
-            if kind in ("n", "b"):
+            if kind == "n" or (kind == "b" and booleans):
                 if value and math.isfinite(number := float(value)):
                     numbers[column_no] = number
             elif kind == "s":
