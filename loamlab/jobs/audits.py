@@ -54,7 +54,7 @@ def unlinked_sequencing_runs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def texture_class_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List particle size results whose reported texture class contradicts the texture triangle."""
+    """List particle size results whose texture class is missing, contradicts the triangle or cannot be checked."""
     return outside_lab.texture_class_check(Lab(spark, input_dir).as_written("particles"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loamlab.operators.columns import derive_columns
+from loamlab.operators.columns import derive_columns, drop_missing
 from loamlab.operators.joins import attach_key
 from loamlab.sources.lab import SAMPLE_LABEL
 
@@ -50,13 +50,18 @@ def texture_table(particles: DataFrame, cores: DataFrame) -> DataFrame:
 
 
 def texture_class_check(particles: DataFrame) -> DataFrame:
-    """The results whose reported class is missing or is not the one that their percentages give.
+    """Every result whose reported class cannot be confirmed from its percentages, with the `reason`.
 
-    Results whose percentages do not make a whole soil have no place in the triangle and are skipped.
+    Percentages that do not make a whole soil have no place in the triangle and give no `derived_class`.
     """
-    whole = particles.where("least(sand, silt, clay) >= 0 AND abs(sand + silt + clay - 100) <= 0.5")
+    is_whole = "least(sand, silt, clay) >= 0 AND abs(sand + silt + clay - 100) <= 0.5 + 1e-9"
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _TEXTURE_CLASSES.items())
-    classified = derive_columns(whole, derived_class=f"CASE {cases} END")
-    return classified.where("lower(trim(texture_class)) IS DISTINCT FROM lower(derived_class)").selectExpr(
-        "entry_id", *SAMPLE_LABEL, "sand", "silt", "clay", "texture_class AS reported_class", "derived_class"
+    checked = derive_columns(
+        particles.selectExpr("entry_id", *SAMPLE_LABEL, "sand", "silt", "clay", "texture_class AS reported_class"),
+        derived_class=f"IF({is_whole}, CASE {cases} END, NULL)",
+        reason="""CASE WHEN isnull(sand + silt + clay) THEN 'percentage missing'
+                       WHEN derived_class IS NULL THEN 'percentages make no whole soil'
+                       WHEN coalesce(trim(reported_class), '') = '' THEN 'class missing'
+                       WHEN lower(trim(reported_class)) != lower(derived_class) THEN 'other class' END""",
     )
+    return drop_missing(checked, ["reason"])

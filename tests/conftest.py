@@ -12,6 +12,8 @@ from loamlab.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        # Test jobs end before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.shuffle.partitions": "8",
