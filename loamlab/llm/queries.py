@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlab.llm import decontamination, language, line_dedup, near_dedup, packing, sharding, token_store, toxicity
+from loamlab.llm import (
+    chat,
+    decontamination,
+    language,
+    line_dedup,
+    merkle,
+    near_dedup,
+    packing,
+    sharding,
+    token_store,
+    toxicity,
+)
 from loamlab.session import scratch_folder
 
 PACKED_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -24,7 +35,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces of at most 2048 byte-level ids, with id 0 after each document and a checksum per piece."""
+    """The documents as pieces of at most 2048 byte-level ids, each document ending in id 0, with checksums."""
     pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -96,3 +107,28 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = toxicity.train_toxicity(docs, read_table(spark, input_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model, keep_text=False)
+
+
+def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans on which the loss is computed."""
+    return chat.format_conversations(read_table(spark, input_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's Merkle tree and its root."""
+    docs = read_table(spark, input_dir, "documents")
+    return merkle.fingerprint_documents(docs).select("doc_id", "fingerprint", "tree")
+
+
+JOBS = (
+    benchmark_leaks,
+    deduplicated_lines,
+    near_duplicates,
+    toxicity_scores,
+    document_languages,
+    document_fingerprints,
+    formatted_conversations,
+    document_shards,
+    packed_sequences,
+    stored_token_ids,
+)

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loamlab.session import materialize
+from loamlab.session import scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save_step(df: DataFrame) -> DataFrame:
-    """Write `df` to shared scratch space, and have Spark free the shuffle files behind it, which nothing needs now."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what `compute` returns to shared scratch space, where it survives lost executors, and scan it from there.
+
+    Nothing needs the scratch tables and shuffle files that led to it any longer, so they are freed at once.
+    """
+    path, was_releasing = f"{scratch_folder(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(df)
+        with scratch_scope():
+            outcome = compute()
+            outcome.write.parquet(path)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if not was_releasing:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+    return spark.read.schema(outcome.schema).parquet(path)
+
+
+def save_step(df: DataFrame) -> DataFrame:
+    """`save_outcome` for a table that is planned already."""
+    return save_outcome(df.sparkSession, lambda: df)
 
 
 def stow_columns(docs: DataFrame) -> DataFrame:
@@ -42,11 +52,6 @@ def exact_share(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A list as one literal, which costs the planner the same however long it is."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def number_rows(df: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each `key` from 0 without gaps, in a scrambled order that `identity` fixes.
 

@@ -23,6 +23,7 @@ from loamlab.llm.steps import save_step
 from loamlab.llm.tasks import Batches, Columns, ids_and_texts, key_groups, map_partitions
 from loamlab.llm.tokens import SharedTokenizer
 from loamlab.session import shuffle_partitions
+from loamlab.sources.folders import Folder
 
 FILE_TOKENS = 1 << 22
 _TOKENS_PER_BATCH = 1 << 20
@@ -44,6 +45,8 @@ def write_token_store(
     """
     spark = docs.sparkSession
     tokenizer, folder = SharedTokenizer(spark, tokenizer_path, end_id), _absolute(folder)
+    if Folder(spark, folder).has("manifest"):
+        raise FileExistsError(f"{folder} already holds a token store.")
 
     def write(batches: Batches) -> Iterator[Columns]:
         start = 0

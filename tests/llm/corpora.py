@@ -2,6 +2,8 @@
 
 import random
 import re
+from hashlib import sha256
+from itertools import groupby
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ def plain_tokenizer(path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def chat_digests(rows):
+    """What `audit_formatting` must say of rows of conversation id, turn, role and text."""
+    for conv_id in {row[0] for row in rows}:
+        own = [(turn is None, turn or 0, role or "", text or "") for of, turn, role, text in rows if of == conv_id]
+        turns = [row[2:] for row in sorted(own)]
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        hashes = [sha256(text.encode()).hexdigest() for text in (transcript, loss)]
+        yield conv_id, len(turns), hashes[0], len(loss), hashes[1], len(list(groupby(role for role, _ in turns)))
+
+
 class Babble(random.Random):
     """Random words, of which a few are common and most are rare."""
 

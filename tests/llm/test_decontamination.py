@@ -1,4 +1,5 @@
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -17,7 +18,8 @@ def brute_force(docs, items):
     item_sets = [(item_id, shingle_set(text)) for item_id, text in items]
     for doc_id, text in docs:
         own = shingle_set(text)
-        found = {item_id: len(item & own) / len(item) for item_id, item in item_sets if 5 * len(item & own) >= 4 * len(item)}
+        shares = {item_id: Fraction(len(item & own), len(item)) for item_id, item in item_sets}
+        found = {item_id: float(share) for item_id, share in shares.items() if share >= Fraction(4, 5)}
         yield doc_id, bool(found), max(found.values(), default=0.0), sorted(found)
 
 
@@ -40,13 +42,15 @@ def test_items_of_all_sizes_are_found_exactly_at_the_threshold(spark, block_byte
 
 
 def test_job_agrees_with_brute_force(spark, data_dir):
-    docs, items = ([tuple(row.values())[:2] for row in stored_rows(data_dir, name)] for name in ("documents", "benchmark"))
+    docs = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in stored_rows(data_dir, "benchmark")]
     assert_same_rows(queries.benchmark_leaks(spark, data_dir), brute_force(docs, items))
 
 
 def test_odd_rows_and_odd_items(spark, odd_docs):
     tail = LONG_TEXT[-300:].partition(" ")[2]
-    items = [(1, None), (2, ""), (3, "only"), (4, "“ONE line, only!”"), (4, "one line only"), (None, "has no id"), (7, tail)]
+    items = [(1, None), (2, ""), (3, "only"), (4, "“ONE line, only!”"), (4, "one line only")]
+    items += [(None, "has no id"), (7, tail)]
     docs = with_clashes(odd_docs, "found", "greatest", "containment")
     marked = mark_leaks(docs, table(spark, ITEMS, *items))
     assert_same_rows(marked.select("doc_id", "text", "found"), [(*row, "found") for row in ODD_ROWS])

@@ -9,13 +9,14 @@ from tests.llm.corpora import ODD_ROWS, Babble, documents, stored_rows, with_cla
 
 
 def brute_force(docs, threshold):
+    """For thresholds from 0.5, which no set can reach with one of over twice its size."""
     above, below = Fraction(str(threshold)).as_integer_ratio()
     earlier = set()
     for doc_id, text in sorted(docs):
         lines, kept = text.split("\n"), []
         for line in lines:
             own = frozenset(words_of(line))
-            sized = (other for other in earlier if below * min(len(own), len(other)) >= above * max(len(own), len(other)))
+            sized = (other for other in earlier if len(other) <= 2 * len(own) <= 4 * len(other))
             if not own or not any(below * len(own & other) >= above * len(own | other) for other in sized):
                 kept.append(line)
             earlier.add(own)
@@ -29,7 +30,8 @@ def test_agrees_with_comparing_all_pairs(spark, threshold, shard_entries):
 
     def line():
         seed = babble.choice(seeds)
-        return " ".join(babble.choice([babble.edited(seed, babble.randrange(2 + len(seed) // 3)), babble.words(7, 12), []]))
+        near_copy = babble.edited(seed, babble.randrange(2 + len(seed) // 3))
+        return " ".join(babble.choice([near_copy, babble.words(7, 12), []]))
 
     docs = [(doc_id, "\n".join(line() for _ in range(8))) for doc_id in babble.sample(range(-500, 500), 250)]
     cleaned = dedup_lines(documents(spark, docs), threshold=threshold, counter_bits=14, shard_entries=shard_entries)
