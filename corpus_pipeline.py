@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from loamlab.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from loamlab.llm.queries import PACKED_COLUMNS, document_pieces, read_table
-from loamlab.llm.steps import restore_columns, stow_columns
-from loamlab.session import scratch_folder, scratch_scope
+from loamlab.llm.steps import restore_columns, save_outcome, stow_columns
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that resemble earlier ones and update `n_chars`. A document that loses all its words is dropped."""
+    """Take out lines that resemble earlier ones and update `n_chars`. A document that loses every word goes."""
     cleaned = line_dedup.dedup_lines(stow_columns(docs))
     kept = restore_columns(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")))
     if "n_chars" not in docs.columns:
@@ -56,12 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet, and the stage's own scratch tables removed."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/rows")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/rows")
-    return docs
+    """Apply the stages to `documents`. Each one's result is written as Parquet and read again by the next."""
+    return _result_of(len(STAGES), spark, sf_dir)
+
+
+def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first `stages` leave. Once it is written, all scratch tables that led to it are removed."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    return save_outcome(spark, lambda: stage(spark, _result_of(stages - 1, spark, sf_dir), sf_dir))
