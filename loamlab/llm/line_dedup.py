@@ -24,7 +24,8 @@ from loamlab.llm.arrays import is_similar, let
 from loamlab.llm.prefix_filter import bitmaps, prefixes
 from loamlab.llm.prefix_join import SHARD_ENTRIES, PrefixJoin
 from loamlab.llm.ragged import Ragged
-from loamlab.llm.steps import exact_share, save_step
+from loamlab.llm.sieve import Sieve
+from loamlab.llm.steps import exact_share, save_outcome, save_step
 from loamlab.llm.tasks import (
     PARCELS,
     Batches,
@@ -66,8 +67,8 @@ def dedup_lines(
     Neither changes the result.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    repeats = _repeated_lines(texts, exact_share(threshold), counter_bits, shard_entries)
-    removals = save_step(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("removed")))
+    share = exact_share(threshold)
+    removals = save_outcome(docs.sparkSession, lambda: _repeated_lines(texts, share, counter_bits, shard_entries))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -95,7 +96,8 @@ def _repeated_lines(texts: DataFrame, share: Fraction, counter_bits: int, shard_
     matched = _matched_sets(texts, sets, share, shard_entries).withColumn("is_matched", F.lit(True))
     repeated = sets.join(matched, "set_id", "left").where("is_matched OR copies > 1")
     occurrences = lines.join(repeated.select(*_DIGEST, "first", "is_matched"), _DIGEST)
-    return occurrences.where("is_matched OR struct(doc_id, text_hash, line) > first")
+    repeats = occurrences.where("is_matched OR struct(doc_id, text_hash, line) > first")
+    return repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("removed"))
 
 
 def _rarity(texts: DataFrame, counter_bits: int) -> np.ndarray:
@@ -181,14 +183,14 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, share: Fraction
     """The later sets of those pairs that are truly similar. Only now, and only for these, are tokens fetched."""
     pairs = save_step(pairs.select("later", "earlier").distinct())
     places = sets.join(pairs.select(F.explode(F.array("later", "earlier")).alias("set_id")).distinct(), "set_id")
-    wanted = places.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("set_id", "first.line")).alias("wanted")
-    )
+    by_document = places.groupBy("first.doc_id", "first.text_hash")
+    wanted = save_step(by_document.agg(F.collect_list(F.struct("set_id", "first.line")).alias("wanted")))
 
     def tokens_of(lines: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["set_id"], _tokens(lines[one["line"]])))
 
-    fetched = _join_by_document(texts, save_step(wanted), "inner").select(F.inline(let(F.split("text", "\n"), tokens_of)))
+    likely = Sieve(wanted, F.col("text_hash")).sift(texts, F.col("text_hash"))
+    fetched = _join_by_document(likely, wanted, "inner").select(F.inline(let(F.split("text", "\n"), tokens_of)))
     tokens = save_step(fetched.toDF("set_id", "tokens").dropDuplicates(["set_id"]))
     both = pairs.join(tokens.toDF("later", "one"), "later").join(tokens.toDF("earlier", "other"), "earlier")
     similar = both.groupBy(F.col("later").alias("set_id")).agg(

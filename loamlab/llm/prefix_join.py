@@ -7,7 +7,7 @@ which count as different tokens, so no bucket is large and a family of near copi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import chain
 from typing import NamedTuple
@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlab.llm.prefix_filter import ENTRY, Candidates, PrefixIndex
-from loamlab.llm.ragged import Ragged, portions, ranges
+from loamlab.llm.ragged import Ragged, portions
+from loamlab.llm.sieve import Sieve
+from loamlab.llm.steps import save_step
 from loamlab.llm.tasks import PARCELS, Batches, Columns, deliver, key_groups, map_partitions, parcels, unwrap
 from loamlab.llm.words import mix
 from loamlab.session import shuffle_partitions
@@ -74,14 +76,14 @@ class PrefixJoin:
             for entries in map(_entries, batches):
                 yield {"later": np.unique(entries["set_id"][shards.of(entries["token"]) > 1])}
 
-        votes = map_partitions(deliver(self._parcels(self._sets, to_every_shard=False)), join, _VOTES)
+        votes = map_partitions(deliver(self._to_own_shard()), join, _VOTES)
         if len(shards.tokens):
             unfinished = map_partitions(self._sets, sharded, "later long").withColumn("is_partial", F.lit(True))
             votes = votes.unionByName(unfinished, allowMissingColumns=True)
         return _count_votes(votes)
 
     def all_pairs_of(self, set_ids: DataFrame) -> DataFrame:
-        """Every candidate of some sets. Their entries visit all shards, and stream past each bucket's index."""
+        """Every candidate of some sets. Their entries visit all shards and stream past an index of their tokens."""
         share = self._share
 
         def join(batches: Batches) -> Iterator[Columns]:
@@ -96,18 +98,36 @@ class PrefixJoin:
                         for found in index.candidates(probes):
                             yield _votes(probes, found, np.zeros(len(found.probe), bool))
 
-        indexed = self._parcels(self._sets, to_every_shard=False).withColumn("is_probe", F.lit(0))
-        probing = self._parcels(self._sets.join(set_ids, "set_id", "semi"), to_every_shard=True)
-        both = deliver(indexed.union(probing.withColumn("is_probe", F.lit(1))), "is_probe")
-        return _count_votes(map_partitions(both, join, _VOTES))
+        def tokens(batches: Batches) -> Iterator[Columns]:
+            for entries in map(_entries, batches):
+                yield {"token": np.unique(entries["token"])}
+
+        asking = save_step(self._sets.join(set_ids, "set_id", "semi"))
+        is_asked = Sieve(map_partitions(asking, tokens, "token long"), F.col("token")).for_tasks()
+        indexed = self._to_own_shard(is_asked).withColumn("is_probe", F.lit(0))
+        both = indexed.union(self._to_every_shard(asking).withColumn("is_probe", F.lit(1)))
+        return _count_votes(map_partitions(deliver(both, "is_probe"), join, _VOTES))
+
+    def _to_own_shard(self, is_asked: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        shards, buckets = self._shards, self._buckets
+
+        def address(batches: Batches) -> Iterator[Columns]:
+            for entries in map(_entries, batches):
+                entries = entries[is_asked(entries["token"])] if is_asked else entries
+                own = mix(entries["set_id"].astype(np.uint64)) % shards.of(entries["token"]).view(np.uint64)
+                yield _parcels(entries, own, buckets)
+
+        return map_partitions(self._sets, address, PARCELS)
 
-    def _parcels(self, sets: DataFrame, *, to_every_shard: bool) -> DataFrame:
+    def _to_every_shard(self, sets: DataFrame) -> DataFrame:
         shards, buckets = self._shards, self._buckets
 
         def address(batches: Batches) -> Iterator[Columns]:
             for entries in map(_entries, batches):
-                for part in _in_shards(entries, shards.of(entries["token"]), to_every_shard):
-                    yield parcels(part, mix(part["token"].astype(np.uint64)) % buckets)
+                counts = shards.of(entries["token"])
+                for part in portions(counts, _BUCKET_ENTRIES):
+                    copies = Ragged.of_sizes(np.repeat(entries[part], counts[part]), counts[part])
+                    yield _parcels(copies.values, copies.places().view(np.uint64), buckets)
 
         return map_partitions(sets, address, PARCELS)
 
@@ -121,17 +141,10 @@ def _entries(sets: pa.RecordBatch) -> np.ndarray:
     return entries
 
 
-def _in_shards(entries: np.ndarray, counts: np.ndarray, to_every_shard: bool) -> Iterator[np.ndarray]:
-    """The entries with their tokens renamed for their own shard, or copied to every one. Shard 0 keeps the name."""
-    if not to_every_shard:
-        own = mix(entries["set_id"].astype(np.uint64)) % counts.view(np.uint64)
-        entries["token"] ^= mix(own).astype(np.uint32)
-        yield entries
-        return
-    for part in portions(counts, _BUCKET_ENTRIES):
-        copies = np.repeat(entries[part], counts[part])
-        copies["token"] ^= mix(ranges(np.zeros_like(counts[part]), counts[part]).view(np.uint64)).astype(np.uint32)
-        yield copies
+def _parcels(entries: np.ndarray, shard: np.ndarray, buckets: int) -> Columns:
+    """Rename each token for its shard, and address the entry by that name. Shard 0 keeps the name."""
+    entries["token"] ^= mix(shard).astype(np.uint32)
+    return parcels(entries, mix(entries["token"].astype(np.uint64)) % buckets)
 
 
 def _crowded_tokens(sets: DataFrame, shard_entries: int) -> _Shards:
