@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loamlab.operators.aggregates import summarise
-from loamlab.operators.joins import inner_join, left_join
+from loamlab.operators.joins import fan_in_join
 from loamlab.session import materialize, shipped
 
 
@@ -36,12 +36,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return left_join(edges, onward, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
+    return fan_in_join(edges, onward, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    tied = inner_join(edges, _lowest_neighbours(edges), ["node"])
+    tied = fan_in_join(edges, _lowest_neighbours(edges), ["node"])
     return tied.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 

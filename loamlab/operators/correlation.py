@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loamlab.functions.cleaning import quoted
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.blocks import Blocks
-from loamlab.operators.joins import inner_join
+from loamlab.operators.joins import fan_in_join
 from loamlab.session import materialize
 
 # Values that agree to nine decimals tie, so that floating-point noise does not decide a rank.
@@ -33,7 +33,7 @@ def column_correlations(df: DataFrame, by: Sequence[str], columns: Sequence[str]
         .withColumn("_level", F.rint(F.col("_value") * _RANK_RESOLUTION))
     )
     ranks = _ranks_by_partner(cells, by, len(columns))
-    ranked = inner_join(cells, ranks.hint("merge"), [*by, "_column", "_level"])
+    ranked = fan_in_join(cells, ranks.hint("merge"), [*by, "_column", "_level"], match_nulls=by)
     # A row has at most one cell per column, so it gives a bounded number of pairs.
     by_row = summarise(ranked, [*by, "_row"], _cells="collect_list(struct(_column, _value, _ranks))")
     both = by_row.selectExpr("*", "explode(_cells) AS _x").selectExpr("*", "explode(_cells) AS _y")

@@ -40,7 +40,7 @@ class JoinSource(NamedTuple):
     is_unique: bool = False
 
 
-class _RightSide(NamedTuple):
+class _Side(NamedTuple):
     table: DataFrame
     crowded: DataFrame | None = None
 
@@ -76,6 +76,21 @@ def fan_out_join(
     return _salted_join(left, *_find_crowds(JoinSource(right, by), match_nulls), by, match_nulls)
 
 
+def fan_in_join(
+    left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner", *, match_nulls: MatchNulls = False
+) -> DataFrame:
+    """An inner or left join in which one key may hold a large share of the left side's rows.
+
+    The left rows of a crowded key are salted, and its right rows are repeated for each salt. Spark would
+    split such a key by itself only if both sides were shuffled just for this join.
+    """
+    left, crowded = _find_crowds(JoinSource(left, by), match_nulls)
+    if crowded is None:
+        return _join(left, right, by, how, match_nulls)
+    salted = _with_own_salt(left, crowded), _with_every_salt(right, crowded)
+    return _join(*salted, [*by, "_salt"], how, match_nulls).drop("_salt")
+
+
 def semi_join(left: DataFrame, right: DataFrame, by: Sequence[str], *, match_nulls: MatchNulls = True) -> DataFrame:
     """The left rows that have a match."""
     return _join(left, select_columns(right, *by), by, "left_semi", match_nulls)
@@ -152,23 +167,31 @@ def _salted_join(
 ) -> DataFrame:
     if crowded is None:
         return _join(left, right.hint(strategy) if strategy else right, by, "left", match_nulls)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return _join(side, crowded, by, "left", match_nulls=True).withColumn("_salt", F.expr(salt)).drop("_salts")
-
-    every_salt = f"explode(coalesce(sequence(0, _salts - 1), array({_UNSALTED})))"
-    own_salt = f"coalesce(pmod(hash({', '.join(map(quoted, right.columns))}), _salts), {_UNSALTED})"
-    matches = salted(right, own_salt).withColumn("_is_match", F.lit(True)).hint("merge")
-    joined = _join(salted(left, every_salt), matches, [*by, "_salt"], "left", match_nulls)
+    matches = _with_own_salt(right, crowded).withColumn("_is_match", F.lit(True)).hint("merge")
+    joined = _join(_with_every_salt(left, crowded), matches, [*by, "_salt"], "left", match_nulls)
     # A crowded key has matches under some salts, so its copies under the other salts can go.
     return joined.where(f"_is_match OR _salt = {_UNSALTED}").drop("_salt", "_is_match")
 
 
+def _with_own_salt(side: DataFrame, crowded: DataFrame) -> DataFrame:
+    row_hash = f"hash({', '.join(map(quoted, side.columns))})"
+    return _with_salt(side, crowded, f"coalesce(pmod({row_hash}, _salts), {_UNSALTED})")
+
+
+def _with_every_salt(side: DataFrame, crowded: DataFrame) -> DataFrame:
+    return _with_salt(side, crowded, f"explode(coalesce(sequence(0, _salts - 1), array({_UNSALTED})))")
+
+
+def _with_salt(side: DataFrame, crowded: DataFrame, salt: str) -> DataFrame:
+    marked = _join(side, crowded, crowded.columns[:-1], "left", match_nulls=True)
+    return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+
 def _null_safe(by: Sequence[str], match_nulls: MatchNulls) -> Collection[str]:
     return by if match_nulls is True else match_nulls or ()
 
 
-def _find_crowds(source: JoinSource, match_nulls: MatchNulls) -> _RightSide:
+def _find_crowds(source: JoinSource, match_nulls: MatchNulls) -> _Side:
     """Look for keys with more rows than one task should join. Small tables are not sampled.
 
     A table that takes a shuffle to compute is saved first, so that sampling does not compute it twice.
@@ -176,7 +199,7 @@ def _find_crowds(source: JoinSource, match_nulls: MatchNulls) -> _RightSide:
     table, by, spark = source.table, source.keys, source.table.sparkSession
     most_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
     if source.is_unique or input_bytes(table) < most_rows * _BYTES_PER_CROWDED_ROW:
-        return _RightSide(table)
+        return _Side(table)
     table, fraction = rescannable(table), min(_SAMPLED_PER_CROWD / most_rows, 1.0)
     required = [key for key in by if key not in _null_safe(by, match_nulls)]
     sample = drop_missing(select_columns(table, *by), required).sample(fraction, seed=0)
@@ -184,7 +207,7 @@ def _find_crowds(source: JoinSource, match_nulls: MatchNulls) -> _RightSide:
     crowded = seen.where(f"_seen > {fraction * most_rows}").orderBy(F.desc("_seen")).drop("_seen")
     crowded = crowded.withColumn("_salts", F.lit(shuffle_partitions(spark)))
     keys = crowded.take(_MAX_CROWDED_KEYS)
-    return _RightSide(table, F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None)
+    return _Side(table, F.broadcast(small_table(spark, keys, crowded.schema)) if keys else None)
 
 
 def _shared_names(left: DataFrame, right: DataFrame) -> list[str]:

@@ -58,8 +58,8 @@ def override_layouts(found: DataFrame, edited: DataFrame) -> DataFrame:
     lines = edited.select("file_path", *LAYOUT).distinct()
     is_sound = f"""least(coalesce(last_jar_row, 0), coalesce(last_day_column, 0)) >= 1
                    AND coalesce(header_repairs, '') RLIKE r'^( *{_REPAIR} *(;|$))*$'"""
-    verdicts = summarise(lines, ["file_path"], is_usable=f"count(*) = 1 AND bool_and({is_sound})")
-    for line in verdicts.where("NOT is_usable").take(1):
+    checked = summarise(lines, ["file_path"], is_usable=f"count(*) = 1 AND bool_and({is_sound})")
+    for line in checked.where("NOT is_usable").take(1):
         raise ValueError(f"The layout of {line.file_path} is incomplete, unreadable or given in several ways.")
     overridden = inner_join(found.select("file_id", "file_path"), lines, ["file_path"])
     return anti_join(found, lines, ["file_path"]).unionByName(overridden)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.columns import derive_columns
-from loamlab.operators.joins import left_join
-from loamlab.session import materialize
+from loamlab.operators.joins import fan_in_join, left_join
 from loamlab.sources.lab import SAMPLE_LABEL
 from loamlab.study import FIELD_HORIZONS
 
@@ -40,12 +39,11 @@ def sample_metadata(samples: DataFrame, sites: DataFrame) -> DataFrame:
         depth_inches="bottom - horizon_top_inches",
         horizon_middle_inches="(horizon_top_inches + bottom) / 2",
     )
-    # Spark can split a site with very many samples only where it is joined to a plain table.
-    clashes = materialize(summarise(layers, SAMPLE_LABEL, label_clash="count(*) > 1").where("label_clash"))
+    clashes = summarise(layers, SAMPLE_LABEL, label_clash="count(*) > 1").where("label_clash")
     depths = summarise(layers, ["pedon_id"], total_depth_sampled_inches="max(bottom)")
     profiles = left_join(depths, sites.select("pedon_id", *_SITE_DESCRIPTORS), ["pedon_id"], match_nulls=False)
-    flagged = left_join(layers, clashes, SAMPLE_LABEL, match_nulls=False)
-    return left_join(flagged, materialize(profiles), ["pedon_id"], match_nulls=False).selectExpr(
+    flagged = fan_in_join(layers, clashes, SAMPLE_LABEL, "left")
+    return fan_in_join(flagged, profiles, ["pedon_id"], "left").selectExpr(
         *samples.columns,
         "relabelled",
         "label_clash IS TRUE AS label_clash",

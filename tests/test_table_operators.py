@@ -81,6 +81,15 @@ def test_crowded_keys_are_salted_with_the_same_result(left, right, tiny_crowds):
         assert_same_rows(joins.fan_out_join(left, crowded, ["id"], match_nulls=match_nulls), expected)
 
 
+def test_crowded_left_keys_are_spread_with_the_same_result(spark, tiny_crowds):
+    many = spark.range(300).selectExpr("nullif(greatest(id, 295), 299) AS key", "id")
+    few = table(spark, "key bigint, name string", (295, "crowd"), (295, "again"), (296, "one"), (None, "none"))
+    for how in ("inner", "left"):
+        joined = joins.fan_in_join(many, few, ["key"], how)
+        assert "_salt" in plan_of(joined)
+        assert_same_rows(joined, many.join(few, "key", how))
+
+
 def test_natural_join_needs_a_shared_column(left, right):
     joined = joins.natural_left_join(left.select("id", "place"), right.selectExpr("id AS ID", "v"))
     assert joined.columns == ["id", "place", "v"] and joined.count() == 4
