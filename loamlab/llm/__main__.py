@@ -20,7 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--input", required=True, help="folder of Parquet tables")
         command.add_argument("--output", required=True, help="folder of saved tables")
     options, spark = parser.parse_args(arguments), build_session()
-    result = OutputFolder(spark, options.output).save(options.job, getattr(queries, options.job)(spark, options.input))
+    job, output = getattr(queries, options.job), OutputFolder(spark, options.output)
+    files = {"store_dir": f"{output.path}/token_store"} if job is queries.stored_token_ids else {}
+    result = output.save(options.job, job(spark, options.input, **files))
     print(f"{options.job}: {result.count()} rows")
 
 

@@ -54,19 +54,22 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
     """Give each piece (`doc_id`, `piece`, `length`) its `sequence_id` and its `offset` there, both gapless from 0.
 
     Other columns are carried along; any of those two names is replaced. Repeated rows each get their own place, and
-    no pieces give no rows. A piece whose length is null or not from 1 to `capacity` cannot be placed and is refused.
-    The result does not depend on how the input is partitioned.
+    no pieces give no rows. A piece whose length is null or not from 1 to `capacity` gets null for both; `cut_pieces`
+    makes none such. The result does not depend on how the input is partitioned.
     """
-    rows = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", F.struct("*").alias("row"))
-    rows = save_step(rows)
-    places = small_table(pieces.sparkSession, _places(_histogram(rows, capacity)), _PLACES)
-    ranked = number_rows(rows, "length", ["doc_id", "piece"], "rank")
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    rows = save_step(pieces.drop("sequence_id", "offset").select("doc_id", "piece", length, F.struct("*").alias("row")))
+    counts = dict(rows.groupBy("length").count().collect())
+    histogram = np.array([counts.get(length, 0) for length in range(capacity + 1)], np.int64)
+    places = small_table(pieces.sparkSession, _places(histogram), _PLACES)
+    ranked = number_rows(rows.where("length IS NOT NULL"), "length", ["doc_id", "piece"], "rank")
     placed = ranked.join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
+    placed = placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
+    return placed.union(rows.where("length IS NULL").selectExpr("row.*", "NULL", "NULL")) if None in counts else placed
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -126,14 +129,6 @@ def _tighter_pair(unpacked: np.ndarray, smallest: int, gap: int) -> tuple[int, .
     return int(shorter[best]), int(longer[best])
 
 
-def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
-    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(fitting_length).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
-    return np.array([counts.get(length, 0) for length in range(capacity + 1)], np.int64)
-
-
 def _places(histogram: np.ndarray) -> Iterator[tuple[int, ...]]:
     """For each run of like bins and each length in them, which pieces of that length go there."""
     ranks: Counter[int] = Counter()

@@ -64,9 +64,11 @@ def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def stored_token_ids(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' ids to a scratch store, and read each one's place, length and checksum back from it."""
-    folder, tokenizer = scratch_folder(spark), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+def stored_token_ids(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' ids to a new token store, and read each one's place, length and checksum back from it."""
+    folder, tokenizer = store_dir or scratch_folder(spark), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     token_store.write_token_store(read_table(spark, input_dir, "documents"), folder, tokenizer, end_id=1)
     stored = token_store.read_token_store(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

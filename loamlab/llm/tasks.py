@@ -56,7 +56,15 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[tuple[pa
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         for rows in portions(sizes + _ROW_OVERHEAD_BYTES, limit):
-            yield batch[rows], batch["text"][rows].fill_null("").cast(pa.string())
+            yield batch[rows], _well_formed(batch["text"][rows].fill_null("").cast(pa.binary()))
+
+
+def _well_formed(texts: pa.BinaryArray) -> pa.StringArray:
+    """Spark lets strings hold bytes that are no UTF-8. Those are read as the replacement character."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
 def map_partitions(df: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:

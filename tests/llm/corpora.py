@@ -23,7 +23,7 @@ ODD_ROWS = [
     (6, "Quite different words here, über 9000 😀\nand 中文。第二句"),
     (None, "Has no id at all"),
     (None, None),
-    (-(2**62), "nul\x00byte and no break"),
+    (-(2**62), "nul\x00byte and no\xa0break"),
     (2**62, LONG_TEXT),
 ]
 

@@ -5,10 +5,11 @@ from loamlab.llm.queries import JOBS
 from loamlab.sources.tables import scan_table
 
 
-@pytest.mark.parametrize("name", ["document_fingerprints", "formatted_conversations"])
+@pytest.mark.parametrize("name", ["document_fingerprints", "formatted_conversations", "stored_token_ids"])
 def test_a_result_is_saved_under_the_jobs_name(spark, small_data_dir, tmp_path, capsys, name):
     main([name, "--input", small_data_dir, "--output", str(tmp_path)])
     assert capsys.readouterr().out == f"{name}: {scan_table(spark, tmp_path / name).count()} rows\n"
+    assert any(tmp_path.glob("token_store/*.dac")) == (name == "stored_token_ids")
 
 
 def test_every_job_explains_itself(capsys):

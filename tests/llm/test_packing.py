@@ -107,6 +107,7 @@ def test_empty_table(no_docs, byte_tokenizer):
     assert pack_pieces(cut_pieces(no_docs, byte_tokenizer)).collect() == []
 
 
-def test_pieces_that_cannot_fit_are_refused(spark):
-    with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(table(spark, PIECES, (1, 0, 11), (2, 0, 0), (3, 0, None), (4, 0, 10)), capacity=10)
+def test_pieces_that_cannot_fit_get_no_place(spark):
+    packed = pack_pieces(table(spark, PIECES, (1, 0, 11), (2, 0, 0), (3, 0, None), (4, None, 10)), capacity=10)
+    expected = [(1, None, None), (2, None, None), (3, None, None), (4, 0, 0)]
+    assert_same_rows(packed.select("doc_id", "sequence_id", "offset"), expected)

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer, normalizers
 from loamlab.llm.tokens import WordEncoder
 from tests.llm.corpora import plain_tokenizer
 
-SPACES = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()] + ["᠎", "​"]
-PARTS = [*SPACES, *"   \n\n", *"a É Σ ß İ 7 12 . ' 's 'll ́ 中 😀 \x00 the <|endoftext|>".split()]
+SPACES = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()] + ["\u180e", "\u200b"]
+PARTS = [*SPACES, *"   \n\n", *"a É Σ ß İ 7 12 . ' 's 'll \u0301 中 😀 \x00 the <|endoftext|>".split()]
 
 
 @pytest.mark.parametrize("name", ["byte_tokenizer", "word_tokenizer"])

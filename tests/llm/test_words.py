@@ -4,10 +4,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamlab.llm.ragged import Ragged, portions
+from loamlab.llm.tasks import text_slices
 from loamlab.llm.words import Words, shingles
 from tests.llm.corpora import shingles_of, words_of
 
-TEXTS = st.lists(st.text("abAB éÉ\n\t\x00 ", max_size=60), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("abAB éÉ\n\t\x00\xa0", max_size=60), min_size=1, max_size=6)
 
 
 def assert_one_to_one(hashes, items):
@@ -46,5 +47,11 @@ def test_sets_tell_apart_hashes_that_differ_only_in_their_last_bit():
     assert sets.to_lists().to_pylist() == [[8, 9], [], [8]]
 
 
+def test_bytes_that_are_no_utf8_are_replaced():
+    # Deliberately corrupted text, made up for the test.
+    batch = pa.record_batch({"text": pa.array([b"caf\xe9 au lait", None, b"fine"]).view(pa.string())})
+    assert [texts.to_pylist() for _, texts in text_slices(iter([batch]))] == [["caf\ufffd au lait", "", "fine"]]
+
+
 def test_portions_cover_everything_and_let_large_items_stand_alone():
     assert list(portions(np.array([2, 2, 9, 0, 3, 3]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
