@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from loamlab.llm.arrays import is_similar
 from loamlab.llm.ragged import Ragged
-from loamlab.llm.steps import exact_share, save_step
+from loamlab.llm.sieve import Sieve
+from loamlab.llm.steps import exact_share, save_outcome, save_step
 from loamlab.llm.superminhash import band_hashes, band_rows, signatures
 from loamlab.llm.tasks import Batches, Columns, describe_texts, ids_and_texts, key_groups, map_partitions
 from loamlab.llm.words import Words, least_overlap, set_digests, shingles
+from loamlab.operators.aggregates import summarise
 from loamlab.operators.components import connected_components
 
 TILE_DOCUMENTS = 128
@@ -50,21 +52,8 @@ def near_duplicate_groups(
     null. Rows that share an id are one document, linked through any of their texts. Other columns are ignored, and an
     empty table gives no rows. `tile_documents` bounds the work of one comparison and does not change the result.
     """
-    share, texts = exact_share(threshold), ids_and_texts(docs)
-    signed = save_step(_sign(texts, shingle_words, band_rows(threshold, miss_rate)))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    pools = save_step(_pool(linkable))
-    members = _shared_buckets(pools)
-    sets = save_step(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id").distinct(), shingle_words))
-
-    copies = linkable.join(pools.where("copies > 1").select(*_DIGEST, F.col("doc_id").alias("hub")), _DIGEST)
-    links = copies.select("doc_id", "hub").union(_links_to_hubs(members, sets, share))
-    groups = connected_components(links, "doc_id", "hub")
-    tiles = _tiles(_without_loners(members.where("n_members > 2"), sets, share, tile_documents), groups, tile_documents)
-    further = save_step(_links_in_tiles(tiles.join(sets, "doc_id"), share))
-    if not further.isEmpty():
-        groups = _merge(groups, connected_components(further, "one", "other"))
-    return _labelled(signed, groups).selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    settings = shingle_words, exact_share(threshold), band_rows(threshold, miss_rate), tile_documents
+    return save_outcome(docs.sparkSession, lambda: _group(ids_and_texts(docs), *settings))
 
 
 def remove_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -79,6 +68,24 @@ def remove_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     return first.where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _group(texts: DataFrame, shingle_words: int, share: Fraction, rows: int, tile_documents: int) -> DataFrame:
+    signed = save_step(_sign(texts, shingle_words, rows))
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    pools = save_step(_pool(linkable))
+    members = _shared_buckets(pools)
+    sets = save_step(_shingle_sets(texts, members.select("doc_id").distinct(), shingle_words))
+
+    copies = linkable.join(pools.where("copies > 1").select(*_DIGEST, F.col("doc_id").alias("hub")), _DIGEST)
+    links = copies.select("doc_id", "hub").union(_links_to_hubs(members, sets, share))
+    groups = connected_components(links, "doc_id", "hub")
+    tiles = _tiles(_without_loners(members.where("n_members > 2"), sets, share, tile_documents), groups, tile_documents)
+    further = save_step(_links_in_tiles(tiles.join(sets, "doc_id"), share))
+    if not further.isEmpty():
+        groups = _merge(groups, connected_components(further, "one", "other"))
+    labelled = _labelled(signed.select("doc_id", "n_shingles"), groups)
+    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
 def _sets_of(texts: pa.Array, shingle_words: int) -> Ragged:
     return shingles(Words.spaced(texts).hashes(), shingle_words).as_sets()
 
@@ -92,12 +99,15 @@ def _sign(texts: DataFrame, shingle_words: int, rows: int) -> DataFrame:
     return describe_texts(texts, sign, added, keep_text=False)
 
 
-def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _shingle_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """The whole sets of some documents. They outweigh the texts, so they are made again rather than kept for all."""
+
     def hashes(some_texts: pa.Array) -> Columns:
         sets = _sets_of(some_texts, shingle_words)
         return {"shingles": Ragged(sets.values.view(np.int64), sets.bounds).to_lists()}
 
-    return describe_texts(texts, hashes, "shingles array<long>", keep_text=False)
+    likely = Sieve(ids, F.xxhash64("doc_id")).sift(texts, F.xxhash64("doc_id"))
+    return describe_texts(likely.join(ids, "doc_id").distinct(), hashes, "shingles array<long>", keep_text=False)
 
 
 def _pool(signed: DataFrame) -> DataFrame:
@@ -129,7 +139,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, share: Fraction, tile_d
         return members
     theirs = sets.join(members.where(in_large).select("doc_id").distinct(), "doc_id")
     held = theirs.select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(*[F.min(name).alias(name) for name in ("doc_id", "n_shingles")], F.count("*").alias("n"))
+    holders = summarise(held, ["shingle"], n="count(*)", doc_id="min(doc_id)", n_shingles="min(n_shingles)")
     private = holders.where("n = 1").groupBy("doc_id", "n_shingles").count()
     loners = private.where(f"(n_shingles - count) * {share.denominator} < n_shingles * {share.numerator}L")
     # Private shingles are counted by id, so an id with several texts is left in.
@@ -144,7 +154,7 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, groups: DataFrame, tile_documents: int) -> DataFrame:
-    """Lay each unsettled bucket out as a grid: outsiders probe along its rows, all members are targets in its columns."""
+    """Lay each unsettled bucket out as a grid: outsiders are probes by row, and all members targets by column."""
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT)
     labelled = save_step(_labelled(members, groups).select("bucket", "doc_id", "component_id", weight.alias("weight")))
     parts = labelled.groupBy("bucket", "component_id").agg(F.sum("weight").alias("weight"))
