@@ -24,7 +24,7 @@ from loamlab.llm.arrays import is_similar, let
 from loamlab.llm.prefix_filter import bitmaps, prefixes
 from loamlab.llm.prefix_join import SHARD_ENTRIES, PrefixJoin
 from loamlab.llm.ragged import Ragged
-from loamlab.llm.sieve import Sieve
+from loamlab.llm.sieve import Sieve, sifted_join
 from loamlab.llm.steps import exact_share, save_outcome, save_step
 from loamlab.llm.tasks import (
     PARCELS,
@@ -39,6 +39,7 @@ from loamlab.llm.tasks import (
     unwrap,
 )
 from loamlab.llm.words import Words, set_digests
+from loamlab.operators.joins import fan_in_join
 
 COUNTER_BITS = 22
 _STRIPE_BITS = 13
@@ -93,10 +94,12 @@ def dedup_lines(
 def _repeated_lines(texts: DataFrame, share: Fraction, counter_bits: int, shard_entries: int) -> DataFrame:
     lines = save_step(_describe_lines(texts, _rarity(texts, counter_bits), share))
     sets = save_step(_pool(lines))
-    matched = _matched_sets(texts, sets, share, shard_entries).withColumn("is_matched", F.lit(True))
-    repeated = sets.join(matched, "set_id", "left").where("is_matched OR copies > 1")
-    occurrences = lines.join(repeated.select(*_DIGEST, "first", "is_matched"), _DIGEST)
-    repeats = occurrences.where("is_matched OR struct(doc_id, text_hash, line) > first")
+    matched = sifted_join(sets, _matched_sets(texts, sets, share, shard_entries), "set_id")
+    copied = sets.where("copies > 1").select(*_DIGEST, F.col("first").alias("spared"))
+    repeated = save_step(copied.unionByName(matched.select(_DIGEST), allowMissingColumns=True))
+    places, digest = lines.select(*_DIGEST, "doc_id", "text_hash", "line"), F.col(_DIGEST[0])
+    occurrences = fan_in_join(Sieve(repeated, digest).sift(places, digest), repeated, _DIGEST)
+    repeats = occurrences.where("spared IS NULL OR struct(doc_id, text_hash, line) > spared")
     return repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("removed"))
 
 
@@ -182,7 +185,7 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, share: Fraction, shard_entr
 def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """The later sets of those pairs that are truly similar. Only now, and only for these, are tokens fetched."""
     pairs = save_step(pairs.select("later", "earlier").distinct())
-    places = sets.join(pairs.select(F.explode(F.array("later", "earlier")).alias("set_id")).distinct(), "set_id")
+    places = sifted_join(sets, pairs.selectExpr("explode(array(later, earlier)) AS set_id").distinct(), "set_id")
     by_document = places.groupBy("first.doc_id", "first.text_hash")
     wanted = save_step(by_document.agg(F.collect_list(F.struct("set_id", "first.line")).alias("wanted")))
 
@@ -192,7 +195,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, share: Fraction
     likely = Sieve(wanted, F.col("text_hash")).sift(texts, F.col("text_hash"))
     fetched = _join_by_document(likely, wanted, "inner").select(F.inline(let(F.split("text", "\n"), tokens_of)))
     tokens = save_step(fetched.toDF("set_id", "tokens").dropDuplicates(["set_id"]))
-    both = pairs.join(tokens.toDF("later", "one"), "later").join(tokens.toDF("earlier", "other"), "earlier")
+    both = fan_in_join(pairs, tokens.toDF("earlier", "one"), ["earlier"]).join(tokens.toDF("later", "other"), "later")
     similar = both.groupBy(F.col("later").alias("set_id")).agg(
         F.max(is_similar(F.col("one"), F.col("other"), share)).alias("is_similar")
     )

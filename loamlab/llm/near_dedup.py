@@ -3,7 +3,7 @@
 The groups are those that verifying every pair of every bucket would give, but pairs are never listed:
 
 1. Documents with equal shingle sets are pooled, and only the first of each pool enters the buckets.
-2. Each member of a bucket is verified against the bucket's lowest id, which joins most near copies in linear time.
+2. Each member of a bucket is verified against its most central one, which joins most near copies in linear time.
 3. Where a bucket still spans several groups, the members outside its largest group are verified against all the
    others. That is done in tiles of bounded size, which report only links that join two groups.
 """
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from loamlab.llm.arrays import is_similar
 from loamlab.llm.ragged import Ragged
-from loamlab.llm.sieve import Sieve
+from loamlab.llm.sieve import sifted_join
 from loamlab.llm.steps import exact_share, save_outcome, save_step
 from loamlab.llm.superminhash import band_hashes, band_rows, signatures
 from loamlab.llm.tasks import Batches, Columns, describe_texts, ids_and_texts, key_groups, map_partitions
 from loamlab.llm.words import Words, least_overlap, set_digests, shingles
 from loamlab.operators.aggregates import summarise
 from loamlab.operators.components import connected_components
+from loamlab.operators.joins import fan_in_join
 
 TILE_DOCUMENTS = 128
 _SHINGLES_PER_DOCUMENT = 2048
@@ -75,7 +76,8 @@ def _group(texts: DataFrame, shingle_words: int, share: Fraction, rows: int, til
     members = _shared_buckets(pools)
     sets = save_step(_shingle_sets(texts, members.select("doc_id").distinct(), shingle_words))
 
-    copies = linkable.join(pools.where("copies > 1").select(*_DIGEST, F.col("doc_id").alias("hub")), _DIGEST)
+    originals = pools.where("copies > 1").select(*_DIGEST, F.col("doc_id").alias("hub"))
+    copies = fan_in_join(linkable.select(*_DIGEST, "doc_id"), originals, _DIGEST)
     links = copies.select("doc_id", "hub").union(_links_to_hubs(members, sets, share))
     groups = connected_components(links, "doc_id", "hub")
     tiles = _tiles(_without_loners(members.where("n_members > 2"), sets, share, tile_documents), groups, tile_documents)
@@ -106,8 +108,7 @@ def _shingle_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataF
         sets = _sets_of(some_texts, shingle_words)
         return {"shingles": Ragged(sets.values.view(np.int64), sets.bounds).to_lists()}
 
-    likely = Sieve(ids, F.xxhash64("doc_id")).sift(texts, F.xxhash64("doc_id"))
-    return describe_texts(likely.join(ids, "doc_id").distinct(), hashes, "shingles array<long>", keep_text=False)
+    return describe_texts(sifted_join(texts, ids, "doc_id").distinct(), hashes, "shingles array<long>", keep_text=False)
 
 
 def _pool(signed: DataFrame) -> DataFrame:
@@ -117,15 +118,18 @@ def _pool(signed: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(pools: DataFrame) -> DataFrame:
-    """The members of every bucket that has several, with their number and their lowest id, the `hub`."""
+    """The members of every bucket that has several. A document's `company` adds up the sizes of all its buckets."""
     members = pools.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_members"))
-    return save_step(members.join(save_step(buckets.where("n_members > 1")), "bucket"))
+    sizes = save_step(summarise(members, ["bucket"], n_members="count(*)").where("n_members > 1"))
+    company = F.sum("n_members").over(Window.partitionBy("doc_id"))
+    return save_step(fan_in_join(members, sizes, ["bucket"]).withColumn("company", company))
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    pairs = members.where("doc_id > hub").select("doc_id", "hub").distinct()
-    both = pairs.join(sets.toDF("doc_id", "one"), "doc_id").join(sets.toDF("hub", "other"), "hub")
+    """A bucket's hub is its member with the most company: as a rule, the text from which the others were made."""
+    hubs = save_step(summarise(members, ["bucket"], hub="max_by(doc_id, (company, doc_id))"))
+    pairs = fan_in_join(members, hubs, ["bucket"]).where("doc_id != hub").select("doc_id", "hub").distinct()
+    both = fan_in_join(pairs, sets.toDF("hub", "one"), ["hub"]).join(sets.toDF("doc_id", "other"), "doc_id")
     return both.where(is_similar(F.col("one"), F.col("other"), share)).select("doc_id", "hub")
 
 
@@ -163,7 +167,7 @@ def _tiles(members: DataFrame, groups: DataFrame, tile_documents: int) -> DataFr
         F.ceil((F.sum("weight") - F.max("weight")) / tile_documents).alias("n_rows"),
         F.ceil(F.sum("weight") / tile_documents).alias("n_columns"),
     )
-    placed = labelled.join(save_step(grids.where("n_rows > 0")), "bucket").selectExpr(
+    placed = fan_in_join(labelled, save_step(grids.where("n_rows > 0")), ["bucket"]).selectExpr(
         "*",
         "IF(component_id = largest, NULL, pmod(xxhash64(doc_id), n_rows)) AS own_row",
         "pmod(xxhash64(doc_id), n_columns) AS own_column",
@@ -210,5 +214,5 @@ def _joining_links(tile: pa.RecordBatch, share: Fraction) -> Iterator[tuple[int,
 
 def _merge(groups: DataFrame, merged_roots: DataFrame) -> DataFrame:
     """Move every node on to the root that its own root has been joined to."""
-    moved = groups.join(merged_roots.toDF("root", "new_root"), "root", "left")
+    moved = fan_in_join(groups, merged_roots.toDF("root", "new_root"), ["root"], "left")
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged_roots)

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 20_000
-_TOLERANCE = 1e-3
+_MAX_SWEEPS = 2_000
+# The gain per example below which a sweep over all weights is the last.
+_TOLERANCE = 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -26,6 +27,12 @@ class SparseRows(NamedTuple):
         """The transposed matrix times a vector."""
         return np.bincount(self.columns, self.values * factors[self.rows], n_columns)
 
+    def by_column(self, n_columns: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values of each column's entries."""
+        order = np.argsort(self.columns, kind="stable")
+        entries = np.split(order, np.searchsorted(self.columns[order], np.arange(1, n_columns)))
+        return [(self.rows[own], self.values[own].astype(np.float64)) for own in entries]
+
 
 class Penalties(NamedTuple):
     """The cost of a weight, of half its square, and per example that of the mean squared logit change in a pair."""
@@ -47,31 +54,27 @@ def fit(
 
     A row of `changes` is the difference between the features of a sentence and of its counterfactual, and `shares`
     says which part of all pairs it stands for. The other weights are never negative, so harmless words cannot be added
-    to outweigh harmful ones. The method is projected gradient descent with Nesterov's momentum and adaptive restarts.
+    to outweigh harmful ones. The method is coordinate descent by short Newton steps, steepest weights first.
     """
-    is_penalised = np.arange(n_columns) > 0
+    weights, logits, gaps = np.zeros(n_columns), np.zeros(examples.n_rows), np.zeros(changes.n_rows)
     pair_costs = 2 * costs.pairing * examples.n_rows * shares
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        of_loss = examples.transposed_times(sigmoid(examples.times(weights)) - labels, n_columns)
-        of_pairs = changes.transposed_times(pair_costs * changes.times(weights), n_columns)
-        return of_loss + of_pairs + is_penalised * (costs.lasso + costs.ridge * weights)
-
-    curvature = _curvature(examples, 0.25, n_columns) + _curvature(changes, pair_costs, n_columns) + costs.ridge
-    floor = np.where(is_penalised, 0.0, -np.inf)
-    weights = ahead = np.zeros(n_columns)
-    run = 0
-    for _ in range(_MAX_STEPS):
-        moved = np.maximum(ahead - gradient(ahead) / curvature, floor)
-        pull = curvature * (ahead - moved)
-        if np.abs(pull).max() <= _TOLERANCE * np.sqrt(examples.n_rows):
-            return moved
-        run = 0 if pull @ (moved - weights) > 0 else run + 1
-        weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-    raise ArithmeticError(f"The classifier did not converge in {_MAX_STEPS} steps.")
-
-
-def _curvature(matrix: SparseRows, row_curvature: np.ndarray | float, n_columns: int) -> np.ndarray:
-    """A diagonal that bounds the Hessian from above, so that a step of its inverse never overshoots."""
-    absolute = matrix._replace(values=np.abs(matrix.values))
-    return absolute.transposed_times(row_curvature * absolute.times(np.ones(n_columns)), n_columns)
+    columns = list(zip(examples.by_column(n_columns), changes.by_column(n_columns), strict=True))
+    for _ in range(_MAX_SWEEPS):
+        slopes = examples.transposed_times(sigmoid(logits) - labels, n_columns)
+        slopes += changes.transposed_times(pair_costs * gaps, n_columns)
+        movable, gain = np.flatnonzero((weights > 0) | (slopes < -costs.lasso)), 0.0
+        for column in (0, *movable[np.argsort(slopes[movable], kind="stable")]):
+            (rows, values), (pairs, differences) = columns[column]
+            chances, pulls = sigmoid(logits[rows]), pair_costs[pairs] * differences
+            slope = values @ (chances - labels[rows]) + pulls @ gaps[pairs]
+            slope += costs.lasso + costs.ridge * weights[column] if column else 0
+            curvature = values**2 @ (chances * (1 - chances)) + pulls @ differences + costs.ridge
+            reach = 1 / values.max(initial=1)
+            step = max(min(-slope / curvature, reach), -reach, -weights[column] if column else -np.inf)
+            weights[column] += step
+            logits[rows] += step * values
+            gaps[pairs] += step * differences
+            gain -= step * slope / 2
+        if gain <= _TOLERANCE * examples.n_rows:
+            return weights
+    raise ArithmeticError(f"The classifier did not converge in {_MAX_SWEEPS} sweeps.")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loamlab.llm.prefix_filter import ENTRY, Candidates, PrefixIndex
 from loamlab.llm.ragged import Ragged, portions
-from loamlab.llm.sieve import Sieve
+from loamlab.llm.sieve import Sieve, sifted_join
 from loamlab.llm.steps import save_step
 from loamlab.llm.tasks import PARCELS, Batches, Columns, deliver, key_groups, map_partitions, parcels, unwrap
 from loamlab.llm.words import mix
@@ -102,7 +102,7 @@ class PrefixJoin:
             for entries in map(_entries, batches):
                 yield {"token": np.unique(entries["token"])}
 
-        asking = save_step(self._sets.join(set_ids, "set_id", "semi"))
+        asking = save_step(sifted_join(self._sets, set_ids, "set_id"))
         is_asked = Sieve(map_partitions(asking, tokens, "token long"), F.col("token")).for_tasks()
         indexed = self._to_own_shard(is_asked).withColumn("is_probe", F.lit(0))
         both = indexed.union(self._to_every_shard(asking).withColumn("is_probe", F.lit(1)))

@@ -1,25 +1,27 @@
 """Shards of near-equal bytes that each cover one box of the metadata space: the leaves of a k-d tree (Bentley, 1975).
 
 The tree grows level by level. A level's weighted medians are all found together, exactly, by narrowing histograms,
-so growing the tree only scans and aggregates a narrow table; no rows are sorted or shuffled for it. Only the tree
-itself, one entry per node, is collected.
+so growing the tree only scans and aggregates a narrow table; no rows are sorted or shuffled for it. Only the
+histograms are collected, whose size depends on the number of shards alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loamlab.functions.cleaning import finite
 from loamlab.functions.constants import constant
 from loamlab.llm.steps import number_rows, save_step
 
 MAX_SHARDS = 1 << 17
 GROUP_SHARE = 0.02
-_BINS = 4096
+_BINS = 1 << 14
 _VALUE_STEPS = (1 << 30) - 1
 _TIE_BITS = 32
 
@@ -46,8 +48,8 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, both from 0, replacing any columns of those names.
 
     Give either the number of `shards` or their `target_bytes`. A node is split along the numeric dimension on which
-    it is widest, relative to the whole table, until its rows' `size` comes to one shard's share. Slots have no gaps
-    and follow a hash of `identity`. Pass metadata, not texts: all columns are saved once and carried along.
+    it is widest relative to the whole table, the first in a tie, until its rows' `size` comes to one shard's share.
+    Slots have no gaps and follow a hash of `identity`. Pass metadata, not texts: all columns are carried along.
 
     Rows with equal dimensions and an equal `group` stay in one shard, unless together they outweigh both the largest
     row and 2% of a shard; such a group is spread, since balance comes first. A dimension that is null or not finite
@@ -62,7 +64,7 @@ def assign_shards(
             F.col(identity).alias("identity"),
             F.xxhash64(group or identity).alias("group"),
             F.greatest(F.col(size).cast("long"), F.lit(0)).alias("weight"),
-            F.array(*[_finite(F.col(name).cast("double")) for name in dimensions]).alias("point"),
+            F.array(*[finite(F.col(name).cast("double")) for name in dimensions]).alias("point"),
         )
     )
     whole = rows.agg(*_extent(len(dimensions)), F.max("weight").alias("heaviest")).first()
@@ -71,7 +73,7 @@ def assign_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}, not {shards}.")
 
-    points = _on_grid(rows, whole, max(whole.heaviest or 0, GROUP_SHARE * total / shards))
+    points = save_step(_on_grid(rows, whole, max(whole.heaviest or 0, GROUP_SHARE * total / shards)))
     # A node goes by the first of the shards below it, and maps to their number.
     points, nodes = points.withColumn("shard", F.lit(0)), {0: shards}
     while nodes := {first: count for first, count in nodes.items() if count > 1}:
@@ -86,16 +88,24 @@ def assign_shards(
     return number_rows(leaves, "shard", ["identity"], "slot").select("row.*", "shard", "slot")
 
 
+def write_shards(docs: DataFrame, places: DataFrame, path: str, identity: str = "doc_id") -> None:
+    """Write `docs` as Parquet to a new `path`, with a folder per shard whose files hold the rows in slot order.
+
+    `places` comes from `assign_shards`. A shard is written by as many tasks as its size calls for. Every row is written
+    once; rows that share an id all take its first place, and rows without a place go to the folder for null.
+    """
+    first = places.groupBy(F.col(identity).alias("placed")).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    rows = docs.drop("shard", "slot").select(F.col(identity).alias("identity"), F.struct("*").alias("row"))
+    placed = rows.join(first, F.expr("identity <=> placed"), "left").select("row.*", "place.*")
+    placed.sort("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str], size: str = "size") -> DataFrame:
     """Each shard's `n_rows`, `n_bytes` and range on every dimension, by which a reader can skip it."""
     ends = [end(name).alias(f"{end.__name__}_{name}") for name in dimensions for end in (F.min, F.max)]
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), F.sum(size).alias("n_bytes"), *ends)
 
 
-def _finite(value: Column) -> Column:
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def _extent(axes: int) -> list[Column]:
     return [
         F.array(*[F.min(F.col("point")[axis]) for axis in range(axes)]).alias("lows"),
@@ -108,12 +118,13 @@ def _on_grid(rows: DataFrame, whole: Row, group_limit: float) -> DataFrame:
     """Make every coordinate an integer: its place in the table's range, then a hash that orders ties."""
     # Each of these holds over 2% of a shard, so there are at most 50 per shard.
     heavy = rows.groupBy("group").agg((F.sum("weight") > group_limit).alias("is_heavy")).where("is_heavy")
-    marked = rows.join(F.broadcast(save_step(heavy)), "group", "left")
+    marked = rows.join(F.broadcast(heavy), "group", "left")
     tie = F.shiftrightunsigned(F.xxhash64("group", F.when(F.col("is_heavy"), F.col("identity"))), 64 - _TIE_BITS)
 
     def coordinate(axis: int, low: float | None, high: float | None) -> Column:
-        share = F.lit(0.0) if low == high else F.coalesce((F.col("point")[axis] - low) / (high - low), F.lit(0.0))
-        return F.shiftleft(F.floor(share * _VALUE_STEPS), _TIE_BITS) + tie
+        # Halves are compared, since the difference of two doubles need not be finite.
+        share = F.try_divide(F.col("point")[axis] / 2 - (low or 0) / 2, F.lit((high or 0) / 2 - (low or 0) / 2))
+        return F.shiftleft(F.floor(F.coalesce(share, F.lit(0.0)) * _VALUE_STEPS), _TIE_BITS) + tie
 
     ends = enumerate(zip(whole.lows, whole.highs, strict=True))
     return marked.withColumn("point", F.array(*[coordinate(axis, low, high) for axis, (low, high) in ends]))
@@ -129,7 +140,7 @@ def _widest_axes(points: DataFrame, nodes: Mapping[int, int], axes: int) -> dict
     searches = {}
     for box in points.groupBy("shard").agg(*_extent(axes)).collect():
         if count := nodes.get(box.shard):
-            widths = [high - low for low, high in zip(box.lows, box.highs, strict=True)]
+            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(box.lows, box.highs, strict=True)]
             axis = widths.index(max(widths))
             searches[box.shard] = _Search(axis, box.lows[axis], box.highs[axis], box.weight * (count // 2) / count)
     return searches
@@ -140,31 +151,31 @@ def _weighted_medians(points: DataFrame, searches: Mapping[int, _Search]) -> dic
     cuts = {}
     while searches:
         narrowed = {}
-        for found in _median_bins(points, searches).collect():
-            axis, wanted = searches[found.shard].axis, searches[found.shard].wanted - found.before
-            if found.low < found.high:
-                narrowed[found.shard] = _Search(axis, found.low, found.high, wanted)
+        for node, bins in groupby(sorted(_histograms(points, searches).collect()), lambda row: row.shard):
+            axis, wanted = searches[node].axis, searches[node].wanted
+            for _, low, high, weight in bins:
+                if wanted <= weight:
+                    break
+                wanted -= weight
+            if low < high:
+                narrowed[node] = _Search(axis, low, high, wanted)
             else:
-                cuts[found.shard] = axis, found.low if 2 * wanted >= found.weight else found.low - 1
+                cuts[node] = axis, low if 2 * wanted >= weight else low - 1
         searches = narrowed
     return cuts
 
 
-def _median_bins(points: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
-    """Cut each search's range into bins, and return the one in which the wanted weight is reached."""
-    entries = {node: search._asdict() for node, search in searches.items()}
-    search = _of_node(entries, "axis: int, low: long, high: long, wanted: double")
-    bins = (
-        points.withColumn("search", search)
+def _histograms(points: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
+    """Cut each search's range into bins, and give the weight and the lowest and highest coordinate in each."""
+    entries, bins = {node: search._asdict() for node, search in searches.items()}, max(_BINS // len(searches), 8)
+    return (
+        points.withColumn("search", _of_node(entries, "axis: int, low: long, high: long"))
         .withColumn("value", F.expr("point[search.axis]"))
         .where("value BETWEEN search.low AND search.high")
-        .groupBy("shard", F.expr(f"(value - search.low) DIV ((search.high - search.low) DIV {_BINS} + 1)"))
+        .groupBy("shard", F.expr(f"(value - search.low) DIV ((search.high - search.low) DIV {bins} + 1)"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight"))
+        .select("shard", "low", "high", "weight")
     )
-    reached = F.sum("weight").over(Window.partitionBy("shard").orderBy("low"))
-    enough = bins.withColumn("before", reached - F.col("weight")).where(F.expr("before + weight") >= search["wanted"])
-    first = F.min(F.struct("low", "high", "weight", "before"))
-    return enough.groupBy("shard").agg(first.alias("bin")).select("shard", "bin.*")
 
 
 def _descend(points: DataFrame, cuts: Mapping[int, tuple[int, int]], nodes: Mapping[int, int]) -> DataFrame:

@@ -34,6 +34,11 @@ class Sieve:
         return lambda hashes: (shared.value[(hashes >> 6) % _WORDS] >> hashes % 64 & 1).astype(bool)
 
 
+def sifted_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles little more of `many` than what matches. `few` is scanned twice."""
+    return Sieve(few, F.xxhash64(key)).sift(many, F.xxhash64(key)).join(few, key)
+
+
 def _word(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 6) % _WORDS
 

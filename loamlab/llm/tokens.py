@@ -21,14 +21,15 @@ _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 512
 # The last byte but one of every non-ASCII white space character in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
-_PROBE = "It's  one of the 12 345 tests.\n\nOf\tword ends: \n (é), it 's\r\nDONE!\n"
+_PROBE = "It's  one of the 12 345 tests, e.g. at example.com,too.\n\nOf\tword ends: \n (é), it 's\r\nDONE!\n"
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives whole texts, from a bounded memo of the words it has seen.
 
-    A word takes the white space before it along. Most subword tokenizers never merge across such a boundary; one that
-    does so on a probe text gets whole texts. Strings of special tokens are ordinary text, and no token is added.
+    A word takes the white space before it along, but not the comma or full stop after it. Most subword tokenizers never
+    merge across such a boundary; one that does so on a probe text gets whole texts. Strings of special tokens are
+    ordinary text, and no token is added.
     """
 
     def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
@@ -85,12 +86,14 @@ class WordEncoder:
 
 
 def _word_boundaries(content: Ragged) -> np.ndarray:
-    """The ends of the texts, and every space or line feed that follows a character which is surely no white space."""
+    """The ends of the texts, spaces and line feeds after what is surely no white space, and stops after letters."""
     data = content.values
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter[:-1]
     is_cut[content.bounds] = True
     return np.flatnonzero(is_cut)
 

@@ -27,7 +27,7 @@ from loamlab.llm.words import HashFilter, Words, mix
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 2048
+MAX_FEATURES = 32_768
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _LASSO, _RIDGE = 0.3, 0.05
 # The G statistic from which a feature is worth fitting; chance gives it about once in 10,000.
@@ -58,13 +58,14 @@ def train_toxicity(
     different kinds of swap. With `max_features`, that bounds what is collected for the fit.
 
     Labels that are null, not 0 or 1, or without a document are ignored, and an id labelled both ways is toxic. A null
-    text is empty, and of texts that share an id the greatest is used. Without any toxic example, or without any clean
-    one, every text gets the same score: low in the first case and high in the second.
+    text is empty, copies count once, and of texts that share an id the greatest is used. Without any toxic example, or
+    without any clean one, every text gets the same score: low in the first case and high in the second.
     """
-    marks = labels.where("doc_id IS NOT NULL AND try_cast(toxic AS int) IN (0, 1)").groupBy("doc_id")
-    chosen = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    marks = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").where("toxic IN (0, 1)").dropna()
+    chosen = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).sort(F.xxhash64("doc_id")).limit(max_examples)
     labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    examples = save_step(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    one_text_each = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    examples = save_step(one_text_each.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if n_toxic in (0, n_examples):
         return ToxicityModel(np.empty(0, np.uint64), np.log([n_examples + 10.0]) * (1 if n_toxic else -1))
@@ -99,7 +100,7 @@ def score_toxicity(
 
 
 class _Vocabulary:
-    """Turns texts into rows of a matrix: column 0 is 1, the others grow with the number of different words per feature."""
+    """Turns texts into rows of a matrix: 1 in column 0, and per feature a log count of its different words."""
 
     def __init__(self, features: np.ndarray):
         self.features, self._filter = features, HashFilter(features)

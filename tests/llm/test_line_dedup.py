@@ -38,7 +38,7 @@ def test_agrees_with_comparing_all_pairs(spark, threshold, shard_entries):
     assert_same_rows(cleaned, brute_force(docs, threshold))
 
 
-def test_job_agrees_with_brute_force(spark, small_data_dir):
+def test_job_agrees_with_brute_force_when_its_keys_count_as_crowded(spark, small_data_dir, tiny_crowds):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(small_data_dir, "documents")]
     assert_same_rows(queries.deduplicated_lines(spark, small_data_dir), brute_force(docs, 0.8))
 

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from loamlab.llm import queries, superminhash
+from loamlab.llm import near_dedup, queries, superminhash
 from loamlab.llm.near_dedup import near_duplicate_groups, remove_near_duplicates
 from loamlab.llm.ragged import Ragged
 from loamlab.llm.words import GOLDEN_GAMMA, mix
@@ -62,7 +62,7 @@ def test_agrees_with_comparing_all_pairs(spark, width, percent, tile_documents):
     assert_same_rows(near_duplicate_groups(documents(spark, docs), **settings), brute_force(docs, width, percent))
 
 
-def test_links_are_found_that_no_lowest_id_takes_part_in(spark):
+def test_links_are_found_within_the_crowd_that_a_common_passage_makes(spark):
     babble = Babble(4)
     passage = babble.words(200, 10**6)
     docs = [(doc_id, " ".join(passage + babble.words(22 if doc_id < 300 else 16, 10**9))) for doc_id in range(304)]
@@ -72,7 +72,20 @@ def test_links_are_found_that_no_lowest_id_takes_part_in(spark):
     assert_same_rows(groups, expected)
 
 
-def test_job_agrees_with_brute_force(spark, small_data_dir):
+def test_variants_that_resemble_only_their_original_need_no_tiles(spark, monkeypatch):
+    def count_rows(tiles, share, verify=near_dedup._links_in_tiles):
+        tiled.append(tiles.count())
+        return verify(tiles, share)
+
+    babble, tiled = Babble(5), []
+    original = babble.words(200, 10**6)
+    docs = [(doc_id, " ".join(original + babble.words(40 * (doc_id != 777), 10**9))) for doc_id in range(1500)]
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", count_rows)
+    assert {row.component_id for row in near_duplicate_groups(documents(spark, docs)).collect()} == {0}
+    assert tiled == [0]
+
+
+def test_job_agrees_with_brute_force_when_its_keys_count_as_crowded(spark, small_data_dir, tiny_crowds):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(small_data_dir, "documents")]
     assert_same_rows(queries.near_duplicates(spark, small_data_dir), brute_force(docs, 3, 85))
 
