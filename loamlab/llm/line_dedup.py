@@ -195,11 +195,11 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, share: Fraction
     likely = Sieve(wanted, F.col("text_hash")).sift(texts, F.col("text_hash"))
     fetched = _join_by_document(likely, wanted, "inner").select(F.inline(let(F.split("text", "\n"), tokens_of)))
     tokens = save_step(fetched.toDF("set_id", "tokens").dropDuplicates(["set_id"]))
-    both = fan_in_join(pairs, tokens.toDF("earlier", "one"), ["earlier"]).join(tokens.toDF("later", "other"), "later")
-    similar = both.groupBy(F.col("later").alias("set_id")).agg(
-        F.max(is_similar(F.col("one"), F.col("other"), share)).alias("is_similar")
-    )
-    return save_step(similar.where("is_similar").select("set_id"))
+    with_one = fan_in_join(pairs, tokens.toDF("earlier", "one"), ["earlier"])
+    both = fan_in_join(with_one, tokens.toDF("later", "other"), ["later"])
+    similar = both.where(is_similar(F.col("one"), F.col("other"), share)).select(F.col("later").alias("set_id"))
+    # Spark does not split a skewed key of a join that an aggregate on that key follows directly.
+    return save_step(save_step(similar).distinct())
 
 
 def _tokens(line: Column) -> Column:
