@@ -65,13 +65,13 @@ def format_conversations(
     in code points of each text of a trained role. So that no endless conversation is gathered in one place, every
     `segment_turns` turn numbers make a row of their own; ordinary conversations are the one segment 0.
 
-    A null role or text is empty, turns without a number come last, and equal numbers are ordered by role and text.
-    Repeated rows are all kept, and rows without `conv_id` form one conversation. Other columns are ignored, and an
-    empty table gives no rows.
+    A null role or text is empty, turns without a number come last in segment 0, and equal numbers are ordered by role
+    and text. Repeated rows are all kept, and rows without `conv_id` form one conversation. Other columns are ignored,
+    and an empty table gives no rows.
     """
     said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
     collected = turns.groupBy("conv_id", _segment(segment_turns).alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", *said))).alias("turns")
+        F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *said))).alias("turns")
     )
     messages = split_after(F.col("turns"), lambda turn, following: turn["role"] != following["role"])
     pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, template)))
@@ -140,8 +140,8 @@ def audit_formatting(
 
 
 def _segment(segment_turns: int) -> Column:
-    """Negative turn numbers close to 0 share its segment; missing ones make the last segment."""
-    return F.coalesce(F.expr(f"bigint(turn) DIV {segment_turns:d}"), F.lit(2**63 - 1))
+    """Missing turn numbers, and negative ones close to 0, share segment 0."""
+    return F.coalesce(F.expr(f"bigint(turn) DIV {segment_turns:d}"), F.lit(0))
 
 
 def _pieces(message: Column, template: ChatTemplate) -> Column:

@@ -47,6 +47,11 @@ def test_odd_rows_and_a_conversation_of_many_segments(spark):
     assert_same_rows(audit_formatting(turns, segment_turns=16).drop("formatted_chars"), chat_digests(rows))
 
 
+def test_a_turn_without_a_number_is_merged_into_the_last_message(spark):
+    (row,) = format_conversations(table(spark, TURNS, (1, None, "user", "a"), (1, 6, "user", "b"))).collect()
+    assert (row.segment, row.n_messages, row.formatted) == (0, 1, "<s>user<|text|>b<|more|>a</s>")
+
+
 def test_stored_conversations(spark, data_dir):
     rows = [tuple(row.values()) for row in stored_rows(data_dir, "conversations")]
     audit = audit_formatting(read_table(spark, data_dir, "conversations"))
