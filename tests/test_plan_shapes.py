@@ -42,7 +42,9 @@ def test_nothing_is_broadcast_crossed_gathered_or_sent_to_python(plan, name):
 
 
 @pytest.mark.parametrize("name", ["core_replicate_outliers", "cumulative_mineralization", "assay_box_stats"])
-def test_plans_for_large_inputs_broadcast_only_their_bounded_tables(plan, tiny_blocks, tiny_crowds, name):
+def test_plans_for_large_inputs_broadcast_only_their_bounded_tables(plan, tiny_blocks, tiny_crowds, monkeypatch, name):
+    # Once the quartiles are saved, the job's plan no longer shows how they were found.
+    monkeypatch.setattr("loamlab.operators.plot_data.materialize", lambda boxes: boxes)
     large = plan(name)
     broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", large)
     assert broadcasts and all(re.search("_block#|_salts#", columns) for columns in broadcasts)
