@@ -106,4 +106,5 @@ def test_texture_classes_cover_the_whole_triangle(spark, tmp_path):
     rows = [dict(zip(("sand", "silt", "clay"), soil, strict=True)) for soil in [*soils, (90, 30, 5), (None, 50, 50)]]
     found = audits.texture_class_check(spark, write_lab(tmp_path, side_sheets=[reported | row for row in rows]))
     expected = [(*soil, usda_class(*soil)) for soil in soils if usda_class(*soil) != "Loam"]
+    expected += [(90, 30, 5, None), (None, 50, 50, None)]
     assert_same_rows(found.select("sand", "silt", "clay", "derived_class"), expected)
