@@ -41,9 +41,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.streaming.stateStore.providerClass", _DISK_STATE_STORE)
         # Recording a Python call site per expression makes wide tables slow to plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+        # Loads and micro-batches repeat the same large plans, so their generated classes are worth keeping.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # No job adds classes to its session, so sessions need no class loaders of their own.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Adaptive execution describes the whole plan anew after every stage.
+        .config("spark.sql.ui.explainMode", "simple")
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master and master.startswith("local"):
+        # Every sort and aggregate reserves and clears at least a page. Small pages hold a task to 32 GB, so on a
+        # cluster their size is left to Spark.
+        builder = builder.config("spark.buffer.pageSize", "4m")
+    return (builder.master(master) if master else builder).config(map=dict(settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
