@@ -5,6 +5,9 @@ items are partitioned by size, and each partition gets the sketch length that it
 has next to no Jaccard similarity with a long document, so two signatures would not collide. Instead the item's
 bottom-k MinHash values are sought among all of the document's hashes up to the partition's largest such value. With k
 above the number of shingles that an item may lack, no leak is missed. Candidates are then verified on whole sets.
+
+A document may hold only some lines of an item, as when repeated lines have been taken out of it. So the passages of an
+item are sought in the same way as the item itself, under its id.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +39,16 @@ class LeakSearch:
     An item is contained when at least `threshold` of its distinct shingles occur anywhere in a document, whatever the
     case and punctuation. An item shorter than `shingle_words` must occur whole; one with fewer than `min_words`, or no
     text, is too common to mean anything and matches nothing. `block_bytes` does not change the result.
+
+    An item also counts as contained when one of its passages is. A passage is a line of at least `passage_words`, or
+    just enough consecutive shorter lines to make up that many words.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     min_words: int = 3
     block_bytes: int = 16 << 20
+    passage_words: int = 8
 
 
 DEFAULT_SEARCH = LeakSearch()
@@ -52,7 +60,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAU
     `benchmark` has `item_id` and `text`. It is measured, cut into blocks and broadcast one block per pass, so the
     documents are never shuffled. They are treated one by one, and null or repeated ids need no care; a null or empty
     text is clean, with containment 0. Repeated items count once, an item without an id is listed as null, and empty
-    tables find nothing. Other columns are kept, except those that the three new ones replace.
+    tables find nothing. Other columns are kept, except those that the three new ones replace. `containment` is that of
+    an item or of one of its passages, whichever is greater.
     """
     findings = _findings(docs.drop("contaminated", "containment", "item_ids"), benchmark, search)
     return restore_columns(findings, (F.size("item_ids") > 0).alias("contaminated"), "containment", "item_ids")
@@ -65,7 +74,8 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearc
 
 def _findings(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").dropna(subset="text").distinct()
-    item_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    with_passages = F.when(F.col("text").contains("\n"), 2).otherwise(1)
+    item_bytes = items.agg(F.sum((F.octet_length("text") + 8) * with_passages)).first()[0] or 0
     blocks = math.ceil(item_bytes / search.block_bytes)
     found = stow_columns(docs).withColumns({"item_ids": F.array().cast("array<long>"), "containment": F.lit(0.0)})
     for block in range(blocks):
@@ -104,9 +114,25 @@ class _Partition:
         return items[hits >= self._least_hits[items]]
 
 
+def _items_and_passages(texts: pa.Array, passage_words: int) -> tuple[Ragged, np.ndarray]:
+    """The word hashes of all items and of their passages, and the row of `texts` that each comes from."""
+    lines = pc.split_pattern(texts, "\n")
+    words = Words.bare(lines.values).hashes()
+    items, breaks = Ragged(words.values, words.bounds[lines.offsets.to_numpy()]), words.bounds
+    # From each line go forth to the first break that is far enough, and from there back to the last that still is.
+    ends = np.unique(breaks[np.searchsorted(breaks, breaks[breaks + passage_words <= breaks[-1]] + passage_words)])
+    starts = breaks[np.searchsorted(breaks, ends - passage_words, "right") - 1]
+    rows = np.searchsorted(items.bounds, starts, "right") - 1
+    is_part = (ends <= items.bounds[rows + 1]) & (ends - starts < items.sizes[rows])
+    sizes = np.concatenate([items.sizes, (ends - starts)[is_part]])
+    hashes = words.values[ranges(np.concatenate([items.bounds[:-1], starts[is_part]]), sizes)]
+    return Ragged.of_sizes(hashes, sizes), np.concatenate([np.arange(items.n_rows), rows[is_part]])
+
+
 def _partition_by_size(items: pa.Table, search: LeakSearch) -> Iterator[_Partition]:
     share = exact_share(search.threshold)
-    words = Words.bare(items["text"].combine_chunks().cast(pa.string())).hashes()
+    words, sources = _items_and_passages(items["text"].combine_chunks().cast(pa.string()), search.passage_words)
+    item_ids = items["item_id"].take(sources)
     widths = np.where(words.sizes >= search.min_words, np.minimum(words.sizes, search.shingle_words), 0)
     for width in np.unique(widths[widths > 0]).tolist():
         rows = np.flatnonzero(widths == width)
@@ -114,7 +140,7 @@ def _partition_by_size(items: pa.Table, search: LeakSearch) -> Iterator[_Partiti
         size_classes = np.ceil(np.log2(sets.sizes))
         for size_class in np.unique(size_classes):
             members = np.flatnonzero(size_classes == size_class)
-            yield _Partition(width, items["item_id"].take(rows[members]).to_pylist(), sets.take(members), share)
+            yield _Partition(width, item_ids.take(rows[members]).to_pylist(), sets.take(members), share)
 
 
 def _search(marked: DataFrame, partitions: list[_Partition]) -> DataFrame:

@@ -75,7 +75,7 @@ def stored_token_ids(
 
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every document, whether it holds 80% of the five-word shingles of some benchmark item, and of which."""
+    """For every document, whether it holds 80% of the five-word shingles of a benchmark item or passage, and whose."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     return decontamination.mark_leaks(docs, read_table(spark, input_dir, "benchmark")).drop("text")
 

@@ -47,6 +47,32 @@ def test_job_agrees_with_brute_force(spark, data_dir):
     assert_same_rows(queries.benchmark_leaks(spark, data_dir), brute_force(docs, items))
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 500])
+def test_lines_of_an_item_are_found_without_the_rest(spark, block_bytes):
+    # Made-up items, in which every word names its line and its place there.
+    def line(name, words):
+        return " ".join(f"{name}{place}" for place in range(words))
+
+    verses = [line(name, 4) for name in "pqrstu"]
+    items = [(1, "\n".join([line("a", 14), line("b", 8), line("c", 40), line("d", 7)])), (2, "\r\n\n".join(verses))]
+    items += [(3, "\n"), (None, f"\n{line('e', 8)}\n{line('f', 30)}\n")]
+    cases = [
+        (items[0][1], 1.0, [1]),
+        (line("a", 12), 0.8, [1]),
+        (line("a", 11), 0.0, []),
+        (line("b", 8), 1.0, [1]),
+        (line("d", 7), 0.0, []),
+        (line("e", 8), 1.0, [None]),
+        (" ".join(verses[1:3]), 1.0, [2]),
+        (" ".join(verses[4:]), 1.0, [2]),
+        (f"{line('d', 7)} {verses[0]}", 0.0, []),
+    ]
+    docs = documents(spark, [(doc_id, f"before {text} after") for doc_id, (text, _, _) in enumerate(cases)])
+    marked = mark_leaks(docs, table(spark, ITEMS, *items), LeakSearch(block_bytes=block_bytes))
+    expected = [(doc_id, bool(ids), share, ids) for doc_id, (_, share, ids) in enumerate(cases)]
+    assert_same_rows(marked.drop("text"), expected)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     tail = LONG_TEXT[-300:].partition(" ")[2]
     items = [(1, None), (2, ""), (3, "only"), (4, "“ONE line, only!”"), (4, "one line only")]

@@ -44,6 +44,15 @@ def test_every_stage_takes_effect_and_clean_documents_are_packed_whole(spark, fo
     assert_same_rows(texts, (CLEAN | {202: LINES[240]}).items())
 
 
+def test_a_leak_is_dropped_after_it_has_lost_a_repeated_line(spark, tmp_path):
+    item = "\n".join(LINES[:3])
+    table(spark, "item_id long, text string", (1, item)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"{LINES[3]} {item} {LINES[4]}"), (2, f"{LINES[5]} {item} {LINES[6]}"), (3, LINES[7])]
+    docs = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), str(tmp_path))
+    assert docs.where("doc_id = 2").first().text == f"{LINES[5]} {LINES[0]}\n{LINES[2]} {LINES[6]}"
+    assert_same_rows(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), rows[2:])
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (7, "one line only\nand a new one")], []], ids=["odd", "empty"])
 def test_stages_keep_their_columns_whatever_the_rows(spark, folder, rows):
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
