@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlab.llm.arrays import let, split_after
@@ -63,36 +63,30 @@ def format_conversations(
 
     Returns `conv_id`, `segment`, `n_messages`, the `formatted` text and `loss_spans`: the `start` (from 0) and `length`
     in code points of each text of a trained role. So that no endless conversation is gathered in one place, every
-    `segment_turns` turn numbers make a row of their own; ordinary conversations are the one segment 0.
+    `segment_turns` turn numbers make a row of their own; ordinary conversations are the one segment 0. A message
+    runs on from one segment into the next and counts where it begins, so the segments in order make up the whole text.
 
     A null role or text is empty, turns without a number come last in segment 0, and equal numbers are ordered by role
     and text. Repeated rows are all kept, and rows without `conv_id` form one conversation. Other columns are ignored,
     and an empty table gives no rows.
     """
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    collected = turns.groupBy("conv_id", _segment(segment_turns).alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *said))).alias("turns")
-    )
-    messages = split_after(F.col("turns"), lambda turn, following: turn["role"] != following["role"])
-    pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, template)))
-    return collected.withColumn("messages", messages).withColumn("pieces", pieces).select(
-        "conv_id",
-        "segment",
-        F.size("messages").cast("long").alias("n_messages"),
-        F.expr("array_join(transform(pieces, p -> concat(p.before, p.text, p.after)), '')").alias("formatted"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
-    )
+    return _format(turns, _neighbours(turns, segment_turns), template, segment_turns)
 
 
 def read_turns(formatted: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
-    """The `role` and `text` of every turn in a formatted text, as they were before merging and escaping."""
+    """The `role` and `text` of every turn in a formatted text, as they were before merging and escaping.
+
+    In a segment read on its own, the turns of a message that began in an earlier one have a null role.
+    """
 
     def turns_of(halves: Column) -> Column:
-        role, texts = template.unescape(halves[0]), F.split(halves[1], re.escape(template.joint))
+        role = template.unescape(F.get(halves, F.size(halves) - 2))
+        texts = F.split(F.element_at(halves, -1), joint)
         return F.transform(texts, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")))
 
-    messages = F.regexp_extract_all(formatted, F.lit(f"(?s){re.escape(template.start)}(.*?){re.escape(template.end)}"))
-    return F.flatten(F.transform(messages, lambda message: let(F.split(message, re.escape(template.body)), turns_of)))
+    start, body, joint, end = map(re.escape, (template.start, template.body, template.joint, template.end))
+    messages = F.regexp_extract_all(formatted, F.lit(rf"(?s)(?:{start}|\A{joint})(.*?)(?:{end}|\z)"))
+    return F.flatten(F.transform(messages, lambda message: let(F.split(message, body), turns_of)))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
@@ -110,31 +104,23 @@ def audit_formatting(
     `loss_sha256` of the text under the loss mask, `formatted_chars` and `n_messages`. SHA-256 cannot be computed in
     parts, so here, and only here, the segments of a long conversation meet in one row.
     """
-    formatted = F.col("formatted")
-    output = format_conversations(turns, template, segment_turns=segment_turns)
-    segments = output.withColumn("turns", read_turns(formatted, template)).select(
-        "conv_id",
-        F.struct(
-            "segment",
-            "n_messages",
-            F.size("turns").alias("n_turns"),
-            F.length(formatted).alias("formatted_chars"),
-            F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')").alias("transcript"),
-            read_loss_text(formatted, F.col("loss_spans"), template).alias("loss"),
-        ).alias("part"),
+    neighbours = _neighbours(turns, segment_turns)
+    loss = read_loss_text(F.col("formatted"), F.col("loss_spans"), template).alias("loss")
+    segments = _format(turns, neighbours, template, segment_turns).select(
+        "conv_id", F.struct("segment", "n_messages", "formatted", loss).alias("part")
     )
-    segment = _segment(segment_turns)
-    spans = turns.groupBy(F.col("conv_id").alias("long_id")).agg((F.min(segment) < F.max(segment)).alias("is_long"))
-    long, is_listed = save_step(spans.where("is_long")), F.expr("conv_id <=> long_id")
+    long = neighbours.where("role_before IS NULL").select(F.col("conv_id").alias("long_id"))
+    is_listed = F.expr("conv_id <=> long_id")
     whole = segments.join(long, is_listed, "anti").select("conv_id", F.array("part").alias("parts"))
     rejoined = segments.join(long, is_listed, "semi").groupBy("conv_id").agg(F.sort_array(F.collect_list("part")))
-    return whole.union(rejoined).selectExpr(
+    texts = whole.union(rejoined).withColumn("formatted", F.array_join("parts.formatted", ""))
+    return texts.withColumn("turns", read_turns(F.col("formatted"), template)).selectExpr(
         "conv_id",
-        "aggregate(parts.n_turns, 0L, (n, more) -> n + more) AS n_turns",
-        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
         "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
         "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
-        "aggregate(parts.formatted_chars, 0L, (n, more) -> n + more) AS formatted_chars",
+        "bigint(length(formatted)) AS formatted_chars",
         "aggregate(parts.n_messages, 0L, (n, more) -> n + more) AS n_messages",
     )
 
@@ -144,15 +130,60 @@ def _segment(segment_turns: int) -> Column:
     return F.coalesce(F.expr(f"bigint(turn) DIV {segment_turns:d}"), F.lit(0))
 
 
-def _pieces(message: Column, template: ChatTemplate) -> Column:
+def _placed(turns: DataFrame, segment_turns: int, *fields: str) -> DataFrame:
+    """`conv_id`, `segment`, and a `turn` that holds the `fields` and sorts into its place in the segment."""
+    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in fields]
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *said)
+    return turns.select("conv_id", _segment(segment_turns).alias("segment"), turn.alias("turn"))
+
+
+def _neighbours(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """The `role_before` and `role_after` each segment, for conversations that have several. No text is read."""
+    ends = _placed(turns, segment_turns, "role").groupBy("conv_id", "segment").agg(
+        F.min("turn")["role"].alias("first_role"), F.max("turn")["role"].alias("last_role")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    before, after = F.lag("last_role").over(in_order), F.lead("first_role").over(in_order)
+    roles = ends.select("conv_id", "segment", before.alias("role_before"), after.alias("role_after"))
+    return save_step(roles.where("role_before IS NOT NULL OR role_after IS NOT NULL"))
+
+
+def _format(turns: DataFrame, neighbours: DataFrame, template: ChatTemplate, segment_turns: int) -> DataFrame:
+    """The `neighbours` travel as further rows of their segments, so that the texts are shuffled only once."""
+    roles = dict.fromkeys(("role_before", "role_after"), F.lit(None).cast("string"))
+    rows = _placed(turns, segment_turns, "role", "text").withColumns(roles)
+    if not neighbours.isEmpty():
+        rows = rows.unionByName(neighbours, allowMissingColumns=True)
+    collected = rows.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), *[F.max(name).alias(name) for name in roles]
+    )
+    messages = split_after(F.col("turns"), lambda turn, following: turn["role"] != following["role"])
+
+    def pieces_of(message: Column, index: Column) -> Column:
+        role = message[0]["role"]
+        is_begun = (index == 0) & role.eqNullSafe(F.col("role_before"))
+        runs_on = (index == F.size("messages") - 1) & role.eqNullSafe(F.col("role_after"))
+        return _pieces(message, is_begun, runs_on, template)
+
+    pieces = F.flatten(F.transform("messages", pieces_of))
+    return collected.withColumn("messages", messages).withColumn("pieces", pieces).select(
+        "conv_id",
+        "segment",
+        F.expr("size(messages) - bigint(messages[0][0].role <=> role_before)").alias("n_messages"),
+        F.expr("array_join(transform(pieces, p -> concat(p.before, p.text, p.after)), '')").alias("formatted"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
+    )
+
+
+def _pieces(message: Column, is_begun: Column, runs_on: Column, template: ChatTemplate) -> Column:
     """Each turn of a message as its escaped `text` and the markup `before` and `after` it."""
 
     def piece(turn: Column, index: Column) -> Column:
         header = F.concat(F.lit(template.start), template.escape(turn["role"]), F.lit(template.body))
         return F.struct(
-            F.when(index == 0, header).otherwise(template.joint).alias("before"),
+            F.when((index == 0) & ~is_begun, header).otherwise(template.joint).alias("before"),
             template.escape(turn["text"]).alias("text"),
-            F.when(index == F.size(message) - 1, template.end).otherwise("").alias("after"),
+            F.when((index == F.size(message) - 1) & ~runs_on, template.end).otherwise("").alias("after"),
             turn["role"].isin(*template.trained_roles).alias("is_trained"),
         )
 

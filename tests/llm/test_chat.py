@@ -47,6 +47,20 @@ def test_odd_rows_and_a_conversation_of_many_segments(spark):
     assert_same_rows(audit_formatting(turns, segment_turns=16).drop("formatted_chars"), chat_digests(rows))
 
 
+@pytest.mark.parametrize("numbers", [range(1021, 1027), range(-10**12, 5 * 10**12, 10**12)], ids=["dense", "sparse"])
+def test_a_message_continues_across_segments(spark, numbers):
+    said = list(zip(numbers, ["user", *["assistant"] * 3, None, ""], "abcdef", strict=True))
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in said]
+    turns = table(spark, TURNS, *rows)
+    output = format_conversations(turns).withColumn("back", read_turns(F.col("formatted")))
+    parts = output.where("conv_id IS NULL").orderBy("segment").collect()
+    whole = "<s>user<|text|>a</s><s>assistant<|text|>b<|more|>c<|more|>d</s><s><|text|>e<|more|>f</s>"
+    assert len(parts) > 1 and "".join(part.formatted for part in parts) == whole
+    assert [part.formatted[start : start + size] for part in parts for start, size in part.loss_spans] == list("bcd")
+    assert [turn.text for part in parts for turn in part.back] == list("abcdef")
+    assert_same_rows(audit_formatting(turns), [(*row[:-1], len(whole), row[-1]) for row in chat_digests(rows)])
+
+
 def test_a_turn_without_a_number_is_merged_into_the_last_message(spark):
     (row,) = format_conversations(table(spark, TURNS, (1, None, "user", "a"), (1, 6, "user", "b"))).collect()
     assert (row.segment, row.n_messages, row.formatted) == (0, 1, "<s>user<|text|>b<|more|>a</s>")
